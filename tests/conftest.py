@@ -7,7 +7,7 @@ from pyspark.sql import SparkSession
 
 from tests import awkward
 from tests.builders import write_tables
-from touchline.session import BROADCAST_ROWS, CELL_SIZE, ROWS_PER_TASK
+from touchline.session import BROADCAST_ROWS, CELL_SIZE, RECOMMENDED_SETTINGS, ROWS_PER_TASK
 
 # Limits so low that a few hundred rows take the paths meant for huge and skewed data.
 TIGHT_LIMITS = {
@@ -27,6 +27,7 @@ def spark(tmp_path_factory):
         .config("spark.driver.memory", "4g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        .config(map=RECOMMENDED_SETTINGS)
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("checkpoints")))
         # Far from UTC, so that a result that depends on the session's zone shows.
         .config("spark.sql.session.timeZone", "Pacific/Auckland")

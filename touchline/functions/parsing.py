@@ -12,7 +12,7 @@ FIELD = r'\G("(?:[^"]++|"")*+"|[^,]*+),'
 
 MANTISSA = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)"
 DECIMAL = rf"\A *{MANTISSA}(?:[eE][+-]?[0-9]++)? *\z"
-# Whole numbers are checked in decimal arithmetic, which must not be handed a huge exponent.
+# Whole numbers pass through decimal arithmetic, which must not be handed a huge exponent.
 MODEST_DECIMAL = rf"\A *{MANTISSA}(?:[eE][+-]?0*[0-9]{{1,3}})? *\z"
 INTEGER = r"\A[+-]?[0-9]++\z"
 DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
@@ -49,11 +49,11 @@ def parse_sql(text: str, kind: str) -> str:
         number = f"try_cast({text} AS double)"
         return f"IF({text} RLIKE r'{DECIMAL}' AND abs({number}) < double('inf'), {number}, NULL)"
     if kind in ("int", "bigint"):
-        exact = f"try_cast({text} AS decimal(38, 19))"
+        # The value goes through a decimal, because a double cannot hold every bigint.
         return f"""CASE
             WHEN {text} RLIKE r'{INTEGER}' THEN try_cast({text} AS {kind})
-            WHEN {text} RLIKE r'{MODEST_DECIMAL}' AND {exact} = floor({exact})
-                THEN try_cast({exact} AS {kind})
+            WHEN {text} RLIKE r'{MODEST_DECIMAL}' AND try_cast({text} AS double) % 1 = 0
+                THEN try_cast(try_cast({text} AS decimal(19)) AS {kind})
         END"""
     raise ValueError(f"Cannot parse text as {kind}")
 

@@ -58,7 +58,7 @@ def close_pairs(
         possible = at_least <= (limit[:, None] / shrink).astype("f4")
         query, point = np.divmod(np.flatnonzero(possible), len(points))
         distance = squared_norms(block[query] - points[point])
-        keep = np.flatnonzero(distance <= limit[query])
+        keep = np.flatnonzero(distance <= radius[start + query])
         if count is not None:
             keep = keep[np.lexsort((distance[keep], query[keep]))]
             keep = keep[np.arange(len(keep)) - np.searchsorted(query[keep], query[keep]) < count]

@@ -46,8 +46,9 @@ def find_similar_players(roster: DataFrame, ids: PlayerIds, reports_path: str) -
     write_reports(spark, reports_path, {"unknown_ids": unknown})
 
     pools = by_position(targets).select("position").distinct()
-    clusters = StyleClusters.fit(lookup_join(pool_members(roster), pools, ["position"], "left_semi"))
-    return _peer_cards(checkpointed(clusters.assignments().drop("vector")), targets, roster)
+    members = checkpointed(lookup_join(pool_members(roster), pools, ["position"], "left_semi"))
+    assignments = StyleClusters.fit(members).assignments()
+    return _peer_cards(checkpointed(assignments.drop("vector")), targets, roster)
 
 
 class ClusterStore:
@@ -93,7 +94,7 @@ class ClusterStore:
 
     def similar_players(self, roster: DataFrame, ids: PlayerIds) -> DataFrame:
         """Answer like ``find_similar_players``, from the stored clusters."""
-        return _peer_cards(self.assignments.read(), id_table(self.spark, ids), roster)
+        return _peer_cards(self._fitted(), id_table(self.spark, ids), roster)
 
     def refresh(self, roster: DataFrame) -> DataFrame:
         """Bring the assignments in line with a changed roster, without refitting.
@@ -127,9 +128,14 @@ class ClusterStore:
         report = compared.join(self.assignments.read(), ASSIGNMENT_KEY)
         return report.select("position", "player_id", "change", "old_cluster", "cluster")
 
+    def _fitted(self) -> DataFrame:
+        if not self.assignments.exists():
+            raise FileNotFoundError(f"No clusters have been stored in {self.assignments.path}")
+        return self.assignments.read().where("cluster IS NOT NULL")
+
     def _store_centres(self) -> None:
         """Fix a pool's centres from its assignments as fitted, before any of them is changed."""
-        fitted = self.assignments.read().where("cluster IS NOT NULL").withColumn("weight", F.lit(1))
+        fitted = self._fitted().withColumn("weight", F.lit(1))
         pending = self._pools_not_in(fitted, self.centres)
         if not pending.isEmpty():
             self.centres.append(cluster_centres(pending, carry=["k"]))

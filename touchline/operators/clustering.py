@@ -49,9 +49,8 @@ class StyleClusters:
         """Split each pool of n ``members`` into k = max(n // cluster_size, 1) clusters.
 
         Clusters are numbered from 0 without gaps. Players with equal ratings stay together, so a
-        pool with few different styles gets fewer than k.
+        pool with few different styles gets fewer than k. ``assignments`` reads ``members`` again.
         """
-        members = checkpointed(members)
         return cls(members, checkpointed(_cluster_styles(members, [cluster_size], seed)))
 
     def assignments(self) -> DataFrame:

@@ -105,6 +105,7 @@ def _narrow_radius(
     if points is not None and len(points) >= count:
         for query, _, distance in _close_pairs(queries, points, count):
             radius[query[count - 1 :: count]] = distance[count - 1 :: count]
+    radius *= 1 + vectors.DOUBLE_PRECISION_SLACK
     place = queries.schema.get_field_index("radius")
     yield queries.set_column(place, queries.schema.field(place), pa.array(radius))
 

@@ -15,16 +15,21 @@ CELL_SIZE = "spark.touchline.cellSize"
 
 MAX_CONCURRENT_ACTIONS = 12
 
+RECOMMENDED_SETTINGS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Spark removes a checkpoint once nothing refers to it any more.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Streams and iterations run the same stages again, and should find them compiled.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording where each column expression was written takes longer than building it.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def build_session(name: str = "touchline") -> SparkSession:
-    """A session for the command line. Master, memory and folders come from ``spark-submit``."""
-    return (
-        SparkSession.builder.appName(name)
-        .config("spark.sql.adaptive.enabled", "true")
-        .config("spark.sql.adaptive.skewJoin.enabled", "true")
-        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
-        .getOrCreate()
-    )
+    """A session with the recommended settings. Master, memory and folders are left to the caller."""
+    return SparkSession.builder.appName(name).config(map=RECOMMENDED_SETTINGS).getOrCreate()
 
 
 def rows_per_task(spark: SparkSession) -> int:
