@@ -16,13 +16,13 @@ HOT_PLAYER = 7
 IDS = [-6, -1, 0, *range(1, 90), 2**53 + 1, 2**63 - 1]
 START = datetime(2022, 12, 31, 22, tzinfo=UTC)
 
-TAG_LISTS = ["CM", "CM, LW", "LW,CM", "LW,\t ST, LW", "LWB", ", ST,", "GK", "lw", "CM, LW ", "", None]
+TAGS = ["CM", "CM, LW", "LW,CM", "LW,\t ST, LW", "LWB", ", ST,", "GK", "lw", "CM, LW ", "", None]
 NAMES = ["A. Ång", "A. Ång", 'Jo "Ace", Jr', " padded ", "back\\slash", "#1", "𝒵", "ｚ", "", None]
 NOTES = [None, None, None, "two\nlines", "carriage\r\nreturn", '"' * 9, "x" * 20_000]
 ESTIMATES = [1.0, 1.25, 1.5, 1.5, 1.51, 2.0, 4.75, 0.0, -0.0, -0.3, math.nan, math.inf, None]
 ODD_FIELDS = [
-    *("23.0", " 23", "67 ", "+5", "-0", "2.5E6", "2.3e1", "75.5", ".5", "5.", "1e999", "3000000000"),
-    *("70+2", "181cm", "n/a", "NaN", "Infinity", "0x1F", "1d", "٢٣", "1,5", " ", ""),
+    *("23.0", " 23", "67 ", "+5", "-0", "2.5E6", "2.3e1", "75.5", ".5", "5.", "1e999"),
+    *("3000000000", "70+2", "181cm", "n/a", "NaN", "Infinity", "0x1F", "1d", "٢٣", "1,5", " ", ""),
     *("2021-02-28", "2021-02-30", "31/07/2020", "2021-2-3", " 2021-02-28"),
 ]
 
@@ -55,7 +55,7 @@ def _record(random, player_id, edition, update):
         player_id,
         edition,
         update,
-        pick(TAG_LISTS),
+        pick(TAGS),
         short_name=pick(NAMES),
         long_name=pick(NAMES),
         overall=pick([None, 0, 55, 60, 70, 80, 120]),
@@ -96,7 +96,8 @@ def _players(random):
 def _updates(random):
     rows = []
     for update_id in range(-3, 300):
-        player_id = random.choice([HOT_PLAYER, random.choice(IDS), random.choice([None, 500, *IDS])])
+        others = [random.choice(IDS), random.choice([None, 500, *IDS])]
+        player_id = random.choice([HOT_PLAYER, *others])
         key = player_id, random.choice([None, 22, *[23] * 8]), random.choice([None, 2, *range(70)])
         received_at = START + timedelta(days=random.randrange(-60, 60))
         rows.append({"update_id": update_id, "received_at": received_at, **_record(random, *key)})
@@ -117,7 +118,8 @@ def _requests(random):
 
 
 def _estimates(random):
-    keys = [(random.choice([None, 404, *IDS]), random.choice([None, 21, 22, 22, 23, 23])) for _ in range(500)]
+    ids, editions = [None, 404, *IDS], [None, 21, 22, 22, 23, 23]
+    keys = [(random.choice(ids), random.choice(editions)) for _ in range(500)]
     rows = [(*key, random.choice(ESTIMATES)) for key in keys]
     rows += [(HOT_PLAYER, edition, 1 + step / 16) for edition in (23, 22) for step in range(50)]
     rows += [(None, 22, 1.0)] * 40 + [(3, 23, -math.inf), (3, 22, -math.inf)]
@@ -127,7 +129,7 @@ def _estimates(random):
 
 def _templates(random):
     tags = ["CM"] * 5 + ["LW"] * 3 + ["GK", "RB", "CM, LW"]
-    rows = [{"template_id": 40 - i, "position": tag, **_style(random)} for i, tag in enumerate(tags)]
+    rows = [{"template_id": 40 - i, "position": t, **_style(random)} for i, t in enumerate(tags)]
     return [*rows, {**rows[0], "template_id": -1}, {**rows[0], "template_id": 99, **style(rest=99)}]
 
 

@@ -78,8 +78,8 @@ def pool_mate_distances(pools):
 
 def nearest_players(pools, count=20):
     """Sorted rows of target, rank, distance and player."""
-    return sorted(
-        (target, rank, distance, other)
-        for target, mates in pool_mate_distances(pools).items()
-        for rank, (distance, other) in enumerate(sorted((d, i) for i, d in mates.items())[:count], 1)
-    )
+    ranked = []
+    for target, mates in pool_mate_distances(pools).items():
+        nearest = sorted((distance, other) for other, distance in mates.items())[:count]
+        ranked += [(target, rank, *found) for rank, found in enumerate(nearest, 1)]
+    return sorted(ranked)

@@ -19,12 +19,13 @@ from touchline.sources.tables import read_table
 
 
 def labels_by_pool(assignments, pools):
-    cluster = {(tag, i): c for tag, i, c in rows(assignments.select("position", "player_id", "cluster"))}
-    assert len(cluster) == assignments.count() == sum(len(pool.ids) for pool in pools.values())
+    found = rows(assignments.select("position", "player_id", "cluster"))
+    cluster = {(tag, player_id): number for tag, player_id, number in found}
+    assert len(cluster) == len(found) == sum(len(pool.ids) for pool in pools.values())
     return {tag: np.array([cluster[tag, i] for i in pool.ids]) for tag, pool in pools.items()}
 
 
-@pytest.mark.parametrize("cell_size", ["4096", "80"])
+@pytest.mark.parametrize("cell_size", ["8192", "80"])
 def test_clusters_are_as_tight_as_plain_kmeans(spark, small_dir, configure, cell_size):
     configure({CELL_SIZE: cell_size})
     pools = brute_force.read_pools(small_dir)
@@ -100,7 +101,8 @@ def test_similar_players_are_symmetric_and_close(spark, small_dir):
 def test_centroids_count_the_players_nearest_to_them(spark, small_dir, configure):
     configure({CELL_SIZE: "100"})
     pools, centres = brute_force.read_pools(small_dir), defaultdict(list)
-    for tag, cluster, pool_size, members, centre in rows(clusters.style_centroids(spark, small_dir)):
+    found = rows(clusters.style_centroids(spark, small_dir))
+    for tag, cluster, pool_size, members, centre in found:
         assert (cluster, pool_size) == (len(centres[tag]), len(pools[tag].ids))
         centres[tag].append((members, centre))
     total = 0
@@ -133,7 +135,8 @@ def test_earlier_players_are_placed_at_the_nearest_fitted_centre(spark, tmp_path
     now = [player(i, **style(i % 10, rest=20 if i < 10 else 80)) for i in range(20)]
     earlier = [player(100, 22, **style(rest=30)), player(101, 22, **style(rest=70))]
     data_dir = write_tables(tmp_path, players=now + earlier)
-    cluster_at = {centre[1]: cluster for _, cluster, centre in rows(steps.kmeans_fit(spark, data_dir))}
+    fitted = rows(steps.kmeans_fit(spark, data_dir))
+    cluster_at = {centre[1]: cluster for _, cluster, centre in fitted}
     expected = [("CM", 100, cluster_at[20]), ("CM", 101, cluster_at[80])]
     assert rows(steps.kmeans_assign(spark, data_dir)) == expected
 

@@ -17,7 +17,7 @@ from touchline.plans.features_sql import filled_rows
 from touchline.plans.ingest_sql import MERGED_ROSTER, typed_lines
 from touchline.plans.sql_fragments import CURRENT_ROSTER, LATEST_ROWS
 from touchline.schema import BOOKKEEPING_COLUMNS, FOREST_FEATURES, MODEL_TYPES, PLAYER_TYPES
-from touchline.sources.tables import read_table, table_path
+from touchline.sources.tables import table_path
 
 FILLED = ", ".join(f"coalesce(nullif({n}::DOUBLE, 'NaN'), 0) + 0 AS {n}" for n in FOREST_FEATURES)
 SEASONS = f"""
@@ -168,7 +168,8 @@ def test_only_the_next_level_label_finds_a_planted_signal(planted, tmp_path):
     test = found.where("role = 'test'").toArrow().to_pandas()
     error = rmse(test.prediction, test.next_league_level)
     report = planted.sparkSession.read.json(str(tmp_path / "held_out")).first()
-    assert (report.rmse, report.tp + report.fp + report.fn + report.tn) == (pytest.approx(error), 100)
+    assert report.rmse == pytest.approx(error)
+    assert report.tp + report.fp + report.fn + report.tn == 100
 
     labelled = cohorts.labelled_training_set(planted)
     leaky = LevelForest.fit(labelled).score(labelled).toArrow().to_pandas()
@@ -216,9 +217,10 @@ def test_cross_validation_chooses_the_best_depth(spark, small_dir, seasons):
     for row in found.itertuples():
         in_fold = labelled.player_id % 3 == row.fold
         assert row.test_rows == in_fold.sum()
-        assert row.baseline_rmse == pytest.approx(baseline_rmse(labelled[~in_fold], labelled[in_fold]))
-        assert row.rmse < row.baseline_rmse
-    assert (found.chosen == (found.max_depth == found.groupby("max_depth").rmse.mean().idxmin())).all()
+        baseline = baseline_rmse(labelled[~in_fold], labelled[in_fold])
+        assert row.rmse < row.baseline_rmse == pytest.approx(baseline)
+    best_depth = found.groupby("max_depth").rmse.mean().idxmin()
+    assert (found.chosen == (found.max_depth == best_depth)).all()
 
 
 def test_cross_validation_without_a_second_fold_has_no_errors(planted):
@@ -236,10 +238,12 @@ def test_feature_importance_shows_the_leak(spark, small_dir):
 
 
 def test_refreshed_scores_say_who_changed(spark, awkward_dir):
-    before, after = (
-        {row[0]: row[1:] for row in rows(run_sql(awkward_dir, f"SELECT player_id, {FILLED} FROM {t}"))}
-        for t in (CURRENT_ROSTER, f"({MERGED_ROSTER}) WHERE fifa_version = 23")
-    )
+    def features_by_player(table):
+        found = run_sql(awkward_dir, f"SELECT player_id, {FILLED} FROM {table}")
+        return {row[0]: row[1:] for row in rows(found)}
+
+    before = features_by_player(CURRENT_ROSTER)
+    after = features_by_player(f"({MERGED_ROSTER}) WHERE fifa_version = 23")
     report, score_of = rows(forecast.refresh_changed_scores(spark, awkward_dir)), {}
     assert [row[0] for row in report] == sorted(after)
     for player_id, change, old_score, score in report:

@@ -87,7 +87,8 @@ def test_the_two_roc_areas_measure_different_things(players, estimates):
 
 def test_flag_at_the_threshold_and_for_missing_scores(spark):
     scores = [{"player_id": i, "estimate": s} for i, s in enumerate([1.5, 1.51, None, math.nan])]
-    flagged = frame(spark, scores, "scout_estimates").select("player_id", potential_flag("estimate"))
+    estimates = frame(spark, scores, "scout_estimates")
+    flagged = estimates.select("player_id", potential_flag("estimate"))
     assert [flag for _, flag in rows(flagged)] == [1, 0, 1, 0]
 
 
@@ -111,7 +112,7 @@ def test_position_lists_are_numbered_by_frequency_then_text(players):
 
 def test_a_skipped_edition_ends_a_spell(spark):
     career = [(19, 2, 1), (20, 2, 1), (22, 2, 1), (23, 2, None), (23, 3, None), (23, 4, 1)]
-    snapshots = frame(spark, [player(1, e, update, club_team_id=club) for e, update, club in career])
+    snapshots = frame(spark, [player(1, *moment, club_team_id=club) for *moment, club in career])
     spells = roster.club_spells(snapshots).drop("player_id", "league_level")
     assert rows(spells) == [
         (1, 1, 19, 2, 20, 2, 2, False),
@@ -128,7 +129,7 @@ def test_cut_points_are_within_a_percent_of_their_rank(spark, medium_dir):
     for (edition, feature), found in cuts.groupby(["fifa_version", "feature"]):
         values = np.sort(table[table.fifa_version == edition][feature].dropna())
         assert found.cut_value.is_monotonic_increasing and found.cut_value.isin(values).all()
-        below, up_to = (np.searchsorted(values, found.cut_value, side) for side in ("left", "right"))
+        below, up_to = (values.searchsorted(found.cut_value, side) for side in ("left", "right"))
         assert (below / len(values) <= found.cut / 32 + 0.01).all()
         assert (up_to / len(values) >= found.cut / 32 - 0.01).all()
 

@@ -20,8 +20,8 @@ def crowded_dir(tmp_path_factory):
     """Pools so dense that twins straddle cell borders, with stock ratings and wild outliers."""
     players = brute_force.scattered_players(500, ["CM", "CM, ST", "CM"], 12, 3)
     players += [player(1000 + i, tags="ST, CM") for i in range(60)]
-    players += [player(2000 + i, **style(2**25 + i)) for i in range(3)]
-    return write_tables(tmp_path_factory.mktemp("crowded"), players=[*players, player(-1, tags="GK")])
+    players += [player(2000 + i, **style(2**25 + i)) for i in range(3)] + [player(-1, tags="GK")]
+    return write_tables(tmp_path_factory.mktemp("crowded"), players=players)
 
 
 def test_equal_styles_rank_by_id(spark):
@@ -57,7 +57,7 @@ def test_twin_distance_is_inclusive(spark):
     assert rows(similarity.style_twins(roster)) == [(1, 2, 40.0, 1)]
 
 
-@pytest.mark.parametrize(("cell_size", "least_recall"), [("4096", 1.0), ("90", 0.93)])
+@pytest.mark.parametrize(("cell_size", "least_recall"), [("8192", 1.0), ("90", 0.93)])
 def test_precomputed_neighbours_reach_their_recall(
     spark, small_dir, configure, cell_size, least_recall
 ):

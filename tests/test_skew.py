@@ -61,7 +61,7 @@ def test_broadcast_is_refused_for_many_rows_and_for_many_bytes(spark, configure)
     configure({BROADCAST_ROWS: "100"})
     assert skew.fits_broadcast(spark.range(100))
     assert not skew.fits_broadcast(spark.range(101))
-    assert not skew.fits_broadcast(spark.range(70).selectExpr("repeat('x', 1000000 + int(id)) AS x"))
+    assert not skew.fits_broadcast(spark.range(70).selectExpr("repeat('x', 1000000) AS text"))
 
 
 @pytest.mark.parametrize("keys", [["key"], []])

@@ -35,10 +35,8 @@ PARSED_FIELDS = [
     ("1e-30", None, None, 1e-30, None),
     ("1e-999999999", None, None, 0.0, None),
     ("2020-02-29", None, None, None, date(2020, 2, 29)),
-    *(
-        (text, None, None, None, None)
-        for text in ("", "NaN", "1e999", "70+2", "5f", "7\n", "2021-02-30", "2021-2-3", "31/07/2020")
-    ),
+    *((text, None, None, None, None) for text in ("", "NaN", "1e999", "70+2", "5f", "7\n")),
+    *((text, None, None, None, None) for text in ("2021-02-30", "2021-2-3", "31/07/2020")),
 ]
 
 

@@ -7,8 +7,8 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from touchline.jobs import forecast as forecast_jobs
 from touchline.jobs.clusters import ClusterStore, find_similar_players
+from touchline.jobs.forecast import export_scores, run_forecast
 from touchline.jobs.ingest import RosterStore, load_roster_files
 from touchline.jobs.scores import ForestStore, ScoreStore
 from touchline.operators.potential import look_up_potential
@@ -76,14 +76,13 @@ def merge(spark, players, updates, store):
 
 def forecast(spark, files, output, edition=TRAINING_EDITION, single_file=False):
     """Train on an edition of CSV files, evaluate, and export the next edition with scores."""
-    done = forecast_jobs.run_forecast(spark, files, output, edition=edition, single_file=single_file)
-    return done.scores
+    return run_forecast(spark, files, output, edition=edition, single_file=single_file).scores
 
 
 def export(spark, players, estimates, output, edition=CURRENT_EDITION, single_file=False):
     """Export an edition's profiles with given scores as CSV."""
     inputs = read_players(spark, players), spark.read.parquet(estimates)
-    return forecast_jobs.export_scores(*inputs, output, edition=edition, single_file=single_file)
+    return export_scores(*inputs, output, edition=edition, single_file=single_file)
 
 
 def lookup(spark, scores, player_id=None, id_table=None):

@@ -17,22 +17,19 @@ MODEST_DECIMAL = rf"\A *{MANTISSA}(?:[eE][+-]?0*[0-9]{{1,3}})? *\z"
 INTEGER = r"\A[+-]?[0-9]++\z"
 DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
-# The types that inference tries, narrowest first.
-INFERRED_TYPES = ("int", "bigint", "double", "date")
 
+def split_sql(line: str) -> str:
+    """SQL for the array of a CSV line's fields, each still in its quotes."""
+    return f"regexp_extract_all(concat({line}, ','), r'{FIELD}')"
 
-def csv_fields(line: str) -> Column:
-    """The fields of the CSV line in column ``line``, unquoted, with null for an empty one."""
-    return F.expr(
-        f"""transform(
-            regexp_extract_all(concat({line}, ','), r'{FIELD}'),
-            field -> CASE
-                WHEN field IN ('', '""') THEN NULL
-                WHEN startswith(field, '"') AND endswith(field, '"') AND field != '"'
-                    THEN replace(substr(field, 2, length(field) - 2), '""', '"')
-                ELSE field
-            END)"""
-    )
+
+def unquote_sql(fields: str) -> str:
+    """SQL that turns an array of fields into their text, with null for an empty one."""
+    return f"""transform({fields}, field -> CASE
+        WHEN NOT startswith(field, '"') THEN IF(field = '', NULL, field)
+        WHEN field = '"' OR NOT endswith(field, '"') THEN field
+        WHEN field != '""' THEN replace(substr(field, 2, length(field) - 2), '""', '"')
+    END)"""
 
 
 def parse_sql(text: str, kind: str) -> str:
@@ -59,7 +56,7 @@ def parse_sql(text: str, kind: str) -> str:
 
 
 def narrowest_type(text: str) -> Column:
-    """The first of ``INFERRED_TYPES`` that the text in column ``text`` fits, else 'string'."""
+    """The first of int, bigint, double, date and string that the column ``text`` fits."""
     return F.expr(
         f"""CASE
             WHEN {text} RLIKE r'{INTEGER}' THEN CASE

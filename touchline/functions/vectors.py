@@ -37,6 +37,17 @@ def relative_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return distances
 
 
+def covering_radius(queries: np.ndarray, points: np.ndarray, count: int) -> np.ndarray:
+    """For each query, a squared distance just large enough to reach ``count`` of the points."""
+    if len(points) < count:
+        return np.full(len(queries), np.inf)
+    radius = np.empty(len(queries))
+    for rows, at_most in _rough_distances(queries, points, 1 + SINGLE_PRECISION_SLACK):
+        at_most.partition(count - 1, axis=1)
+        radius[rows] = at_most[:, count - 1]
+    return radius
+
+
 def close_pairs(
     queries: np.ndarray, points: np.ndarray, radius: np.ndarray, count: int | None = None
 ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -45,24 +56,19 @@ def close_pairs(
     With ``count``, a query keeps only that many of its nearest points, ties going to the earlier
     row. A fast matrix product rules pairs out; the remaining distances are computed exactly.
     """
-    shrink = 1 - SINGLE_PRECISION_SLACK
-    left = np.c_[queries, squared_norms(queries) * shrink, np.ones(len(queries))].astype("f4")
-    right = np.c_[-2 * points, np.ones(len(points)), squared_norms(points) * shrink].astype("f4")
-    step = max(1, DISTANCES_PER_STEP // len(points))
-    for start in range(0, len(queries), step):
-        block, limit = queries[start : start + step], radius[start : start + step]
-        at_least = left[start : start + step] @ right.T
-        if count is not None and count < len(points) and np.isinf(limit).any():
-            likely = _lowest_columns(at_least, count)
-            limit = np.minimum(limit, np.square(points[likely] - block[:, None]).sum(2).max(1))
-        possible = at_least <= (limit[:, None] / shrink).astype("f4")
+    if count is not None and (unbounded := np.isinf(radius)).any():
+        radius = radius.copy()
+        radius[unbounded] = covering_radius(queries[unbounded], points, count)
+    for rows, at_least in _rough_distances(queries, points, 1 - SINGLE_PRECISION_SLACK):
+        possible = at_least <= radius[rows, None].astype("f4")
         query, point = np.divmod(np.flatnonzero(possible), len(points))
-        distance = squared_norms(block[query] - points[point])
-        keep = np.flatnonzero(distance <= radius[start + query])
+        query += rows.start
+        distance = squared_norms(queries[query] - points[point])
+        keep = np.flatnonzero(distance <= radius[query])
         if count is not None:
             keep = keep[np.lexsort((distance[keep], query[keep]))]
             keep = keep[np.arange(len(keep)) - np.searchsorted(query[keep], query[keep]) < count]
-        yield start + query[keep], point[keep], distance[keep]
+        yield query[keep], point[keep], distance[keep]
 
 
 def nearest_centres(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
@@ -115,10 +121,20 @@ def lowest_connected(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, n
     return nodes, nodes[root]
 
 
-def _lowest_columns(matrix: np.ndarray, count: int) -> np.ndarray:
-    if count == 1:
-        return matrix.argmin(1)[:, None]
-    return np.argpartition(matrix, count - 1, axis=1)[:, :count]
+def _rough_distances(
+    queries: np.ndarray, points: np.ndarray, lean: float
+) -> Iterator[tuple[slice, np.ndarray]]:
+    """Single-precision squared distances, for a few queries at a time, in a reused buffer.
+
+    Scaling the norms by ``lean`` outweighs all rounding, so that the error has a known sign.
+    """
+    left = np.c_[queries, squared_norms(queries) * lean, np.ones(len(queries))].astype("f4")
+    right = np.c_[-2 * points, np.ones(len(points)), squared_norms(points) * lean].astype("f4")
+    step = max(1, DISTANCES_PER_STEP // len(points))
+    columns, buffer = right.T.copy(), np.empty((step, len(points)), "f4")
+    for start in range(0, len(queries), step):
+        block = left[start : start + step]
+        yield slice(start, start + step), np.matmul(block, columns, out=buffer[: len(block)])
 
 
 def _spread_seeds(
@@ -126,9 +142,10 @@ def _spread_seeds(
 ) -> list[int]:
     """Greedy k-means++: draw far-off points and keep the one that lowers the cost most."""
     norms, columns = squared_norms(points), np.ascontiguousarray(-2 * points.T)
+    weights = weights.astype(points.dtype)
     chosen, nearest, odds = [], np.inf, weights
     for _ in range(k):
-        cumulative = np.cumsum(odds)
+        cumulative = np.cumsum(odds, dtype=float)
         trials = np.searchsorted(cumulative, random.random(SEEDING_TRIALS) * cumulative[-1])
         distances = points[trials] @ columns + norms + norms[trials, None]
         outcomes = np.minimum(np.abs(distances), nearest)

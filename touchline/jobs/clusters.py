@@ -81,7 +81,7 @@ class ClusterStore:
         largest = sizes.take(MAX_LARGE_POOLS + 1)
         alone = [position for position, size in largest[:MAX_LARGE_POOLS] if size >= large_pool]
         steps = [members.where(F.col("position") == position) for position in alone]
-        if len(largest) > len(alone):
+        if len(largest) > len(alone) or not (steps or self.assignments.exists()):
             steps.append(members.where(~F.col("position").isin(alone)))
         names = roster.select("player_id", "short_name")
 

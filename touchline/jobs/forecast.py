@@ -68,8 +68,8 @@ def run_forecast(
         lambda: _report_on_training(rows, forest.score(training), edition, reports_path),
     ]
     run_concurrently(spark, steps)
-    scores = fill_features(scored.select("player_id", *FOREST_FEATURES, "prediction"), SCORING_FILLS)
-    return Forecast(scores.distinct(), export_path, reports_path)
+    scores = scored.select("player_id", *FOREST_FEATURES, "prediction")
+    return Forecast(fill_features(scores, SCORING_FILLS).distinct(), export_path, reports_path)
 
 
 def forecast_and_flag(
@@ -89,7 +89,8 @@ def forecast_and_flag(
     others = scored.drop("player_id", "prediction").columns
     write_csv(scored.select("player_id", "prediction", *others), export_path)
     exported = read_export(players.sparkSession, export_path)
-    return potential_cards(exported.withColumn("score", F.col("prediction")), "league_level", "score")
+    with_score = exported.withColumn("score", F.col("prediction"))
+    return potential_cards(with_score, "league_level", "score")
 
 
 def export_scores(

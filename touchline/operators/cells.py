@@ -23,7 +23,9 @@ from touchline.session import cell_size, parallelism
 from touchline.sources.folders import checkpointed
 
 MAX_CHILDREN = 256
-SAMPLE_PER_CHILD = 64
+# Children come out uneven. Planning them this full spares most pools another level.
+PLANNED_FILL = 1 / 3
+SAMPLE_PER_CHILD = 48
 PIVOT_ITERATIONS = 8
 OUTPUT_BATCH_ROWS = 20_000
 
@@ -73,8 +75,8 @@ class CellIndex:
 
 
 def _choose_pivots(points: DataFrame, crowded: DataFrame, capacity: int) -> DataFrame:
-    """Pivots that aim at half-full children. The sample only shapes cells; it loses no point."""
-    children = F.least(F.ceil(2 * F.col("count") / capacity), F.lit(MAX_CHILDREN))
+    """Pivots for the crowded cells. The sample only shapes the children; no point is lost."""
+    children = F.least(F.ceil(F.col("count") / (PLANNED_FILL * capacity)), F.lit(MAX_CHILDREN))
     drawn = F.pmod(F.xxhash64("cell", "id"), "count") < F.col("children") * SAMPLE_PER_CHILD
     return (
         lookup_join(points, crowded.withColumn("children", children), ["cell"])

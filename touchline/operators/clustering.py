@@ -19,9 +19,9 @@ from pyspark.sql.types import StructType
 
 from touchline.functions import vectors
 from touchline.operators.cells import CellIndex
+from touchline.operators.grouping import top_per_key
 from touchline.operators.neighbours import neighbour_shortlist
 from touchline.operators.pools import PLAYERS_PER_CLUSTER, distinct_styles, styles_to_players
-from touchline.operators.ranking import top_per_key
 from touchline.operators.skew import tiled_join
 from touchline.schema import STYLE_RATINGS
 from touchline.session import cell_size, parallelism
@@ -63,9 +63,13 @@ class StyleClusters:
         centres = checkpointed(cluster_centres(self.styles, carry=["pool_size"]))
         nearest = nearest_clusters(self.styles, centres)
         weights = self.styles.select("id", "position", "weight")
-        counts = nearest.join(weights, ["id", "position"]).groupBy("position", "cluster")
+        counts = (
+            nearest.join(weights, ["id", "position"])
+            .groupBy("position", "cluster")
+            .agg(F.sum("weight").alias("members"))
+        )
         return (
-            centres.join(counts.agg(F.sum("weight").alias("members")), ["position", "cluster"], "left")
+            centres.join(counts, ["position", "cluster"], "left")
             .fillna({"members": 0})
             .select("position", "cluster", "pool_size", "members", "centre")
         )
@@ -94,7 +98,7 @@ def cluster_peers(assignments: DataFrame, targets: DataFrame, group: str = "clus
     members = assignments.select(group, "position", "player_id")
     wanted = members.join(targets, "player_id", "left_semi")
     wanted = wanted.withColumnRenamed("player_id", "target_id")
-    peers = tiled_join(wanted, members, [group, "position"])
+    peers = tiled_join(wanted, members, [group, "position"], left_census=members)
     return peers.select("position", "target_id", "player_id")
 
 

@@ -20,7 +20,8 @@ from touchline.schema import (
 
 def model_input(players: DataFrame) -> DataFrame:
     """The model columns, with the features as doubles. A malformed number becomes null."""
-    return players.selectExpr(*(f"try_cast({n} AS {kind}) AS {n}" for n, kind in MODEL_TYPES.items()))
+    typed = (f"try_cast({name} AS {kind}) AS {name}" for name, kind in MODEL_TYPES.items())
+    return players.selectExpr(*typed)
 
 
 def fill_features(rows: DataFrame, fills: Mapping[str, float]) -> DataFrame:

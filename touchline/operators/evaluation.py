@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from touchline.functions.positions import position_tags
 from touchline.functions.scores import CELLS, cell_counts, confusion_cell, is_finite, metrics, rmse
 from touchline.operators.cohorts import next_outcomes
+from touchline.operators.grouping import with_every_key
 from touchline.operators.ordered import OrderedGroups
 from touchline.operators.roster import current_roster, in_edition, latest_rows, with_next_level
 from touchline.operators.skew import salted_join
@@ -89,11 +90,11 @@ def calibration(pairs: DataFrame) -> DataFrame:
 
 def threshold_curve(pairs: DataFrame) -> DataFrame:
     """The confusion matrix that each distinct estimate would give as the threshold."""
-    reached_top = F.col("next_league_level") == TOP_DIVISION
+    made_it = F.col("next_league_level") == TOP_DIVISION
     steps = checkpointed(
         decided_pairs(pairs)
         .groupBy(F.col("estimate").alias("threshold"))
-        .agg(F.count_if(reached_top).alias("positives"), F.count_if(~reached_top).alias("negatives"))
+        .agg(F.count_if(made_it).alias("positives"), F.count_if(~made_it).alias("negatives"))
     )
     positives, negatives = steps.agg(F.sum("positives"), F.sum("negatives")).fillna(0).first()
     return (
@@ -110,20 +111,19 @@ def roc_areas(cases: Mapping[str, DataFrame]) -> DataFrame:
     It is the share of pairings in which the positive case has the higher score, ties counting
     half, and null if a class is empty. Running counts give it without forming the pairings.
     """
-    spark = next(iter(cases.values())).sparkSession
-    named = (rows.select(F.lit(n).alias("definition"), "score", "positive") for n, rows in cases.items())
+    named = (rows.withColumn("definition", F.lit(name)) for name, rows in cases.items())
+    positive = F.col("positive")
     steps = checkpointed(
         reduce(DataFrame.unionByName, named)
         .groupBy("definition", "score")
-        .agg(F.expr("count_if(positive) AS positives"), F.expr("count_if(NOT positive) AS negatives"))
+        .agg(F.count_if(positive).alias("positives"), F.count_if(~positive).alias("negatives"))
     )
     ranked = OrderedGroups.of(steps, ["definition"], ["score"]).with_running_totals(
         negatives_so_far=F.col("negatives")
     )
-    every_definition = spark.range(0, 1, 1, 1).select(F.explode(F.lit(list(cases))).alias("definition"))
     wins = "sum(positives * (negatives_so_far - negatives / 2))"
     return (
-        ranked.rows.unionByName(every_definition, allowMissingColumns=True)
+        with_every_key(ranked.rows, "definition", cases)
         .groupBy("definition")
         .agg(
             F.expr("coalesce(sum(positives), 0) AS positives"),
@@ -167,7 +167,9 @@ def rolling_backtest(players: DataFrame, estimates: DataFrame) -> DataFrame:
     """Per edition, judge the estimates beside the guess that everyone keeps their level."""
     moves = with_next_level(latest_rows(players).select(*EDITION_KEY, "league_level")).dropna()
     finite = estimates.select(*EDITION_KEY, "estimate").where(is_finite("estimate"))
-    cases = salted_join(finite.distinct(), moves, EDITION_KEY, spread_by=["estimate"], census=finite)
+    cases = salted_join(
+        finite.distinct(), moves, EDITION_KEY, spread_by=["estimate"], census=finite
+    )
     guesses = cases.selectExpr(
         "fifa_version",
         "next_league_level",

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from touchline.functions.positions import position_tags
 from touchline.functions.scores import is_finite
-from touchline.operators.ranking import top_per_key
+from touchline.operators.grouping import top_per_key
 from touchline.schema import EDITION_KEY, SUMMARY_SKILLS, TOP_DIVISION
 from touchline.sources.folders import checkpointed
 

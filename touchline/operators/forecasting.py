@@ -27,6 +27,7 @@ LABELLED = f"{LABEL} IS NOT NULL"
 
 # Every player whose id is a multiple of this is held out for testing.
 HOLD_OUT_EVERY = 5
+MAX_EDITIONS = 1000
 CLASSIFIER_FOREST = ForestSettings(trees=20)
 
 VALIDATION_SCHEMA = pa.schema(
@@ -110,7 +111,10 @@ def cross_validate_depth(
 def walk_forward(seasons: DataFrame, settings: ForestSettings = DEFAULT_FOREST) -> DataFrame:
     """Predict for each edition with a forest that has seen only the editions before it."""
     seasons = checkpointed(seasons)
-    labelled = dict(sorted(seasons.groupBy("fifa_version").agg(F.count(LABEL)).collect()))
+    editions = seasons.groupBy("fifa_version").agg(F.count(LABEL)).take(MAX_EDITIONS + 1)
+    if len(editions) > MAX_EDITIONS:
+        raise ValueError(f"There are over {MAX_EDITIONS} editions, and each needs a forest.")
+    labelled = dict(sorted(editions))
     known_before = dict(zip(labelled, accumulate(labelled.values(), initial=0), strict=False))
 
     def predict(edition: int) -> DataFrame:
@@ -120,7 +124,8 @@ def walk_forward(seasons: DataFrame, settings: ForestSettings = DEFAULT_FOREST)
 
     steps = [partial(predict, edition) for edition, rows in known_before.items() if rows]
     nothing = seasons.limit(0).selectExpr("*", "0D AS prediction", "0L AS training_rows")
-    predicted = reduce(DataFrame.unionByName, run_concurrently(seasons.sparkSession, steps), nothing)
+    parts = run_concurrently(seasons.sparkSession, steps)
+    predicted = reduce(DataFrame.unionByName, parts, nothing)
     return predicted.select(*EDITION_KEY, "training_rows", LABEL, "prediction")
 
 

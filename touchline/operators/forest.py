@@ -100,7 +100,10 @@ class LevelForest:
         return dict(zip(FOREST_FEATURES, shares, strict=True))
 
     def nodes(self, spark: SparkSession) -> DataFrame:
-        """The trees as a table. Roots are node 1; at node i, low values go to 2i, others to 2i+1."""
+        """The trees as a table whose roots are node 1.
+
+        From node i, values up to the threshold go to node 2i and the others to node 2i + 1.
+        """
         nodes = [
             {"tree_id": tree_id, **node}
             for tree_id, tree in enumerate(self.model.trees)

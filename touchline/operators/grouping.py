@@ -1,10 +1,10 @@
-"""The first rows of each group.
+"""Helpers for groups of rows, chiefly for taking the first rows of each.
 
 A filter on a rank lets Spark trim every group before the shuffle, so a huge group sends only a
 few rows per input partition to the task that finishes it.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -30,3 +30,9 @@ def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     """Each key's row with the highest values of ``order``, where null is lowest."""
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*map(F.desc, order)))
     return rows.withColumn("_place", place).where("_place = 1").drop("_place")
+
+
+def with_every_key(rows: DataFrame, key: str, values: Iterable[str | int]) -> DataFrame:
+    """Add an otherwise null row for each of ``values``, so that grouping by ``key`` yields all."""
+    keys = rows.sparkSession.tvf.explode(F.lit(list(values))).toDF(key)
+    return rows.unionByName(keys, allowMissingColumns=True)

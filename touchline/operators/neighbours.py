@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from touchline.functions import vectors
 from touchline.operators.cells import CellIndex
 from touchline.operators.cellwise import CellFunction, shuffle_cells
-from touchline.operators.ranking import top_per_key
+from touchline.operators.grouping import top_per_key
 from touchline.sources.folders import checkpointed
 
 HIT_SCHEMA = "position string, query_id bigint, id bigint, distance double, reach_share double"
@@ -47,7 +47,8 @@ def neighbour_shortlist(
     reach_share = 1.0
     if index.levels:
         narrow = partial(_narrow_radius, count=count)
-        queries = checkpointed(shuffle_cells(queries, index.points, narrow, queries.schema, queries))
+        narrowed = shuffle_cells(queries, index.points, narrow, queries.schema, census=queries)
+        queries = checkpointed(narrowed)
         if recall < 1:
             sample = queries.orderBy(F.xxhash64("position", "id")).limit(CALIBRATION_QUERIES)
             hits = search(checkpointed(sample), 1.0)
@@ -100,12 +101,12 @@ def _close_pairs(queries: pa.RecordBatch, points: pa.RecordBatch | None, count:
 def _narrow_radius(
     queries: pa.RecordBatch, points: pa.RecordBatch | None, count: int
 ) -> Iterator[pa.RecordBatch]:
-    """Set the radius to the distance of the cell's ``count``-th nearest point, if it has one."""
-    radius = np.full(len(queries), np.inf)
-    if points is not None and len(points) >= count:
-        for query, _, distance in _close_pairs(queries, points, count):
-            radius[query[count - 1 :: count]] = distance[count - 1 :: count]
-    radius *= 1 + vectors.DOUBLE_PRECISION_SLACK
+    """Shrink the radius to what reaches ``count`` points of the query's own cell."""
+    if points is None:
+        yield queries
+        return
+    left, right = vectors.as_matrix(queries["vector"]), vectors.as_matrix(points["vector"])
+    radius = vectors.covering_radius(left, right, count)
     place = queries.schema.get_field_index("radius")
     yield queries.set_column(place, queries.schema.field(place), pa.array(radius))
 

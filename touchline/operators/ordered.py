@@ -76,7 +76,8 @@ class OrderedGroups:
         frame = self.frame.withColumn(name, shift(value).over(self._window()))
         if self.sliced:
             edge_value = at_edge(value, F.struct(*self.order))
-            frame = self._with_carry(frame, edge_value, shift("_summary").over(self._slice_window()))
+            carry = shift("_summary").over(self._slice_window())
+            frame = self._with_carry(frame, edge_value, carry)
             frame = frame.withColumn(name, F.coalesce(name, "_carry"))
         return replace(self, frame=frame.drop("_carry"))
 

@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions.scores import is_finite, is_missing, potential_flag
+from touchline.operators.grouping import top_per_key
 from touchline.operators.pools import by_position
-from touchline.operators.ranking import top_per_key
 from touchline.operators.requests import PlayerIds, rows_of
 from touchline.operators.roster import current_roster, in_edition
-from touchline.operators.skew import salted_join
+from touchline.operators.skew import tiled_join
 from touchline.schema import (
     BOOKKEEPING_COLUMNS,
     CURRENT_EDITION,
@@ -20,6 +20,7 @@ from touchline.schema import (
     SIMILAR_CARD,
     TOP_DIVISION,
 )
+from touchline.sources.folders import checkpointed
 
 PROSPECTS_PER_POSITION = 20
 
@@ -34,7 +35,8 @@ SCOPES = {
 
 def distinct_estimates(estimates: DataFrame, edition: int = CURRENT_EDITION) -> DataFrame:
     """An edition's distinct ``player_id, estimate``; null and NaN each count as one estimate."""
-    return in_edition(estimates, edition).select("player_id", "estimate").distinct()
+    named = in_edition(estimates, edition).where("player_id IS NOT NULL")
+    return named.select("player_id", "estimate").distinct()
 
 
 def best_estimates(estimates: DataFrame, edition: int = CURRENT_EDITION) -> DataFrame:
@@ -53,11 +55,11 @@ def scored_profiles(
 ) -> DataFrame:
     """Each distinct row of an edition with each distinct estimate of its player as ``prediction``.
 
-    Copies go before the join, so they cannot multiply. Both sides then come straight from a
-    shuffle, where adaptive execution splits a player who is still too large.
+    Copies go before the join, so they cannot multiply.
     """
     scores = distinct_estimates(estimates, edition).withColumnRenamed("estimate", "prediction")
-    return scores.join(in_edition(players, edition).distinct(), "player_id")
+    rows = in_edition(players, edition)
+    return tiled_join(scores, rows.distinct(), ["player_id"], right_census=rows)
 
 
 def export_columns(profiles: DataFrame) -> DataFrame:
@@ -67,7 +69,8 @@ def export_columns(profiles: DataFrame) -> DataFrame:
 
 def attach_names(scores: DataFrame, players: DataFrame) -> DataFrame:
     """Repeat each score for every ``short_name`` that its player has had in any edition."""
-    return scores.join(players.select("player_id", "short_name").distinct(), "player_id")
+    names = players.select("player_id", "short_name").distinct()
+    return tiled_join(scores, names, ["player_id"], right_census=players)
 
 
 def potential_cards(
@@ -87,7 +90,7 @@ def look_up_potential(scored: DataFrame, ids: PlayerIds) -> DataFrame:
     if not isinstance(ids, DataFrame):
         return rows_of(cards, ids)
     others = [name for name in ids.columns if name != "player_id"]
-    answers = salted_join(ids.distinct(), cards, ["player_id"], spread_by=others, census=ids)
+    answers = tiled_join(ids.distinct(), checkpointed(cards), ["player_id"], left_census=ids)
     return answers.select(*others, *POTENTIAL_CARD)
 
 
@@ -98,7 +101,8 @@ def rank_prospects(
     edition: int = CURRENT_EDITION,
 ) -> DataFrame:
     """Per position, the best flagged players who are not in a top division yet."""
-    outside = current_roster(players, edition).where(~F.col("league_level").eqNullSafe(TOP_DIVISION))
+    at_top = F.col("league_level").eqNullSafe(TOP_DIVISION)
+    outside = current_roster(players, edition).where(~at_top)
     prospects = outside.join(flagged_players(estimates, edition), "player_id")
     listed = by_position(prospects, "estimate", *SIMILAR_CARD[1:], "league_level")
     order = ["estimate", F.desc_nulls_last("potential"), "player_id"]

@@ -4,12 +4,13 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, StringType
+from pyspark.sql.types import NumericType, StringType, StructType
 
 from touchline.functions.positions import position_tags
 from touchline.functions.scores import is_missing
 from touchline.functions.style import missing_ratings
 from touchline.operators.cohorts import model_input, rows_also_in
+from touchline.operators.grouping import with_every_key
 from touchline.operators.ordered import OrderedGroups
 from touchline.operators.roster import in_edition
 from touchline.operators.skew import lookup_join
@@ -26,16 +27,17 @@ from touchline.schema import (
 )
 from touchline.sources.folders import checkpointed
 
-PROFILE_TYPES = {
-    "column_name": "string",
-    "value_count": "bigint",
-    "mean": "double",
-    "stddev": "double",
-    "min_number": "double",
-    "max_number": "double",
-    "min_text": "string",
-    "max_text": "string",
-}
+PROFILE_SCHEMA = (
+    StructType()
+    .add("column_name", "string")
+    .add("value_count", "long")
+    .add("mean", "double")
+    .add("stddev", "double")
+    .add("min_number", "double")
+    .add("max_number", "double")
+    .add("min_text", "string")
+    .add("max_text", "string")
+)
 FOREST_BINS = 32
 # A quantile is off by at most this reciprocal of the rows.
 QUANTILE_ACCURACY = 1000
@@ -50,14 +52,11 @@ def column_profile(rows: DataFrame) -> DataFrame:
     """
     numbers = [field.name for field in rows.schema if isinstance(field.dataType, NumericType)]
     texts = [field.name for field in rows.schema if isinstance(field.dataType, StringType)]
-    blank = rows.sparkSession.sql("SELECT 1").select()
-    parts = [blank.limit(0).selectExpr(*(f"{t}(NULL) AS {n}" for n, t in PROFILE_TYPES.items()))]
-    if numbers:
-        # A row of nulls changes no figure, but makes every column appear even in an empty table.
-        parts.append(_number_profile(rows.unionByName(blank, allowMissingColumns=True), numbers))
-    if texts:
-        parts.append(_text_profile(rows, texts))
-    return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), parts)
+    kinds = ((_number_profile, numbers), (_text_profile, texts))
+    parts = [profile(rows, names).to(PROFILE_SCHEMA) for profile, names in kinds if names]
+    if not parts:
+        raise ValueError("There is no numeric or text column to profile.")
+    return reduce(DataFrame.unionByName, parts)
 
 
 def audit_roster(players: DataFrame) -> DataFrame:
@@ -125,39 +124,36 @@ def feature_drift(players: DataFrame, edition: int = TRAINING_EDITION) -> DataFr
 
     ``max_gap`` is the exact two-sample Kolmogorov-Smirnov statistic.
     """
-    sides = {"training": f"fifa_version = {edition:d}", "scoring": f"fifa_version != {edition:d}"}
+    sides = ("training", "scoring")
     features = ", ".join(
-        f"'{n}', nanvl({n}, NULL), IF({sides['training']}, {TRAINING_FILLS[n]}D, {SCORING_FILLS[n]}D)"
+        f"'{n}', nanvl({n}, NULL), IF(training, {TRAINING_FILLS[n]}D, {SCORING_FILLS[n]}D)"
         for n in FOREST_FEATURES
     )
-    values = model_rows(players, edition).selectExpr(
-        "fifa_version", f"stack({len(FOREST_FEATURES)}, {features}) AS (feature, given, fill)"
-    )
+    is_training = F.col("fifa_version") == edition
     histogram = checkpointed(
-        values.groupBy("feature", F.coalesce("given", "fill").alias("value")).agg(
-            *(F.expr(f"count_if({test}) AS {side}") for side, test in sides.items()),
-            *(F.expr(f"count_if({t} AND given IS NULL) AS {s}_gaps") for s, t in sides.items()),
+        model_rows(players, edition)
+        .withColumns({"training": is_training, "scoring": ~is_training})
+        .selectExpr(*sides, f"stack({len(FOREST_FEATURES)}, {features}) AS (feature, given, fill)")
+        .groupBy("feature", F.coalesce("given", "fill").alias("value"))
+        .agg(
+            *(F.count_if(side).alias(side) for side in sides),
+            *(F.expr(f"count_if({side} AND given IS NULL) AS {side}_gaps") for side in sides),
         )
     )
-    # One row per feature.
-    totals = histogram.groupBy("feature").agg(*(F.sum(s).alias(f"{s}_rows") for s in sides))
     running = OrderedGroups.of(histogram, ["feature"], ["value"]).with_running_totals(
         **{f"{side}_up_to": F.col(side) for side in sides}
     )
-    every_feature = players.sparkSession.sql("SELECT 1").select(
-        F.explode(F.lit(list(FOREST_FEATURES))).alias("feature")
-    )
+    # One row per feature, so it can be broadcast.
+    totals = histogram.groupBy("feature").agg(*(F.sum(s).alias(f"{s}_rows") for s in sides))
     gap = " - ".join(f"try_divide({side}_up_to, {side}_rows)" for side in sides)
-    return (
-        running.rows.join(F.broadcast(totals), "feature")
-        .unionByName(every_feature, allowMissingColumns=True)
-        .groupBy("feature")
-        .agg(
-            *(F.expr(f"coalesce(sum({side}_gaps), 0) AS {side}_filled") for side in sides),
-            *(F.expr(f"try_divide(sum(value * nullif({s}, 0)), sum({s})) AS {s}_mean") for s in sides),
-            F.expr(f"max(abs({gap})) AS max_gap"),
-        )
-    )
+    figures = [
+        *(f"coalesce(sum({side}_gaps), 0) AS {side}_filled" for side in sides),
+        *(f"try_divide(sum(value * nullif({s}, 0)), sum({s})) AS {s}_mean" for s in sides),
+        f"max(abs({gap})) AS max_gap",
+    ]
+    steps = running.rows.join(F.broadcast(totals), "feature")
+    steps = with_every_key(steps, "feature", FOREST_FEATURES)
+    return steps.groupBy("feature").agg(*map(F.expr, figures))
 
 
 def feature_cut_points(players: DataFrame, bins: int = FOREST_BINS) -> DataFrame:
@@ -184,7 +180,10 @@ def players_per_nation(players: DataFrame) -> DataFrame:
     sketches = (
         players.where("nationality_id IS NOT NULL")
         .groupBy("nationality_id", "fifa_version")
-        .agg(F.count("*").alias("rows"), F.hll_sketch_agg("player_id", SKETCH_PRECISION).alias("ids"))
+        .agg(
+            F.count("*").alias("rows"),
+            F.hll_sketch_agg("player_id", SKETCH_PRECISION).alias("ids"),
+        )
     )
     return (
         sketches.withColumn("fifa_version", F.expr("explode(array(fifa_version, NULL))"))
@@ -198,8 +197,9 @@ def players_per_nation(players: DataFrame) -> DataFrame:
 
 def _number_profile(rows: DataFrame, names: list[str]) -> DataFrame:
     values = ", ".join(f"nanvl(double({quoted(name)}), NULL)" for name in names)
+    stacked = rows.selectExpr(f"posexplode(array({values})) AS (slot, value)")
     return (
-        rows.selectExpr(f"posexplode(array({values})) AS (slot, value)")
+        with_every_key(stacked, "slot", range(len(names)))
         .groupBy("slot")
         .agg(
             F.count("value").alias("value_count"),

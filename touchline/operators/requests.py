@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.functions.positions import position_tags
-from touchline.operators.ranking import last_per_key
+from touchline.operators.grouping import last_per_key
 from touchline.operators.skew import salted_join
 from touchline.schema import CURRENT_EDITION, ROUTES, SIMILARITY_ROUTE
 

@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.functions.style import style_ratings
+from touchline.operators.grouping import last_per_key
 from touchline.operators.ordered import OrderedGroups
-from touchline.operators.ranking import last_per_key
 from touchline.schema import (
     CURRENT_EDITION,
     EDITION_KEY,
@@ -82,7 +82,7 @@ def newer_records(
 ) -> DataFrame:
     """Each key's best feed row, if it takes precedence over the ``stored`` row or there is none.
 
-    The added struct ``replaced`` holds the stored row's ``carry`` columns; it is null for a new key.
+    The added struct ``replaced`` holds the stored row's ``carry`` columns, if there is one.
     """
     replaced = F.struct(*PRECEDENCE, *carry).alias("replaced")
     best = last_per_key(feed.where(has_whole_key()), keys, PRECEDENCE)

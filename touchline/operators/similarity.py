@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from touchline.functions.style import squared_distance, style_point
 from touchline.operators.components import connected_components
+from touchline.operators.grouping import top_distinct_per_key, top_per_key
 from touchline.operators.neighbours import links_within, neighbour_shortlist, pairs_within
 from touchline.operators.pools import by_position, distinct_styles, pool_members, styles_to_players
-from touchline.operators.ranking import top_distinct_per_key, top_per_key
 from touchline.operators.requests import PlayerIds, id_table, rows_of
 from touchline.operators.roster import current_roster, latest_rows, with_next_level
 from touchline.operators.skew import lookup_join, salted_join, tiled_join
@@ -35,9 +35,9 @@ def with_cards(rows: DataFrame, roster: DataFrame) -> DataFrame:
 
 
 def most_similar(roster: DataFrame, ids: PlayerIds, count: int = TOP_COUNT) -> DataFrame:
-    """Exactly the ``count`` nearest players of each target: ``target_id, rank, distance, player_id``.
+    """``target_id, rank, distance, player_id`` for the ``count`` nearest players of each target.
 
-    Ties go to the lower id. Unknown and tagless targets get no rows.
+    The search is exact and ties go to the lower id. Unknown and tagless targets get no rows.
     """
     if id_table(roster.sparkSession, ids).count() <= MAX_SCANNED_TARGETS:
         pairs = _compare(rows_of(roster, ids), roster)
@@ -67,7 +67,7 @@ def cheaper_alternatives(
     priced = roster.dropna(subset=["value_eur"])
     targets = rows_of(priced, ids).withColumnRenamed("value_eur", "budget")
     pairs = _compare(targets, rows_of(priced, eligible), ["budget"], ["value_eur"])
-    cheaper = pairs.where("value_eur < budget").withColumn("saving_eur", F.expr("budget - value_eur"))
+    cheaper = pairs.where("value_eur < budget").selectExpr("*", "budget - value_eur AS saving_eur")
     return _rank(cheaper, count, "saving_eur")
 
 
@@ -152,7 +152,8 @@ def _compare(
 
 
 def _shortlist(targets: DataFrame, roster: DataFrame, count: int, recall: float) -> DataFrame:
-    queries, candidates = (pool_members(t).withColumnRenamed("player_id", "id") for t in (targets, roster))
+    queries = pool_members(targets).withColumnRenamed("player_id", "id")
+    candidates = pool_members(roster).withColumnRenamed("player_id", "id")
     # One more than asked for, because a target finds itself.
     hits = neighbour_shortlist(queries, candidates, count + 1, recall).where("id != query_id")
     return hits.withColumnsRenamed({"query_id": "target_id", "id": "player_id"})

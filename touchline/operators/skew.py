@@ -11,7 +11,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from touchline.schema import quoted
 from touchline.session import broadcast_rows, parallelism, rows_per_task
+from touchline.sources.folders import checkpointed
 
 MAX_BROADCAST_BYTES = 64 << 20
 # A key that is not among this many of the largest holds less than a thousandth of the rows.
@@ -19,6 +21,8 @@ MAX_HOT_KEYS = 1000
 # Key sizes are estimated from a sample in which a key at the limit shows up about this often.
 SIGHTINGS_AT_LIMIT = 200
 SALTS_PER_PARTITION = 4
+# Producing a row is cheaper than shuffling one, so a tile's sides may be this much longer.
+TILE_STRETCH = 3
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -29,6 +33,15 @@ def fits_broadcast(table: DataFrame) -> bool:
     return rows <= most_rows and (size or 0) <= MAX_BROADCAST_BYTES
 
 
+def use_all_cores(scan: DataFrame) -> DataFrame:
+    """Deal out the rows of a scan that has too few splits, before costly work on each row.
+
+    A scan with plenty of splits is left alone, so large inputs are never shuffled for this.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() <= cores else scan
+
+
 def hot_keys(rows: DataFrame, keys: Sequence[str], limit: int | None = None) -> DataFrame | None:
     """The keys with more than about ``limit`` rows, or None if there is no such key.
 
@@ -63,7 +76,7 @@ def scatter(
     Hashing the input partition in spreads even exact copies. Unlike a random number, it gives a
     row the same salt when its task is retried.
     """
-    dealt = F.pmod(F.xxhash64(F.spark_partition_id(), *spread_by), "_salts")
+    dealt = F.pmod(F.xxhash64(F.spark_partition_id(), *map(quoted, spread_by)), "_salts")
     return _with_salt_count(rows, keys, hot).withColumn(salt, dealt).drop("_salts")
 
 
@@ -106,28 +119,37 @@ def lookup_join(
     return salted_join(rows, table, keys, how)
 
 
-def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """An inner join for results that list a key's left rows against all its right rows.
+def tiled_join(
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    *,
+    left_census: DataFrame | None = None,
+    right_census: DataFrame | None = None,
+) -> DataFrame:
+    """An inner join for results that have to list a key's left rows against all its right rows.
 
     Where a key is large on either side, its part of the result is cut into tiles that different
-    tasks produce. Both sides are read twice.
+    tasks produce. A census is a cheaper table with at least as many rows per key as its side.
     """
     spark = left.sparkSession
-    tile_side = 3 * math.isqrt(rows_per_task(spark))
+    tile_side = TILE_STRETCH * math.isqrt(rows_per_task(spark))
+    if hot_keys(right if right_census is None else right_census, keys, tile_side) is None:
+        return salted_join(left, right, keys, spread_by=left.columns, census=left_census)
+
+    left, right = checkpointed(left), checkpointed(right)
     hot_left, hot_right = hot_keys(left, keys, tile_side), hot_keys(right, keys, tile_side)
-    salts = []
+    tile = list(keys)
     if hot_left is not None:
         left = scatter(left, keys, hot_left, left.columns, "_tile_row")
         right = replicate(right, keys, hot_left, "_tile_row")
-        salts.append("_tile_row")
+        tile.append("_tile_row")
     if hot_right is not None:
         right = scatter(right, keys, hot_right, right.columns, "_tile_column")
         left = replicate(left, keys, hot_right, "_tile_column")
-        salts.append("_tile_column")
-    tile = [*keys, *salts]
-    if salts:
-        left, right = (side.repartition(parallelism(spark), *tile) for side in (left, right))
-    return left.join(right, tile).drop(*salts)
+        tile.append("_tile_column")
+    left, right = (side.repartition(parallelism(spark), *tile) for side in (left, right))
+    return left.join(right, tile).drop("_tile_row", "_tile_column")
 
 
 def _with_salt_count(rows: DataFrame, keys: Sequence[str], hot: DataFrame) -> DataFrame:

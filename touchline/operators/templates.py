@@ -22,6 +22,7 @@ from touchline.sources.folders import checkpointed
 
 # A centre with the number of its members, or else the sum of some members' vectors.
 CENTRE_SCHEMA = "cell string, id bigint, vector array<double>, members bigint"
+BLOCK_SCHEMA = "cell string, id bigint, block binary"
 
 
 def assign_templates(roster: DataFrame, templates: DataFrame) -> DataFrame:
@@ -54,7 +55,7 @@ def template_silhouettes(roster: DataFrame, templates: DataFrame) -> DataFrame:
         F.avg("distance").alias("mean_distance"),
     )
     # By the same identity, the variance follows from the distances to the template.
-    centres = templates.select(F.col("template_id").alias("group_id"), style_point().alias("centre"))
+    centres = templates.select("template_id", style_point()).toDF("group_id", "centre")
     variance = F.col("mean_distance") - squared_distance("mean", "centre")
     groups = groups.join(centres, "group_id").withColumn("variance", variance).drop("centre")
 
@@ -107,28 +108,26 @@ def refine_templates(
 
 
 def _iterate_across_tasks(members: DataFrame, centres: DataFrame, iterations: int) -> DataFrame:
-    """Players stay in place; in each iteration only their sums per centre are shuffled."""
+    """Players stay in place; in each iteration only their sums per centre are shuffled.
+
+    They are packed into blocks first, which makes every pass over them several times cheaper.
+    """
+    blocks = checkpointed(map_cells(members, centres, _pack, BLOCK_SCHEMA))
     sums = ", ".join(f"sum(get(vector, {place}))" for place in range(len(STYLE_RATINGS)))
-    members = members.persist()
-    try:
-        for _ in range(iterations):
-            totals = (
-                map_cells(members, centres, _partial_sums, CENTRE_SCHEMA)
-                .groupBy("id")
-                .agg(F.expr(f"array({sums}) AS sums"), F.sum("members").alias("joined"))
-            )
-            moved = "IF(joined > 0, transform(sums, total -> total / joined), vector) AS vector"
-            centres = centres.join(totals, "id", "left")
-            centres = checkpointed(
-                centres.selectExpr("cell", "id", moved, "coalesce(joined, 0) AS members")
-            )
-    finally:
-        members.unpersist()
+    moved = "IF(joined > 0, transform(sums, total -> total / joined), vector) AS vector"
+    for _ in range(iterations):
+        totals = (
+            map_cells(blocks, centres, _partial_sums, CENTRE_SCHEMA)
+            .groupBy("id")
+            .agg(F.expr(f"array({sums}) AS sums"), F.sum("members").alias("joined"))
+        )
+        centres = centres.join(totals, "id", "left")
+        centres = checkpointed(centres.selectExpr("cell", "id", moved, "nvl(joined, 0) AS members"))
     return centres
 
 
 def _iterate_within_tasks(members: DataFrame, centres: DataFrame, iterations: int) -> DataFrame:
-    """When every pool is known to be small, one Spark job does what would take one per iteration."""
+    """When every pool is known to be small, one Spark job does the work of all iterations."""
 
     def iterate(pool: pa.Table, start: pa.Table) -> pa.Table:
         if not (len(pool) and len(start)):
@@ -146,12 +145,19 @@ def _iterate_within_tasks(members: DataFrame, centres: DataFrame, iterations: in
     return pools.cogroup(starts).applyInArrow(iterate, CENTRE_SCHEMA)
 
 
-def _partial_sums(
-    members: pa.RecordBatch, centres: pa.RecordBatch | None
-) -> Iterator[pa.RecordBatch]:
+def _pack(members: pa.RecordBatch, centres: pa.RecordBatch | None) -> Iterator[pa.RecordBatch]:
+    """The vectors of members whose pool has centres, as the bytes of many in one row."""
     if centres is not None:
-        points, means = vectors.as_matrix(members["vector"]), vectors.as_matrix(centres["vector"])
-        yield pa.record_batch(_centre_columns(centres, *_gather(points, means)))
+        block = vectors.as_matrix(members["vector"]).astype(np.int32).tobytes()
+        yield members.select(["cell", "id"])[:1].append_column("block", pa.array([block]))
+
+
+def _partial_sums(blocks: pa.RecordBatch, centres: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    means = vectors.as_matrix(centres["vector"])
+    ratings = (np.frombuffer(block.as_buffer(), np.int32) for block in blocks["block"])
+    parts = [_gather(flat.reshape(-1, means.shape[1]).astype(float), means) for flat in ratings]
+    sums, counts = map(sum, zip(*parts, strict=True))
+    yield pa.record_batch(_centre_columns(centres, sums, counts))
 
 
 def _gather(points: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -18,8 +18,8 @@ SWEPT_CLUSTER_SIZES = (10, 30, 100)
 def similar_players(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every player asked about, everyone who shares a style cluster with them."""
     players, requests = read_tables(spark, data_dir, "players", "scout_requests")
-    asked = requests_for(requests, SIMILARITY_ROUTE)
-    return find_similar_players(current_roster(players), asked, run_folder(spark, "similar-players"))
+    roster, asked = current_roster(players), requests_for(requests, SIMILARITY_ROUTE)
+    return find_similar_players(roster, asked, run_folder(spark, "similar-players"))
 
 
 def style_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -33,7 +33,8 @@ def next_season_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def walk_forward_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast in every past edition with only what was known by then."""
-    return forecasting.walk_forward(cohorts.labelled_seasons(read_table(spark, data_dir, "players")))
+    seasons = cohorts.labelled_seasons(read_table(spark, data_dir, "players"))
+    return forecasting.walk_forward(seasons)
 
 
 def top_division_classifier(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,7 +30,8 @@ def cheaper_prospects(spark: SparkSession, data_dir: str) -> DataFrame:
     players, watchlist = read_tables(spark, data_dir, "players", "watchlist")
     roster = current_roster(players)
     prospects = flagged_players(read_table(spark, data_dir, "scout_estimates"))
-    return similarity.with_cards(similarity.cheaper_alternatives(roster, watchlist, prospects), roster)
+    alternatives = similarity.cheaper_alternatives(roster, watchlist, prospects)
+    return similarity.with_cards(alternatives, roster)
 
 
 def historical_comparables(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,7 +28,7 @@ RECOMMENDED_SETTINGS = {
 
 
 def build_session(name: str = "touchline") -> SparkSession:
-    """A session with the recommended settings. Master, memory and folders are left to the caller."""
+    """A session with the recommended settings. Master, memory and folders are set outside."""
     return SparkSession.builder.appName(name).config(map=RECOMMENDED_SETTINGS).getOrCreate()
 
 
@@ -44,7 +44,7 @@ def broadcast_rows(spark: SparkSession) -> int:
 
 def cell_size(spark: SparkSession) -> int:
     """The most style vectors that a task holds at once to cluster or search them."""
-    return int(spark.conf.get(CELL_SIZE, "4096"))
+    return int(spark.conf.get(CELL_SIZE, "8192"))
 
 
 def parallelism(spark: SparkSession) -> int:

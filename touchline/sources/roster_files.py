@@ -12,8 +12,8 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.functions.parsing import csv_fields, narrowest_type, parse_sql
-from touchline.operators.skew import lookup_join
+from touchline.functions.parsing import narrowest_type, parse_sql, split_sql, unquote_sql
+from touchline.operators.skew import lookup_join, use_all_cores
 from touchline.schema import EDITION_KEY, PLAYER_TYPES, quoted
 from touchline.sources.folders import checkpointed
 
@@ -41,11 +41,11 @@ class RosterFiles:
         """``order`` is the column that sorts the lines of a file."""
         # A name that a header repeats stands for its first column.
         once = "transform(names, (name, i) -> IF(array_position(names, name) = i + 1, name, NULL))"
-        self.lines = lines.select("file_name", "line")
+        self.lines = use_all_cores(lines.select("file_name", "line"))
         self.headers = checkpointed(
             lines.groupBy("file_name")
             .agg(F.min_by("line", order).alias("header"))
-            .withColumn("names", csv_fields("header"))
+            .withColumn("names", F.expr(unquote_sql(split_sql("header"))))
             .withColumn("names", F.expr(once))
         )
 
@@ -80,10 +80,10 @@ class RosterFiles:
         A value that does not fit its type is null.
         """
         groups = _names_by_type(types)
-        values = (f"{kind}_values[{groups[kind].index(name)}]" for name, kind in types.items())
+        lines = self._split_lines(groups, {f"{kind}s": _values(kind) for kind in groups})
+        values = (f"{kind}s[{groups[kind].index(name)}]" for name, kind in types.items())
         fields = (f"{v} AS {quoted(n)}" for v, n in zip(values, _unambiguous(types), strict=True))
-        record = f"struct({', '.join(fields)}) AS record"
-        return self._typed_lines(groups).selectExpr("file_name", "line", record)
+        return lines.selectExpr("file_name", "line", f"struct({', '.join(fields)}) AS record")
 
     def as_text(self) -> DataFrame:
         """One row per data line, with every column of every file as text."""
@@ -97,9 +97,8 @@ class RosterFiles:
 
     def infer_types(self) -> DataFrame:
         """Per column, the narrowest type that all its values in all files fit."""
-        fields = self._data_lines(self.headers).select(
-            F.inline(F.arrays_zip("names", "fields")).alias("column_name", "value")
-        )
+        named = f"inline(arrays_zip(names, {unquote_sql(split_sql('line'))}))"
+        fields = self._data_lines(self.headers).selectExpr(f"{named} AS (column_name, value)")
         common_type = F.expr(
             """CASE
                 WHEN bool_and(kind = 'int') THEN 'int'
@@ -128,19 +127,19 @@ class RosterFiles:
         edition, malformed lines have a number or date that becomes null, and repeated lines equal
         an earlier one.
         """
-        groups = _names_by_type({n: kind for n, kind in PLAYER_TYPES.items() if kind != "string"})
-        keys = ((PLAYER_TYPES[name], name) for name in EDITION_KEY)
-        no_key = (f"{kind}_values[{groups[kind].index(name)}] IS NULL" for kind, name in keys)
-        lost = (f"size(array_compact({k}_texts)) > size(array_compact({k}_values))" for k in groups)
+        typed = _names_by_type({n: kind for n, kind in PLAYER_TYPES.items() if kind != "string"})
+        keys = {name: [name] for name in EDITION_KEY}
+        no_key = (f"{_values(PLAYER_TYPES[name], group=name)}[0] IS NULL" for name in keys)
+        unreadable = {k: f"text IS NOT NULL AND {parse_sql('text', k)} IS NULL" for k in typed}
+        lost = (f"exists({_texts(kind)}, text -> {test})" for kind, test in unreadable.items())
         faults = {
-            "ragged_lines": F.expr("size(fields) != size(names)"),
-            "bad_key_lines": F.expr(" OR ".join(no_key)),
-            "malformed_lines": F.expr(" OR ".join(lost)),
+            "ragged_lines": "size(fields) != width",
+            "bad_key_lines": " OR ".join(no_key),
+            "malformed_lines": " OR ".join(lost),
         }
         # Equal lines are found by their digest, so the text itself is never shuffled.
         counts = (
-            self._typed_lines(groups)
-            .withColumns(faults)
+            self._split_lines(typed | keys, faults)
             .groupBy("file_name", F.unhex(F.sha2("line", 256)), *faults)
             .agg(F.count("*").alias("copies"))
             .groupBy("file_name")
@@ -161,25 +160,27 @@ class RosterFiles:
         return self.headers.select(F.explode("names").alias("column_name")).dropna()
 
     def _data_lines(self, headers: DataFrame) -> DataFrame:
-        lines = lookup_join(self.lines, headers, ["file_name"]).where("line NOT IN ('', header)")
-        # Exploding a one-element array keeps the optimizer from repeating the split at each use.
-        return lines.withColumn("fields", F.explode(F.array(csv_fields("line"))))
+        return lookup_join(self.lines, headers, ["file_name"]).where("line NOT IN ('', header)")
 
-    def _typed_lines(self, groups: Mapping[str, list[str]]) -> DataFrame:
-        """Data lines with arrays ``<type>_texts`` and ``<type>_values`` for each group of names.
+    def _split_lines(
+        self, groups: Mapping[str, list[str]], columns: Mapping[str, str]
+    ) -> DataFrame:
+        """Split each data line once, and work out ``columns``, given as SQL, from its ``fields``.
 
-        Working on one array per type keeps the plan small, however many columns there are.
+        They may also use the header's ``width`` and, for each group of column names, the array
+        ``<group>_slots`` of where these stand in the file. Working on a few arrays keeps the plan
+        small, however many columns there are.
         """
-        slots, texts, values = {}, {}, {}
-        for kind, names in groups.items():
-            slots[f"{kind}_slots"] = F.transform(
-                F.lit(names), lambda name: F.array_position("names", name).cast("int") - 1
-            )
-            texts[f"{kind}_texts"] = F.expr(f"transform({kind}_slots, i -> get(fields, i))")
-            parsed = parse_sql("text", kind)
-            values[f"{kind}_values"] = F.expr(f"transform({kind}_texts, text -> {parsed})")
-        lines = self._data_lines(self.headers.withColumns(slots))
-        return lines.withColumns(texts).withColumns(values)
+        slots = {
+            f"{group}_slots": F.transform(F.lit(names), lambda n: F.array_position("names", n) - 1)
+            for group, names in groups.items()
+        }
+        layout = {name: places.cast("array<int>") for name, places in slots.items()}
+        lines = self._data_lines(self.headers.withColumns({**layout, "width": F.size("names")}))
+        results = ", ".join(f"{sql} AS {name}" for name, sql in columns.items())
+        # The one-element array gives the split a name, so that no use or filter repeats it.
+        derived = f"inline(transform(array({split_sql('line')}), fields -> struct({results})))"
+        return lines.selectExpr("file_name", "line", derived)
 
 
 def usable_records(records: DataFrame) -> DataFrame:
@@ -194,6 +195,15 @@ def quarantined_lines(records: DataFrame) -> DataFrame:
     return records.select("file_name", "line", reason).where("reason != ''")
 
 
+def _texts(group: str) -> str:
+    return unquote_sql(f"transform({group}_slots, slot -> get(fields, slot))")
+
+
+def _values(kind: str, group: str | None = None) -> str:
+    texts = _texts(group or kind)
+    return texts if kind == "string" else f"transform({texts}, text -> {parse_sql('text', kind)})"
+
+
 def _names_by_type(types: Mapping[str, str]) -> dict[str, list[str]]:
     groups = defaultdict(list)
     for name, kind in types.items():

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from touchline.operators.ranking import last_per_key
+from touchline.operators.grouping import last_per_key
 from touchline.schema import quoted
 from touchline.sources import folders
 
@@ -84,7 +84,8 @@ class StoredTable:
     def _empty(self) -> DataFrame:
         if self.schema is None:
             raise FileNotFoundError(f"No table has been written to {self.path}")
-        return self.spark.range(1).limit(0).select(F.inline(F.array(F.lit(None).cast(self.schema))))
+        # The limit tells the optimizer that there are no rows, which spares joins a shuffle.
+        return self.spark.createDataFrame([], self.schema).limit(0)
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         return rows if self.schema is None else rows.selectExpr(*map(quoted, self.schema.names))

@@ -35,6 +35,9 @@ class StreamJob(ABC):
         self.spark = spark
         self.folder = folder
 
+    def set_up(self) -> None:
+        """Store whatever the batches need from the static tables. Runs at every start."""
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The part of the work that runs in the stream itself, and may keep state."""
         return stream
@@ -49,6 +52,7 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Run a batch every ``interval``, or without one, until the stream has nothing new."""
+        self.set_up()
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = self.prepare(stream).writeStream.foreachBatch(self._run_batch).trigger(**trigger)
         with _state_defaults(self.spark):
@@ -60,13 +64,19 @@ class StreamJob(ABC):
         return self.result()
 
     def _run_batch(self, batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
+        with cached(batch):
             # Counting runs every partition of the stateful stage, which commits its state.
             if batch.count():
                 self.apply(batch, batch_id)
-        finally:
-            batch.unpersist()
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows that one batch uses several times. A lost part is simply computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
 
 
 def add_to_totals(table: KeyedTable, amounts: DataFrame, batch_id: int) -> None:

@@ -19,14 +19,17 @@ OUTCOME_SCHEMA = "player_id bigint, fifa_version int, next_league_level int"
 class RunningBacktest(StreamJob):
     """Keep each edition's confusion matrix current. An estimate sent twice counts once.
 
-    The levels that players reached are worked out and stored when the job is created.
+    The levels that players reached are worked out and stored at every start.
     """
 
     def __init__(self, spark: SparkSession, folder: str, players: DataFrame):
         super().__init__(spark, folder)
         self.table = KeyedTable(spark, f"{folder}/matrix", MATRIX_SCHEMA, ["fifa_version"])
         self.outcomes = StoredTable(spark, f"{folder}/outcomes", OUTCOME_SCHEMA)
-        reached = latest_rows(players).selectExpr(
+        self.players = players
+
+    def set_up(self) -> None:
+        reached = latest_rows(self.players).selectExpr(
             "player_id",
             "try_subtract(fifa_version, 1) AS fifa_version",
             "league_level AS next_league_level",
@@ -40,8 +43,8 @@ class RunningBacktest(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         cases = salted_join(batch, self.outcomes.read(), EDITION_KEY, spread_by=["estimate"])
-        counts = cases.withColumn("cell", confusion_cell()).groupBy("fifa_version").agg(*cell_counts())
-        add_to_totals(self.table, counts, batch_id)
+        judged = cases.withColumn("cell", confusion_cell())
+        add_to_totals(self.table, judged.groupBy("fifa_version").agg(*cell_counts()), batch_id)
 
     def result(self) -> DataFrame:
         return self.table.read().select("*", *metrics("accuracy"))

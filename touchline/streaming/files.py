@@ -11,7 +11,9 @@ from touchline.sources.roster_files import (
     usable_records,
 )
 from touchline.sources.store import StoredTable
-from touchline.streaming.base import StreamJob
+from touchline.streaming.base import StreamJob, cached
+
+ROW_SCHEMA = ddl({"file_name": "string", **MODEL_TYPES})
 
 
 def watch_folder(spark: SparkSession, inbox: str, files_per_batch: int | None = None) -> DataFrame:
@@ -30,10 +32,10 @@ class FileIngest(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.table = StoredTable(spark, f"{folder}/rows", ddl({"file_name": "string", **MODEL_TYPES}))
+        self.table = StoredTable(spark, f"{folder}/rows", ROW_SCHEMA)
         self.quarantine = StoredTable(spark, f"{folder}/quarantine", QUARANTINE_SCHEMA)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        records = RosterFiles.from_splits(batch).records(MODEL_TYPES)
-        self.quarantine.append(quarantined_lines(records), batch_id)
-        self.table.append(usable_records(records).select("file_name", "record.*"), batch_id)
+        with cached(RosterFiles.from_splits(batch).records(MODEL_TYPES)) as records:
+            self.table.append(usable_records(records).select("file_name", "record.*"), batch_id)
+            self.quarantine.append(quarantined_lines(records), batch_id)

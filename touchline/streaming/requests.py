@@ -17,7 +17,8 @@ from touchline.streaming.base import StreamJob, add_to_totals, touched_by
 
 SECONDS_PER_DAY = 86_400
 CARD_SCHEMA = """
-    player_id bigint, found boolean, prediction int, short_name string, overall int, club_name string
+    player_id bigint, found boolean, prediction int,
+    short_name string, overall int, club_name string
 """
 PEERS_SCHEMA = "request_id bigint, player_id bigint, peer_ids array<bigint>"
 COUNTS_SCHEMA = """
@@ -28,20 +29,23 @@ COUNTS_SCHEMA = """
 class PotentialAnswers(StreamJob):
     """Answer each potential request with the player's flag, or with ``found`` false.
 
-    The cards are worked out and stored when the job is created. A player with several estimates
-    is flagged if any of them is.
+    The cards are worked out and stored at every start. A player with several estimates is flagged
+    if any of them is.
     """
 
     def __init__(self, spark: SparkSession, folder: str, players: DataFrame, estimates: DataFrame):
         super().__init__(spark, folder)
         self.table = StoredTable(spark, f"{folder}/answers", f"request_id bigint, {CARD_SCHEMA}")
         self.cards = StoredTable(spark, f"{folder}/cards", CARD_SCHEMA)
+        self.players, self.estimates = players, estimates
+
+    def set_up(self) -> None:
         flags = (
-            in_edition(estimates, CURRENT_EDITION)
+            in_edition(self.estimates, CURRENT_EDITION)
             .groupBy("player_id")
             .agg(F.max(potential_flag("estimate")).alias("prediction"), F.lit(True).alias("found"))
         )
-        self.cards.replace(current_roster(players).join(flags, "player_id"))
+        self.cards.replace(current_roster(self.players).join(flags, "player_id"))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return requests_for(stream, POTENTIAL_ROUTE).dropDuplicates(["request_id"])
@@ -55,14 +59,17 @@ class PotentialAnswers(StreamJob):
 class SimilarityAnswers(StreamJob):
     """Answer each similarity request with the ids of the player's cluster peers.
 
-    The clusters are fitted when the job is first created, and reused after every restart.
+    The clusters are fitted at the first start, and reused after every restart.
     """
 
     def __init__(self, spark: SparkSession, folder: str, players: DataFrame):
         super().__init__(spark, folder)
         self.table = StoredTable(spark, f"{folder}/answers", PEERS_SCHEMA)
         self.clusters = ClusterStore(spark, f"{folder}/clusters")
-        self.clusters.fit(current_roster(players))
+        self.players = players
+
+    def set_up(self) -> None:
+        self.clusters.fit(current_roster(self.players))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return requests_for(stream, SIMILARITY_ROUTE).dropDuplicates(["request_id"])
@@ -70,12 +77,13 @@ class SimilarityAnswers(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         peers = (
             cluster_peers(self.clusters.assignments.read(), id_table(self.spark, batch))
-            .groupBy(F.col("target_id"))
+            .groupBy("target_id")
             .agg(F.sort_array(F.collect_set("player_id")).alias("peer_ids"))
             .withColumnRenamed("target_id", "player_id")
         )
         answers = salted_join(batch, peers, ["player_id"], "left", spread_by=["request_id"])
-        self.table.append(answers.withColumn("peer_ids", F.coalesce("peer_ids", F.array())), batch_id)
+        answers = answers.withColumn("peer_ids", F.coalesce("peer_ids", F.array()))
+        self.table.append(answers, batch_id)
 
 
 class RequestCounts(StreamJob):

@@ -7,6 +7,7 @@ from touchline.functions.scores import potential_flag
 from touchline.jobs.ingest import KEYLESS_SCHEMA
 from touchline.jobs.scores import ForestStore
 from touchline.operators import roster
+from touchline.operators.forest import LevelForest
 from touchline.operators.templates import assign_templates
 from touchline.schema import (
     CURRENT_EDITION,
@@ -51,17 +52,23 @@ class RosterUpsert(StreamJob):
 class UpdateScoring(StreamJob):
     """Score and flag every delivery for the current edition once, stale and late ones too.
 
-    The forest is trained when the job is first created, and reused after every restart.
+    The forest is trained at the first start, and reused after every restart.
     """
 
+    forest: LevelForest
+
     def __init__(self, spark: SparkSession, folder: str, players: DataFrame):
         super().__init__(spark, folder)
         self.table = StoredTable(spark, f"{folder}/scores", SCORE_SCHEMA)
-        self.forest = ForestStore(spark, f"{folder}/model").train(players)
+        self.players = players
+
+    def set_up(self) -> None:
+        self.forest = ForestStore(self.spark, f"{self.folder}/model").train(self.players)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         changes = roster.in_edition(stream, CURRENT_EDITION).where("player_id IS NOT NULL")
-        return changes.select("update_id", "player_id", *FOREST_FEATURES).dropDuplicates(["update_id"])
+        features = changes.select("update_id", "player_id", *FOREST_FEATURES)
+        return features.dropDuplicates(["update_id"])
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         scored = self.forest.score(batch, "score").withColumn("prediction", potential_flag("score"))
