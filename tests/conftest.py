@@ -15,6 +15,8 @@ TIGHT_LIMITS = {
     BROADCAST_ROWS: "1",
     CELL_SIZE: "40",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.shuffle.partitions": "3",
     "spark.sql.execution.arrow.maxRecordsPerBatch": "17",
 }
 

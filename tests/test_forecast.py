@@ -11,13 +11,15 @@ from tests.comparing import assert_same_table, rows, run_sql
 from touchline.jobs import forecast as jobs
 from touchline.jobs.scores import ForestStore, ScoreStore
 from touchline.operators import cohorts, forecasting
+from touchline.operators.evaluation import outcome_pairs
 from touchline.operators.forest import LevelForest
 from touchline.plans import forecast
 from touchline.plans.features_sql import filled_rows
 from touchline.plans.ingest_sql import MERGED_ROSTER, typed_lines
 from touchline.plans.sql_fragments import CURRENT_ROSTER, LATEST_ROWS
 from touchline.schema import BOOKKEEPING_COLUMNS, FOREST_FEATURES, MODEL_TYPES, PLAYER_TYPES
-from touchline.sources.tables import table_path
+from touchline.sources.csv_export import write_csv
+from touchline.sources.tables import read_table, table_path
 
 FILLED = ", ".join(f"coalesce(nullif({n}::DOUBLE, 'NaN'), 0) + 0 AS {n}" for n in FOREST_FEATURES)
 SEASONS = f"""
@@ -100,6 +102,24 @@ def test_forecast_from_files_scores_reports_and_exports(spark, small_dir, tmp_pa
         jobs.run_forecast(spark, source, str(output))
 
 
+def test_forecast_can_learn_the_next_level_and_reports_on_held_out_players(planted, tmp_path):
+    spark, source = planted.sparkSession, str(tmp_path / "files")
+    write_csv(planted, source)
+    done = jobs.run_forecast(spark, source, str(tmp_path / "out"), learn_next_level=True)
+    areas = spark.read.json(f"{done.reports_path}/roc_area").where("definition = 'top_division'")
+    assert rows(areas.selectExpr("positives + negatives", "auc > 0.99")) == [(100, True)]
+
+
+def test_forest_backtest_judges_the_forests_scores(spark, small_dir):
+    scored = forecast.forest_score(spark, small_dir).withColumnRenamed("prediction", "estimate")
+    pairs = outcome_pairs(read_table(spark, small_dir, "players"), scored).toArrow().to_pandas()
+    figures = dict(rows(forecast.forest_backtest(spark, small_dir)))
+    assert pairs.cell.value_counts().to_dict().items() <= figures.items()
+    known = pairs.dropna()
+    expected_area = roc_area(-known.estimate, known.next_league_level == 1)
+    assert figures["auc_top_division"] == pytest.approx(expected_area)
+
+
 def test_forecast_copes_with_broken_files(spark, awkward_dir):
     lines = f"{typed_lines(MODEL_TYPES)} WHERE fifa_version = 23 AND player_id IS NOT NULL"
     expected = run_sql(awkward_dir, f"SELECT DISTINCT player_id, {FILLED} FROM {lines}")

@@ -59,16 +59,16 @@ def test_templates_are_broadcast_only_while_they_are_few(spark, tiny_dir, plan_o
     assert "Broadcast" not in plan_of(templates.nearest_template(spark, tiny_dir))
 
 
-def test_a_global_running_total_gathers_only_one_row_per_slice(spark, tiny_dir, plan_of):
-    steps = plan_of(evaluation.threshold_curve(spark, tiny_dir)).split("\n\n")
-    (gather,) = (place for place, step in enumerate(steps) if "SinglePartition" in step)
-    assert re.search(r"Aggregate.*Keys[^\n]*_slice", steps[gather - 1], re.DOTALL)
-    assert "threshold" not in steps[gather]
+def test_a_global_running_total_is_scanned_slice_by_slice(spark, tiny_dir, plan_of):
+    plan = plan_of(evaluation.threshold_curve(spark, tiny_dir))
+    partitionings = re.findall(r"windowspecdefinition\(([^(]*), threshold#\d+ ASC", plan)
+    assert partitionings and all("_slice" in keys for keys in partitionings)
 
 
 @pytest.mark.parametrize(
     "query",
     [
+        evaluation.threshold_curve,
         evaluation.roc_auc,
         features.position_index,
         potential.potential_lookup,

@@ -4,6 +4,7 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.errors import PySparkException
 
 from tests.builders import frame, player
 from tests.comparing import rows, run_sql
@@ -88,8 +89,17 @@ def test_the_two_roc_areas_measure_different_things(players, estimates):
 def test_flag_at_the_threshold_and_for_missing_scores(spark):
     scores = [{"player_id": i, "estimate": s} for i, s in enumerate([1.5, 1.51, None, math.nan])]
     estimates = frame(spark, scores, "scout_estimates")
-    flagged = estimates.select("player_id", potential_flag("estimate"))
-    assert [flag for _, flag in rows(flagged)] == [1, 0, 1, 0]
+    for keep_null, expected in ((False, [1, 0, 1, 0]), (True, [1, 0, None, 0])):
+        flagged = estimates.select("player_id", potential_flag("estimate", keep_null=keep_null))
+        assert [flag for _, flag in rows(flagged)] == expected
+
+
+def test_ways_to_treat_a_missing_rating(spark):
+    keepers = frame(spark, [player(1), player(2, pace=None)])
+    assert rows(pools.pool_members(keepers).selectExpr("vector[0]")) == [(0,), (50,)]
+    assert rows(pools.pool_members(keepers, "skip").select("player_id")) == [(1,)]
+    with pytest.raises(PySparkException, match="missing for player 2"):
+        pools.pool_members(keepers, "error").collect()
 
 
 def test_lookup_of_one_player(players, estimates):

@@ -14,6 +14,8 @@ from touchline.schema import STYLE_RATINGS
 from touchline.session import CELL_SIZE, ROWS_PER_TASK
 from touchline.sources.tables import read_table
 
+RANKING = ("target_id", "rank", "distance", "player_id")
+
 
 @pytest.fixture(scope="module")
 def crowded_dir(tmp_path_factory):
@@ -28,7 +30,7 @@ def test_equal_styles_rank_by_id(spark):
     roster = frame(spark, [player(i) for i in range(30)])
     others = [i for i in range(21) if i != 4]
     expected = [(4, rank, 0.0, other) for rank, other in enumerate(others, 1)]
-    assert rows(similarity.most_similar(roster, 4)) == expected
+    assert rows(similarity.most_similar(roster, 4).select(*RANKING)) == expected
     assert rows(similarity.most_similar(roster, 404)) == []
 
 
@@ -36,7 +38,7 @@ def test_search_for_many_targets_is_exact(spark, crowded_dir, any_limits):
     roster = read_table(spark, crowded_dir, "players")
     assert roster.count() > similarity.MAX_SCANNED_TARGETS
     expected = brute_force.nearest_players(brute_force.read_pools(crowded_dir))
-    assert rows(similarity.most_similar(roster, roster)) == expected
+    assert rows(similarity.most_similar(roster, roster).select(*RANKING)) == expected
 
 
 @pytest.mark.parametrize(

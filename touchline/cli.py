@@ -14,7 +14,7 @@ from touchline.jobs.scores import ForestStore, ScoreStore
 from touchline.operators.potential import look_up_potential
 from touchline.operators.requests import PlayerIds
 from touchline.operators.roster import current_roster, roster_after
-from touchline.operators.similarity import TOP_COUNT, most_similar, with_cards
+from touchline.operators.similarity import TOP_COUNT, most_similar
 from touchline.plans.catalog import named_queries
 from touchline.schema import CURRENT_EDITION, SNAPSHOT_KEY, TRAINING_EDITION
 from touchline.session import build_session
@@ -54,6 +54,7 @@ OPTIONS = {
     "id_table": {"help": "instead of one player, a Parquet table with a column player_id"},
     "edition": {"type": int, "help": "the edition to work on (default: %(default)s)"},
     "count": {"type": int, "help": "how many players to list (default: %(default)s)"},
+    "next_level": {"action": "store_true", "help": "learn the next level, not the present one"},
     "single_file": {"action": "store_true", "help": "write the CSV export as one file"},
     "interval": {"help": "keep running, with a batch this often, such as '1 minute'"},
     "job": {"choices": STREAMS},
@@ -74,9 +75,10 @@ def merge(spark, players, updates, store):
     return stored.roster.read()
 
 
-def forecast(spark, files, output, edition=TRAINING_EDITION, single_file=False):
+def forecast(spark, files, output, edition=TRAINING_EDITION, next_level=False, single_file=False):
     """Train on an edition of CSV files, evaluate, and export the next edition with scores."""
-    return run_forecast(spark, files, output, edition=edition, single_file=single_file).scores
+    choices = {"edition": edition, "learn_next_level": next_level, "single_file": single_file}
+    return run_forecast(spark, files, output, **choices).scores
 
 
 def export(spark, players, estimates, output, edition=CURRENT_EDITION, single_file=False):
@@ -133,8 +135,7 @@ def similar(spark, players, player_id=None, id_table=None, store=None, edition=C
 def top_similar(spark, players, player_id=None, id_table=None, count=TOP_COUNT):
     """Rank the players whose style is nearest to that of the given ones."""
     ids = _ids(spark, player_id, id_table)
-    roster = current_roster(read_players(spark, players))
-    return with_cards(most_similar(roster, ids, count), roster).orderBy("target_id", "rank")
+    return most_similar(read_players(spark, players), ids, count).orderBy("target_id", "rank")
 
 
 def watch(spark, inbox, store, interval=None):

@@ -31,12 +31,15 @@ def is_finite(name: str) -> Column:
     return F.abs(F.col(name).cast("double")) < math.inf
 
 
-def potential_flag(score: str, threshold: float = POTENTIAL_THRESHOLD) -> Column:
+def potential_flag(
+    score: str, threshold: float = POTENTIAL_THRESHOLD, keep_null: bool = False
+) -> Column:
     """1 unless the score speaks against the player, by being above the threshold or NaN.
 
-    A null score therefore gives 1. Filter such rows first where that is not wanted.
+    A null score therefore gives 1, or with ``keep_null`` stays null.
     """
-    return F.when(F.col(score) > threshold, 0).otherwise(1)
+    flag = (F.col(score) <= threshold).cast("int")
+    return flag if keep_null else F.coalesce(flag, F.lit(1))
 
 
 def confusion_cell(

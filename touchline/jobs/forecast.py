@@ -7,8 +7,13 @@ from pyspark.sql import functions as F
 
 from touchline.functions.parsing import parse_sql
 from touchline.operators import evaluation
-from touchline.operators.cohorts import fill_features, labelled_seasons, training_set
-from touchline.operators.forecasting import held_out_forecast, held_out_report
+from touchline.operators.cohorts import (
+    fill_features,
+    labelled_seasons,
+    labelled_training_set,
+    training_set,
+)
+from touchline.operators.forecasting import LABEL, held_out_forecast, held_out_report, is_held_out
 from touchline.operators.forest import DEFAULT_FOREST, ForestSettings, LevelForest
 from touchline.operators.potential import export_columns, potential_cards, scored_profiles
 from touchline.operators.profiling import column_profile
@@ -44,6 +49,7 @@ def run_forecast(
     *,
     edition: int = TRAINING_EDITION,
     settings: ForestSettings = DEFAULT_FOREST,
+    learn_next_level: bool = False,
     single_file: bool = False,
 ) -> Forecast:
     """From roster CSV files to scored profiles: train on ``edition`` and score the one after.
@@ -52,12 +58,19 @@ def run_forecast(
     ``prediction`` and its other fields as delivered. ``<output_path>/reports`` gets the column
     profile and ROC areas of the scored training rows, and their backtest. ``output_path`` must not
     exist.
+
+    With ``learn_next_level`` the label is the level an edition later rather than the present one.
+    A fifth of the players are then held out, and the reports are about them.
     """
     refuse_existing(spark, output_path)
     export_path, reports_path = f"{output_path}/profiles", f"{output_path}/reports"
     rows = _model_rows_with_records(RosterFiles.read(spark, input_path), edition)
-    training = training_set(rows, edition)
-    forest = LevelForest.fit(training, settings=settings)
+    judged = training_set(rows, edition)
+    if learn_next_level:
+        labelled = labelled_training_set(rows, edition).where(~is_held_out())
+        forest, judged = LevelForest.fit(labelled, LABEL, settings), judged.where(is_held_out())
+    else:
+        forest = LevelForest.fit(judged, settings=settings)
     scored = forest.score(in_edition(rows, edition + 1))
 
     profile = F.col("record").dropFields("player_id").alias("record")
@@ -65,7 +78,7 @@ def run_forecast(
     exported = export_columns(profiles.select("player_id", "prediction", "record.*"))
     steps = [
         lambda: write_csv(exported, export_path, single_file),
-        lambda: _report_on_training(rows, forest.score(training), edition, reports_path),
+        lambda: write_reports(spark, reports_path, forest_reports(forest, judged, rows, edition)),
     ]
     run_concurrently(spark, steps)
     scores = scored.select("player_id", *FOREST_FEATURES, "prediction")
@@ -130,6 +143,21 @@ def run_next_season_forecast(
     return forecast
 
 
+def forest_reports(
+    forest: LevelForest, judged: DataFrame, players: DataFrame, edition: int = TRAINING_EDITION
+) -> dict[str, DataFrame]:
+    """Score an edition's rows in ``judged``, profile them, and test them against the next one."""
+    scored = checkpointed(forest.score(judged))
+    estimates = scored.selectExpr(*EDITION_KEY, "league_level", "prediction AS estimate")
+    pairs = checkpointed(evaluation.outcome_pairs(players, estimates, edition))
+    cases = {
+        "has_league": evaluation.has_league_cases(estimates),
+        "top_division": evaluation.top_division_cases(pairs),
+    }
+    reports = {"training_profile": column_profile(scored), "roc_area": evaluation.roc_areas(cases)}
+    return reports | _backtest_reports(pairs)
+
+
 def _model_rows_with_records(files: RosterFiles, edition: int) -> DataFrame:
     """The typed model columns of two editions, the later one with its whole ``record`` as text."""
     typed = (f"{parse_sql(f'record.{name}', kind)} AS {name}" for name, kind in MODEL_TYPES.items())
@@ -139,18 +167,6 @@ def _model_rows_with_records(files: RosterFiles, edition: int) -> DataFrame:
     return checkpointed(rows.withColumn("record", F.when(version > edition, F.col("record"))))
 
 
-def _report_on_training(rows: DataFrame, scored: DataFrame, edition: int, path: str) -> None:
-    scored = checkpointed(scored)
-    estimates = scored.selectExpr(*EDITION_KEY, "league_level", "prediction AS estimate")
-    pairs = checkpointed(evaluation.outcome_pairs(rows, estimates, edition))
-    cases = {
-        "has_league": evaluation.has_league_cases(estimates),
-        "top_division": evaluation.top_division_cases(pairs),
-    }
-    reports = {"training_profile": column_profile(scored), "roc_area": evaluation.roc_areas(cases)}
-    write_reports(rows.sparkSession, path, reports | _backtest_reports(pairs))
-
-
 def _backtest_reports(pairs: DataFrame) -> dict[str, DataFrame]:
     return {
         "backtest": evaluation.with_metrics(evaluation.confusion_matrix(pairs)),

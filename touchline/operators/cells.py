@@ -15,9 +15,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from touchline.functions import vectors
-from touchline.operators.cellwise import map_cells
+from touchline.operators.cellwise import CellFunction, map_cells, shuffle_cells
 from touchline.operators.skew import lookup_join
 from touchline.session import cell_size, parallelism
 from touchline.sources.folders import checkpointed
@@ -40,6 +41,7 @@ class CellIndex:
     """Checkpointed ``points`` with their ``cell``, and the pivots of each level of splitting."""
 
     points: DataFrame
+    cell_count: int
     levels: tuple[DataFrame, ...]
 
     @classmethod
@@ -49,10 +51,13 @@ class CellIndex:
         points = checkpointed(points.withColumn("cell", pool_cell()))
         levels = []
         while True:
-            crowded = checkpointed(points.groupBy("cell").count().where(F.col("count") > capacity))
-            if crowded.isEmpty():
-                return cls(points, tuple(levels))
-            levels.append(checkpointed(_choose_pivots(points, crowded, capacity)))
+            sizes = checkpointed(points.groupBy("cell").count())
+            is_crowded = F.col("count") > capacity
+            cell_count, crowded_count = sizes.agg(F.count("*"), F.count_if(is_crowded)).first()
+            if not crowded_count:
+                return cls(points, cell_count, tuple(levels))
+            tasks = parallelism(points.sparkSession, crowded_count)
+            levels.append(_choose_pivots(points, sizes.where(is_crowded), capacity, tasks))
             points = checkpointed(map_cells(points, levels[-1], _to_nearest_child, points.schema))
 
     def locate(self, queries: DataFrame) -> DataFrame:
@@ -73,16 +78,25 @@ class CellIndex:
             queries = map_cells(queries, pivots, _to_children_in_reach, queries.schema)
         return queries
 
+    def search(
+        self, visits: DataFrame, function: CellFunction, schema: StructType | str, homes: DataFrame
+    ) -> DataFrame:
+        """Apply ``function`` to each cell's ``visits`` and points.
 
-def _choose_pivots(points: DataFrame, crowded: DataFrame, capacity: int) -> DataFrame:
+        ``homes`` holds the located queries; a cell that is home to too many is shared by tasks.
+        """
+        return shuffle_cells(visits, self.points, function, schema, homes, self.cell_count)
+
+
+def _choose_pivots(points: DataFrame, crowded: DataFrame, capacity: int, tasks: int) -> DataFrame:
     """Pivots for the crowded cells. The sample only shapes the children; no point is lost."""
     children = F.least(F.ceil(F.col("count") / (PLANNED_FILL * capacity)), F.lit(MAX_CHILDREN))
     drawn = F.pmod(F.xxhash64("cell", "id"), "count") < F.col("children") * SAMPLE_PER_CHILD
-    return (
+    return checkpointed(
         lookup_join(points, crowded.withColumn("children", children), ["cell"])
         .where(drawn)
         .select("cell", "children", "vector")
-        .repartition(parallelism(points.sparkSession), "cell")
+        .repartition(tasks, "cell")
         .groupBy("cell")
         .applyInArrow(_fit_pivots, "cell string, id bigint, child string, vector array<double>")
     )

@@ -49,9 +49,11 @@ def shuffle_cells(
     function: CellFunction,
     schema: StructType | str,
     census: DataFrame,
+    cell_count: int | None = None,
 ) -> DataFrame:
     """Apply ``function`` after shuffling both tables by cell; cells hot in ``census`` are split."""
     hot = hot_keys(census, ["cell"])
+    tasks = parallelism(rows.sparkSession, cell_count if hot is None else None)
     rows = rows.select("cell", "id", F.struct("*").alias("row"))
     entries = entries.select("cell", "id", F.struct("*").alias("entry"))
     if hot is None:
@@ -78,7 +80,7 @@ def shuffle_cells(
     # Within a cell the entries come first. The hash only makes the sort cheaper.
     entry_id = F.when(F.isnull("row"), F.col("id"))
     return (
-        tagged.repartition(parallelism(rows.sparkSession), "cell")
+        tagged.repartition(tasks, "cell")
         .sortWithinPartitions(F.xxhash64("cell"), "cell", entry_id.asc_nulls_last())
         .select("cell", "entry", "row")
         .mapInArrow(apply, schema)

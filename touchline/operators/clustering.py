@@ -139,7 +139,8 @@ def _cluster_styles(members: DataFrame, cluster_sizes: Sequence[int], seed: int)
     spark = members.sparkSession
     if not all(1 <= size <= cell_size(spark) // 4 for size in cluster_sizes):
         raise ValueError("A cluster size must lie between 1 and a quarter of the cell size.")
-    styles = CellIndex.build(distinct_styles(members)).points
+    index = CellIndex.build(distinct_styles(members))
+    styles, tasks = index.points, parallelism(spark, index.cell_count)
 
     def fit_cell(styles: pa.Table, quotas: pa.Table) -> pa.Table:
         styles = styles.select(STYLE_COLUMNS).sort_by("id")
@@ -148,15 +149,18 @@ def _cluster_styles(members: DataFrame, cluster_sizes: Sequence[int], seed: int)
     quotas = _share_out_clusters(styles, cluster_sizes).withColumnRenamed("cell", "quota_cell")
     schema = StructType([*styles.select(*STYLE_COLUMNS).schema, *StructType.fromDDL(LABEL_SCHEMA)])
     return (
-        styles.repartition(parallelism(spark), "cell")
+        styles.repartition(tasks, "cell")
         .groupBy("cell")
-        .cogroup(quotas.repartition(parallelism(spark), "quota_cell").groupBy("quota_cell"))
+        .cogroup(quotas.repartition(tasks, "quota_cell").groupBy("quota_cell"))
         .applyInArrow(fit_cell, schema)
     )
 
 
 def _share_out_clusters(styles: DataFrame, cluster_sizes: Sequence[int]) -> DataFrame:
-    """Give each cell one cluster, and the rest of its pool's k by its number of styles."""
+    """Give each cell one cluster, and the rest of its pool's k by its number of styles.
+
+    The windows see one row per cell, which is thousands of times fewer than there are players.
+    """
     pool = Window.partitionBy("position", "cluster_size")
     so_far = pool.orderBy("cell").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     cells = (

@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from touchline.operators.roster import in_edition, latest_rows, with_next_level
+from touchline.operators.roster import career_rows, in_edition, with_next_level
 from touchline.operators.skew import salted_join
 from touchline.schema import (
     CURRENT_EDITION,
@@ -30,11 +30,15 @@ def fill_features(rows: DataFrame, fills: Mapping[str, float]) -> DataFrame:
     return rows.withColumns(dict(zip(fills, map(F.expr, filled), strict=True)))
 
 
-def rows_also_in(players: DataFrame, edition: int, other_edition: int) -> DataFrame:
-    """All rows of an edition, repeats included, whose player appears in the other one too."""
-    present = in_edition(players, other_edition).select("player_id").distinct()
-    rows = salted_join(in_edition(players, edition), present, ["player_id"], "left_semi")
-    return rows.to(players.schema)
+def players_in(players: DataFrame, edition: int) -> DataFrame:
+    """The distinct ``player_id`` values of an edition."""
+    return in_edition(players, edition).select("player_id").distinct()
+
+
+def retained_rows(players: DataFrame, edition: int = TRAINING_EDITION) -> DataFrame:
+    """All rows of an edition, repeats included, whose player is in the next edition too."""
+    stayers = players_in(players, edition + 1)
+    return salted_join(in_edition(players, edition), stayers, ["player_id"], "left_semi")
 
 
 def training_set(
@@ -43,7 +47,7 @@ def training_set(
     fills: Mapping[str, float] = TRAINING_FILLS,
 ) -> DataFrame:
     """The typed and filled rows of an edition's players who stay for the next edition."""
-    return fill_features(rows_also_in(model_input(players), edition, edition + 1), fills)
+    return fill_features(retained_rows(model_input(players), edition), fills)
 
 
 def scoring_set(
@@ -57,25 +61,20 @@ def scoring_set(
 
 def next_outcomes(players: DataFrame, edition: int = TRAINING_EDITION) -> DataFrame:
     """Each distinct ``next_league_level``, null included, of the players who stay on."""
-    levels = players.select(*EDITION_KEY, F.col("league_level").alias("next_league_level"))
-    return rows_also_in(levels, edition + 1, edition).drop("fifa_version").distinct()
+    scored_then = players_in(players, edition)
+    return _next_levels(players, edition).join(scored_then, "player_id", "left_semi")
 
 
 def labelled_training_set(players: DataFrame, edition: int = TRAINING_EDITION) -> DataFrame:
     """The training rows, once for each known ``next_league_level`` of their player."""
-    labels = (
-        in_edition(players, edition + 1)
-        .where("league_level IS NOT NULL")
-        .select("player_id", F.col("league_level").alias("next_league_level"))
-        .distinct()
-    )
+    labels = _next_levels(players, edition).dropna()
     rows = fill_features(model_input(in_edition(players, edition)), TRAINING_FILLS)
     return salted_join(rows, labels, ["player_id"])
 
 
 def labelled_seasons(players: DataFrame) -> DataFrame:
     """Per player and edition: the filled features and ``next_league_level``, null if unknown."""
-    seasons = with_next_level(latest_rows(players).select(*EDITION_KEY, *FOREST_FEATURES))
+    seasons = with_next_level(career_rows(players).select(*EDITION_KEY, *FOREST_FEATURES))
     return fill_features(seasons, SCORING_FILLS)
 
 
@@ -116,7 +115,7 @@ def edition_retention(players: DataFrame) -> DataFrame:
 
 def level_transitions(players: DataFrame) -> DataFrame:
     """How many players move from each level to each level between editions; no league is 0."""
-    levels = latest_rows(players).select(*EDITION_KEY, "league_level").fillna({"league_level": 0})
+    levels = career_rows(players).select(*EDITION_KEY, "league_level").fillna({"league_level": 0})
     origin = Window.partitionBy("fifa_version", "from_level")
     return (
         with_next_level(levels)
@@ -126,3 +125,8 @@ def level_transitions(players: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("player_count"))
         .withColumn("share", F.col("player_count") / F.sum("player_count").over(origin))
     )
+
+
+def _next_levels(players: DataFrame, edition: int) -> DataFrame:
+    later = in_edition(players, edition + 1)
+    return later.selectExpr("player_id", "league_level AS next_league_level").distinct()

@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 
 from touchline.functions.positions import position_tags
 from touchline.functions.scores import CELLS, cell_counts, confusion_cell, is_finite, metrics, rmse
-from touchline.operators.cohorts import next_outcomes
+from touchline.operators.cohorts import next_outcomes, players_in
 from touchline.operators.grouping import with_every_key
 from touchline.operators.ordered import OrderedGroups
-from touchline.operators.roster import current_roster, in_edition, latest_rows, with_next_level
+from touchline.operators.roster import career_rows, current_roster, in_edition, with_next_level
 from touchline.operators.skew import salted_join
 from touchline.schema import EDITION_KEY, POTENTIAL_THRESHOLD, TOP_DIVISION, TRAINING_EDITION
 from touchline.sources.folders import checkpointed
@@ -152,7 +152,7 @@ def estimate_roc_areas(
     players: DataFrame, estimates: DataFrame, edition: int = TRAINING_EDITION
 ) -> DataFrame:
     """Both ROC areas for the estimates of an edition's players who stay for the next one."""
-    stayers = in_edition(players, edition + 1).select("player_id").distinct()
+    stayers = players_in(players, edition + 1)
     levels = in_edition(players, edition).select("player_id", "league_level").fillna(0).distinct()
     scored = _with_estimates(levels.join(stayers, "player_id", "left_semi"), estimates, edition)
     return roc_areas(
@@ -165,7 +165,7 @@ def estimate_roc_areas(
 
 def rolling_backtest(players: DataFrame, estimates: DataFrame) -> DataFrame:
     """Per edition, judge the estimates beside the guess that everyone keeps their level."""
-    moves = with_next_level(latest_rows(players).select(*EDITION_KEY, "league_level")).dropna()
+    moves = with_next_level(career_rows(players).select(*EDITION_KEY, "league_level")).dropna()
     finite = estimates.select(*EDITION_KEY, "estimate").where(is_finite("estimate"))
     cases = salted_join(
         finite.distinct(), moves, EDITION_KEY, spread_by=["estimate"], census=finite

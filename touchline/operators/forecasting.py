@@ -10,7 +10,7 @@ from itertools import accumulate, product
 from statistics import fmean
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions.scores import cell_counts, confusion_cell, rmse
@@ -42,6 +42,11 @@ VALIDATION_SCHEMA = pa.schema(
 )
 
 
+def is_held_out() -> Column:
+    """Whether a row's player is kept out of training, to test the forest on."""
+    return F.col("player_id") % HOLD_OUT_EVERY == 0
+
+
 def held_out_forecast(
     seasons: DataFrame, edition: int = TRAINING_EDITION, settings: ForestSettings = DEFAULT_FOREST
 ) -> DataFrame:
@@ -52,7 +57,7 @@ def held_out_forecast(
     labelled = (F.col("fifa_version") == edition) & F.expr(LABELLED)
     role = (
         F.when(F.col("fifa_version") == edition + 1, "forecast")
-        .when(labelled & (F.col("player_id") % HOLD_OUT_EVERY == 0), "test")
+        .when(labelled & is_held_out(), "test")
         .when(labelled, "train")
     )
     rows = seasons.withColumns({"role": role, LABEL: F.when(labelled, F.col(LABEL))})

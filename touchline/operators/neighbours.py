@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from touchline.functions import vectors
 from touchline.operators.cells import CellIndex
-from touchline.operators.cellwise import CellFunction, shuffle_cells
+from touchline.operators.cellwise import CellFunction
 from touchline.operators.grouping import top_per_key
 from touchline.sources.folders import checkpointed
 
@@ -42,13 +42,12 @@ def neighbour_shortlist(
     def search(some_queries: DataFrame, reach_share: float) -> DataFrame:
         reach = F.nanvl(F.sqrt("radius") * reach_share, F.lit(math.inf))
         visits, find = index.visit(some_queries, reach), partial(_find_hits, count=count)
-        return shuffle_cells(visits, index.points, find, HIT_SCHEMA, census=some_queries)
+        return index.search(visits, find, HIT_SCHEMA, homes=some_queries)
 
     reach_share = 1.0
     if index.levels:
         narrow = partial(_narrow_radius, count=count)
-        narrowed = shuffle_cells(queries, index.points, narrow, queries.schema, census=queries)
-        queries = checkpointed(narrowed)
+        queries = checkpointed(index.search(queries, narrow, queries.schema, homes=queries))
         if recall < 1:
             sample = queries.orderBy(F.xxhash64("position", "id")).limit(CALIBRATION_QUERIES)
             hits = search(checkpointed(sample), 1.0)
@@ -88,7 +87,7 @@ def _search_radius(points: DataFrame, radius: float, find: CellFunction, schema:
     queries = index.points.withColumns({"home": F.col("cell"), "radius": F.lit(float(radius))})
     # Distance is symmetric, so of two neighbouring cells only one needs to visit the other.
     visits = index.visit(queries, F.sqrt("radius")).where("cell >= home").drop("home")
-    return shuffle_cells(visits, index.points, find, schema, census=index.points)
+    return index.search(visits, find, schema, homes=index.points)
 
 
 def _close_pairs(queries: pa.RecordBatch, points: pa.RecordBatch | None, count: int | None):

@@ -8,11 +8,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from touchline.operators.skew import hot_keys
-from touchline.session import parallelism
 from touchline.sources.folders import checkpointed
 
-SLICES_PER_PARTITION = 2
-
 
 @dataclass(frozen=True)
 class OrderedGroups:
@@ -39,16 +36,15 @@ class OrderedGroups:
         """Prepare ``rows``. Group sizes are taken from ``census``, if that is cheaper to read."""
         if keys and hot_keys(rows if census is None else census, keys) is None:
             return cls(rows, keys, order, sliced=False)
-        slices = SLICES_PER_PARTITION * parallelism(rows.sparkSession)
-        ranged = rows.repartitionByRange(slices, *keys, *order)
+        marks = {"_slice": F.spark_partition_id(), "_group": F.struct(*keys or [F.lit(0)])}
         # Range bounds come from a sample; the checkpoint fixes them for all later reads.
-        frame = checkpointed(ranged.withColumn("_slice", F.spark_partition_id()))
+        frame = checkpointed(rows.repartitionByRange(*keys, *order).withColumns(marks))
         return cls(frame, keys, order, sliced=True)
 
     @property
     def rows(self) -> DataFrame:
         """The rows with the columns added so far."""
-        return self.frame.drop("_slice")
+        return self.frame.drop("_slice", "_group")
 
     def with_running_totals(self, **amounts: Column) -> Self:
         """Add for each name the sum of its non-null amount over this and all earlier rows."""
@@ -89,15 +85,13 @@ class OrderedGroups:
         return Window.partitionBy("_group").orderBy("_slice")
 
     def _with_carry(self, frame: DataFrame, summary: Column, carry: Column) -> DataFrame:
-        group = F.struct(*self.keys)
         slices_of_group = F.count("*").over(Window.partitionBy("_group"))
         carried = (
-            self.frame.groupBy(group.alias("_group"), "_slice")
+            self.frame.groupBy("_group", "_slice")
             .agg(summary.alias("_summary"))
             .withColumns({"_carry": carry, "_slices": slices_of_group})
             .where("_slices > 1")
             .select("_group", "_slice", "_carry")
         )
         # Only a slice's first and last group can extend beyond it: at most two rows per slice.
-        frame = frame.withColumn("_group", group)
-        return frame.join(F.broadcast(carried), ["_group", "_slice"], "left").drop("_group")
+        return frame.join(F.broadcast(carried), ["_group", "_slice"], "left")

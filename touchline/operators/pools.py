@@ -1,10 +1,12 @@
 """Position pools: the players who hold a tag, and the different styles among them."""
 
+from typing import Literal
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions.positions import position_tags
-from touchline.functions.style import style_vector
+from touchline.functions.style import missing_ratings, style_vector
 from touchline.operators.skew import lookup_join
 
 PLAYERS_PER_CLUSTER = 10
@@ -22,13 +24,26 @@ def listed_positions(roster: DataFrame) -> DataFrame:
 
 def by_position(roster: DataFrame, *columns: str | Column) -> DataFrame:
     """``position``, ``player_id`` and ``columns``, once for each tag of each row."""
-    tagged = roster.select(position_tags().alias("position"), "player_id", *columns)
-    return tagged.withColumn("position", F.explode("position"))
+    packed = roster.select(F.col("player_positions").alias("position"), "player_id", *columns)
+    return packed.withColumn("position", F.explode(position_tags("position")))
+
 
+def pool_members(
+    roster: DataFrame, missing: Literal["zero", "skip", "error"] = "zero"
+) -> DataFrame:
+    """``position, player_id, vector`` for a roster with one row per player.
 
-def pool_members(roster: DataFrame) -> DataFrame:
-    """``position, player_id, vector`` for a roster with one row per player."""
-    return by_position(roster, style_vector().alias("vector"))
+    A ``missing`` rating counts as zero, has its player skipped, or fails the job.
+    """
+    vector, complete = style_vector(), missing_ratings() == 0
+    if missing == "skip":
+        roster = roster.where(complete)
+    elif missing == "error":
+        complaint = F.concat(F.lit("A style rating is missing for player "), "player_id")
+        vector = F.when(complete, vector).otherwise(F.raise_error(complaint))
+    elif missing != "zero":
+        raise ValueError(f"Unknown way to treat missing ratings: {missing}")
+    return by_position(roster, vector.alias("vector"))
 
 
 def pool_sizes(roster: DataFrame, cluster_size: int = PLAYERS_PER_CLUSTER) -> DataFrame:

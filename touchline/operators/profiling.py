@@ -9,7 +9,7 @@ from pyspark.sql.types import NumericType, StringType, StructType
 from touchline.functions.positions import position_tags
 from touchline.functions.scores import is_missing
 from touchline.functions.style import missing_ratings
-from touchline.operators.cohorts import model_input, rows_also_in
+from touchline.operators.cohorts import model_input, retained_rows
 from touchline.operators.grouping import with_every_key
 from touchline.operators.ordered import OrderedGroups
 from touchline.operators.roster import in_edition
@@ -98,7 +98,7 @@ def audit_roster(players: DataFrame) -> DataFrame:
 def model_rows(players: DataFrame, edition: int = TRAINING_EDITION) -> DataFrame:
     """The training rows of an edition and the scoring rows of the next, typed but not filled."""
     typed = model_input(players)
-    return rows_also_in(typed, edition, edition + 1).unionByName(in_edition(typed, edition + 1))
+    return retained_rows(typed, edition).unionByName(in_edition(typed, edition + 1))
 
 
 def index_by_frequency(rows: DataFrame, column: str, within: str = "fifa_version") -> DataFrame:

@@ -65,6 +65,6 @@ def most_requested(requests: DataFrame, share: float = POPULAR_SHARE) -> DataFra
     asked = requests.where(F.col("route").isin(*ROUTES) & F.isnotnull("player_id"))
     counts = asked.groupBy("route", "player_id").agg(F.count("*").alias("requests"))
     # One row for each of the two routes.
-    totals = F.broadcast(counts.groupBy("route").agg(F.sum("requests").alias("total")))
+    totals = F.broadcast(asked.groupBy("route").agg(F.count("*").alias("total")))
     popular = counts.join(totals, "route").where(F.col("requests") >= share * F.col("total"))
     return popular.drop("total")

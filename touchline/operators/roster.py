@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from touchline.functions.style import style_ratings
 from touchline.operators.grouping import last_per_key
 from touchline.operators.ordered import OrderedGroups
+from touchline.operators.skew import hot_keys
 from touchline.schema import (
     CURRENT_EDITION,
     EDITION_KEY,
@@ -37,8 +38,18 @@ def current_roster(players: DataFrame, edition: int = CURRENT_EDITION) -> DataFr
     return last_per_key(in_edition(players, edition), ["player_id"], ["fifa_update"])
 
 
+def career_rows(players: DataFrame) -> DataFrame:
+    """``latest_rows``, for a step that goes on to look across each player's editions.
+
+    Unless some player is hot and must be trimmed first, one shuffle by player serves both steps.
+    """
+    if hot_keys(players, ["player_id"]) is None:
+        players = players.repartition("player_id")
+    return latest_rows(players)
+
+
 def with_next_level(seasons: DataFrame) -> DataFrame:
-    """Add ``next_league_level`` to one row per player and edition: the level an edition later."""
+    """Add ``next_league_level`` to ``career_rows``: the player's level an edition later."""
     career = Window.partitionBy("player_id").orderBy("fifa_version")
     follows = F.lead("fifa_version").over(career) - 1 == F.col("fifa_version")
     next_level = F.when(follows, F.lead("league_level").over(career))

@@ -1,7 +1,7 @@
 """Who plays like whom: ranked searches, twins and families among players who share a position.
 
-``roster`` is a table with one row per player. Distance is the summed squared difference of the
-style ratings.
+``players`` is the whole published table, and ``roster`` one with a single row per player. Distance
+is the summed squared difference of the style ratings.
 """
 
 from collections.abc import Mapping, Sequence
@@ -15,7 +15,7 @@ from touchline.operators.grouping import top_distinct_per_key, top_per_key
 from touchline.operators.neighbours import links_within, neighbour_shortlist, pairs_within
 from touchline.operators.pools import by_position, distinct_styles, pool_members, styles_to_players
 from touchline.operators.requests import PlayerIds, id_table, rows_of
-from touchline.operators.roster import current_roster, latest_rows, with_next_level
+from touchline.operators.roster import career_rows, current_roster, in_edition, with_next_level
 from touchline.operators.skew import lookup_join, salted_join, tiled_join
 from touchline.schema import CURRENT_EDITION, SIMILAR_CARD, STYLE_RATINGS
 from touchline.sources.folders import checkpointed
@@ -34,41 +34,49 @@ def with_cards(rows: DataFrame, roster: DataFrame) -> DataFrame:
     return rows.join(roster.select(*SIMILAR_CARD), "player_id").select(*others, *SIMILAR_CARD)
 
 
-def most_similar(roster: DataFrame, ids: PlayerIds, count: int = TOP_COUNT) -> DataFrame:
-    """``target_id, rank, distance, player_id`` for the ``count`` nearest players of each target.
+def most_similar(
+    players: DataFrame, ids: PlayerIds, count: int = TOP_COUNT, edition: int = CURRENT_EDITION
+) -> DataFrame:
+    """``target_id, rank, distance`` and card of the ``count`` nearest players of each target.
 
     The search is exact and ties go to the lower id. Unknown and tagless targets get no rows.
     """
-    if id_table(roster.sparkSession, ids).count() <= MAX_SCANNED_TARGETS:
-        pairs = _compare(rows_of(roster, ids), roster)
-    else:
-        pairs = _shortlist(rows_of(roster, ids), roster, count, recall=1.0)
-    return _rank(pairs, count)
+    targets, roster = _current_rows_of(players, ids, edition), current_roster(players, edition)
+    if id_table(players.sparkSession, ids).count() > MAX_SCANNED_TARGETS:
+        return with_cards(_rank(_shortlist(targets, roster, count, recall=1.0), count), roster)
+    return _with_few_cards(_rank(_compare(targets, roster), count), players, edition)
 
 
 def all_most_similar(
     roster: DataFrame, count: int = TOP_COUNT, recall: float = PRECOMPUTED_RECALL
 ) -> DataFrame:
-    """``most_similar`` for every player, finding about ``recall`` of the true neighbours."""
+    """The ranks of ``most_similar`` for everyone, with about ``recall`` of the true neighbours."""
     return _rank(_shortlist(roster, roster, count, recall), count)
 
 
-def most_similar_scaled(roster: DataFrame, ids: PlayerIds, count: int = TOP_COUNT) -> DataFrame:
-    """``most_similar`` for a watchlist, with every rating scaled to unit variance."""
+def most_similar_scaled(
+    players: DataFrame, ids: PlayerIds, count: int = TOP_COUNT, edition: int = CURRENT_EDITION
+) -> DataFrame:
+    """The ranks of ``most_similar`` for a watchlist, with every rating scaled to unit variance."""
+    targets, roster = _current_rows_of(players, ids, edition), current_roster(players, edition)
     spreads = (F.expr(f"var_samp(coalesce({name}, 0)) AS {name}") for name in STYLE_RATINGS)
     variances = roster.agg(*spreads).first().asDict()
-    return _rank(_compare(rows_of(roster, ids), roster, variances=variances), count)
+    return _rank(_compare(targets, roster, variances=variances), count)
 
 
 def cheaper_alternatives(
-    roster: DataFrame, ids: PlayerIds, eligible: DataFrame, count: int = TOP_COUNT
+    players: DataFrame,
+    ids: PlayerIds,
+    eligible: DataFrame,
+    count: int = TOP_COUNT,
+    edition: int = CURRENT_EDITION,
 ) -> DataFrame:
     """For a watchlist, the nearest ``eligible`` players who cost less, with the ``saving_eur``."""
-    priced = roster.dropna(subset=["value_eur"])
-    targets = rows_of(priced, ids).withColumnRenamed("value_eur", "budget")
-    pairs = _compare(targets, rows_of(priced, eligible), ["budget"], ["value_eur"])
+    targets = _current_rows_of(players, ids, edition).withColumnRenamed("value_eur", "budget")
+    candidates = rows_of(current_roster(players, edition), eligible)
+    pairs = _compare(targets.dropna(subset=["budget"]), candidates, ["budget"], ["value_eur"])
     cheaper = pairs.where("value_eur < budget").selectExpr("*", "budget - value_eur AS saving_eur")
-    return _rank(cheaper, count, "saving_eur")
+    return _with_few_cards(_rank(cheaper, count, "saving_eur"), players, edition)
 
 
 def historical_comparables(
@@ -78,10 +86,10 @@ def historical_comparables(
 
     Each comparable player counts once, with the season in which they were nearest.
     """
-    seasons = with_next_level(latest_rows(players))
+    seasons = with_next_level(career_rows(players))
     past = seasons.where(F.col("fifa_version") < edition).where("next_league_level IS NOT NULL")
     details = ["fifa_version", "age", "league_level", "next_league_level"]
-    pairs = _compare(rows_of(current_roster(players, edition), ids), past, [], details)
+    pairs = _compare(_current_rows_of(players, ids, edition), past, [], details)
     nearest_first = ["distance", F.desc("fifa_version")]
     nearest_season = top_per_key(pairs, ["player_id", "target_id"], nearest_first, 1)
     ranked = _rank(nearest_season, count, *details)
@@ -135,6 +143,19 @@ def style_families(roster: DataFrame, distance: float = TWIN_DISTANCE) -> DataFr
     )
 
 
+def _current_rows_of(players: DataFrame, ids: PlayerIds, edition: int) -> DataFrame:
+    """The current rows of some players. If they are few, nobody else's rows are shuffled."""
+    if not isinstance(ids, DataFrame):
+        return current_roster(rows_of(players, ids), edition)
+    wanted, rows = id_table(players.sparkSession, ids), in_edition(players, edition)
+    return current_roster(lookup_join(rows, wanted, ["player_id"], "left_semi"), edition)
+
+
+def _with_few_cards(ranked: DataFrame, players: DataFrame, edition: int) -> DataFrame:
+    ranked = checkpointed(ranked)
+    return with_cards(ranked, _current_rows_of(players, ranked, edition))
+
+
 def _compare(
     targets: DataFrame,
     candidates: DataFrame,

@@ -21,10 +21,11 @@ def style_drift(seasons: DataFrame) -> DataFrame:
     career = Window.partitionBy("player_id").orderBy("fifa_version")
     steps = (
         seasons.select(*EDITION_KEY, style_ratings().alias("ratings"))
-        .withColumn("earlier", F.lag(F.struct("fifa_version", "ratings")).over(career))
-        .where("earlier.fifa_version + 1 = fifa_version")
+        .withColumn("earlier", F.lag("ratings").over(career))
+        .withColumn("earlier_version", F.lag("fifa_version").over(career))
+        .where("earlier_version + 1 = fifa_version")
     )
-    changes = F.expr("zip_with(ratings, earlier.ratings, (now, before) -> bigint(now) - before)")
+    changes = F.expr("zip_with(ratings, earlier, (now, before) -> bigint(now) - before)")
     largest = F.expr("greatest(array_max(changes), -array_min(changes))")
     first_largest = F.expr(
         """least(

@@ -93,9 +93,12 @@ def refine_templates(
         style_vector().cast("array<double>").alias("vector"),
         F.lit(0).cast("bigint").alias("members"),
     )
-    limit = rows_per_task(roster.sparkSession)
-    if members.groupBy("cell").count().where(F.col("count") > limit).isEmpty():
-        centres = _iterate_within_tasks(members, centres, iterations)
+    spark, pools = roster.sparkSession, members.groupBy("cell").count()
+    is_large = F.col("count") > rows_per_task(spark)
+    pool_count, large_pools = pools.agg(F.count("*"), F.count_if(is_large)).first()
+    if not large_pools:
+        tasks = parallelism(spark, pool_count)
+        centres = _iterate_within_tasks(members, centres, iterations, tasks)
     else:
         centres = _iterate_across_tasks(members, centres, iterations)
     ratings = F.explode(F.map_from_arrays(F.lit(list(STYLE_RATINGS)), "vector"))
@@ -126,7 +129,9 @@ def _iterate_across_tasks(members: DataFrame, centres: DataFrame, iterations: in
     return centres
 
 
-def _iterate_within_tasks(members: DataFrame, centres: DataFrame, iterations: int) -> DataFrame:
+def _iterate_within_tasks(
+    members: DataFrame, centres: DataFrame, iterations: int, tasks: int
+) -> DataFrame:
     """When every pool is known to be small, one Spark job does the work of all iterations."""
 
     def iterate(pool: pa.Table, start: pa.Table) -> pa.Table:
@@ -140,7 +145,6 @@ def _iterate_within_tasks(members: DataFrame, centres: DataFrame, iterations: in
             means = np.divide(sums, counts[:, None], out=means.copy(), where=counts[:, None] > 0)
         return pa.table(_centre_columns(start, means, counts))
 
-    tasks = parallelism(members.sparkSession)
     pools, starts = (rows.repartition(tasks, "cell").groupBy("cell") for rows in (members, centres))
     return pools.cogroup(starts).applyInArrow(iterate, CENTRE_SCHEMA)
 

@@ -66,6 +66,15 @@ def forest_score(spark: SparkSession, data_dir: str) -> DataFrame:
     return LevelForest.fit(training).score(training.unionByName(cohorts.scoring_set(players)))
 
 
+def forest_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The forest's own report card: confusion matrix, metrics and both ROC areas."""
+    players = read_table(spark, data_dir, "players")
+    training = cohorts.training_set(players)
+    reports = forecast.forest_reports(LevelForest.fit(training), training, players)
+    areas = reports["roc_area"].selectExpr("concat('auc_', definition) AS measure", "auc AS value")
+    return reports["backtest"].unpivot([], None, "measure", "value").unionByName(areas)
+
+
 def saved_forest_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save a forest, load it again, and score every snapshot of the roster with it."""
     players = read_table(spark, data_dir, "players")

@@ -12,26 +12,20 @@ from touchline.sources.tables import read_table, read_tables
 
 def top_similar(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cards of the 20 players most similar to each watched player."""
-    players, watchlist = read_tables(spark, data_dir, "players", "watchlist")
-    roster = current_roster(players)
-    return similarity.with_cards(similarity.most_similar(roster, watchlist), roster)
+    return similarity.most_similar(*read_tables(spark, data_dir, "players", "watchlist"))
 
 
 def scaled_top_similar(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 players most similar to each watched player when all ratings weigh the same."""
-    players, watchlist = read_tables(spark, data_dir, "players", "watchlist")
-    return similarity.most_similar_scaled(current_roster(players), watchlist).select(
-        "target_id", "rank", "player_id", "distance"
-    )
+    ranked = similarity.most_similar_scaled(*read_tables(spark, data_dir, "players", "watchlist"))
+    return ranked.select("target_id", "rank", "player_id", "distance")
 
 
 def cheaper_prospects(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each watched player, the 20 most similar ones who have potential and cost less."""
     players, watchlist = read_tables(spark, data_dir, "players", "watchlist")
-    roster = current_roster(players)
     prospects = flagged_players(read_table(spark, data_dir, "scout_estimates"))
-    alternatives = similarity.cheaper_alternatives(roster, watchlist, prospects)
-    return similarity.with_cards(alternatives, roster)
+    return similarity.cheaper_alternatives(players, watchlist, prospects)
 
 
 def historical_comparables(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -50,7 +50,7 @@ def model_input(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def retained_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training edition's rows of the players who stay on, before filling."""
-    return cohorts.rows_also_in(model_input(spark, data_dir), TRAINING_EDITION, CURRENT_EDITION)
+    return cohorts.retained_rows(model_input(spark, data_dir))
 
 
 def fill_training(spark: SparkSession, data_dir: str) -> DataFrame:

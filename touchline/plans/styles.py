@@ -4,7 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from touchline.functions.style import missing_ratings, style_vector
 from touchline.operators import pools, style_statistics
-from touchline.operators.roster import current_roster, in_edition, latest_rows, pack_style_ratings
+from touchline.operators.roster import (
+    career_rows,
+    current_roster,
+    in_edition,
+    latest_rows,
+    pack_style_ratings,
+)
 from touchline.schema import CURRENT_EDITION, EDITION_KEY
 from touchline.sources.tables import read_table
 
@@ -36,7 +42,7 @@ def style_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def style_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each player's style changed since the edition before, and in which skill most."""
-    return style_statistics.style_drift(latest_rows(read_table(spark, data_dir, "players")))
+    return style_statistics.style_drift(career_rows(read_table(spark, data_dir, "players")))
 
 
 def pool_style_profile(spark: SparkSession, data_dir: str) -> DataFrame:

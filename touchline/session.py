@@ -47,13 +47,16 @@ def cell_size(spark: SparkSession) -> int:
     return int(spark.conf.get(CELL_SIZE, "8192"))
 
 
-def parallelism(spark: SparkSession) -> int:
+def parallelism(spark: SparkSession, groups: int | None = None) -> int:
     """The partition count for stages whose cost lies in computation rather than in bytes.
 
     Adaptive execution sizes partitions by bytes and would merge such stages into too few tasks.
+    Knowing the number of ``groups`` avoids starting many tasks that have nothing to do.
     """
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if groups is not None:
+        partitions = min(partitions, groups)
+    return max(partitions, spark.sparkContext.defaultParallelism)
 
 
 def run_concurrently(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:

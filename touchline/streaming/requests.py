@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from touchline.functions.scores import potential_flag
 from touchline.jobs.clusters import ClusterStore
 from touchline.operators.clustering import cluster_peers
+from touchline.operators.cohorts import players_in
 from touchline.operators.requests import id_table, requests_for
 from touchline.operators.roster import current_roster, in_edition
 from touchline.operators.skew import salted_join
@@ -92,7 +93,7 @@ class RequestCounts(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, players: DataFrame):
         super().__init__(spark, folder)
         self.table = KeyedTable(spark, f"{folder}/counts", COUNTS_SCHEMA, ["request_day", "route"])
-        self.current_players = in_edition(players, CURRENT_EDITION).select("player_id").distinct()
+        self.current_players = players_in(players, CURRENT_EDITION)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         day = f"date_from_unix_date(int(floor(unix_seconds(requested_at) / {SECONDS_PER_DAY})))"
