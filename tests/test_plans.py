@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from touchline.operators.requests import rows_of
+from touchline.operators.requests import MAX_LISTED_IDS, rows_of
 from touchline.operators.roster import current_roster
 from touchline.plans import evaluation, features, potential, roster, similarity, styles, templates
 from touchline.session import BROADCAST_ROWS
@@ -46,9 +46,12 @@ def test_current_rows_are_pruned_and_trimmed_before_the_shuffle(spark, tiny_dir,
     assert steps.index("WindowGroupLimit") < steps.index("Exchange")
 
 
-def test_a_single_id_reaches_the_scan(spark, tiny_dir, plan_of):
-    one_player = rows_of(current_roster(read_table(spark, tiny_dir, "players")), 1001)
-    assert "EqualTo(player_id,1001)" in plan_of(one_player)
+def test_few_ids_reach_the_scan_and_many_are_joined(spark, tiny_dir, plan_of):
+    current = current_roster(read_table(spark, tiny_dir, "players"))
+    assert "EqualTo(player_id,1001)" in plan_of(rows_of(current, 1001))
+    assert "In(player_id, [0,1])" in plan_of(rows_of(current, spark.range(2).toDF("player_id")))
+    many = spark.range(MAX_LISTED_IDS + 1).toDF("player_id")
+    assert "LeftSemi" in plan_of(rows_of(current, many))
 
 
 def test_templates_are_broadcast_only_while_they_are_few(spark, tiny_dir, plan_of, configure):

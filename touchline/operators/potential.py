@@ -82,7 +82,7 @@ def potential_cards(
 
 
 def look_up_potential(scored: DataFrame, ids: PlayerIds) -> DataFrame:
-    """The potential cards of one player, or of a table of ids; an unscored id gets none.
+    """The potential cards of the given players; an unscored id gets none.
 
     For a table, each distinct row is answered and keeps its other columns, such as a request id.
     """

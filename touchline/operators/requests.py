@@ -1,5 +1,7 @@
 """The questions that users send, and the players they are about."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,9 +10,10 @@ from touchline.operators.grouping import last_per_key
 from touchline.operators.skew import salted_join
 from touchline.schema import CURRENT_EDITION, ROUTES, SIMILARITY_ROUTE
 
-# One player's id, or a table with a column player_id.
-PlayerIds = int | DataFrame
+# One player's id, several ids, or a table with a column player_id.
+PlayerIds = int | Collection[int] | DataFrame
 
+MAX_LISTED_IDS = 5000
 POPULAR_SHARE = 0.0015
 
 
@@ -18,14 +21,25 @@ def id_table(spark: SparkSession, ids: PlayerIds) -> DataFrame:
     """The distinct, non-null ids as a table of ``player_id``."""
     if isinstance(ids, DataFrame):
         return ids.select(F.col("player_id").try_cast("bigint")).dropna().distinct()
-    return spark.sql("SELECT bigint(:id) AS player_id", args={"id": ids})
+    listed = {ids} if isinstance(ids, int) else set(ids)
+    values = F.expr(f"array({_literals(listed)})").cast("array<bigint>")
+    return spark.tvf.explode(values).toDF("player_id")
 
 
-def rows_of(rows: DataFrame, ids: PlayerIds) -> DataFrame:
-    """Every row of the given players. A single id becomes a filter that reaches the scan."""
+def listed_ids(ids: PlayerIds, limit: int = MAX_LISTED_IDS) -> list[int] | None:
+    """The distinct ids as a list, or None if there are more than ``limit``."""
     if isinstance(ids, DataFrame):
+        ids = [row.player_id for row in id_table(ids.sparkSession, ids).take(limit + 1)]
+    listed = [ids] if isinstance(ids, int) else sorted(set(ids))
+    return listed if len(listed) <= limit else None
+
+
+def rows_of(rows: DataFrame, ids: PlayerIds) -> DataFrame:
+    """Every row of the given players: by a filter that reaches the scan if they are few."""
+    listed = listed_ids(ids)
+    if listed is None:
         return rows.join(id_table(rows.sparkSession, ids), "player_id", "left_semi")
-    return rows.where(F.col("player_id") == ids)
+    return rows.where(f"player_id IN ({_literals(listed)})" if listed else "false")
 
 
 def requests_for(requests: DataFrame, route: str) -> DataFrame:
@@ -68,3 +82,7 @@ def most_requested(requests: DataFrame, share: float = POPULAR_SHARE) -> DataFra
     totals = F.broadcast(asked.groupBy("route").agg(F.count("*").alias("total")))
     popular = counts.join(totals, "route").where(F.col("requests") >= share * F.col("total"))
     return popular.drop("total")
+
+
+def _literals(ids: Collection[int]) -> str:
+    return ", ".join(f"{player_id:d}L" for player_id in ids)

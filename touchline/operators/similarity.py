@@ -14,8 +14,8 @@ from touchline.operators.components import connected_components
 from touchline.operators.grouping import top_distinct_per_key, top_per_key
 from touchline.operators.neighbours import links_within, neighbour_shortlist, pairs_within
 from touchline.operators.pools import by_position, distinct_styles, pool_members, styles_to_players
-from touchline.operators.requests import PlayerIds, id_table, rows_of
-from touchline.operators.roster import career_rows, current_roster, in_edition, with_next_level
+from touchline.operators.requests import PlayerIds, listed_ids, rows_of
+from touchline.operators.roster import career_rows, current_roster, with_next_level
 from touchline.operators.skew import lookup_join, salted_join, tiled_join
 from touchline.schema import CURRENT_EDITION, SIMILAR_CARD, STYLE_RATINGS
 from touchline.sources.folders import checkpointed
@@ -41,10 +41,11 @@ def most_similar(
 
     The search is exact and ties go to the lower id. Unknown and tagless targets get no rows.
     """
-    targets, roster = _current_rows_of(players, ids, edition), current_roster(players, edition)
-    if id_table(players.sparkSession, ids).count() > MAX_SCANNED_TARGETS:
-        return with_cards(_rank(_shortlist(targets, roster, count, recall=1.0), count), roster)
-    return _with_few_cards(_rank(_compare(targets, roster), count), players, edition)
+    roster, few = current_roster(players, edition), listed_ids(ids, MAX_SCANNED_TARGETS)
+    if few is None:
+        pairs = _shortlist(rows_of(roster, ids), roster, count, recall=1.0)
+        return with_cards(_rank(pairs, count), roster)
+    return _with_few_cards(_rank(_compare(rows_of(roster, few), roster), count), roster)
 
 
 def all_most_similar(
@@ -58,10 +59,10 @@ def most_similar_scaled(
     players: DataFrame, ids: PlayerIds, count: int = TOP_COUNT, edition: int = CURRENT_EDITION
 ) -> DataFrame:
     """The ranks of ``most_similar`` for a watchlist, with every rating scaled to unit variance."""
-    targets, roster = _current_rows_of(players, ids, edition), current_roster(players, edition)
+    roster = current_roster(players, edition)
     spreads = (F.expr(f"var_samp(coalesce({name}, 0)) AS {name}") for name in STYLE_RATINGS)
     variances = roster.agg(*spreads).first().asDict()
-    return _rank(_compare(targets, roster, variances=variances), count)
+    return _rank(_compare(rows_of(roster, ids), roster, variances=variances), count)
 
 
 def cheaper_alternatives(
@@ -72,11 +73,12 @@ def cheaper_alternatives(
     edition: int = CURRENT_EDITION,
 ) -> DataFrame:
     """For a watchlist, the nearest ``eligible`` players who cost less, with the ``saving_eur``."""
-    targets = _current_rows_of(players, ids, edition).withColumnRenamed("value_eur", "budget")
-    candidates = rows_of(current_roster(players, edition), eligible)
-    pairs = _compare(targets.dropna(subset=["budget"]), candidates, ["budget"], ["value_eur"])
+    priced = current_roster(players, edition).dropna(subset=["value_eur"])
+    targets = rows_of(priced, ids).withColumnRenamed("value_eur", "budget")
+    candidates = priced.join(eligible, "player_id", "left_semi")
+    pairs = _compare(targets, candidates, ["budget"], ["value_eur"])
     cheaper = pairs.where("value_eur < budget").selectExpr("*", "budget - value_eur AS saving_eur")
-    return _with_few_cards(_rank(cheaper, count, "saving_eur"), players, edition)
+    return _with_few_cards(_rank(cheaper, count, "saving_eur"), priced)
 
 
 def historical_comparables(
@@ -89,7 +91,7 @@ def historical_comparables(
     seasons = with_next_level(career_rows(players))
     past = seasons.where(F.col("fifa_version") < edition).where("next_league_level IS NOT NULL")
     details = ["fifa_version", "age", "league_level", "next_league_level"]
-    pairs = _compare(_current_rows_of(players, ids, edition), past, [], details)
+    pairs = _compare(rows_of(current_roster(players, edition), ids), past, [], details)
     nearest_first = ["distance", F.desc("fifa_version")]
     nearest_season = top_per_key(pairs, ["player_id", "target_id"], nearest_first, 1)
     ranked = _rank(nearest_season, count, *details)
@@ -143,17 +145,10 @@ def style_families(roster: DataFrame, distance: float = TWIN_DISTANCE) -> DataFr
     )
 
 
-def _current_rows_of(players: DataFrame, ids: PlayerIds, edition: int) -> DataFrame:
-    """The current rows of some players. If they are few, nobody else's rows are shuffled."""
-    if not isinstance(ids, DataFrame):
-        return current_roster(rows_of(players, ids), edition)
-    wanted, rows = id_table(players.sparkSession, ids), in_edition(players, edition)
-    return current_roster(lookup_join(rows, wanted, ["player_id"], "left_semi"), edition)
-
-
-def _with_few_cards(ranked: DataFrame, players: DataFrame, edition: int) -> DataFrame:
+def _with_few_cards(ranked: DataFrame, roster: DataFrame) -> DataFrame:
+    """``with_cards`` for a short list, without shuffling everyone else's card."""
     ranked = checkpointed(ranked)
-    return with_cards(ranked, _current_rows_of(players, ranked, edition))
+    return with_cards(ranked, rows_of(roster, ranked))
 
 
 def _compare(

@@ -20,6 +20,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Spark removes a checkpoint once nothing refers to it any more.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Fused code over all 40 ratings takes the JVM many seconds to compile, and runs no faster.
+    "spark.sql.codegen.maxFields": "35",
     # Streams and iterations run the same stages again, and should find them compiled.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording where each column expression was written takes longer than building it.

@@ -52,10 +52,13 @@ class StoredTable:
         """The version that follows all finished writes."""
         return max((commit.version for commit in self._commits()), default=-1) + 1
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The table as it is now, or as it was ``before`` a version was written."""
+    def read(self, before: int | None = None, among: DataFrame | None = None) -> DataFrame:
+        """The table as it is now, or as it was ``before`` a version was written.
+
+        ``among`` holds values of key columns; other rows are left out right at the scan.
+        """
         commits = self._live_commits(before)
-        return self._combine(commits) if commits else self._empty()
+        return self._conform(self._combine(commits, among)) if commits else self._empty()
 
     def append(self, rows: DataFrame, version: int | None = None) -> None:
         """Add rows that the table does not have yet."""
@@ -75,11 +78,14 @@ class StoredTable:
         written = folders.matching(self.spark, f"{self.path}/*-{{{','.join(KINDS)}}}-*")
         return [folder for folder in written if folder not in kept]
 
-    def _combine(self, commits: list[Commit]) -> DataFrame:
-        paths = [commit.folder for commit in commits]
-        if self.schema is None:
-            return self.spark.read.parquet(*paths)
-        return self._conform(self.spark.read.schema(self.schema).parquet(*paths))
+    def _combine(self, commits: list[Commit], among: DataFrame | None) -> DataFrame:
+        return self._scan(commits, self.schema, among)
+
+    def _scan(
+        self, commits: list[Commit], schema: StructType | None, among: DataFrame | None
+    ) -> DataFrame:
+        rows = self.spark.read.load([commit.folder for commit in commits], "parquet", schema)
+        return rows if among is None else rows.join(among, among.columns, "left_semi")
 
     def _empty(self) -> DataFrame:
         if self.schema is None:
@@ -140,23 +146,22 @@ class KeyedTable(StoredTable):
         self._write(changes, CHANGES, version)
         commits = self._live_commits()
         if len(commits) > COMPACT_AFTER:
-            self._write(self._combine(commits), SNAPSHOT, commits[-1].version)
+            self._write(self.read(), SNAPSHOT, commits[-1].version)
 
-    def _combine(self, commits: list[Commit]) -> DataFrame:
+    def _combine(self, commits: list[Commit], among: DataFrame | None) -> DataFrame:
         first_change = next((i for i, c in enumerate(commits) if i and c.kind == CHANGES), None)
         layout = StructType(list(self.schema)).add("_deleted", "boolean")
-        reader = self.spark.read.schema(layout)
-        rows = reader.parquet(*(commit.folder for commit in commits[:first_change]))
+        rows = self._scan(commits[:first_change], layout, among)
         if first_change:
             # Only the changes are ranked; the bulk of the table is merely filtered by their keys.
             later = (
-                reader.parquet(commit.folder).withColumn("_version", F.lit(commit.version))
+                self._scan([commit], layout, among).withColumn("_version", F.lit(commit.version))
                 for commit in commits[first_change:]
             )
             changes = reduce(DataFrame.unionByName, later)
             changed = last_per_key(changes, self.keys, ["_version"]).drop("_version")
             rows = rows.join(changes, self.keys, "left_anti").unionByName(changed)
-        return self._conform(rows.where("_deleted IS NOT TRUE"))
+        return rows.where("_deleted IS NOT TRUE")
 
 
 def publish(rows: DataFrame, path: str) -> DataFrame:

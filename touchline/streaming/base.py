@@ -4,10 +4,14 @@ from abc import ABC, abstractmethod
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from touchline.operators.requests import id_table
+from touchline.session import broadcast_rows
+from touchline.sources.folders import checkpointed
 from touchline.sources.store import KeyedTable, StoredTable
 
 # No row may be dropped for being late, so there is no watermark and the ids seen are kept for
@@ -79,6 +83,15 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def first_sightings(stream: DataFrame, keys: Sequence[str] | None = None) -> DataFrame:
+    """Drop the rows that repeat an earlier one, in any batch; ``keys`` suffice to tell a repeat.
+
+    A stream does not combine rows before it shuffles them to its state. Thinning out the copies
+    first keeps a flood of them from landing on one task.
+    """
+    return stream.mapInArrow(_without_copies, stream.schema).dropDuplicates(keys and list(keys))
+
+
 def add_to_totals(table: KeyedTable, amounts: DataFrame, batch_id: int) -> None:
     """Add a batch's ``amounts`` to the running totals that ``table`` holds for each key."""
     earlier = table.read(before=batch_id).withColumn("_touched", F.lit(False))
@@ -92,9 +105,21 @@ def add_to_totals(table: KeyedTable, amounts: DataFrame, batch_id: int) -> None:
     table.upsert(totals.where("_touched"), batch_id)
 
 
-def touched_by(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The stored rows whose key occurs in the batch, so that only those are shuffled."""
-    return stored.join(batch.select(*keys).distinct(), list(keys), "left_semi")
+def players_of(batch: DataFrame) -> DataFrame:
+    """The batch's distinct ``player_id`` values, marked for broadcast if they are few.
+
+    A semi join with them picks the stored rows that the batch concerns, and shuffles no others.
+    """
+    # Joining a stateful batch to a table derived from it would bypass the cache and rerun the
+    # state update, which the checkpoint prevents.
+    ids = checkpointed(id_table(batch.sparkSession, batch))
+    return F.broadcast(ids) if ids.count() <= broadcast_rows(batch.sparkSession) else ids
+
+
+def _without_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+        yield from groups.aggregate([]).to_batches()
 
 
 @contextmanager

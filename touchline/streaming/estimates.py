@@ -10,7 +10,7 @@ from touchline.schema import EDITION_KEY
 from touchline.sources.folders import run_folder
 from touchline.sources.store import KeyedTable, StoredTable
 from touchline.sources.tables import read_table, stream_table
-from touchline.streaming.base import StreamJob, add_to_totals
+from touchline.streaming.base import StreamJob, add_to_totals, first_sightings, players_of
 
 MATRIX_SCHEMA = "fifa_version int, tp bigint, fp bigint, fn bigint, tn bigint"
 OUTCOME_SCHEMA = "player_id bigint, fifa_version int, next_league_level int"
@@ -39,10 +39,11 @@ class RunningBacktest(StreamJob):
     def prepare(self, stream: DataFrame) -> DataFrame:
         # Adding 0 turns -0.0 into 0.0; the state store would tell the two apart.
         estimates = stream.select(*EDITION_KEY, (F.col("estimate") + 0.0).alias("estimate"))
-        return estimates.dropna().where(is_finite("estimate")).dropDuplicates()
+        return first_sightings(estimates.dropna().where(is_finite("estimate")))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        cases = salted_join(batch, self.outcomes.read(), EDITION_KEY, spread_by=["estimate"])
+        outcomes = self.outcomes.read(among=players_of(batch))
+        cases = salted_join(batch, outcomes, EDITION_KEY, spread_by=["estimate"])
         judged = cases.withColumn("cell", confusion_cell())
         add_to_totals(self.table, judged.groupBy("fifa_version").agg(*cell_counts()), batch_id)
 

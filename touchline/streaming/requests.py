@@ -7,14 +7,14 @@ from touchline.functions.scores import potential_flag
 from touchline.jobs.clusters import ClusterStore
 from touchline.operators.clustering import cluster_peers
 from touchline.operators.cohorts import players_in
-from touchline.operators.requests import id_table, requests_for
+from touchline.operators.requests import requests_for
 from touchline.operators.roster import current_roster, in_edition
 from touchline.operators.skew import salted_join
 from touchline.schema import CURRENT_EDITION, POTENTIAL_ROUTE, ROUTES, SIMILARITY_ROUTE
 from touchline.sources.folders import run_folder
 from touchline.sources.store import KeyedTable, StoredTable
 from touchline.sources.tables import read_table, read_tables, stream_table
-from touchline.streaming.base import StreamJob, add_to_totals, touched_by
+from touchline.streaming.base import StreamJob, add_to_totals, first_sightings, players_of
 
 SECONDS_PER_DAY = 86_400
 CARD_SCHEMA = """
@@ -49,10 +49,10 @@ class PotentialAnswers(StreamJob):
         self.cards.replace(current_roster(self.players).join(flags, "player_id"))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return requests_for(stream, POTENTIAL_ROUTE).dropDuplicates(["request_id"])
+        return first_sightings(requests_for(stream, POTENTIAL_ROUTE), ["request_id"])
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        cards = touched_by(self.cards.read(), batch, ["player_id"])
+        cards = self.cards.read(among=players_of(batch))
         answers = salted_join(batch, cards, ["player_id"], "left", spread_by=["request_id"])
         self.table.append(answers.fillna({"found": False}), batch_id)
 
@@ -73,11 +73,11 @@ class SimilarityAnswers(StreamJob):
         self.clusters.fit(current_roster(self.players))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return requests_for(stream, SIMILARITY_ROUTE).dropDuplicates(["request_id"])
+        return first_sightings(requests_for(stream, SIMILARITY_ROUTE), ["request_id"])
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         peers = (
-            cluster_peers(self.clusters.assignments.read(), id_table(self.spark, batch))
+            cluster_peers(self.clusters.assignments.read(), players_of(batch))
             .groupBy("target_id")
             .agg(F.sort_array(F.collect_set("player_id")).alias("peer_ids"))
             .withColumnRenamed("target_id", "player_id")
@@ -106,14 +106,14 @@ class RequestCounts(StreamJob):
             "player_id",
             "explode(array(request_id, NULL)) AS request_id",
         )
-        return events.dropDuplicates()
+        return first_sightings(events)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         per_player = batch.groupBy(*self.table.keys, "player_id").agg(
             F.count("request_id").alias("request_count"),
             F.expr("count_if(request_id IS NULL AND player_id IS NOT NULL) AS player_count"),
         )
-        current = touched_by(self.current_players, batch, ["player_id"])
+        current = self.current_players.join(players_of(batch), "player_id", "left_semi")
         amounts = (
             per_player.join(current.withColumn("known", F.lit(True)), "player_id", "left")
             .withColumn("missed_count", F.expr("IF(known, 0, request_count)"))

@@ -21,7 +21,7 @@ from touchline.schema import (
 from touchline.sources.folders import run_folder
 from touchline.sources.store import KeyedTable, StoredTable
 from touchline.sources.tables import read_table, stream_table
-from touchline.streaming.base import StreamJob, add_to_totals, touched_by
+from touchline.streaming.base import StreamJob, add_to_totals, first_sightings, players_of
 
 RECORD_SCHEMA = ddl({"update_id": "bigint", **PLAYER_TYPES})
 SCORE_SCHEMA = "update_id bigint, player_id bigint, score double, prediction int"
@@ -45,7 +45,7 @@ class RosterUpsert(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         self.quarantine.upsert(roster.keyless_updates(batch).distinct(), batch_id)
-        stored = touched_by(self.table.read(before=batch_id), batch, EDITION_KEY)
+        stored = self.table.read(before=batch_id, among=players_of(batch))
         self.table.upsert(roster.newer_records(batch, stored, EDITION_KEY), batch_id)
 
 
@@ -68,7 +68,7 @@ class UpdateScoring(StreamJob):
     def prepare(self, stream: DataFrame) -> DataFrame:
         changes = roster.in_edition(stream, CURRENT_EDITION).where("player_id IS NOT NULL")
         features = changes.select("update_id", "player_id", *FOREST_FEATURES)
-        return features.dropDuplicates(["update_id"])
+        return first_sightings(features, ["update_id"])
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         scored = self.forest.score(batch, "score").withColumn("prediction", potential_flag("score"))
@@ -93,7 +93,8 @@ class TemplateSizes(StreamJob):
         return changes.select("update_id", *SNAPSHOT_KEY, "player_positions", *STYLE_RATINGS)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        earlier = touched_by(self.placements.read(before=batch_id), batch, ["player_id"])
+        touched = players_of(batch)
+        earlier = self.placements.read(before=batch_id, among=touched)
         records = roster.newer_records(batch, earlier, ["player_id"])
         # A player has at most one place in each position that has templates.
         places = (
@@ -103,7 +104,7 @@ class TemplateSizes(StreamJob):
         )
         self.placements.upsert(records.join(places, "player_id", "left"), batch_id)
 
-        now = touched_by(self.placements.read(), batch, ["player_id"])
+        now = self.placements.read(among=touched)
         joined, left = (
             side.select(F.inline("places")).selectExpr(
                 "template_id", f"{sign}L AS members", f"{sign} * distance AS cost"
@@ -133,11 +134,12 @@ class LevelChanges(StreamJob):
         return stream.select(*self.levels.schema.names)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        stored = touched_by(self.levels.read(before=batch_id), batch, SNAPSHOT_KEY)
+        touched = players_of(batch)
+        stored = self.levels.read(before=batch_id, among=touched)
         self.levels.upsert(roster.newer_records(batch, stored, SNAPSHOT_KEY), batch_id)
 
-        changes = roster.level_changes(touched_by(self.levels.read(), batch, ["player_id"]))
-        reported = touched_by(self.table.read(before=batch_id), batch, ["player_id"])
+        changes = roster.level_changes(self.levels.read(among=touched))
+        reported = self.table.read(before=batch_id, among=touched)
         self.table.upsert(
             changes.join(reported, changes.columns, "left_anti"),
             batch_id,
