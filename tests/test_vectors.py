@@ -5,8 +5,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
 
-from tests.brute_force import distances
+from tests.brute_force import cost, distances
 from touchline.functions import vectors
+from touchline.functions.kmeans import kmeans, transfer_points
 
 ratings = st.sampled_from([0, 1, 2, 50, 51, 99, -7, 2**24, 2**24 + 1])
 matrices = arrays(float, st.tuples(st.integers(1, 25), st.just(4)), elements=ratings)
@@ -35,16 +36,33 @@ def test_nearest_centres_breaks_ties_towards_the_first(points, centres):
 @given(matrices, st.integers(1, 25))
 def test_kmeans_leaves_no_cluster_empty(points, k):
     k = min(k, len(points))
-    labels, centres = vectors.kmeans(points, np.ones(len(points)), k, seed=1, iterations=20)
+    labels, centres = kmeans(points, np.ones(len(points)), k, seed=1, iterations=20)
     assert sorted(set(labels)) == list(range(k))
     assert np.isfinite(centres).all()
 
 
 def test_kmeans_centre_is_the_weighted_mean():
-    _, centres = vectors.kmeans(np.array([[0.0], [10.0]]), np.array([9.0, 1.0]), 1, 1, 20)
+    _, centres = kmeans(np.array([[0.0], [10.0]]), np.array([9.0, 1.0]), 1, 1, 20)
     assert centres.tolist() == [[1.0]]
 
 
+def test_a_transfer_frees_a_point_that_holds_its_own_centre_close():
+    points, stuck = np.array([[0.0], [10.0], [16.0], [16.0]]), np.array([0, 0, 1, 1])
+    assert distances(points, np.array([[5.0], [16.0]])).argmin(1).tolist() == stuck.tolist()
+    assert transfer_points(points, np.ones(4), stuck, 10).tolist() == [0, 1, 1, 1]
+
+
+@thorough
+@given(st.integers(0, 10**6), st.integers(1, 12))
+def test_transfers_never_raise_the_cost_or_empty_a_cluster(seed, k):
+    random = np.random.default_rng(seed)
+    points, weights = random.integers(1, 99, (30, 4)).astype(float), random.integers(1, 5, 30)
+    before = np.arange(30) % k
+    after = transfer_points(points, weights.astype(float), before, 60)
+    costs = [cost(points.repeat(weights, 0), labels.repeat(weights)) for labels in (before, after)]
+    assert costs[1] <= costs[0] and set(after) == set(before)
+
+
 @thorough
 @given(st.lists(st.tuples(st.integers(-9, 20), st.integers(-9, 20)), min_size=1))
 def test_lowest_connected_follows_chains(links):

@@ -5,6 +5,7 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from touchline.jobs.clusters import ClusterStore, find_similar_players
@@ -185,7 +186,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("touchline").setLevel(logging.INFO)
     try:
         result = command(build_session(f"touchline {command.__name__}"), **options)
-    except (FileExistsError, FileNotFoundError, ValueError) as problem:
+    except (AnalysisException, FileExistsError, FileNotFoundError, ValueError) as problem:
         raise SystemExit(f"touchline: {problem}") from problem
     if save:
         result.write.parquet(save)

@@ -7,7 +7,6 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 DISTANCES_PER_STEP = 1 << 18
-SEEDING_TRIALS = 4
 
 # Upper limits on the relative rounding error of a distance that comes from a matrix product.
 SINGLE_PRECISION_SLACK = 2e-5
@@ -90,24 +89,6 @@ def sums_by_label(points: np.ndarray, labels: np.ndarray, k: int) -> np.ndarray:
     return np.bincount(slots, points.ravel(), k * width).reshape(k, width)
 
 
-def kmeans(
-    points: np.ndarray, weights: np.ndarray, k: int, seed: int, iterations: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """Labels and centres of exactly ``k`` non-empty clusters of at least ``k`` weighted points."""
-    origin = np.median(points, axis=0)
-    centred = (points - origin).astype("f4")
-    weighted = centred * weights[:, None]
-    centres = centred[_spread_seeds(centred, weights, k, np.random.default_rng(seed))]
-    labels = None
-    for _ in range(iterations):
-        earlier, labels = labels, relative_distances(centred, centres.astype("f4")).argmin(1)
-        _refill_empty_clusters(labels, centred, centres)
-        if np.array_equal(labels, earlier):
-            break
-        centres = sums_by_label(weighted, labels, k) / np.bincount(labels, weights, k)[:, None]
-    return labels, centres + origin
-
-
 def lowest_connected(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The nodes of a list of links, and for each the lowest node that it is connected to."""
     nodes, ends = np.unique(np.concatenate([left, right]), return_inverse=True)
@@ -135,29 +116,3 @@ def _rough_distances(
     for start in range(0, len(queries), step):
         block = left[start : start + step]
         yield slice(start, start + step), np.matmul(block, columns, out=buffer[: len(block)])
-
-
-def _spread_seeds(
-    points: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator
-) -> list[int]:
-    """Greedy k-means++: draw far-off points and keep the one that lowers the cost most."""
-    norms, columns = squared_norms(points), np.ascontiguousarray(-2 * points.T)
-    weights = weights.astype(points.dtype)
-    chosen, nearest, odds = [], np.inf, weights
-    for _ in range(k):
-        cumulative = np.cumsum(odds, dtype=float)
-        trials = np.searchsorted(cumulative, random.random(SEEDING_TRIALS) * cumulative[-1])
-        distances = points[trials] @ columns + norms + norms[trials, None]
-        outcomes = np.minimum(np.abs(distances), nearest)
-        best = (outcomes @ weights).argmin()
-        chosen.append(trials[best])
-        nearest = outcomes[best]
-        odds = nearest * weights
-    return chosen
-
-
-def _refill_empty_clusters(labels: np.ndarray, points: np.ndarray, centres: np.ndarray) -> None:
-    """Give each empty cluster the worst-fitting point that another cluster can spare."""
-    for empty in np.flatnonzero(np.bincount(labels, minlength=len(centres)) == 0):
-        spare = np.bincount(labels)[labels] > 1
-        labels[np.where(spare, squared_norms(points - centres[labels]), -1).argmax()] = empty

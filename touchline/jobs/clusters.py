@@ -18,7 +18,7 @@ from touchline.operators.requests import PlayerIds, id_table
 from touchline.operators.similarity import with_cards
 from touchline.operators.skew import lookup_join
 from touchline.session import run_concurrently
-from touchline.sources.folders import checkpointed
+from touchline.sources.folders import checkpointed, matching, run_folder
 from touchline.sources.reports import write_reports
 from touchline.sources.store import KeyedTable, StoredTable
 
@@ -74,22 +74,19 @@ class ClusterStore:
         """Cluster and store the pools that are not stored yet, which resumes a stopped run.
 
         A pool is stored whole or not at all. Pools of ``large_pool`` players or more are each
-        stored on their own, all others in one further step.
+        stored on their own, all others in one further step. Resume with the same roster and
+        parameters; a changed roster calls for ``refresh`` or a new store.
         """
         members = checkpointed(self._pools_not_in(pool_members(roster), self.assignments))
-        sizes = members.groupBy("position").count().orderBy(F.desc("count"))
-        largest = sizes.take(MAX_LARGE_POOLS + 1)
-        alone = [position for position, size in largest[:MAX_LARGE_POOLS] if size >= large_pool]
-        steps = [members.where(F.col("position") == position) for position in alone]
-        if len(largest) > len(alone) or not (steps or self.assignments.exists()):
-            steps.append(members.where(~F.col("position").isin(alone)))
+        if self.assignments.exists() and members.isEmpty():
+            return
         names = roster.select("player_id", "short_name")
 
         def fit_step(version: int, pools: DataFrame) -> None:
             assignments = StyleClusters.fit(pools, cluster_size, seed).assignments()
             self.assignments.append(assignments.join(names, "player_id"), version)
 
-        numbered = enumerate(steps, start=self.assignments.next_version())
+        numbered = enumerate(_in_steps(members, large_pool), start=self.assignments.next_version())
         run_concurrently(self.spark, [partial(fit_step, *step) for step in numbered])
 
     def similar_players(self, roster: DataFrame, ids: PlayerIds) -> DataFrame:
@@ -155,6 +152,18 @@ class ClusterStore:
         return lookup_join(rows, stored, ["position"], "left_anti")
 
 
+def _in_steps(members: DataFrame, large_pool: int) -> list[DataFrame]:
+    """Each large pool and then the rest, filed apart so that a step reads only its own rows."""
+    largest = members.groupBy("position").count().orderBy(F.desc("count")).take(MAX_LARGE_POOLS + 1)
+    alone = [position for position, size in largest[:MAX_LARGE_POOLS] if size >= large_pool]
+    if not alone:
+        return [members]
+    spark = members.sparkSession
+    path, step = run_folder(spark, "pools"), F.array_position(F.lit(alone), F.col("position"))
+    members.withColumn("step", step).write.partitionBy("step").parquet(path)
+    return [spark.read.parquet(folder) for folder in matching(spark, f"{path}/step=*")]
+
+
 def _peer_cards(assignments: DataFrame, targets: DataFrame, roster: DataFrame) -> DataFrame:
     peers = merge_peers(cluster_peers(assignments, targets))
     return with_cards(peers.select("target_id", "player_id"), roster)

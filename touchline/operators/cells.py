@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from touchline.functions import vectors
+from touchline.functions.kmeans import kmeans
 from touchline.operators.cellwise import CellFunction, map_cells, shuffle_cells
 from touchline.operators.skew import lookup_join
 from touchline.session import cell_size, parallelism
@@ -27,6 +28,7 @@ MAX_CHILDREN = 256
 # Children come out uneven. Planning them this full spares most pools another level.
 PLANNED_FILL = 1 / 3
 SAMPLE_PER_CHILD = 48
+MIN_SAMPLE_PER_CHILD = 5
 PIVOT_ITERATIONS = 8
 OUTPUT_BATCH_ROWS = 20_000
 
@@ -106,12 +108,16 @@ def _fit_pivots(sample: pa.Table) -> pa.Table:
     cell = sample["cell"][0].as_py()
     points, copies = np.unique(vectors.as_matrix(sample["vector"]), axis=0, return_counts=True)
     count = min(sample["children"][0].as_py(), len(points))
-    _, pivots = vectors.kmeans(points, copies.astype(float), count, 0, PIVOT_ITERATIONS)
+    labels, pivots = kmeans(points, copies.astype(float), count, 0, PIVOT_ITERATIONS)
+    # Outliers get no cell of their own: one with too few points cannot limit a search from it.
+    well_filled = np.bincount(labels, copies) >= MIN_SAMPLE_PER_CHILD
+    if well_filled.sum() > 1:
+        pivots = pivots[well_filled]
     return pa.table(
         {
-            "cell": [cell] * count,
-            "id": np.arange(count),
-            "child": [f"{cell}/{number}" for number in range(count)],
+            "cell": [cell] * len(pivots),
+            "id": np.arange(len(pivots)),
+            "child": [f"{cell}/{number}" for number in range(len(pivots))],
             "vector": vectors.as_lists(pivots),
         }
     )

@@ -17,17 +17,19 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from touchline.functions import vectors
+from touchline.functions.kmeans import kmeans, transfer_points
+from touchline.functions.vectors import as_matrix
 from touchline.operators.cells import CellIndex
 from touchline.operators.grouping import top_per_key
 from touchline.operators.neighbours import neighbour_shortlist
 from touchline.operators.pools import PLAYERS_PER_CLUSTER, distinct_styles, styles_to_players
-from touchline.operators.skew import tiled_join
+from touchline.operators.skew import hot_keys, lookup_join, tile_side, tiled_join
 from touchline.schema import STYLE_RATINGS
 from touchline.session import cell_size, parallelism
 from touchline.sources.folders import checkpointed
 
 ITERATIONS = 20
+TRANSFER_ITERATIONS = 60
 SEED = 1
 
 STYLE_COLUMNS = ["position", "id", "vector", "weight"]
@@ -93,12 +95,16 @@ def nearest_clusters(points: DataFrame, centres: DataFrame) -> DataFrame:
 def cluster_peers(assignments: DataFrame, targets: DataFrame, group: str = "cluster") -> DataFrame:
     """``position, target_id, player_id`` for everyone in a target's group, the target included.
 
-    ``targets`` holds distinct ``player_id`` values. Both tables are read several times.
+    ``targets`` holds distinct ``player_id`` values. ``assignments`` is read several times.
     """
-    members = assignments.select(group, "position", "player_id")
+    keys = [group, "position"]
+    members = assignments.select(*keys, "player_id")
     wanted = members.join(targets, "player_id", "left_semi")
-    wanted = wanted.withColumnRenamed("player_id", "target_id")
-    peers = tiled_join(wanted, members, [group, "position"], left_census=members)
+    wanted = checkpointed(wanted.withColumnRenamed("player_id", "target_id"))
+    if hot_keys(wanted, keys, tile_side(wanted.sparkSession)) is None:
+        peers = lookup_join(members, wanted, keys)
+    else:
+        peers = tiled_join(wanted, members, keys)
     return peers.select("position", "target_id", "player_id")
 
 
@@ -188,8 +194,9 @@ def _share_out_clusters(styles: DataFrame, cluster_sizes: Sequence[int]) -> Data
 
 
 def _label(styles: pa.Table, quota: dict, seed: int) -> pa.Table:
-    points, weights = vectors.as_matrix(styles["vector"]), styles["weight"].to_numpy().astype(float)
-    labels, _ = vectors.kmeans(points, weights, quota["quota"], seed, ITERATIONS)
+    points, weights = as_matrix(styles["vector"]), styles["weight"].to_numpy().astype(float)
+    labels, _ = kmeans(points, weights, quota["quota"], seed, ITERATIONS)
+    labels = transfer_points(points, weights, labels, TRANSFER_ITERATIONS)
     # Should a pool have more cells than clusters, the surplus cells share its last cluster.
     clusters = np.minimum(quota["first_cluster"] + labels, quota["k"] - 1)
     for name, kind in (("cluster_size", np.int32), ("pool_size", np.int64), ("k", np.int32)):

@@ -6,12 +6,13 @@ row per player and edition.
 
 from itertools import product
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions.positions import position_tags
 from touchline.functions.scores import is_finite
 from touchline.operators.grouping import top_per_key
+from touchline.operators.skew import lookup_join
 from touchline.schema import EDITION_KEY, SUMMARY_SKILLS, TOP_DIVISION
 from touchline.sources.folders import checkpointed
 
@@ -61,13 +62,16 @@ def _breakdowns(rows: DataFrame) -> DataFrame:
     subjects = ", ".join(f"'{section}', {subject}" for section, subject in BREAKDOWNS.items())
     figures = (F.expr(f"double({figure}) AS {name}") for name, figure in MEASURES.items())
     keys = ["section", "fifa_version", "subject"]
-    everyone = F.sum("players").over(Window.partitionBy("section", "fifa_version"))
-    return (
+    editions = rows.groupBy("fifa_version").agg(F.count("*").alias("everyone"))
+    groups = (
         rows.selectExpr("*", f"stack({len(BREAKDOWNS)}, {subjects}) AS (section, subject)")
         .groupBy(*keys)
         .agg(F.count("*").cast("double").alias("players"), *figures)
-        .withColumn("share", F.col("players") / everyone)
-        .unpivot(keys, None, "measure", "value")
+    )
+    return (
+        lookup_join(groups, checkpointed(editions), ["fifa_version"])
+        .withColumn("share", F.col("players") / F.col("everyone"))
+        .unpivot(keys, ["players", "share", *MEASURES], "measure", "value")
     )
 
 

@@ -8,7 +8,7 @@ the join key, and small inputs that multiply into a large output.
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.schema import quoted
@@ -16,11 +16,11 @@ from touchline.session import broadcast_rows, parallelism, rows_per_task
 from touchline.sources.folders import checkpointed
 
 MAX_BROADCAST_BYTES = 64 << 20
-# A key that is not among this many of the largest holds less than a thousandth of the rows.
-MAX_HOT_KEYS = 1000
 # Key sizes are estimated from a sample in which a key at the limit shows up about this often.
 SIGHTINGS_AT_LIMIT = 200
-SALTS_PER_PARTITION = 4
+# Limits, per shuffle partition, both the hot keys and the parts of each. A key that is not split,
+# like a part of one that is, is then small beside a partition's fair share.
+PARTS_PER_PARTITION = 4
 # Producing a row is cheaper than shuffling one, so a tile's sides may be this much longer.
 TILE_STRETCH = 3
 
@@ -45,15 +45,15 @@ def use_all_cores(scan: DataFrame) -> DataFrame:
 def hot_keys(rows: DataFrame, keys: Sequence[str], limit: int | None = None) -> DataFrame | None:
     """The keys with more than about ``limit`` rows, or None if there is no such key.
 
-    The result has at most ``MAX_HOT_KEYS`` rows: ``_key``, a struct of the key columns, and
-    ``_salts``, the number of parts to split it into. It is fixed once, so that both sides of a
-    join, and any task that is retried, see the same numbers.
+    The result, whose size is bounded by the partition count, has ``_key``, a struct of the key
+    columns, and ``_salts``, the number of parts to split it into. It is fixed once, so that both
+    sides of a join, and any task that is retried, see the same numbers.
     """
     spark = rows.sparkSession
     limit = limit or rows_per_task(spark)
     fraction = min(1.0, SIGHTINGS_AT_LIMIT / limit)
     parts = F.ceil(F.count("*") / (fraction * limit))
-    most_salts = F.lit(SALTS_PER_PARTITION * parallelism(spark))
+    most = PARTS_PER_PARTITION * parallelism(spark)
     hot = (
         rows.select(*keys)
         .sample(fraction, seed=0)
@@ -61,8 +61,8 @@ def hot_keys(rows: DataFrame, keys: Sequence[str], limit: int | None = None) ->
         .agg(parts.alias("_parts"))
         .where("_parts > 1")
         .orderBy(F.desc("_parts"))
-        .limit(MAX_HOT_KEYS)
-        .select(F.struct(*keys).alias("_key"), F.least("_parts", most_salts).alias("_salts"))
+        .limit(most)
+        .select(F.struct(*keys).alias("_key"), F.least("_parts", F.lit(most)).alias("_salts"))
         .toArrow()
     )
     return spark.createDataFrame(hot) if hot.num_rows else None
@@ -119,6 +119,11 @@ def lookup_join(
     return salted_join(rows, table, keys, how)
 
 
+def tile_side(spark: SparkSession) -> int:
+    """The most rows of one key that a side of a ``tiled_join`` brings to one tile."""
+    return TILE_STRETCH * math.isqrt(rows_per_task(spark))
+
+
 def tiled_join(
     left: DataFrame,
     right: DataFrame,
@@ -133,12 +138,12 @@ def tiled_join(
     tasks produce. A census is a cheaper table with at least as many rows per key as its side.
     """
     spark = left.sparkSession
-    tile_side = TILE_STRETCH * math.isqrt(rows_per_task(spark))
-    if hot_keys(right if right_census is None else right_census, keys, tile_side) is None:
+    limit = tile_side(spark)
+    if hot_keys(right if right_census is None else right_census, keys, limit) is None:
         return salted_join(left, right, keys, spread_by=left.columns, census=left_census)
 
     left, right = checkpointed(left), checkpointed(right)
-    hot_left, hot_right = hot_keys(left, keys, tile_side), hot_keys(right, keys, tile_side)
+    hot_left, hot_right = hot_keys(left, keys, limit), hot_keys(right, keys, limit)
     tile = list(keys)
     if hot_left is not None:
         left = scatter(left, keys, hot_left, left.columns, "_tile_row")
