@@ -5,7 +5,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_table, rows
-from touchline.operators import skew
+from touchline.operators import batches, skew
 from touchline.operators.components import connected_components
 from touchline.operators.ordered import OrderedGroups
 from touchline.session import BROADCAST_ROWS, ROWS_PER_TASK
@@ -81,6 +81,13 @@ def test_sliced_scan_equals_a_plain_window(events, keys):
     assert_same_table(flat, expected)
 
 
+def test_reading_ahead_and_uniting_batches_loses_no_row(events, configure, monkeypatch):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
+    monkeypatch.setattr(batches, "READ_AHEAD_BYTES", 1000)
+    monkeypatch.setattr(batches, "OUTPUT_BATCH_BYTES", 300)
+    assert_same_table(batches.map_batches(events, iter, events.schema), events)
+
+
 def test_components_of_a_long_chain_a_star_and_pairs(spark, configure):
     configure({ROWS_PER_TASK: "150"})
     chain = spark.range(0, 1000).selectExpr("id AS low", "id + 1 AS high")

@@ -5,6 +5,7 @@ import numpy as np
 from touchline.functions.vectors import relative_distances, squared_norms, sums_by_label
 
 SEEDING_TRIALS = 4
+CLUSTERS_PER_STEP = 32
 # A transfer has to save at least this share of the point's cost, which outweighs rounding.
 LEAST_SAVING = 1e-3
 
@@ -35,30 +36,32 @@ def transfer_points(
     In a small cluster a point draws the centre so close that ``kmeans`` never lets it go. This
     rule allows for both centres shifting. No cluster becomes empty.
     """
-    centred = (points - np.median(points, axis=0)).astype("f4")
-    labels, k, everyone = labels.copy(), labels.max() + 1, np.arange(len(points))
-    norms, own_weight = squared_norms(centred)[:, None], weights.astype("f4")[:, None]
-    to_join, to_stay = np.empty((len(points), k), "f4"), np.empty(len(points))
-    changed = np.arange(k)
+    centred = points - np.median(points, axis=0)
+    columns = np.c_[-2 * centred, np.ones(len(points)), squared_norms(centred)].T.astype("f4")
+    labels, changed = labels.copy(), np.arange(labels.max() + 1)
+    # What each point costs, per unit of weight, in every other cluster and in its own.
+    to_join, to_stay = np.empty((len(changed), len(points)), "f4"), np.empty(len(points))
     for _ in range(iterations):
-        inside = np.flatnonzero(np.isin(labels, changed))
-        slot, weight = np.searchsorted(changed, labels[inside]), weights[inside]
-        sizes = np.bincount(slot, weight)
-        centres = sums_by_label(centred[inside] * weight[:, None], slot, len(changed))
-        distances = relative_distances(centred, (centres / sizes[:, None]).astype("f4")) + norms
-        others = sizes[slot] - weight
-        growth = np.divide(sizes[slot], others, out=np.zeros(len(inside)), where=others > 0)
-        to_stay[inside] = distances[inside, slot] * growth
-        to_join[:, changed] = np.abs(distances) / (1 + own_weight / sizes.astype("f4"))
-        to_join[inside, labels[inside]] = np.inf
+        for start in range(0, len(changed), CLUSTERS_PER_STEP):
+            clusters = changed[start : start + CLUSTERS_PER_STEP]
+            inside = np.flatnonzero(np.isin(labels, clusters))
+            slot, weight = np.searchsorted(clusters, labels[inside]), weights[inside]
+            sizes = np.bincount(slot, weight)[:, None]
+            centres = sums_by_label(centred[inside] * weight[:, None], slot, len(sizes)) / sizes
+            rows = np.c_[centres, squared_norms(centres), np.ones(len(sizes))] * sizes
+            # Each cluster's size times its squared distance to each point.
+            pull = rows.astype("f4") @ columns
+            others = sizes[slot, 0] - weight
+            to_stay[inside] = pull[slot, inside] / np.where(others > 0, others, np.inf)
+            pull[slot, inside] = np.inf
+            to_join[clusters] = pull / (sizes.astype("f4") + weights.astype("f4"))
 
-        best = to_join.argmin(1)
-        savings = weights * (to_stay * (1 - LEAST_SAVING) - to_join[everyone, best])
-        movers = _independent_moves(savings, labels, best)
-        if not len(movers):
+        savings = weights * (to_stay * (1 - LEAST_SAVING) - np.abs(to_join.min(0)))
+        eager = np.argsort(-savings)[: np.count_nonzero(savings > 0)]
+        moves = _independent_moves(np.c_[eager, labels[eager], to_join[:, eager].argmin(0)])
+        if not len(moves):
             break
-        changed = np.union1d(labels[movers], best[movers])
-        labels[movers] = best[movers]
+        labels[moves[:, 0]], changed = moves[:, 2], np.unique(moves[:, 1:])
     return labels
 
 
@@ -88,13 +91,11 @@ def _refill_empty_clusters(labels: np.ndarray, points: np.ndarray, centres: np.n
         labels[np.where(spare, squared_norms(points - centres[labels]), -1).argmax()] = empty
 
 
-def _independent_moves(savings: np.ndarray, origins: np.ndarray, goals: np.ndarray) -> list[int]:
-    """The points that save most by moving, such that no cluster takes part in two moves."""
-    movers, busy = [], set()
-    gainful = np.flatnonzero(savings > 0)
-    gainful = gainful[np.argsort(-savings[gainful])]
-    for point, *ends in np.c_[gainful, origins[gainful], goals[gainful]].tolist():
+def _independent_moves(moves: np.ndarray) -> np.ndarray:
+    """Of rows of point, origin and goal, the earliest such that no cluster is in two of them."""
+    chosen, busy = [], set()
+    for place, ends in enumerate(moves[:, 1:].tolist()):
         if busy.isdisjoint(ends):
             busy.update(ends)
-            movers.append(point)
-    return movers
+            chosen.append(place)
+    return moves[chosen]

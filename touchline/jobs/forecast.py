@@ -73,7 +73,7 @@ def run_forecast(
         forest = LevelForest.fit(judged, settings=settings)
     scored = forest.score(in_edition(rows, edition + 1))
 
-    profile = F.col("record").dropFields("player_id").alias("record")
+    profile = F.col("record").dropFields("player_id", "prediction").alias("record")
     profiles = scored.select("player_id", "prediction", profile).distinct()
     exported = export_columns(profiles.select("player_id", "prediction", "record.*"))
     steps = [

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from touchline.operators.batches import Batches, map_batches
 from touchline.operators.skew import fits_broadcast, hot_keys, replicate, scatter
 from touchline.session import parallelism
 
@@ -33,14 +34,14 @@ def map_cells(
         return shuffle_cells(rows, entries, function, schema, census=rows)
     shipped = rows.sparkSession.sparkContext.broadcast(entries.toArrow().sort_by("id"))
 
-    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def apply(batches: Batches) -> Batches:
         whole = shipped.value.combine_chunks().to_batches()
         entries_of = {cell: part for batch in whole for cell, part in _split_by_cell(batch)}
         for batch in batches:
             for cell, part in _split_by_cell(batch):
                 yield from function(part, entries_of.get(cell))
 
-    return rows.mapInArrow(apply, schema)
+    return map_batches(rows, apply, schema)
 
 
 def shuffle_cells(
@@ -64,7 +65,7 @@ def shuffle_cells(
         tagged = rows.unionByName(entries, allowMissingColumns=True)
         tagged = tagged.withColumn("cell", F.concat_ws("#", "cell", "salt"))
 
-    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def apply(batches: Batches) -> Batches:
         current, held = None, []
         for batch in batches:
             for cell, part in _split_by_cell(batch):
@@ -79,12 +80,12 @@ def shuffle_cells(
 
     # Within a cell the entries come first. The hash only makes the sort cheaper.
     entry_id = F.when(F.isnull("row"), F.col("id"))
-    return (
+    ordered = (
         tagged.repartition(tasks, "cell")
         .sortWithinPartitions(F.xxhash64("cell"), "cell", entry_id.asc_nulls_last())
         .select("cell", "entry", "row")
-        .mapInArrow(apply, schema)
     )
+    return map_batches(ordered, apply, schema)
 
 
 def _split_by_cell(batch: pa.RecordBatch) -> Iterator[tuple[str, pa.RecordBatch]]:

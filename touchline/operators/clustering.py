@@ -29,7 +29,6 @@ from touchline.session import cell_size, parallelism
 from touchline.sources.folders import checkpointed
 
 ITERATIONS = 20
-TRANSFER_ITERATIONS = 60
 SEED = 1
 
 STYLE_COLUMNS = ["position", "id", "vector", "weight"]
@@ -196,7 +195,7 @@ def _share_out_clusters(styles: DataFrame, cluster_sizes: Sequence[int]) -> Data
 def _label(styles: pa.Table, quota: dict, seed: int) -> pa.Table:
     points, weights = as_matrix(styles["vector"]), styles["weight"].to_numpy().astype(float)
     labels, _ = kmeans(points, weights, quota["quota"], seed, ITERATIONS)
-    labels = transfer_points(points, weights, labels, TRANSFER_ITERATIONS)
+    labels = transfer_points(points, weights, labels, ITERATIONS)
     # Should a pool have more cells than clusters, the surplus cells share its last cluster.
     clusters = np.minimum(quota["first_cluster"] + labels, quota["k"] - 1)
     for name, kind in (("cluster_size", np.int32), ("pool_size", np.int64), ("k", np.int32)):

@@ -1,9 +1,15 @@
 """An exploratory report on the roster, as one long table that is ready to chart or pivot.
 
-Every row is ``section, fifa_version, subject, measure, value``. ``seasons`` is a table with one
-row per player and edition.
+Every row is ``section, fifa_version, subject, measure, value``. The sections answer, per edition:
+
+- how each attribute is distributed, and how complete it is ('distribution');
+- who the players are, what they cost and how they develop, by position, age, rating, division,
+  league and nation (one section for each of ``BREAKDOWNS``);
+- what goes with quality, price and next season's league level ('correlation');
+- who stands out ('leaders').
 """
 
+from functools import reduce
 from itertools import product
 
 from pyspark.sql import DataFrame
@@ -12,12 +18,18 @@ from pyspark.sql import functions as F
 from touchline.functions.positions import position_tags
 from touchline.functions.scores import is_finite
 from touchline.operators.grouping import top_per_key
+from touchline.operators.histograms import cumulative_histogram, quantile
+from touchline.operators.roster import career_rows, in_next_edition, with_next_level
 from touchline.operators.skew import lookup_join
 from touchline.schema import EDITION_KEY, SUMMARY_SKILLS, TOP_DIVISION
 from touchline.sources.folders import checkpointed
 
 REPORT_COLUMNS = ("section", "fifa_version", "subject", "measure", "value")
 
+MONEY = ("value_eur", "wage_eur")
+ATTRIBUTES = ("overall", "potential", *MONEY, "age", "height_cm", "weight_kg", *SUMMARY_SKILLS)
+QUANTILES = {"min": 0, "p10": 10, "p25": 25, "p50": 50, "p75": 75, "p90": 90, "max": 100}
+
 # The ways in which an edition's players are divided; each player falls in one subject of each.
 BREAKDOWNS = {
     "edition": "'all'",
@@ -30,41 +42,62 @@ BREAKDOWNS = {
 }
 # The figures given for every subject of a breakdown, beside its players and their share.
 MEASURES = {
-    "mean_overall": "avg(overall)",
-    "max_overall": "max(overall)",
+    **{f"mean_{name}": f"avg({name})" for name in ("overall", "age", *MONEY, *SUMMARY_SKILLS)},
     "mean_headroom": "avg(bigint(potential) - overall)",
-    "mean_age": "avg(age)",
-    "mean_value_eur": "avg(value_eur)",
-    "mean_wage_eur": "avg(wage_eur)",
     "top_division_share": f"avg(int(league_level <=> {TOP_DIVISION}))",
     "free_agent_share": "avg(int(club_team_id IS NULL))",
+    "mean_overall_gain": "avg(overall_gain)",
+    "promoted_share": "avg(int(next_league_level < league_level))",
 }
-# Every attribute is correlated with every outcome.
-ATTRIBUTES = ("potential", "age", "height_cm", "weight_kg", "wage_eur", *SUMMARY_SKILLS)
-OUTCOMES = ("overall", "value_eur", "league_level")
+# Every attribute is correlated with each of these.
+OUTCOMES = ("overall", "value_eur", "next_league_level")
 # The columns in which each edition's leading players are listed.
-LEADERBOARDS = ("overall", "potential", "value_eur", "wage_eur")
+LEADERBOARDS = ("overall", "potential", "overall_gain", *MONEY)
 LEADERS = 10
 
 
-def explore(seasons: DataFrame) -> DataFrame:
-    """The whole report: breakdowns, correlations and leading players for every edition."""
-    money = {name: F.when(is_finite(name), F.col(name)) for name in ("value_eur", "wage_eur")}
-    rows = seasons.withColumns({**money, "main_position": F.get(position_tags(), 0)})
-    described = ["short_name", "main_position", "league_name", "nationality_name", "club_team_id"]
-    rows = checkpointed(rows.select(*EDITION_KEY, *described, *ATTRIBUTES, *OUTCOMES))
-    report = _breakdowns(rows).unionByName(_correlations(rows)).unionByName(_leaders(rows))
-    return report.select(*REPORT_COLUMNS)
+def explore(players: DataFrame) -> DataFrame:
+    """The whole report, on each player's last row in each edition."""
+    seasons = checkpointed(_seasons(players))
+    sections = (part(seasons) for part in (_distributions, _breakdowns, _correlations, _leaders))
+    return reduce(DataFrame.unionByName, sections).select(*REPORT_COLUMNS)
+
+
+def _seasons(players: DataFrame) -> DataFrame:
+    """The columns that the report needs; ``overall_gain`` is the change until the next edition."""
+    derived = {
+        "main_position": F.get(position_tags(), 0),
+        "overall_gain": in_next_edition("overall") - F.col("overall").cast("bigint"),
+        **{name: F.when(is_finite(name), F.col(name)) for name in MONEY},
+    }
+    described = ("short_name", "main_position", "league_name", "nationality_name", "club_team_id")
+    progress = ("league_level", "next_league_level", "overall_gain")
+    seasons = with_next_level(career_rows(players)).withColumns(derived)
+    return seasons.select(*EDITION_KEY, *described, *ATTRIBUTES, *progress)
+
+
+def _distributions(seasons: DataFrame) -> DataFrame:
+    keys = ["fifa_version", "subject"]
+    values = seasons.unpivot("fifa_version", list(ATTRIBUTES), "subject", "value")
+    return (
+        cumulative_histogram(values, keys)
+        .groupBy(*keys)
+        .agg(
+            F.expr("1 - max(value_count) / sum(frequency) AS missing_share"),
+            *(quantile(percent).alias(name) for name, percent in QUANTILES.items()),
+        )
+        .unpivot(keys, None, "measure", "value")
+        .withColumn("section", F.lit("distribution"))
+    )
 
 
-def _breakdowns(rows: DataFrame) -> DataFrame:
-    """Who plays where, at what age and price: the same measures for every breakdown."""
+def _breakdowns(seasons: DataFrame) -> DataFrame:
     subjects = ", ".join(f"'{section}', {subject}" for section, subject in BREAKDOWNS.items())
-    figures = (F.expr(f"double({figure}) AS {name}") for name, figure in MEASURES.items())
+    figures = (F.expr(figure).alias(name) for name, figure in MEASURES.items())
     keys = ["section", "fifa_version", "subject"]
-    editions = rows.groupBy("fifa_version").agg(F.count("*").alias("everyone"))
+    editions = seasons.groupBy("fifa_version").agg(F.count("*").alias("everyone"))
     groups = (
-        rows.selectExpr("*", f"stack({len(BREAKDOWNS)}, {subjects}) AS (section, subject)")
+        seasons.selectExpr("*", f"stack({len(BREAKDOWNS)}, {subjects}) AS (section, subject)")
         .groupBy(*keys)
         .agg(F.count("*").cast("double").alias("players"), *figures)
     )
@@ -75,23 +108,23 @@ def _breakdowns(rows: DataFrame) -> DataFrame:
     )
 
 
-def _correlations(rows: DataFrame) -> DataFrame:
-    """What goes with quality, price and level: Pearson's r, null where a side is constant."""
+def _correlations(seasons: DataFrame) -> DataFrame:
+    """Pearson's r over the players who have both values; null where one side is constant."""
     entries = ", ".join(
-        f"struct('{x}' AS subject, 'with_{y}' AS measure, double({x}) AS x, double({y}) AS y)"
-        for x, y in product(ATTRIBUTES, OUTCOMES)
+        f"'{x}', 'with_{y}', double({x}), double({y})" for x, y in product(ATTRIBUTES, OUTCOMES)
     )
+    pairs = f"stack({len(ATTRIBUTES) * len(OUTCOMES)}, {entries}) AS (subject, measure, x, y)"
     return (
-        rows.selectExpr("fifa_version", f"inline(array({entries}))")
+        seasons.selectExpr("fifa_version", pairs)
         .dropna()
         .groupBy(F.lit("correlation").alias("section"), "fifa_version", "subject", "measure")
         .agg(F.expr("try_divide(covar_pop(x, y), stddev_pop(x) * stddev_pop(y)) AS value"))
     )
 
 
-def _leaders(rows: DataFrame) -> DataFrame:
-    """Who stands out: the highest values of each leaderboard, ties going to the lower id."""
-    values = rows.unpivot([*EDITION_KEY, "short_name"], list(LEADERBOARDS), "measure", "value")
+def _leaders(seasons: DataFrame) -> DataFrame:
+    """The highest values of each leaderboard, ties going to the lower id."""
+    values = seasons.unpivot([*EDITION_KEY, "short_name"], list(LEADERBOARDS), "measure", "value")
     known = values.where("value IS NOT NULL")
     best = top_per_key(known, ["fifa_version", "measure"], [F.desc("value"), "player_id"], LEADERS)
     subject = "concat_ws(' ', short_name, concat('#', player_id)) AS subject"

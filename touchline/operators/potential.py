@@ -59,7 +59,9 @@ def scored_profiles(
     """
     scores = distinct_estimates(estimates, edition).withColumnRenamed("estimate", "prediction")
     rows = in_edition(players, edition)
-    return tiled_join(scores, rows.distinct(), ["player_id"], right_census=rows)
+    return tiled_join(
+        scores, rows.distinct(), ["player_id"], left_census=estimates, right_census=rows
+    )
 
 
 def export_columns(profiles: DataFrame) -> DataFrame:

@@ -48,12 +48,16 @@ def career_rows(players: DataFrame) -> DataFrame:
     return latest_rows(players)
 
 
-def with_next_level(seasons: DataFrame) -> DataFrame:
-    """Add ``next_league_level`` to ``career_rows``: the player's level an edition later."""
+def in_next_edition(column: str) -> Column:
+    """On ``career_rows``, the player's value an edition later; null if they leave or skip it."""
     career = Window.partitionBy("player_id").orderBy("fifa_version")
     follows = F.lead("fifa_version").over(career) - 1 == F.col("fifa_version")
-    next_level = F.when(follows, F.lead("league_level").over(career))
-    return seasons.withColumn("next_league_level", next_level)
+    return F.when(follows, F.lead(column).over(career))
+
+
+def with_next_level(seasons: DataFrame) -> DataFrame:
+    """Add ``next_league_level`` to ``career_rows``."""
+    return seasons.withColumn("next_league_level", in_next_edition("league_level"))
 
 
 def pack_style_ratings(rows: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.functions.style import style_ratings
-from touchline.operators.ordered import OrderedGroups
+from touchline.operators.histograms import cumulative_histogram, median
 from touchline.operators.pools import by_position
 from touchline.operators.skew import lookup_join
 from touchline.schema import EDITION_KEY, STYLE_RATINGS, SUMMARY_SKILLS
@@ -56,20 +56,14 @@ def pool_style_profile(seasons: DataFrame) -> DataFrame:
     keys = ["fifa_version", "position", "slot"]
     pools = by_position(seasons, "fifa_version", style_ratings().alias("ratings"))
     values = pools.select(*keys[:2], F.posexplode("ratings").alias("slot", "value"))
-    histogram = checkpointed(values.groupBy(*keys, "value").agg(F.count("*").alias("players")))
-
-    def value_at(place: str) -> str:
-        return f"double(min(IF(up_to >= {place}, value, NULL)))"
-
-    lower, upper = value_at("(value_count + 1) DIV 2"), value_at("value_count DIV 2 + 1")
-    variance = "try_divide(sum(players * pow(value - mean, 2)), value_count - 1)"
+    variance = "try_divide(sum(frequency * pow(value - mean, 2)), value_count - 1)"
     return (
-        _cumulative(histogram, keys)
+        cumulative_histogram(values, keys)
         .groupBy(*keys, "value_count", "mean")
         .agg(
-            F.expr("sum(players) - value_count AS null_count"),
+            F.expr("sum(frequency) - value_count AS null_count"),
             F.expr(f"sqrt({variance}) AS stddev"),
-            F.expr(f"({lower} + {upper}) / 2 AS median"),
+            median().alias("median"),
         )
         .withColumn("rating", _rating_name("slot"))
         .select(*keys[:2], "rating", "value_count", "null_count", "mean", "stddev", "median")
@@ -82,8 +76,7 @@ def pool_percentiles(roster: DataFrame, skills: Sequence[str] = SUMMARY_SKILLS)
     values = by_position(roster, *skills).select(
         "position", "player_id", F.posexplode(F.array(*skills)).alias("slot", "value")
     )
-    histogram = checkpointed(values.groupBy(*keys, "value").agg(F.count("*").alias("players")))
-    shares = _cumulative(histogram, keys).selectExpr(
+    shares = cumulative_histogram(values, keys).selectExpr(
         *keys, "value", "try_divide(up_to, value_count) AS share"
     )
     columns = (f"max(IF(slot = {i}, share, NULL)) AS {name}_pct" for i, name in enumerate(skills))
@@ -94,16 +87,5 @@ def pool_percentiles(roster: DataFrame, skills: Sequence[str] = SUMMARY_SKILLS)
     )
 
 
-def _cumulative(histogram: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add each group's ``value_count`` and ``mean``, and how many values lie ``up_to`` each one."""
-    rated = F.expr("IF(value IS NULL, 0, players)")
-    totals = histogram.groupBy(*keys).agg(
-        F.sum(rated).alias("value_count"),
-        F.try_divide(F.expr("sum(double(value) * players)"), F.sum(rated)).alias("mean"),
-    )
-    running = OrderedGroups.of(histogram, keys, ["value"]).with_running_totals(up_to=rated)
-    return lookup_join(running.rows, totals, keys)
-
-
 def _rating_name(slot: str) -> Column:
     return F.get(F.lit(list(STYLE_RATINGS)), slot)

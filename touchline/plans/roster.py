@@ -25,8 +25,8 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def exploratory_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every edition by position, age, league and nation, with correlations and leading players."""
-    return exploration.explore(roster.latest_rows(read_table(spark, data_dir, "players")))
+    """Each edition's distributions, breakdowns, correlations and leading players, in one table."""
+    return exploration.explore(read_table(spark, data_dir, "players"))
 
 
 def club_spells(spark: SparkSession, data_dir: str) -> DataFrame:

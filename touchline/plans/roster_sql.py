@@ -2,9 +2,15 @@
 
 from itertools import product
 
-from touchline.operators.exploration import ATTRIBUTES, LEADERBOARDS, OUTCOMES
+from touchline.operators.exploration import ATTRIBUTES, LEADERBOARDS, OUTCOMES, QUANTILES
 from touchline.plans.sql_fragments import LATEST_ROWS, PACKED_COLUMNS, TAGS
-from touchline.schema import FOREST_FEATURES, PLAYER_TYPES, STYLE_RATINGS, USUAL_TAGS
+from touchline.schema import (
+    FOREST_FEATURES,
+    PLAYER_TYPES,
+    STYLE_RATINGS,
+    SUMMARY_SKILLS,
+    USUAL_TAGS,
+)
 
 LATEST_PLAYER_ROWS = f"""
 SELECT {PACKED_COLUMNS}, row_count, update_count
@@ -53,17 +59,34 @@ _SUBJECTS = {
     "league": "league_name",
     "nationality": "nationality_name",
 }
-_BREAKDOWN = """
-SELECT * FROM (
-    SELECT '{0}' AS section, fifa_version, subject, count(*)::DOUBLE AS players,
-        count(*) / sum(count(*)) OVER (PARTITION BY fifa_version) AS share,
-        avg(overall) AS mean_overall, max(overall)::DOUBLE AS max_overall,
-        avg(potential::BIGINT - overall) AS mean_headroom, avg(age) AS mean_age,
-        avg(value_eur) AS mean_value_eur, avg(wage_eur) AS mean_wage_eur,
-        count(*) FILTER (league_level = 1) / count(*) AS top_division_share,
-        count(*) FILTER (club_team_id IS NULL) / count(*) AS free_agent_share
-    FROM (SELECT *, {1} AS subject FROM seasons) GROUP BY fifa_version, subject
-) UNPIVOT INCLUDE NULLS (value FOR measure IN (COLUMNS(* EXCLUDE (section, fifa_version, subject))))
+_MEANS = ", ".join(
+    f"avg({name}) AS mean_{name}"
+    for name in ("overall", "age", "value_eur", "wage_eur", *SUMMARY_SKILLS)
+)
+_BREAKDOWN = f"""
+SELECT '{{0}}' AS section, fifa_version, subject, count(*)::DOUBLE AS players,
+    count(*) / sum(count(*)) OVER (PARTITION BY fifa_version) AS share, {_MEANS},
+    avg(potential::BIGINT - overall) AS mean_headroom, avg(overall_gain) AS mean_overall_gain,
+    count(*) FILTER (league_level = 1) / count(*) AS top_division_share,
+    count(*) FILTER (club_team_id IS NULL) / count(*) AS free_agent_share,
+    avg((next_league_level < league_level)::INT) AS promoted_share
+FROM (SELECT *, {{1}} AS subject FROM seasons) GROUP BY fifa_version, subject
+"""
+_QUANTILES = ", ".join(
+    f"ordered[greatest(({percent} * len(ordered) + 99) // 100, 1)]::DOUBLE AS {name}"
+    for name, percent in QUANTILES.items()
+)
+_DISTRIBUTION = f"""
+SELECT 'distribution' AS section, fifa_version, '{{0}}' AS subject, missing_share, {_QUANTILES}
+FROM (
+    SELECT fifa_version, avg(({{0}} IS NULL)::INT) AS missing_share,
+        list({{0}} ORDER BY {{0}}) FILTER ({{0}} IS NOT NULL) AS ordered
+    FROM seasons GROUP BY fifa_version
+)
+"""
+_UNPIVOT = """
+SELECT * FROM ({0})
+UNPIVOT INCLUDE NULLS (value FOR measure IN (COLUMNS(* EXCLUDE (section, fifa_version, subject))))
 """
 _CORRELATION = """
 SELECT 'correlation', fifa_version, '{0}', 'with_{1}', nullif(corr({0}, {1}), 'NaN')
@@ -75,7 +98,8 @@ FROM seasons WHERE {0} IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY fifa_version ORDER BY {0} DESC, player_id) <= 10
 """
 _SECTIONS = [
-    *(_BREAKDOWN.format(*subject) for subject in _SUBJECTS.items()),
+    *(_UNPIVOT.format(_BREAKDOWN.format(*subject)) for subject in _SUBJECTS.items()),
+    *(_UNPIVOT.format(_DISTRIBUTION.format(name)) for name in ATTRIBUTES),
     *(_CORRELATION.format(*pair) for pair in product(ATTRIBUTES, OUTCOMES)),
     *map(_LEADERS.format, LEADERBOARDS),
 ]
@@ -83,8 +107,13 @@ EXPLORATORY_REPORT = f"""
 WITH seasons AS MATERIALIZED (
     SELECT * REPLACE (
         IF(isfinite(value_eur), value_eur, NULL) AS value_eur,
-        IF(isfinite(wage_eur), wage_eur, NULL) AS wage_eur)
-    FROM {LATEST_ROWS}
+        IF(isfinite(wage_eur), wage_eur, NULL) AS wage_eur),
+        next_overall::BIGINT - overall AS overall_gain
+    FROM {LATEST_ROWS} LEFT JOIN (
+        SELECT player_id, fifa_version - 1 AS fifa_version, overall AS next_overall,
+            league_level AS next_league_level
+        FROM {LATEST_ROWS}
+    ) USING (player_id, fifa_version)
 )
 {" UNION ALL ".join(_SECTIONS)}
 """

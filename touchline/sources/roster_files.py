@@ -137,7 +137,7 @@ class RosterFiles:
             "bad_key_lines": " OR ".join(no_key),
             "malformed_lines": " OR ".join(lost),
         }
-        # Equal lines are found by their digest, so the text itself is never shuffled.
+        # Equal lines are found by their digest, which is far shorter to shuffle.
         counts = (
             self._split_lines(typed | keys, faults)
             .groupBy("file_name", F.unhex(F.sha2("line", 256)), *faults)

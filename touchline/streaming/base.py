@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from touchline.operators.batches import Batches, map_batches
 from touchline.operators.requests import id_table
 from touchline.session import broadcast_rows
 from touchline.sources.folders import checkpointed
@@ -89,7 +90,7 @@ def first_sightings(stream: DataFrame, keys: Sequence[str] | None = None) -> Dat
     A stream does not combine rows before it shuffles them to its state. Thinning out the copies
     first keeps a flood of them from landing on one task.
     """
-    return stream.mapInArrow(_without_copies, stream.schema).dropDuplicates(keys and list(keys))
+    return map_batches(stream, _without_copies, stream.schema).dropDuplicates(keys and list(keys))
 
 
 def add_to_totals(table: KeyedTable, amounts: DataFrame, batch_id: int) -> None:
@@ -116,7 +117,7 @@ def players_of(batch: DataFrame) -> DataFrame:
     return F.broadcast(ids) if ids.count() <= broadcast_rows(batch.sparkSession) else ids
 
 
-def _without_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _without_copies(batches: Batches) -> Batches:
     for batch in batches:
         groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
         yield from groups.aggregate([]).to_batches()
