@@ -5,6 +5,7 @@ import pytest
 
 from tests.comparing import assert_same_table, rows, run_sql
 from touchline.cli import main
+from touchline.plans.potential_sql import EXPORTED_SCORES
 from touchline.plans.styles_sql import POOL_SIZES
 from touchline.schema import FOREST_FEATURES
 from touchline.sources.tables import table_path
@@ -70,6 +71,25 @@ def test_train_then_score(run, tiny_dir, tmp_path):
     assert run("score", **options).num_rows == snapshots.num_rows
 
 
+def test_export_of_given_scores(run, tiny_dir, tmp_path):
+    players, estimates = (table_path(tiny_dir, name) for name in ("players", "scout_estimates"))
+    exported = run("export", players=players, estimates=estimates, output=tmp_path / "out")
+    assert_same_table(exported, run_sql(tiny_dir, EXPORTED_SCORES))
+
+
+def test_the_feed_reaches_roster_scores_and_clusters(run, tiny_dir, tmp_path):
+    players, updates = (table_path(tiny_dir, name) for name in ("players", "player_updates"))
+    merged = run("merge", players=players, updates=updates, store=tmp_path).to_pandas()
+    newcomers = set(merged.query("fifa_version == 23 and action == 'inserted'").player_id)
+    run("cluster", players=players, store=tmp_path)
+    scores, clusters = (
+        run(command, players=players, updates=updates, store=tmp_path).to_pandas()
+        for command in ("refresh-scores", "refresh-clusters")
+    )
+    assert newcomers == set(scores.query("change == 'new'").player_id)
+    assert set(clusters[clusters.player_id.isin(newcomers)].change) == {"new"}
+
+
 def test_streams_and_named_queries(run, inbox, tiny_dir, tmp_path):
     assert run("watch", inbox=inbox, store=tmp_path / "rows").num_rows == 80
     changes = run("stream", job="level-changes", data=tiny_dir, store=tmp_path / "changes")
