@@ -36,6 +36,11 @@ class OrderedGroups:
         """Prepare ``rows``. Group sizes are taken from ``census``, if that is cheaper to read."""
         if keys and hot_keys(rows if census is None else census, keys) is None:
             return cls(rows, keys, order, sliced=False)
+        return cls.in_slices(rows, keys, order)
+
+    @classmethod
+    def in_slices(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Self:
+        """Prepare ``rows`` whose groups are known to be long, without measuring them."""
         marks = {"_slice": F.spark_partition_id(), "_group": F.struct(*keys or [F.lit(0)])}
         # Range bounds come from a sample; the checkpoint fixes them for all later reads.
         frame = checkpointed(rows.repartitionByRange(*keys, *order).withColumns(marks))

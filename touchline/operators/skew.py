@@ -63,9 +63,8 @@ def hot_keys(rows: DataFrame, keys: Sequence[str], limit: int | None = None) ->
         .orderBy(F.desc("_parts"))
         .limit(most)
         .select(F.struct(*keys).alias("_key"), F.least("_parts", F.lit(most)).alias("_salts"))
-        .toArrow()
     )
-    return spark.createDataFrame(hot) if hot.num_rows else None
+    return None if hot.isEmpty() else checkpointed(hot)
 
 
 def scatter(
