@@ -17,6 +17,9 @@ MODEST_DECIMAL = rf"\A *{MANTISSA}(?:[eE][+-]?0*[0-9]{{1,3}})? *\z"
 INTEGER = r"\A[+-]?[0-9]++\z"
 DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
+# Asks for a double that may also be NaN or infinite.
+ANY_DOUBLE = "any_double"
+
 
 def split_sql(line: str) -> str:
     """SQL for the array of a CSV line's fields, each still in its quotes."""
@@ -42,6 +45,8 @@ def parse_sql(text: str, kind: str) -> str:
         return f"IF({text} = '', NULL, {text})"
     if kind == "date":
         return f"IF({text} RLIKE r'{DATE}', try_cast({text} AS date), NULL)"
+    if kind == ANY_DOUBLE:
+        return f"try_cast({text} AS double)"
     if kind == "double":
         number = f"try_cast({text} AS double)"
         return f"IF({text} RLIKE r'{DECIMAL}' AND abs({number}) < double('inf'), {number}, NULL)"
@@ -49,7 +54,7 @@ def parse_sql(text: str, kind: str) -> str:
         # The value goes through a decimal, because a double cannot hold every bigint.
         return f"""CASE
             WHEN {text} RLIKE r'{INTEGER}' THEN try_cast({text} AS {kind})
-            WHEN {text} RLIKE r'{MODEST_DECIMAL}' AND try_cast({text} AS double) % 1 = 0
+            WHEN {text} RLIKE r'{MODEST_DECIMAL}' AND {_is_whole_sql(text)}
                 THEN try_cast(try_cast({text} AS decimal(19)) AS {kind})
         END"""
     raise ValueError(f"Cannot parse text as {kind}")
@@ -69,3 +74,11 @@ def narrowest_type(text: str) -> Column:
             ELSE 'string'
         END"""
     )
+
+
+def _is_whole_sql(text: str) -> str:
+    """SQL for whether a decimal's last non-zero digit stands before its shifted point."""
+    digits = f"replace(regexp_extract({text}, '[0-9.]+', 0), '.')"
+    before_point = f"length(regexp_extract({text}, '^[ +-]*([0-9]*)'))"
+    exponent = f"coalesce(try_cast(regexp_extract({text}, '[eE]([+-]?[0-9]+)') AS int), 0)"
+    return f"length(trim(TRAILING '0' FROM {digits})) <= greatest({before_point} + {exponent}, 0)"

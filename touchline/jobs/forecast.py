@@ -5,7 +5,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.functions.parsing import parse_sql
 from touchline.operators import evaluation
 from touchline.operators.cohorts import (
     fill_features,
@@ -160,11 +159,8 @@ def forest_reports(
 
 def _model_rows_with_records(files: RosterFiles, edition: int) -> DataFrame:
     """The typed model columns of two editions, the later one with its whole ``record`` as text."""
-    typed = (f"{parse_sql(f'record.{name}', kind)} AS {name}" for name, kind in MODEL_TYPES.items())
-    rows = files.records(dict.fromkeys(files.roster_types(), "string")).selectExpr(*typed, "record")
-    version = F.col("fifa_version")
-    rows = rows.where(F.isnotnull("player_id") & version.isin(edition, edition + 1))
-    return checkpointed(rows.withColumn("record", F.when(version > edition, F.col("record"))))
+    rows = files.rows_with_text(MODEL_TYPES, edition + 1).where("player_id IS NOT NULL")
+    return checkpointed(rows.where(F.col("fifa_version").isin(edition, edition + 1)))
 
 
 def _backtest_reports(pairs: DataFrame) -> dict[str, DataFrame]:

@@ -12,12 +12,17 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.functions.parsing import narrowest_type, parse_sql, split_sql, unquote_sql
+from touchline.functions.parsing import (
+    ANY_DOUBLE,
+    narrowest_type,
+    parse_sql,
+    split_sql,
+    unquote_sql,
+)
 from touchline.operators.skew import lookup_join, use_all_cores
 from touchline.schema import EDITION_KEY, PLAYER_TYPES, quoted
 from touchline.sources.folders import checkpointed
 
-MAX_COLUMNS = 2000
 QUARANTINE_SCHEMA = "file_name string, line string, reason string"
 
 
@@ -63,16 +68,19 @@ class RosterFiles:
         return cls(lines.withColumn("place", place), order="place")
 
     def column_names(self) -> list[str]:
-        """Every name that some header has: roster columns in table order, then the others."""
-        names = self._header_names().select("column_name").distinct().take(MAX_COLUMNS + 1)
-        if len(names) > MAX_COLUMNS:
-            raise ValueError(f"The files name over {MAX_COLUMNS} columns. Do they lack headers?")
-        found = {row.column_name for row in names}
+        """The columns of the files with data: roster columns in table order, then the others."""
+        with_data = self._data_lines(self.headers).select("file_name").distinct()
+        found = _distinct_names(self.headers.join(with_data, "file_name", "left_semi"))
         return [name for name in PLAYER_TYPES if name in found] + sorted(found - set(PLAYER_TYPES))
 
     def roster_types(self) -> dict[str, str]:
-        """The roster's columns and types, followed by any other columns of the files as text."""
-        return PLAYER_TYPES | {n: "string" for n in self.column_names() if n not in PLAYER_TYPES}
+        """The roster's columns and types, followed by the roster files' other columns as text.
+
+        A file whose first line names no player and edition gives no record, and so no column.
+        """
+        keyed = self.headers.where(F.size(F.array_except(F.lit(list(EDITION_KEY)), "names")) == 0)
+        others = sorted(_distinct_names(keyed) - set(PLAYER_TYPES))
+        return PLAYER_TYPES | dict.fromkeys(others, "string")
 
     def records(self, types: Mapping[str, str]) -> DataFrame:
         """``file_name``, ``line`` and the struct ``record`` with the fields named in ``types``.
@@ -81,9 +89,20 @@ class RosterFiles:
         """
         groups = _names_by_type(types)
         lines = self._split_lines(groups, {f"{kind}s": _values(kind) for kind in groups})
-        values = (f"{kind}s[{groups[kind].index(name)}]" for name, kind in types.items())
-        fields = (f"{v} AS {quoted(n)}" for v, n in zip(values, _unambiguous(types), strict=True))
-        return lines.selectExpr("file_name", "line", f"struct({', '.join(fields)}) AS record")
+        return lines.selectExpr("file_name", "line", f"{_record(types)} AS record")
+
+    def rows_with_text(self, types: Mapping[str, str], edition: int) -> DataFrame:
+        """The columns in ``types``, and for lines of one edition the whole ``record`` as text."""
+        groups, whole = _names_by_type(types), dict.fromkeys(self.roster_types(), "text")
+        version = f"{_values('int', group='version')}[0]"
+        columns = {f"{kind}s": _values(kind) for kind in groups}
+        columns["texts"] = f"IF({version} = {edition:d}, {_texts('text')}, NULL)"
+        groups |= {"version": ["fifa_version"], "text": list(whole)}
+        return (
+            self._split_lines(groups, columns)
+            .withColumn("typed", F.expr(_record(types)))
+            .selectExpr("typed.*", f"IF(texts IS NULL, NULL, {_record(whole)}) AS record")
+        )
 
     def as_text(self) -> DataFrame:
         """One row per data line, with every column of every file as text."""
@@ -91,9 +110,10 @@ class RosterFiles:
 
     def as_inferred(self) -> DataFrame:
         """One row per data line, with every column in the type that ``infer_types`` finds."""
-        names = self.column_names()
-        found = {row.column_name: row.inferred_type for row in self.infer_types().take(len(names))}
-        return self.records({name: found[name] for name in names}).select("record.*")
+        filled = self.infer_types().where("value_count > 0").select("column_name", "inferred_type")
+        found = dict(filled.replace("double", ANY_DOUBLE, ["inferred_type"]).collect())
+        types = {name: found.get(name, "string") for name in self.column_names()}
+        return self.records(types).select("record.*")
 
     def infer_types(self) -> DataFrame:
         """Per column, the narrowest type that all its values in all files fit."""
@@ -113,7 +133,7 @@ class RosterFiles:
             .groupBy("column_name")
             .agg(common_type.alias("inferred_type"), F.count("*").alias("value_count"))
         )
-        files = self._header_names().groupBy("column_name").agg(F.count("*").alias("file_count"))
+        files = _names(self.headers).groupBy("column_name").agg(F.count("*").alias("file_count"))
         return (
             files.join(values, "column_name", "left")
             .fillna({"inferred_type": "string", "value_count": 0})
@@ -156,9 +176,6 @@ class RosterFiles:
             .fillna(0)
         )
 
-    def _header_names(self) -> DataFrame:
-        return self.headers.select(F.explode("names").alias("column_name")).dropna()
-
     def _data_lines(self, headers: DataFrame) -> DataFrame:
         return lookup_join(self.lines, headers, ["file_name"]).where("line NOT IN ('', header)")
 
@@ -195,6 +212,23 @@ def quarantined_lines(records: DataFrame) -> DataFrame:
     return records.select("file_name", "line", reason).where("reason != ''")
 
 
+def _names(headers: DataFrame) -> DataFrame:
+    return headers.select(F.explode("names").alias("column_name")).dropna()
+
+
+def _distinct_names(headers: DataFrame) -> set[str]:
+    """Collected because each becomes a column of the result, so they are as many as it has."""
+    return {row.column_name for row in _names(headers).distinct().collect()}
+
+
+def _record(types: Mapping[str, str]) -> str:
+    """SQL for a struct of the named fields, taken from an array ``<type>s`` for each type."""
+    groups = _names_by_type(types)
+    values = (f"{kind}s[{groups[kind].index(name)}]" for name, kind in types.items())
+    fields = (f"{v} AS {quoted(n)}" for v, n in zip(values, _unambiguous(types), strict=True))
+    return f"struct({', '.join(fields)})"
+
+
 def _texts(group: str) -> str:
     return unquote_sql(f"transform({group}_slots, slot -> get(fields, slot))")
 
