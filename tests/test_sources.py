@@ -10,13 +10,14 @@ from types import SimpleNamespace
 
 import pytest
 
-from tests.builders import file_lines, frame, player
+from tests.builders import file_lines, frame, player, write_tables
 from tests.comparing import assert_same_table, rows, run_sql
 from touchline.functions.parsing import parse_sql
 from touchline.jobs.forecast import export_scores
 from touchline.jobs.ingest import RosterStore, load_roster_files
 from touchline.operators.roster import pack_style_ratings
-from touchline.plans import ingest, ingest_sql
+from touchline.plans import forecast, ingest, ingest_sql
+from touchline.session import STORE_BUCKETS
 from touchline.sources import folders, store
 from touchline.sources.roster_files import RosterFiles
 from touchline.sources.store import KeyedTable, StoredTable
@@ -32,6 +33,11 @@ PARSED_FIELDS = [
     ("2147483648", None, 2**31, 2.0**31, None),
     ("9007199254740993.0", None, 2**53 + 1, 2.0**53, None),
     ("9223372036854775808", None, None, 2.0**63, None),
+    ("9007199254740992.5", None, None, 2.0**53, None),
+    ("22.99999999999999999", None, None, 23.0, None),
+    ("1e-400", None, None, 0.0, None),
+    ("2300e-2", 23, 23, 23.0, None),
+    ("0e-5", 0, 0, 0.0, None),
     ("1e-30", None, None, 1e-30, None),
     ("1e-999999999", None, None, 0.0, None),
     ("2020-02-29", None, None, None, date(2020, 2, 29)),
@@ -73,6 +79,24 @@ def test_one_misfit_in_any_file_widens_the_inferred_type(spark):
     ]
 
 
+def test_inferred_types_lose_no_value(spark, tiny_dir):
+    scans = (scan(spark, tiny_dir) for scan in (ingest.csv_scan_strings, ingest.csv_scan_inferred))
+    as_text, inferred = ([column.null_count for column in scan.toArrow()] for scan in scans)
+    assert inferred == as_text
+    files = RosterFiles(frame(spark, file_lines("a", "x", "1.5", "NaN", "1e999"), "player_files"))
+    assert str(rows(files.as_inferred())) == "[(1.5,), (inf,), (nan,)]"
+
+
+def test_junk_and_headerless_files_change_no_result(spark, tiny_dir, tmp_path):
+    lines = read_table(spark, tiny_dir, "player_files").toArrow().to_pylist()
+    lines += file_lines("wide", ",".join(f"name{n}" for n in range(2000)), "1,2,3")
+    for number in range(100):
+        lines += file_lines(f"bare{number}", ",".join(f"{number}.{n}" for n in range(69)), "1,23")
+    with_junk = write_tables(tmp_path, player_files=lines)
+    for query in (ingest.load_player_files, forecast.potential_forecast):
+        assert_same_table(query(spark, with_junk), query(spark, tiny_dir))
+
+
 def test_loading_again_leaves_the_same_tables(spark, tmp_path, configure):
     configure({"spark.sql.files.maxPartitionBytes": "25", "spark.sql.files.openCostInBytes": "0"})
     inbox, output = tmp_path / "inbox", tmp_path / "loaded"
@@ -133,6 +157,32 @@ def test_keyed_table_keeps_its_content_through_replays_and_compaction(spark, tmp
     assert unused == [f"{version:010d}-changes" for version in (0, 1, 2, 3, 3)]
 
 
+def test_one_player_is_read_and_compacted_in_one_bucket(spark, tmp_path, monkeypatch, configure):
+    monkeypatch.setattr(store, "COMPACT_AFTER", 2)
+    table = KeyedTable(spark, str(tmp_path), "player_id bigint, version int", ["player_id"])
+    everyone = spark.range(-8, 8).toDF("player_id")
+    table.replace(everyone.selectExpr("*", "0 AS version"))
+    configure({STORE_BUCKETS: "3"})
+    for version, player_id in enumerate((4, -3, -3), 1):
+        changed = everyone.where(f"player_id = {player_id}")
+        table.upsert(changed.selectExpr("*", f"{version} AS version"))
+    assert dict(rows(table.read())) == dict.fromkeys(range(-8, 8), 0) | {4: 1, -3: 3}
+    assert rows(table.read(among=-3)) == [(-3, 3)]
+    assert rows(table.read(before=3, among=-3)) == [(-3, 2)]
+    (rewritten,) = tmp_path.glob("*-folded-*/*/*.parquet")
+    (opened,) = table.read(among=-3).inputFiles()
+    assert opened.endswith(str(rewritten))
+
+
+def test_additions_are_merged_and_a_replay_still_counts_once(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store, "COMPACT_AFTER", 2)
+    table = StoredTable(spark, str(tmp_path), "id bigint")
+    for version in (0, 1, 2, 2, 3, 4, 5, 6):
+        table.append(spark.range(version, version + 1), version)
+    assert rows(table.read()) == [(version,) for version in range(7)]
+    assert len({path.rpartition("/")[0] for path in table.read().inputFiles()}) == 3
+
+
 def test_appending_twice_under_one_version_counts_once(spark, tmp_path):
     table = StoredTable(spark, str(tmp_path / "with space"))
     with pytest.raises(FileNotFoundError):

@@ -12,6 +12,7 @@ Result = TypeVar("Result")
 ROWS_PER_TASK = "spark.touchline.rowsPerTask"
 BROADCAST_ROWS = "spark.touchline.broadcastRows"
 CELL_SIZE = "spark.touchline.cellSize"
+STORE_BUCKETS = "spark.touchline.storeBuckets"
 
 MAX_CONCURRENT_ACTIONS = 12
 
@@ -49,6 +50,11 @@ def cell_size(spark: SparkSession) -> int:
     return int(spark.conf.get(CELL_SIZE, "8192"))
 
 
+def store_buckets(spark: SparkSession) -> int:
+    """How many buckets of players a new stored table gets."""
+    return int(spark.conf.get(STORE_BUCKETS, "8"))
+
+
 def parallelism(spark: SparkSession, groups: int | None = None) -> int:
     """The partition count for stages whose cost lies in computation rather than in bytes.
 

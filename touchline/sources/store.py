@@ -6,7 +6,8 @@ table has one writer at a time.
 """
 
 import uuid
-from collections.abc import Sequence
+from collections import Counter, defaultdict
+from collections.abc import Collection, Sequence
 from functools import reduce
 from typing import NamedTuple
 
@@ -15,20 +16,28 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from touchline.operators.grouping import last_per_key
+from touchline.operators.requests import PlayerIds, listed_ids, rows_of
 from touchline.schema import quoted
+from touchline.session import store_buckets
 from touchline.sources import folders
 
 MARKER = "_COMMITTED"
-ADDITIONS, CHANGES, SNAPSHOT = KINDS = "additions", "changes", "snapshot"
+# Up to and including its version, a folded write stands for everything in its own buckets, a
+# merged one for all additions, and a snapshot for the whole table.
+KINDS = ("additions", "changes", "folded", "merged", "snapshot")
+ADDITIONS, CHANGES, FOLDED, MERGED, SNAPSHOT = KINDS
 COMPACT_AFTER = 16
+# Ids are first reduced by this prime, so that evenly spaced ones still reach every bucket.
+BUCKET_PRIME = 1_000_003
 
 
 class Commit(NamedTuple):
-    """One finished write. A snapshot stands for everything up to and including its version."""
+    """One finished write, and by bucket the ``parts`` of it that still count."""
 
     version: int
     kind: str
     folder: str
+    parts: dict[str, str]
 
 
 class StoredTable:
@@ -38,11 +47,21 @@ class StoredTable:
     version only one is read, which makes the replay of a batch harmless.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str | None = None):
-        """With a ``schema``, a table that has not been written yet reads as empty."""
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str | None = None,
+        by_player: bool = False,
+    ):
+        """With a ``schema``, a table that has not been written yet reads as empty.
+
+        ``by_player`` files the rows in buckets of ``player_id`` and sorts each file by it.
+        """
         self.spark = spark
         self.path = path
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self.by_player = by_player
 
     def exists(self) -> bool:
         """Whether any write has finished."""
@@ -52,17 +71,23 @@ class StoredTable:
         """The version that follows all finished writes."""
         return max((commit.version for commit in self._commits()), default=-1) + 1
 
-    def read(self, before: int | None = None, among: DataFrame | None = None) -> DataFrame:
+    def read(self, before: int | None = None, among: PlayerIds | None = None) -> DataFrame:
         """The table as it is now, or as it was ``before`` a version was written.
 
-        ``among`` holds values of key columns; other rows are left out right at the scan.
+        ``among`` keeps only some players. If they are few, only their buckets are opened.
         """
         commits = self._live_commits(before)
+        if commits and among is not None and (few := listed_ids(among)) is not None:
+            among = few
+            if self.by_player:
+                count = self._bucket_count(commits)
+                commits = _within(commits, {f"{i % BUCKET_PRIME % count}of{count}" for i in few})
         return self._conform(self._combine(commits, among)) if commits else self._empty()
 
     def append(self, rows: DataFrame, version: int | None = None) -> None:
         """Add rows that the table does not have yet."""
         self._write(self._conform(rows), ADDITIONS, version)
+        self._compact()
 
     def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Make ``rows`` the whole content. Readers see the old content until this is done."""
@@ -70,22 +95,30 @@ class StoredTable:
 
     def unused_folders(self) -> list[str]:
         """Superseded and abandoned writes, which may be removed while no job is running."""
-        needed = self._live_commits()
-        if needed:
-            # A stream that replays its last batch reads the table as it was before that batch.
-            needed += self._live_commits(before=needed[-1].version)
-        kept = {commit.folder for commit in needed}
+        last_version = self.next_version() - 1
+        # A stream that replays its last batch reads the table as it was before that batch.
+        needed = self._live_commits() + self._live_commits(before=last_version)
+        kept = {commit.folder for commit in needed + self._commits()[-1:]}
         written = folders.matching(self.spark, f"{self.path}/*-{{{','.join(KINDS)}}}-*")
         return [folder for folder in written if folder not in kept]
 
-    def _combine(self, commits: list[Commit], among: DataFrame | None) -> DataFrame:
+    def _compact(self) -> None:
+        """Merge the additions that have piled up. A row is rewritten only once."""
+        additions = [commit for commit in self._live_commits() if commit.kind == ADDITIONS]
+        if len(additions) > COMPACT_AFTER:
+            self._write(self._combine(additions, None), MERGED, additions[-1].version)
+
+    def _combine(self, commits: list[Commit], among: PlayerIds | None) -> DataFrame:
         return self._scan(commits, self.schema, among)
 
     def _scan(
-        self, commits: list[Commit], schema: StructType | None, among: DataFrame | None
+        self, commits: list[Commit], schema: StructType | None, among: PlayerIds | None
     ) -> DataFrame:
-        rows = self.spark.read.load([commit.folder for commit in commits], "parquet", schema)
-        return rows if among is None else rows.join(among, among.columns, "left_semi")
+        paths = [path for commit in commits for path in commit.parts.values()]
+        rows = self.spark.read.load(paths, "parquet", schema)
+        if isinstance(among, DataFrame):
+            return rows.join(among, "player_id", "left_semi")
+        return rows if among is None else rows_of(rows, among)
 
     def _empty(self) -> DataFrame:
         if self.schema is None:
@@ -101,37 +134,65 @@ class StoredTable:
     ) -> None:
         if version is None:
             version = self.next_version()
+        if self.by_player:
+            count, partition_by = self._bucket_count(self._live_commits()), ["_bucket"]
+            bucket = F.expr(f"concat(pmod(player_id, {BUCKET_PRIME}) % {count}, 'of{count}')")
+            rows = rows.withColumn("_bucket", bucket).repartition("_bucket")
+            rows = rows.sortWithinPartitions("_bucket", "player_id")
         folder = f"{self.path}/{version:010d}-{kind}-{uuid.uuid4().hex}"
         rows.write.partitionBy(*partition_by).parquet(folder)
         folders.touch(self.spark, f"{folder}/{MARKER}")
 
+    def _bucket_count(self, commits: list[Commit]) -> int:
+        """A table keeps the number of buckets that its rows were first filed in."""
+        counts = (int(bucket.partition("of")[2]) for commit in commits for bucket in commit.parts)
+        return next(counts, None) or store_buckets(self.spark)
+
     def _commits(self) -> list[Commit]:
         commits = {}
         for marker in folders.matching(self.spark, f"{self.path}/*/{MARKER}"):
             folder = marker.rpartition("/")[0]
             version, kind, _ = folder.rpartition("/")[2].split("-")
-            commits.setdefault((version, kind), Commit(int(version), kind, folder))
+            commits.setdefault((version, kind), Commit(int(version), kind, folder, {"": folder}))
         return sorted(commits.values())
 
     def _live_commits(self, before: int | None = None) -> list[Commit]:
-        commits = [c for c in self._commits() if before is None or c.version < before]
-        snapshots = [place for place, commit in enumerate(commits) if commit.kind == SNAPSHOT]
-        return commits[max(snapshots, default=0) :]
+        buckets_of = defaultdict(dict)
+        if self.by_player:
+            for path in folders.matching(self.spark, f"{self.path}/*/_bucket=*"):
+                folder, _, bucket = path.rpartition("/_bucket=")
+                buckets_of[folder][bucket] = path
+
+        live, folded, later_kinds = [], set(), set()
+        for commit in reversed(self._commits()):
+            if before is not None and commit.version >= before:
+                continue
+            if SNAPSHOT in later_kinds or (commit.kind == ADDITIONS and MERGED in later_kinds):
+                continue
+            parts = buckets_of[commit.folder] if self.by_player else commit.parts
+            live += _within([commit._replace(parts=parts)], parts.keys() - folded)
+            later_kinds.add(commit.kind)
+            folded.update(parts if commit.kind == FOLDED else ())
+        return live[::-1]
 
 
 class KeyedTable(StoredTable):
     """A table with one row per non-null key, where a write costs only as much as it changes.
 
-    Changes are laid over the last snapshot when reading, and folded into a new snapshot once
-    ``COMPACT_AFTER`` of them have piled up.
+    A key with ``player_id`` files it by player. Changes are laid over the earlier rows when
+    reading, and a bucket is rewritten once ``COMPACT_AFTER`` writes have touched it.
     """
 
     def __init__(
         self, spark: SparkSession, path: str, schema: StructType | str, keys: Sequence[str]
     ):
-        super().__init__(spark, path, schema)
+        super().__init__(spark, path, schema, by_player="player_id" in keys)
         self.keys = list(keys)
 
+    def append(self, rows: DataFrame, version: int | None = None) -> None:
+        """Add rows with new keys. Appends under different versions may run side by side."""
+        self._write(self._conform(rows), ADDITIONS, version)
+
     def upsert(
         self, rows: DataFrame, version: int | None = None, delete: DataFrame | None = None
     ) -> None:
@@ -144,11 +205,26 @@ class KeyedTable(StoredTable):
             removals = delete.select(*self.keys, F.lit(True).alias("_deleted"))
             changes = changes.unionByName(removals, allowMissingColumns=True)
         self._write(changes, CHANGES, version)
-        commits = self._live_commits()
-        if len(commits) > COMPACT_AFTER:
-            self._write(self.read(), SNAPSHOT, commits[-1].version)
+        self._compact()
+
+    def mirror(self, rows: DataFrame) -> None:
+        """Make ``rows`` the whole content, writing only what differs from the stored rows."""
+        if not self.exists():
+            self.replace(rows)
+            return
+        rows, stored = self._conform(rows), self.read()
+        self.upsert(rows.subtract(stored), delete=stored.join(rows, self.keys, "left_anti"))
 
-    def _combine(self, commits: list[Commit], among: DataFrame | None) -> DataFrame:
+    def _compact(self) -> None:
+        commits = self._live_commits()
+        writes = Counter(bucket for commit in commits for bucket in commit.parts)
+        if piled_up := [bucket for bucket, count in writes.items() if count > COMPACT_AFTER]:
+            rows = self._conform(self._combine(_within(commits, piled_up), None))
+            self._write(rows, FOLDED, commits[-1].version)
+
+    def _combine(self, commits: list[Commit], among: PlayerIds | None) -> DataFrame:
+        # What is left of a folded write is the oldest part of each of its buckets.
+        commits = sorted(commits, key=lambda commit: commit.kind != FOLDED)
         first_change = next((i for i, c in enumerate(commits) if i and c.kind == CHANGES), None)
         layout = StructType(list(self.schema)).add("_deleted", "boolean")
         rows = self._scan(commits[:first_change], layout, among)
@@ -169,3 +245,9 @@ def publish(rows: DataFrame, path: str) -> DataFrame:
     table = StoredTable(rows.sparkSession, path, rows.schema)
     table.replace(rows)
     return table.read()
+
+
+def _within(commits: list[Commit], buckets: Collection[str]) -> list[Commit]:
+    """The commits that have some of the buckets, reduced to those."""
+    parts = ({b: path for b, path in commit.parts.items() if b in buckets} for commit in commits)
+    return [commit._replace(parts=own) for commit, own in zip(commits, parts, strict=True) if own]
