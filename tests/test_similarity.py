@@ -36,7 +36,6 @@ def test_equal_styles_rank_by_id(spark):
 
 def test_search_for_many_targets_is_exact(spark, crowded_dir, any_limits):
     roster = read_table(spark, crowded_dir, "players")
-    assert roster.count() > similarity.MAX_SCANNED_TARGETS
     expected = brute_force.nearest_players(brute_force.read_pools(crowded_dir))
     assert rows(similarity.most_similar(roster, roster).select(*RANKING)) == expected
 
@@ -77,13 +76,10 @@ def test_precomputed_neighbours_reach_their_recall(
     assert hits >= least_recall * len(exact)
 
 
-@pytest.mark.parametrize(
-    ("data", "rows_per_task"),
-    [("small_dir", "100000"), ("awkward_dir", "100000"), ("awkward_dir", "10")],
-)
+@pytest.mark.parametrize(("data", "rows_per_task"), [("small_dir", 100_000), ("awkward_dir", 10)])
 def test_refined_templates_equal_plain_kmeans(spark, request, configure, data, rows_per_task):
     data_dir = request.getfixturevalue(data)
-    configure({ROWS_PER_TASK: rows_per_task})
+    configure({ROWS_PER_TASK: str(rows_per_task)})
     pools = brute_force.read_pools(data_dir)
     given = f"SELECT position, template_id, {VECTOR} FROM style_templates"
     expected = []

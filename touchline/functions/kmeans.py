@@ -2,7 +2,12 @@
 
 import numpy as np
 
-from touchline.functions.vectors import relative_distances, squared_norms, sums_by_label
+from touchline.functions.vectors import (
+    nearest_centres,
+    relative_distances,
+    squared_norms,
+    sums_by_label,
+)
 
 SEEDING_TRIALS = 4
 CLUSTERS_PER_STEP = 32
@@ -65,6 +70,20 @@ def transfer_points(
     return labels
 
 
+def settle_points(
+    points: np.ndarray, weights: np.ndarray, labels: np.ndarray, iterations: int
+) -> np.ndarray:
+    """Move points to the exactly nearest cluster mean until none moves. Labels stay gapless."""
+    for _ in range(iterations):
+        sizes = np.bincount(labels, weights)
+        means = sums_by_label(points * weights[:, None], labels, len(sizes)) / sizes[:, None]
+        nearest = nearest_centres(points, means)
+        if np.array_equal(nearest, labels):
+            break
+        labels = np.unique(nearest, return_inverse=True)[1]
+    return labels
+
+
 def _spread_seeds(
     points: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator
 ) -> list[int]:

@@ -7,7 +7,7 @@ between pivots bound the cells, so a search can tell exactly which cells lie wit
 Points are rows of ``position``, an ``id`` that is unique within it, and a ``vector``.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from typing import Self
 
@@ -20,8 +20,8 @@ from pyspark.sql.types import StructType
 from touchline.functions import vectors
 from touchline.functions.kmeans import kmeans
 from touchline.operators.cellwise import CellFunction, map_cells, shuffle_cells
-from touchline.operators.skew import lookup_join
-from touchline.session import cell_size, parallelism
+from touchline.operators.skew import SIGHTINGS_AT_LIMIT, hot_keys, lookup_join
+from touchline.session import cell_size, parallelism, rows_per_task
 from touchline.sources.folders import checkpointed
 
 MAX_CHILDREN = 256
@@ -81,13 +81,20 @@ class CellIndex:
         return queries
 
     def search(
-        self, visits: DataFrame, function: CellFunction, schema: StructType | str, homes: DataFrame
+        self,
+        queries: DataFrame,
+        function: CellFunction,
+        schema: StructType | str,
+        visits: Callable[[DataFrame], DataFrame] = lambda located: located,
     ) -> DataFrame:
-        """Apply ``function`` to each cell's ``visits`` and points.
+        """Apply ``function`` to each cell's points and the ``visits`` that the queries pay it.
 
-        ``homes`` holds the located queries; a cell that is home to too many is shared by tasks.
+        A cell with too many visits, as a sample of the queries shows, is shared by several tasks.
         """
-        return shuffle_cells(visits, self.points, function, schema, homes, self.cell_count)
+        limit = rows_per_task(queries.sparkSession)
+        sightings = min(SIGHTINGS_AT_LIMIT, limit)
+        hot = hot_keys(visits(queries.sample(sightings / limit, seed=0)), ["cell"], sightings)
+        return shuffle_cells(visits(queries), self.points, function, schema, hot, self.cell_count)
 
 
 def _choose_pivots(points: DataFrame, crowded: DataFrame, capacity: int, tasks: int) -> DataFrame:

@@ -31,7 +31,7 @@ def map_cells(
     Both tables need the columns ``cell`` and ``id``, and both may be read twice.
     """
     if not fits_broadcast(entries):
-        return shuffle_cells(rows, entries, function, schema, census=rows)
+        return shuffle_cells(rows, entries, function, schema, hot_keys(rows, ["cell"]))
     shipped = rows.sparkSession.sparkContext.broadcast(entries.toArrow().sort_by("id"))
 
     def apply(batches: Batches) -> Batches:
@@ -49,11 +49,10 @@ def shuffle_cells(
     entries: DataFrame,
     function: CellFunction,
     schema: StructType | str,
-    census: DataFrame,
+    hot: DataFrame | None,
     cell_count: int | None = None,
 ) -> DataFrame:
-    """Apply ``function`` after shuffling both tables by cell; cells hot in ``census`` are split."""
-    hot = hot_keys(census, ["cell"])
+    """Apply ``function`` after shuffling both tables by cell; the ``hot_keys`` given are split."""
     tasks = parallelism(rows.sparkSession, cell_count if hot is None else None)
     rows = rows.select("cell", "id", F.struct("*").alias("row"))
     entries = entries.select("cell", "id", F.struct("*").alias("entry"))

@@ -2,9 +2,10 @@
 
 With a cluster for every ten players, plain k-means takes quadratic time and its centres outgrow
 any one machine. So each pool is cut into cells of similar styles (see ``cells``), the pool's
-clusters are shared out among its cells, and each cell is clustered on its own. The work is then
-linear in the pool. Clusters do not cross cell borders; a pool that fits one cell gets plain
-k-means. The result depends on the data and the seed, not on how the data are partitioned.
+clusters are shared out among its cells, and each cell is clustered on its own, in linear time.
+From that start, players move to the nearest centre of their whole pool and centres to their
+members' mean, until nobody moves or ``ITERATIONS`` are used up. The result depends on the data and
+the seed, not on how the data are partitioned.
 """
 
 from collections.abc import Sequence
@@ -17,15 +18,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from touchline.functions.kmeans import kmeans, transfer_points
+from touchline.functions.kmeans import kmeans, settle_points, transfer_points
 from touchline.functions.vectors import as_matrix
 from touchline.operators.cells import CellIndex
 from touchline.operators.grouping import top_per_key
-from touchline.operators.neighbours import neighbour_shortlist
+from touchline.operators.neighbours import NeighbourSearch
+from touchline.operators.ordered import OrderedGroups
 from touchline.operators.pools import PLAYERS_PER_CLUSTER, distinct_styles, styles_to_players
-from touchline.operators.skew import hot_keys, lookup_join, tile_side, tiled_join
+from touchline.operators.skew import hot_keys, lookup_join, salted_join, tile_side, tiled_join
 from touchline.schema import STYLE_RATINGS
-from touchline.session import cell_size, parallelism
+from touchline.session import parallelism
 from touchline.sources.folders import checkpointed
 
 ITERATIONS = 20
@@ -86,7 +88,7 @@ def cluster_centres(points: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
 def nearest_clusters(points: DataFrame, centres: DataFrame) -> DataFrame:
     """``position, id, cluster``: the exact nearest centre of each point whose pool has centres."""
     candidates = centres.selectExpr("position", "bigint(cluster) AS id", "centre AS vector")
-    shortlist = neighbour_shortlist(points.select("position", "id", "vector"), candidates, 1)
+    shortlist = NeighbourSearch(points.select("position", "id", "vector"), candidates, 1).exact()
     nearest = top_per_key(shortlist, ["query_id", "position"], ["distance", "id"], 1)
     return nearest.selectExpr("position", "query_id AS id", "int(id) AS cluster")
 
@@ -142,8 +144,8 @@ def _rating_sums(styles: DataFrame, keys: Sequence[str], *more: Column) -> DataF
 
 def _cluster_styles(members: DataFrame, cluster_sizes: Sequence[int], seed: int) -> DataFrame:
     spark = members.sparkSession
-    if not all(1 <= size <= cell_size(spark) // 4 for size in cluster_sizes):
-        raise ValueError("A cluster size must lie between 1 and a quarter of the cell size.")
+    if min(cluster_sizes) < 1:
+        raise ValueError("A cluster size must be at least 1.")
     index = CellIndex.build(distinct_styles(members))
     styles, tasks = index.points, parallelism(spark, index.cell_count)
 
@@ -153,12 +155,41 @@ def _cluster_styles(members: DataFrame, cluster_sizes: Sequence[int], seed: int)
 
     quotas = _share_out_clusters(styles, cluster_sizes).withColumnRenamed("cell", "quota_cell")
     schema = StructType([*styles.select(*STYLE_COLUMNS).schema, *StructType.fromDDL(LABEL_SCHEMA)])
-    return (
+    fitted = (
         styles.repartition(tasks, "cell")
         .groupBy("cell")
         .cogroup(quotas.repartition(tasks, "quota_cell").groupBy("quota_cell"))
         .applyInArrow(fit_cell, schema)
     )
+    # Each cell is settled within itself, so only where there are borders can anyone still move.
+    return _settle_across_cells(fitted) if index.levels else fitted
+
+
+def _settle_across_cells(fitted: DataFrame) -> DataFrame:
+    """Lloyd's iteration over whole pools. A pool in which nobody moves leaves the loop.
+
+    Should a pool have more cells than clusters, the surplus cells join their nearest centres.
+    """
+    trial = F.concat_ws(":", "cluster_size", "position")
+    moving = checkpointed(fitted.withColumns({"tag": F.col("position"), "position": trial}))
+    settled = moving.limit(0)
+    for _ in range(ITERATIONS):
+        nearest = nearest_clusters(moving, cluster_centres(moving.where("cluster < k")))
+        before = moving.withColumnRenamed("cluster", "old_cluster")
+        after = checkpointed(before.join(nearest, ["id", "position"]))
+        restless = checkpointed(after.where("cluster != old_cluster").select("position").distinct())
+        moving = after.drop("old_cluster")
+        if restless.isEmpty():
+            break
+        settled = settled.unionByName(lookup_join(moving, restless, ["position"], "left_anti"))
+        moving = lookup_join(moving, restless, ["position"], "left_semi")
+
+    # A cluster may have lost all its members, so the remaining ones are numbered anew.
+    styles, keys = checkpointed(settled.unionByName(moving)), ["position", "cluster"]
+    clusters = OrderedGroups.of(styles.select(*keys).distinct(), ["position"], ["cluster"])
+    numbered = salted_join(styles, clusters.with_running_totals(place=F.lit(1)).rows, keys)
+    restored = {"position": F.col("tag"), "cluster": (F.col("place") - 1).cast("int")}
+    return numbered.withColumns(restored).select(*fitted.columns)
 
 
 def _share_out_clusters(styles: DataFrame, cluster_sizes: Sequence[int]) -> DataFrame:
@@ -196,8 +227,7 @@ def _label(styles: pa.Table, quota: dict, seed: int) -> pa.Table:
     points, weights = as_matrix(styles["vector"]), styles["weight"].to_numpy().astype(float)
     labels, _ = kmeans(points, weights, quota["quota"], seed, ITERATIONS)
     labels = transfer_points(points, weights, labels, ITERATIONS)
-    # Should a pool have more cells than clusters, the surplus cells share its last cluster.
-    clusters = np.minimum(quota["first_cluster"] + labels, quota["k"] - 1)
+    clusters = quota["first_cluster"] + settle_points(points, weights, labels, ITERATIONS)
     for name, kind in (("cluster_size", np.int32), ("pool_size", np.int64), ("k", np.int32)):
         styles = styles.append_column(name, pa.array(np.full(len(styles), quota[name], kind)))
     return styles.append_column("cluster", pa.array(clusters, pa.int32()))

@@ -10,50 +10,72 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions import vectors
 from touchline.operators.cells import CellIndex
 from touchline.operators.cellwise import CellFunction
 from touchline.operators.grouping import top_per_key
+from touchline.operators.skew import lookup_join
 from touchline.sources.folders import checkpointed
 
 HIT_SCHEMA = "position string, query_id bigint, id bigint, distance double, reach_share double"
-CALIBRATION_QUERIES = 2000
+CALIBRATION_QUERIES_PER_POOL = 200
 
 
-def neighbour_shortlist(
-    queries: DataFrame, candidates: DataFrame, count: int, recall: float = 1.0
-) -> DataFrame:
-    """Rows of ``position, query_id, id, distance`` that include each query's ``count`` nearest.
+class NeighbourSearch:
+    """Finds rows of ``position, query_id, id, distance`` with each query's ``count`` nearest.
 
     The caller ranks them by distance, then id. A query's own cell gives an upper limit on the
-    distance that matters, and every cell within that limit is searched, which is exact.
-
-    With ``recall`` below 1 the search stops short. How far it has to go to find that share of the
-    true neighbours is measured on these very data, by an exact search for a sample of queries.
+    distance that matters, and the cells within that reach, or within a share of it, are searched.
     """
-    # Of candidates with equal vectors only the lowest ids can ever be among the nearest.
-    alike = [F.xxhash64("vector"), "position", "vector"]
-    index = CellIndex.build(top_per_key(candidates, alike, ["id"], count).drop("rank"), count)
-    queries = checkpointed(index.locate(queries)).withColumn("radius", F.lit(math.inf))
-
-    def search(some_queries: DataFrame, reach_share: float) -> DataFrame:
-        reach = F.nanvl(F.sqrt("radius") * reach_share, F.lit(math.inf))
-        visits, find = index.visit(some_queries, reach), partial(_find_hits, count=count)
-        return index.search(visits, find, HIT_SCHEMA, homes=some_queries)
-
-    reach_share = 1.0
-    if index.levels:
-        narrow = partial(_narrow_radius, count=count)
-        queries = checkpointed(index.search(queries, narrow, queries.schema, homes=queries))
-        if recall < 1:
-            sample = queries.orderBy(F.xxhash64("position", "id")).limit(CALIBRATION_QUERIES)
-            hits = search(checkpointed(sample), 1.0)
-            truth = top_per_key(hits, ["query_id", "position"], ["distance", "id"], count)
-            reach_share = truth.agg(F.percentile("reach_share", recall)).first()[0] or 0.0
-    return search(queries, reach_share).drop("reach_share")
+
+    def __init__(self, queries: DataFrame, candidates: DataFrame, count: int):
+        # Of candidates with equal vectors only the lowest ids can ever be among the nearest.
+        alike = [F.xxhash64("vector"), "position", "vector"]
+        index = CellIndex.build(top_per_key(candidates, alike, ["id"], count).drop("rank"), count)
+        queries = checkpointed(index.locate(queries)).withColumn("radius", F.lit(math.inf))
+        if index.levels:
+            narrow = partial(_narrow_radius, count=count)
+            queries = checkpointed(index.search(queries, narrow, queries.schema))
+        self._index, self._queries, self._count = index, queries, count
+
+    def exact(self) -> DataFrame:
+        """Search the whole reach, which misses no neighbour."""
+        return self._search(self._queries, F.lit(1.0)).drop("reach_share")
+
+    def calibrate(self, recall: float) -> DataFrame:
+        """Per ``position``, the least ``share`` of the reach that finds ``recall`` of neighbours.
+
+        It is measured by an exact search for a sample of each pool's queries, on which the share
+        gives the ``estimated_recall``.
+        """
+        drawn = [F.xxhash64("id"), "id"]
+        sample = top_per_key(self._queries, ["position"], drawn, CALIBRATION_QUERIES_PER_POOL)
+        hits = self._search(checkpointed(sample.drop("rank")), F.lit(1.0))
+        truth = top_per_key(hits, ["query_id", "position"], ["distance", "id"], self._count)
+        return checkpointed(
+            truth.groupBy("position")
+            .agg(F.sort_array(F.collect_list("reach_share")).alias("needs"))
+            .withColumn("share", F.expr(f"needs[int(ceil({recall}D * (size(needs) - 1)))]"))
+            .selectExpr(
+                "position",
+                "share",
+                "size(filter(needs, need -> need <= share)) / size(needs) AS estimated_recall",
+            )
+        )
+
+    def within(self, calibration: DataFrame) -> DataFrame:
+        """Search each pool as far as ``calibrate`` found necessary."""
+        queries = lookup_join(self._queries, calibration.select("position", "share"), ["position"])
+        return self._search(queries, F.col("share")).drop("reach_share")
+
+    def _search(self, queries: DataFrame, share: Column) -> DataFrame:
+        reach = F.nanvl(F.sqrt("radius") * share, F.lit(math.inf))
+        visits = partial(self._index.visit, reach=reach)
+        find = partial(_find_hits, count=self._count)
+        return self._index.search(queries, find, HIT_SCHEMA, visits)
 
 
 def pairs_within(points: DataFrame, radius: float) -> DataFrame:
@@ -85,9 +107,12 @@ def links_within(points: DataFrame, radius: float) -> DataFrame:
 def _search_radius(points: DataFrame, radius: float, find: CellFunction, schema: str) -> DataFrame:
     index = CellIndex.build(points.select("position", "id", "vector"))
     queries = index.points.withColumns({"home": F.col("cell"), "radius": F.lit(float(radius))})
-    # Distance is symmetric, so of two neighbouring cells only one needs to visit the other.
-    visits = index.visit(queries, F.sqrt("radius")).where("cell >= home").drop("home")
-    return index.search(visits, find, schema, homes=index.points)
+
+    def visits(visitors: DataFrame) -> DataFrame:
+        # Distance is symmetric, so of two neighbouring cells only one needs to visit the other.
+        return index.visit(visitors, F.sqrt("radius")).where("cell >= home").drop("home")
+
+    return index.search(queries, find, schema, visits)
 
 
 def _close_pairs(queries: pa.RecordBatch, points: pa.RecordBatch | None, count: int | None):

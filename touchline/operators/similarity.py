@@ -4,25 +4,21 @@
 is the summed squared difference of the style ratings.
 """
 
-from collections.abc import Mapping, Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchline.functions.style import squared_distance, style_point
 from touchline.operators.components import connected_components
 from touchline.operators.grouping import top_distinct_per_key, top_per_key
-from touchline.operators.neighbours import links_within, neighbour_shortlist, pairs_within
-from touchline.operators.pools import by_position, distinct_styles, pool_members, styles_to_players
-from touchline.operators.requests import PlayerIds, listed_ids, rows_of
+from touchline.operators.neighbours import NeighbourSearch, links_within, pairs_within
+from touchline.operators.pools import distinct_styles, pool_members, styles_to_players
+from touchline.operators.ranking import nearest_candidates
+from touchline.operators.requests import PlayerIds, rows_of
 from touchline.operators.roster import career_rows, current_roster, with_next_level
 from touchline.operators.skew import lookup_join, salted_join, tiled_join
 from touchline.schema import CURRENT_EDITION, SIMILAR_CARD, STYLE_RATINGS
 from touchline.sources.folders import checkpointed
 
 TOP_COUNT = 20
-# Up to this many targets are compared with their pools in a single scan; more need the cell index.
-MAX_SCANNED_TARGETS = 200
 PRECOMPUTED_RECALL = 0.95
 # Twins differ by about one point per rating at most.
 TWIN_DISTANCE = 40.0
@@ -41,18 +37,25 @@ def most_similar(
 
     The search is exact and ties go to the lower id. Unknown and tagless targets get no rows.
     """
-    roster, few = current_roster(players, edition), listed_ids(ids, MAX_SCANNED_TARGETS)
-    if few is None:
-        pairs = _shortlist(rows_of(roster, ids), roster, count, recall=1.0)
-        return with_cards(_rank(pairs, count), roster)
-    return _with_few_cards(_rank(_compare(rows_of(roster, few), roster), count), roster)
+    roster = current_roster(players, edition)
+    hits = nearest_candidates(rows_of(roster, ids), roster, count)
+    return _with_ranked_cards(_rank(hits, count), roster)
 
 
 def all_most_similar(
     roster: DataFrame, count: int = TOP_COUNT, recall: float = PRECOMPUTED_RECALL
-) -> DataFrame:
-    """The ranks of ``most_similar`` for everyone, with about ``recall`` of the true neighbours."""
-    return _rank(_shortlist(roster, roster, count, recall), count)
+) -> tuple[DataFrame, DataFrame]:
+    """The ranks of ``most_similar`` for everyone, and each position's ``estimated_recall``.
+
+    Every pool is searched just far enough to find about ``recall`` of its true neighbours.
+    """
+    members = checkpointed(pool_members(roster).withColumnRenamed("player_id", "id"))
+    # One more than asked for, because a target finds itself.
+    search = NeighbourSearch(members, members, count + 1)
+    calibration = search.calibrate(recall)
+    hits = search.within(calibration).where("id != query_id")
+    hits = hits.withColumnsRenamed({"query_id": "target_id", "id": "player_id"})
+    return _rank(hits, count), calibration.select("position", "estimated_recall")
 
 
 def most_similar_scaled(
@@ -61,8 +64,9 @@ def most_similar_scaled(
     """The ranks of ``most_similar`` for a watchlist, with every rating scaled to unit variance."""
     roster = current_roster(players, edition)
     spreads = (F.expr(f"var_samp(coalesce({name}, 0)) AS {name}") for name in STYLE_RATINGS)
-    variances = roster.agg(*spreads).first().asDict()
-    return _rank(_compare(rows_of(roster, ids), roster, variances=variances), count)
+    variances = list(roster.agg(*spreads).first())
+    hits = nearest_candidates(rows_of(roster, ids), roster, count, variances=variances)
+    return _rank(hits, count)
 
 
 def cheaper_alternatives(
@@ -74,11 +78,13 @@ def cheaper_alternatives(
 ) -> DataFrame:
     """For a watchlist, the nearest ``eligible`` players who cost less, with the ``saving_eur``."""
     priced = current_roster(players, edition).dropna(subset=["value_eur"])
-    targets = rows_of(priced, ids).withColumnRenamed("value_eur", "budget")
-    candidates = priced.join(eligible, "player_id", "left_semi")
-    pairs = _compare(targets, candidates, ["budget"], ["value_eur"])
-    cheaper = pairs.where("value_eur < budget").selectExpr("*", "budget - value_eur AS saving_eur")
-    return _with_few_cards(_rank(cheaper, count, "saving_eur"), priced)
+    targets, candidates = rows_of(priced, ids), priced.join(eligible, "player_id", "left_semi")
+    hits = nearest_candidates(targets, candidates, count, below="value_eur", carry=["value_eur"])
+    budgets = targets.selectExpr("player_id AS target_id", "value_eur AS budget")
+    ranked = _rank(hits, count, "value_eur").join(budgets, "target_id")
+    saving = "budget - value_eur AS saving_eur"
+    savings = ranked.selectExpr("target_id", "rank", "distance", saving, "player_id")
+    return _with_ranked_cards(savings, priced)
 
 
 def historical_comparables(
@@ -91,9 +97,10 @@ def historical_comparables(
     seasons = with_next_level(career_rows(players))
     past = seasons.where(F.col("fifa_version") < edition).where("next_league_level IS NOT NULL")
     details = ["fifa_version", "age", "league_level", "next_league_level"]
-    pairs = _compare(rows_of(current_roster(players, edition), ids), past, [], details)
+    targets = rows_of(current_roster(players, edition), ids)
+    hits = nearest_candidates(targets, past, count, carry=details)
     nearest_first = ["distance", F.desc("fifa_version")]
-    nearest_season = top_per_key(pairs, ["player_id", "target_id"], nearest_first, 1)
+    nearest_season = top_per_key(hits, ["player_id", "target_id"], nearest_first, 1)
     ranked = _rank(nearest_season, count, *details)
     return ranked.select("target_id", "rank", "distance", "player_id", *details)
 
@@ -145,34 +152,12 @@ def style_families(roster: DataFrame, distance: float = TWIN_DISTANCE) -> DataFr
     )
 
 
-def _with_few_cards(ranked: DataFrame, roster: DataFrame) -> DataFrame:
-    """``with_cards`` for a short list, without shuffling everyone else's card."""
+def _with_ranked_cards(ranked: DataFrame, roster: DataFrame) -> DataFrame:
+    """``with_cards`` for rankings, which name few players but may name one for many targets."""
     ranked = checkpointed(ranked)
-    return with_cards(ranked, rows_of(roster, ranked))
-
-
-def _compare(
-    targets: DataFrame,
-    candidates: DataFrame,
-    target_columns: Sequence[str] = (),
-    candidate_columns: Sequence[str] = (),
-    variances: Mapping[str, float] | None = None,
-) -> DataFrame:
-    """The distance from each of a few targets to every other candidate, once per shared tag."""
-    wanted = by_position(targets, style_point().alias("wanted"), *target_columns)
-    wanted = checkpointed(wanted.withColumnRenamed("player_id", "target_id"))
-    offered = by_position(candidates, style_point().alias("offered"), *candidate_columns)
-    distance = squared_distance("wanted", "offered", variances).alias("distance")
-    pairs = lookup_join(offered, wanted, ["position"]).where("player_id != target_id")
-    return pairs.select("target_id", "player_id", distance, *target_columns, *candidate_columns)
-
-
-def _shortlist(targets: DataFrame, roster: DataFrame, count: int, recall: float) -> DataFrame:
-    queries = pool_members(targets).withColumnRenamed("player_id", "id")
-    candidates = pool_members(roster).withColumnRenamed("player_id", "id")
-    # One more than asked for, because a target finds itself.
-    hits = neighbour_shortlist(queries, candidates, count + 1, recall).where("id != query_id")
-    return hits.withColumnsRenamed({"query_id": "target_id", "id": "player_id"})
+    cards = rows_of(roster, ranked).select(*SIMILAR_CARD)
+    carded = salted_join(ranked, cards, ["player_id"], spread_by=["target_id"])
+    return carded.select(*ranked.drop("player_id").columns, *SIMILAR_CARD)
 
 
 def _rank(pairs: DataFrame, count: int, *details: str) -> DataFrame:

@@ -17,7 +17,6 @@ from touchline.operators.clustering import ITERATIONS
 from touchline.operators.pools import by_position, pool_members
 from touchline.operators.skew import lookup_join
 from touchline.schema import STYLE_RATINGS
-from touchline.session import parallelism, rows_per_task
 from touchline.sources.folders import checkpointed
 
 # A centre with the number of its members, or else the sum of some members' vectors.
@@ -93,14 +92,7 @@ def refine_templates(
         style_vector().cast("array<double>").alias("vector"),
         F.lit(0).cast("bigint").alias("members"),
     )
-    spark, pools = roster.sparkSession, members.groupBy("cell").count()
-    is_large = F.col("count") > rows_per_task(spark)
-    pool_count, large_pools = pools.agg(F.count("*"), F.count_if(is_large)).first()
-    if not large_pools:
-        tasks = parallelism(spark, pool_count)
-        centres = _iterate_within_tasks(members, centres, iterations, tasks)
-    else:
-        centres = _iterate_across_tasks(members, centres, iterations)
+    centres = _iterate(members, centres, iterations)
     ratings = F.explode(F.map_from_arrays(F.lit(list(STYLE_RATINGS)), "vector"))
     return centres.select(
         F.col("id").alias("template_id"),
@@ -110,7 +102,7 @@ def refine_templates(
     )
 
 
-def _iterate_across_tasks(members: DataFrame, centres: DataFrame, iterations: int) -> DataFrame:
+def _iterate(members: DataFrame, centres: DataFrame, iterations: int) -> DataFrame:
     """Players stay in place; in each iteration only their sums per centre are shuffled.
 
     They are packed into blocks first, which makes every pass over them several times cheaper.
@@ -129,26 +121,6 @@ def _iterate_across_tasks(members: DataFrame, centres: DataFrame, iterations: in
     return centres
 
 
-def _iterate_within_tasks(
-    members: DataFrame, centres: DataFrame, iterations: int, tasks: int
-) -> DataFrame:
-    """When every pool is known to be small, one Spark job does the work of all iterations."""
-
-    def iterate(pool: pa.Table, start: pa.Table) -> pa.Table:
-        if not (len(pool) and len(start)):
-            return start
-        start = start.sort_by("id")
-        points, means = vectors.as_matrix(pool["vector"]), vectors.as_matrix(start["vector"])
-        counts = start["members"]
-        for _ in range(iterations):
-            sums, counts = _gather(points, means)
-            means = np.divide(sums, counts[:, None], out=means.copy(), where=counts[:, None] > 0)
-        return pa.table(_centre_columns(start, means, counts))
-
-    pools, starts = (rows.repartition(tasks, "cell").groupBy("cell") for rows in (members, centres))
-    return pools.cogroup(starts).applyInArrow(iterate, CENTRE_SCHEMA)
-
-
 def _pack(members: pa.RecordBatch, centres: pa.RecordBatch | None) -> Iterator[pa.RecordBatch]:
     """The vectors of members whose pool has centres, as the bytes of many in one row."""
     if centres is not None:
@@ -161,19 +133,11 @@ def _partial_sums(blocks: pa.RecordBatch, centres: pa.RecordBatch) -> Iterator[p
     ratings = (np.frombuffer(block.as_buffer(), np.int32) for block in blocks["block"])
     parts = [_gather(flat.reshape(-1, means.shape[1]).astype(float), means) for flat in ratings]
     sums, counts = map(sum, zip(*parts, strict=True))
-    yield pa.record_batch(_centre_columns(centres, sums, counts))
+    totals = {"vector": vectors.as_lists(sums), "members": counts}
+    yield pa.record_batch({"cell": centres["cell"], "id": centres["id"], **totals})
 
 
 def _gather(points: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The sum and the number of the points that are nearest to each centre."""
     nearest, k = vectors.nearest_centres(points, centres), len(centres)
     return vectors.sums_by_label(points, nearest, k), np.bincount(nearest, minlength=k)
-
-
-def _centre_columns(centres: pa.Table | pa.RecordBatch, values: np.ndarray, counts) -> dict:
-    return {
-        "cell": centres["cell"],
-        "id": centres["id"],
-        "vector": vectors.as_lists(values),
-        "members": counts,
-    }

@@ -6,6 +6,7 @@ from touchline.operators import similarity
 from touchline.operators.potential import flagged_players
 from touchline.operators.roster import current_roster
 from touchline.sources.folders import run_folder
+from touchline.sources.reports import write_reports
 from touchline.sources.store import publish
 from touchline.sources.tables import read_table, read_tables
 
@@ -36,8 +37,10 @@ def historical_comparables(spark: SparkSession, data_dir: str) -> DataFrame:
 def all_top_similar(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a lookup table with the approximately 20 most similar players of everyone."""
     roster = current_roster(read_table(spark, data_dir, "players"))
-    table = similarity.all_most_similar(roster).select("target_id", "rank", "player_id", "distance")
-    return publish(table, run_folder(spark, "neighbours"))
+    ranked, recall = similarity.all_most_similar(roster)
+    folder = run_folder(spark, "neighbours")
+    write_reports(spark, f"{folder}/reports", {"recall": recall})
+    return publish(ranked.select("target_id", "rank", "player_id", "distance"), f"{folder}/table")
 
 
 def style_twins(spark: SparkSession, data_dir: str) -> DataFrame:
