@@ -25,13 +25,15 @@ def labels_by_pool(assignments, pools):
     return {tag: np.array([cluster[tag, i] for i in pool.ids]) for tag, pool in pools.items()}
 
 
-@pytest.mark.parametrize("cell_size", ["8192", "80"])
-def test_clusters_are_as_tight_as_plain_kmeans(spark, small_dir, configure, cell_size):
+@pytest.mark.parametrize("cell_size", ["8192", "200", "80"])
+def test_clusters_are_settled_and_as_tight_as_plain_kmeans(spark, small_dir, configure, cell_size):
     configure({CELL_SIZE: cell_size})
     pools = brute_force.read_pools(small_dir)
     labels = labels_by_pool(clusters.style_clusters(spark, small_dir), pools)
     for tag, pool in pools.items():
         assert sorted(set(labels[tag])) == list(range(max(len(pool.ids) // 10, 1)))
+        means = [pool.points[labels[tag] == label].mean(0) for label in sorted(set(labels[tag]))]
+        assert (brute_force.distances(pool.points, np.array(means)).argmin(1) == labels[tag]).all()
     total = sum(brute_force.cost(pool.points, labels[tag]) for tag, pool in pools.items())
     assert total <= 1.05 * brute_force.plain_kmeans_cost(pools)
 
@@ -63,6 +65,14 @@ def test_stock_ratings_stay_together_and_cells_stay_small(spark, tight_limits):
     assert set(cluster.values()) == set(range(max(cluster.values()) + 1)) <= set(range(60))
 
 
+def test_surplus_cells_join_their_nearest_cluster(spark, configure):
+    configure({CELL_SIZE: "20"})
+    players = [player(i, **style(i % 30, rest=20 if i < 30 else 80)) for i in range(60)]
+    fitted = StyleClusters.fit(pool_members(frame(spark, players)), cluster_size=30).assignments()
+    sizes = fitted.groupBy(fitted.player_id < 30, "cluster").count()
+    assert sorted(row[1:] for row in rows(sizes)) == [(0, 30), (1, 30)]
+
+
 def test_clusters_do_not_depend_on_partitioning(spark, configure):
     configure({CELL_SIZE: "100"})
     members = pool_members(frame(spark, brute_force.scattered_players(200, ["CM"], 9, 6)))
@@ -169,10 +179,11 @@ def test_a_stopped_fit_resumes_without_redoing_pools(spark, tmp_path, monkeypatc
     monkeypatch.setattr(StyleClusters, "fit", watched_fit)
     store = ClusterStore(spark, str(tmp_path))
     with pytest.raises(InterruptedError):
-        store.fit(roster, large_pool=30)
+        store.fit(roster)
+    assert fitted and not store.assignments.read().isEmpty()
     failing.clear()
-    store.fit(roster, large_pool=30)
-    store.fit(roster, large_pool=30)
+    store.fit(roster)
+    store.fit(roster)
 
     assert sorted(fitted) == ["CM", "GK", "ST"]
     in_one_go = real_fit(pool_members(roster)).assignments()

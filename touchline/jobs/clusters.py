@@ -5,6 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from touchline.functions.positions import position_tags
 from touchline.operators.clustering import (
     SEED,
     StyleClusters,
@@ -17,8 +18,9 @@ from touchline.operators.pools import PLAYERS_PER_CLUSTER, by_position, pool_mem
 from touchline.operators.requests import PlayerIds, id_table
 from touchline.operators.similarity import with_cards
 from touchline.operators.skew import lookup_join
+from touchline.schema import PLAYER_TYPES, SIMILAR_CARD, ddl
 from touchline.session import run_concurrently
-from touchline.sources.folders import checkpointed, matching, run_folder
+from touchline.sources.folders import checkpointed
 from touchline.sources.reports import write_reports
 from touchline.sources.store import KeyedTable, StoredTable
 
@@ -28,9 +30,10 @@ ASSIGNMENT_SCHEMA = """
 """
 CENTRE_SCHEMA = "position string, cluster int, k int, centre array<double>"
 
-# A pool this large is worth saving the moment it is done. The smaller ones are saved together.
-LARGE_POOL = 1_000_000
-MAX_LARGE_POOLS = 100
+CARD_SCHEMA = ddl({name: PLAYER_TYPES[name] for name in SIMILAR_CARD})
+
+# The pools are dealt into this many groups, each of which is saved the moment it is done.
+POOL_GROUPS = 3
 
 
 def find_similar_players(roster: DataFrame, ids: PlayerIds, reports_path: str) -> DataFrame:
@@ -52,7 +55,7 @@ def find_similar_players(roster: DataFrame, ids: PlayerIds, reports_path: str) -
 
 
 class ClusterStore:
-    """A folder with every pool's cluster ``assignments`` and, once needed, their ``centres``.
+    """A folder with every pool's cluster ``assignments``, their ``centres`` and player ``cards``.
 
     ``roster`` is a table with one row per player.
     """
@@ -63,31 +66,54 @@ class ClusterStore:
             spark, f"{folder}/assignments", ASSIGNMENT_SCHEMA, ASSIGNMENT_KEY
         )
         self.centres = StoredTable(spark, f"{folder}/centres", CENTRE_SCHEMA)
+        self.cards = KeyedTable(spark, f"{folder}/similar-cards", CARD_SCHEMA, ["player_id"])
 
     def fit(
         self,
         roster: DataFrame,
         cluster_size: int = PLAYERS_PER_CLUSTER,
         seed: int = SEED,
-        large_pool: int = LARGE_POOL,
+        groups: int = POOL_GROUPS,
     ) -> None:
         """Cluster and store the pools that are not stored yet, which resumes a stopped run.
 
-        A pool is stored whole or not at all. Pools of ``large_pool`` players or more are each
-        stored on their own, all others in one further step. Resume with the same roster and
-        parameters; a changed roster calls for ``refresh`` or a new store.
+        The pools are fitted side by side in ``groups``, each stored whole or not at all. Resume
+        with the same roster and parameters; a changed roster calls for ``refresh`` or a new store.
         """
         members = checkpointed(self._pools_not_in(pool_members(roster), self.assignments))
-        if self.assignments.exists() and members.isEmpty():
-            return
-        names = roster.select("player_id", "short_name")
-
-        def fit_step(version: int, pools: DataFrame) -> None:
-            assignments = StyleClusters.fit(pools, cluster_size, seed).assignments()
-            self.assignments.append(assignments.join(names, "player_id"), version)
-
-        numbered = enumerate(_in_steps(members, large_pool), start=self.assignments.next_version())
-        run_concurrently(self.spark, [partial(fit_step, *step) for step in numbered])
+        group = F.pmod(F.xxhash64("position"), F.lit(groups))
+        pending = sorted(number for (number,) in members.select(group).distinct().collect())
+        if not self.cards.exists():
+            self.cards.replace(roster)
+        if not pending and not self.assignments.exists():
+            self.assignments.append(self.assignments.read())
+        names = self.cards.read().select("player_id", "short_name")
+
+        def fit_group(version: int, number: int) -> None:
+            fitted = StyleClusters.fit(members.where(group == number), cluster_size, seed)
+            self.assignments.append(fitted.assignments().join(names, "player_id"), version)
+
+        numbered = enumerate(pending, start=self.assignments.next_version())
+        run_concurrently(self.spark, [partial(fit_group, *step) for step in numbered])
+
+    def look_up(self, ids: PlayerIds) -> DataFrame:
+        """``target_id``, ``status`` and the cards of its peers, from the stored tables alone.
+
+        A target that is not 'ok' gets one row without a card, as an 'unknown_player' or with
+        'no_position'. A pool that came after the fit is one cluster.
+        """
+        self._require_fit()
+        wanted = checkpointed(id_table(self.spark, ids))
+        tags = F.size(position_tags()).alias("tags")
+        known = self.cards.read(among=wanted).select("player_id", tags)
+        unanswered = wanted.join(known, "player_id", "left").where("nvl(tags, 0) = 0")
+        status = "IF(tags IS NULL, 'unknown_player', 'no_position') AS status"
+
+        assignments = self.assignments.read().fillna({"cluster": 0})
+        peers = _peer_cards(assignments, wanted, self.cards.read())
+        answers = peers.select("target_id", F.lit("ok").alias("status"), *SIMILAR_CARD)
+        others = unanswered.selectExpr("player_id AS target_id", status)
+        return answers.unionByName(others, allowMissingColumns=True)
 
     def similar_players(self, roster: DataFrame, ids: PlayerIds) -> DataFrame:
         """Answer like ``find_similar_players``, from the stored clusters."""
@@ -122,12 +148,16 @@ class ClusterStore:
             moved.join(roster.select("player_id", "short_name"), "player_id"),
             delete=compared.where("change = 'left'"),
         )
+        self.cards.mirror(roster)
         report = compared.join(self.assignments.read(), ASSIGNMENT_KEY)
         return report.select("position", "player_id", "change", "old_cluster", "cluster")
 
-    def _fitted(self) -> DataFrame:
+    def _require_fit(self) -> None:
         if not self.assignments.exists():
             raise FileNotFoundError(f"No clusters have been stored in {self.assignments.path}")
+
+    def _fitted(self) -> DataFrame:
+        self._require_fit()
         return self.assignments.read().where("cluster IS NOT NULL")
 
     def _store_centres(self) -> None:
@@ -152,18 +182,6 @@ class ClusterStore:
         return lookup_join(rows, stored, ["position"], "left_anti")
 
 
-def _in_steps(members: DataFrame, large_pool: int) -> list[DataFrame]:
-    """Each large pool and then the rest, filed apart so that a step reads only its own rows."""
-    largest = members.groupBy("position").count().orderBy(F.desc("count")).take(MAX_LARGE_POOLS + 1)
-    alone = [position for position, size in largest[:MAX_LARGE_POOLS] if size >= large_pool]
-    if not alone:
-        return [members]
-    spark = members.sparkSession
-    path, step = run_folder(spark, "pools"), F.array_position(F.lit(alone), F.col("position"))
-    members.withColumn("step", step).write.partitionBy("step").parquet(path)
-    return [spark.read.parquet(folder) for folder in matching(spark, f"{path}/step=*")]
-
-
 def _peer_cards(assignments: DataFrame, targets: DataFrame, roster: DataFrame) -> DataFrame:
     peers = merge_peers(cluster_peers(assignments, targets))
     return with_cards(peers.select("target_id", "player_id"), roster)

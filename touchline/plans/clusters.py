@@ -43,6 +43,16 @@ def refresh_style_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.refresh(roster_after(players, feed))
 
 
+def stored_cluster_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the clusters, bring them up to date with the feed, and answer who plays alike."""
+    players, feed = read_tables(spark, data_dir, "players", "player_updates")
+    store = ClusterStore(spark, run_folder(spark, "clusters"))
+    store.fit(current_roster(players))
+    store.refresh(roster_after(players, feed))
+    requests = read_table(spark, data_dir, "scout_requests")
+    return store.look_up(requests_for(requests, SIMILARITY_ROUTE))
+
+
 def cluster_size_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """How tight each pool's clusters are with about 10, 30 and 100 players in each."""
     members = pool_members(current_roster(read_table(spark, data_dir, "players")))
