@@ -4,12 +4,10 @@ from abc import ABC, abstractmethod
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from touchline.operators.batches import Batches, map_batches
 from touchline.operators.requests import id_table
 from touchline.session import broadcast_rows
 from touchline.sources.folders import checkpointed
@@ -24,6 +22,7 @@ STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+LANES = 256
 
 
 class StreamJob(ABC):
@@ -87,10 +86,12 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 def first_sightings(stream: DataFrame, keys: Sequence[str] | None = None) -> DataFrame:
     """Drop the rows that repeat an earlier one, in any batch; ``keys`` suffice to tell a repeat.
 
-    A stream does not combine rows before it shuffles them to its state. Thinning out the copies
-    first keeps a flood of them from landing on one task.
+    A stream does not combine rows before it shuffles them to its state. So repeats are first
+    dropped within a few separate lanes, which keeps a flood of them from landing on one task.
     """
-    return map_batches(stream, _without_copies, stream.schema).dropDuplicates(keys and list(keys))
+    keys = list(keys or stream.columns)
+    in_lanes = stream.withColumn("_lane", F.spark_partition_id() % LANES)
+    return in_lanes.dropDuplicates([*keys, "_lane"]).drop("_lane").dropDuplicates(keys)
 
 
 def add_to_totals(table: KeyedTable, amounts: DataFrame, batch_id: int) -> None:
@@ -117,12 +118,6 @@ def players_of(batch: DataFrame) -> DataFrame:
     return F.broadcast(ids) if ids.count() <= broadcast_rows(batch.sparkSession) else ids
 
 
-def _without_copies(batches: Batches) -> Batches:
-    for batch in batches:
-        groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
-        yield from groups.aggregate([]).to_batches()
-
-
 @contextmanager
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
     """A query copies the session's settings when it starts, so these need to hold only then."""

@@ -25,7 +25,7 @@ class RunningBacktest(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, players: DataFrame):
         super().__init__(spark, folder)
         self.table = KeyedTable(spark, f"{folder}/matrix", MATRIX_SCHEMA, ["fifa_version"])
-        self.outcomes = StoredTable(spark, f"{folder}/outcomes", OUTCOME_SCHEMA)
+        self.outcomes = StoredTable(spark, f"{folder}/outcomes", OUTCOME_SCHEMA, by_player=True)
         self.players = players
 
     def set_up(self) -> None:

@@ -5,13 +5,12 @@ from pyspark.sql import functions as F
 
 from touchline.functions.scores import potential_flag
 from touchline.jobs.clusters import ClusterStore
-from touchline.operators.clustering import cluster_peers
 from touchline.operators.cohorts import players_in
 from touchline.operators.requests import requests_for
 from touchline.operators.roster import current_roster, in_edition
 from touchline.operators.skew import salted_join
 from touchline.schema import CURRENT_EDITION, POTENTIAL_ROUTE, ROUTES, SIMILARITY_ROUTE
-from touchline.sources.folders import run_folder
+from touchline.sources.folders import checkpointed, run_folder
 from touchline.sources.store import KeyedTable, StoredTable
 from touchline.sources.tables import read_table, read_tables, stream_table
 from touchline.streaming.base import StreamJob, add_to_totals, first_sightings, players_of
@@ -22,6 +21,8 @@ CARD_SCHEMA = """
     short_name string, overall int, club_name string
 """
 PEERS_SCHEMA = "request_id bigint, player_id bigint, peer_ids array<bigint>"
+MEMBERS_SCHEMA = "player_id bigint, position string, member_ids array<bigint>"
+HOMES_SCHEMA = "player_id bigint, position string, first_member bigint"
 COUNTS_SCHEMA = """
     request_day date, route string, request_count bigint, missed_count bigint, player_count bigint
 """
@@ -37,7 +38,7 @@ class PotentialAnswers(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, players: DataFrame, estimates: DataFrame):
         super().__init__(spark, folder)
         self.table = StoredTable(spark, f"{folder}/answers", f"request_id bigint, {CARD_SCHEMA}")
-        self.cards = StoredTable(spark, f"{folder}/cards", CARD_SCHEMA)
+        self.cards = StoredTable(spark, f"{folder}/cards", CARD_SCHEMA, by_player=True)
         self.players, self.estimates = players, estimates
 
     def set_up(self) -> None:
@@ -60,27 +61,41 @@ class PotentialAnswers(StreamJob):
 class SimilarityAnswers(StreamJob):
     """Answer each similarity request with the ids of the player's cluster peers.
 
-    The clusters are fitted at the first start, and reused after every restart.
+    The clusters are fitted at the first start, and reused after every restart. ``members`` lists
+    each cluster once under its lowest id, and ``homes`` leads there from every player, so a batch
+    reads only the clusters that it asks about.
     """
 
     def __init__(self, spark: SparkSession, folder: str, players: DataFrame):
         super().__init__(spark, folder)
         self.table = StoredTable(spark, f"{folder}/answers", PEERS_SCHEMA)
         self.clusters = ClusterStore(spark, f"{folder}/clusters")
+        self.members = StoredTable(spark, f"{folder}/members", MEMBERS_SCHEMA, by_player=True)
+        self.homes = StoredTable(spark, f"{folder}/homes", HOMES_SCHEMA, by_player=True)
         self.players = players
 
     def set_up(self) -> None:
+        if self.homes.exists():
+            return
         self.clusters.fit(current_roster(self.players))
+        clusters = self.clusters.assignments.read().groupBy("position", "cluster")
+        member_ids = F.collect_list("player_id").alias("member_ids")
+        self.members.replace(clusters.agg(F.min("player_id").alias("player_id"), member_ids))
+        listed = self.members.read().withColumnRenamed("player_id", "first_member")
+        self.homes.replace(listed.withColumn("player_id", F.explode("member_ids")))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return first_sightings(requests_for(stream, SIMILARITY_ROUTE), ["request_id"])
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
+        homes = checkpointed(self.homes.read(among=players_of(batch)))
+        wanted = self.members.read(among=homes.selectExpr("first_member AS player_id"))
+        clusters = wanted.withColumnRenamed("player_id", "first_member")
+        peer_ids = F.sort_array(F.array_distinct(F.flatten(F.collect_list("member_ids"))))
         peers = (
-            cluster_peers(self.clusters.assignments.read(), players_of(batch))
-            .groupBy("target_id")
-            .agg(F.sort_array(F.collect_set("player_id")).alias("peer_ids"))
-            .withColumnRenamed("target_id", "player_id")
+            salted_join(homes, clusters, ["first_member", "position"], spread_by=["player_id"])
+            .groupBy("player_id")
+            .agg(peer_ids.alias("peer_ids"))
         )
         answers = salted_join(batch, peers, ["player_id"], "left", spread_by=["request_id"])
         answers = answers.withColumn("peer_ids", F.coalesce("peer_ids", F.array()))
