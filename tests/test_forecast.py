@@ -154,6 +154,14 @@ def test_the_node_table_reproduces_the_forests_scores(spark, small_dir):
     assert scored["fifa_version"].to_pylist().count(23) == current.num_rows
 
 
+def test_the_forest_does_not_depend_on_the_file_layout(spark, small_dir, tmp_path):
+    players, forests = spark.read.parquet(f"{small_dir}/players.parquet"), []
+    for files in (1, 4, 13):
+        players.repartition(files).write.parquet(f"{tmp_path}/{files}/players.parquet")
+        forests.append(rows(forecast.forest_fit(spark, f"{tmp_path}/{files}")))
+    assert forests[0] == forests[1] == forests[2]
+
+
 def test_a_saved_forest_scores_every_snapshot(spark, small_dir):
     key = "player_id, fifa_version, fifa_update"
     snapshots = run_sql(small_dir, f"SELECT DISTINCT {key}, {FILLED} FROM players").to_pandas()
@@ -175,6 +183,8 @@ def test_a_stored_forest_is_reused_and_scores_as_before(spark, planted, tmp_path
 def test_odd_features_are_scored_and_left_as_they_are(spark):
     values = [None, math.nan, 0.0, math.inf, -math.inf]
     table = frame(spark, [player(i, value_eur=value) for i, value in enumerate(values)] * 5)
+    # Every feature gets the odd values, so that each split sees them whichever features it draws.
+    table = table.withColumns(dict.fromkeys(FOREST_FEATURES, table.value_eur))
     scored = LevelForest.fit(table, label="player_id").score(table)
     assert_same_table(scored.drop("prediction"), table)
     scores = dict(rows(scored.select("player_id", "prediction")))

@@ -1,5 +1,6 @@
 """The random forest that estimates a league level, trained and applied with MLlib."""
 
+import math
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -17,6 +18,11 @@ from touchline.sources.folders import checkpointed
 # MLlib rejects infinite features. Trees only compare, so a huge value serves equally well.
 LARGEST_FEATURE = 1e300
 
+# Bootstrap weights follow the partitions and their row order, so only the data may decide these.
+MIN_PARTITIONS = 8
+EXAMPLES_PER_PARTITION = 500_000
+COPIES_PER_LOT = 1000
+
 SPLIT_LINE = re.compile(r"If \(feature (\d+) <= (\S+)\)|Predict: (\S+)")
 NODE_SCHEMA = pa.schema(
     {
@@ -62,13 +68,14 @@ class LevelForest:
         """Learn ``label`` from the feature columns of ``rows``.
 
         The default label is itself a feature, so that forest mostly restates a player's present
-        level. For a true forecast use the next edition's level, as ``forecasting`` does.
+        level. For a true forecast use the next edition's level, as ``forecasting`` does. The same
+        rows and seed give the same forest, however the rows are filed or partitioned.
         """
         examples = rows.select(feature_array().alias("x"), F.col(label).cast("double").alias("y"))
-        # Bootstrap weights follow the row order, which must survive the loss of an executor.
-        examples = checkpointed(examples.sortWithinPartitions(F.xxhash64("x", "y")))
-        if examples.isEmpty():
+        total = rows.count()
+        if not total:
             raise ValueError("There are no rows to train the forest on.")
+        examples = checkpointed(_in_fixed_layout(examples, total))
         learner = RandomForestRegressor(
             featuresCol="_features",
             labelCol="y",
@@ -112,6 +119,20 @@ class LevelForest:
         return spark.createDataFrame(pa.Table.from_pylist(nodes, NODE_SCHEMA))
 
 
+def _in_fixed_layout(examples: DataFrame, total: int) -> DataFrame:
+    """Deal examples out by their content. Many copies of one go to several partitions, in lots."""
+    partitions = max(MIN_PARTITIONS, math.ceil(total / EXAMPLES_PER_PARTITION))
+    return (
+        examples.groupBy("x", "y")
+        .count()
+        .withColumn("lot", F.expr(f"explode(sequence(0, count - 1, {COPIES_PER_LOT}))"))
+        .repartition(partitions, "x", "y", "lot")
+        .sortWithinPartitions(F.xxhash64("x", "y", "lot"))
+        .withColumn("copy", F.expr(f"explode(sequence(1, least(count - lot, {COPIES_PER_LOT})))"))
+        .select("x", "y")
+    )
+
+
 def _numbered_nodes(lines: Iterator[re.Match], node_id: int) -> Iterator[dict]:
     """Number a subtree, which MLlib describes node first, then left side, then right side."""
     feature, threshold, value = next(lines).groups()
