@@ -55,6 +55,8 @@ QUERIES = [
     (potential.prospect_ranking, potential_sql.PROSPECT_RANKING),
     (potential.potential_rollup, potential_sql.POTENTIAL_ROLLUP),
     (potential.request_outcomes, potential_sql.REQUEST_OUTCOMES),
+    (potential.unknown_requested_players, potential_sql.UNKNOWN_REQUESTED_PLAYERS),
+    (potential.requests_as_of, potential_sql.RECORDS_IN_FORCE),
     (potential.most_requested_players, potential_sql.MOST_REQUESTED_PLAYERS),
     (styles.position_pool, styles_sql.LEFT_WING_POOL),
     (styles.player_positions, styles_sql.PLAYER_POSITIONS),

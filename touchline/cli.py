@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from touchline.jobs.clusters import ClusterStore, find_similar_players
 from touchline.jobs.forecast import export_scores, run_forecast
 from touchline.jobs.ingest import RosterStore, load_roster_files
+from touchline.jobs.promotion import ForestRegistry
 from touchline.jobs.scores import ForestStore, ScoreStore
+from touchline.operators.cohorts import labelled_seasons
 from touchline.operators.potential import look_up_potential
 from touchline.operators.requests import PlayerIds
 from touchline.operators.roster import current_roster, roster_after
@@ -88,9 +90,14 @@ def export(spark, players, estimates, output, edition=CURRENT_EDITION, single_fi
     return export_scores(*inputs, output, edition=edition, single_file=single_file)
 
 
-def lookup(spark, scores, player_id=None, id_table=None):
-    """Say from an export whether players have potential."""
-    return look_up_potential(read_export(spark, scores), _ids(spark, player_id, id_table))
+def lookup(spark, scores=None, store=None, player_id=None, id_table=None):
+    """Say whether players have potential, from an export or from the store of 'refresh-scores'."""
+    ids = _ids(spark, player_id, id_table)
+    if (scores is None) == (store is None):
+        raise ValueError("Give either --scores or --store.")
+    if store:
+        return ScoreStore(spark, store).look_up(ids)
+    return look_up_potential(read_export(spark, scores), ids)
 
 
 def train(spark, players, store, edition=TRAINING_EDITION):
@@ -111,6 +118,12 @@ def refresh_scores(spark, players, updates, store):
     return stored.refresh(roster_after(published, spark.read.parquet(updates)))
 
 
+def retrain(spark, players, store, edition=TRAINING_EDITION):
+    """Train a next-level forest on an edition, and let it serve if it beats the serving one."""
+    seasons = labelled_seasons(read_players(spark, players))
+    return ForestRegistry(spark, store).retrain(seasons, edition)
+
+
 def cluster(spark, players, store, edition=CURRENT_EDITION):
     """Cluster every position by style into a store. Run it again to resume after a stop."""
     stored = ClusterStore(spark, store)
@@ -124,12 +137,16 @@ def refresh_clusters(spark, players, updates, store):
     return stored.refresh(roster_after(published, spark.read.parquet(updates)))
 
 
-def similar(spark, players, player_id=None, id_table=None, store=None, edition=CURRENT_EDITION):
+def similar(
+    spark, players=None, store=None, player_id=None, id_table=None, edition=CURRENT_EDITION
+):
     """List who shares a style cluster with players, from stored clusters or from a new fit."""
     ids = _ids(spark, player_id, id_table)
-    roster = current_roster(read_players(spark, players), edition)
     if store:
-        return ClusterStore(spark, store).similar_players(roster, ids)
+        return ClusterStore(spark, store).look_up(ids)
+    if players is None:
+        raise ValueError("Give either --players or --store.")
+    roster = current_roster(read_players(spark, players), edition)
     return find_similar_players(roster, ids, run_folder(spark, "similar-players"))
 
 
@@ -168,6 +185,7 @@ COMMANDS: Sequence[Callable[..., DataFrame]] = (
     train,
     score,
     refresh_scores,
+    retrain,
     cluster,
     refresh_clusters,
     similar,

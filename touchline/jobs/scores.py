@@ -5,15 +5,26 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from touchline.functions.scores import potential_flag
 from touchline.operators.cohorts import fill_features, training_set
 from touchline.operators.forest import DEFAULT_FOREST, ForestSettings, LevelForest
-from touchline.schema import FOREST_FEATURES, SCORING_FILLS, TRAINING_EDITION, ddl
+from touchline.operators.requests import PlayerIds, id_table
+from touchline.schema import (
+    FOREST_FEATURES,
+    PLAYER_TYPES,
+    POTENTIAL_CARD,
+    SCORING_FILLS,
+    TRAINING_EDITION,
+    ddl,
+)
 from touchline.sources import folders
 from touchline.sources.store import MARKER, KeyedTable
 
 SCORE_SCHEMA = ddl(
     {"player_id": "bigint", **dict.fromkeys(FOREST_FEATURES, "double"), "prediction": "double"}
 )
+PROFILE = (*POTENTIAL_CARD[2:], "league_level")
+CARD_SCHEMA = ddl({name: PLAYER_TYPES[name] for name in ("player_id", *PROFILE)})
 
 
 class ForestStore:
@@ -30,9 +41,16 @@ class ForestStore:
         settings: ForestSettings = DEFAULT_FOREST,
     ) -> LevelForest:
         """Train and save a forest, unless one is stored already; return the stored one."""
-        if self._saved_paths():
+        if self.exists():
             return self.load()
-        forest = LevelForest.fit(training_set(players, edition), settings=settings)
+        return self.save(LevelForest.fit(training_set(players, edition), settings=settings))
+
+    def exists(self) -> bool:
+        """Whether a forest has been saved."""
+        return bool(self._saved_paths())
+
+    def save(self, forest: LevelForest) -> LevelForest:
+        """Store a forest in a folder that has none yet, and return it."""
         path = f"{self.folder}/forest-{uuid.uuid4().hex}"
         forest.save(path)
         folders.touch(self.spark, f"{path}/{MARKER}")
@@ -59,10 +77,12 @@ class ScoreStore:
     def __init__(self, spark: SparkSession, folder: str):
         self.forests = ForestStore(spark, f"{folder}/model")
         self.scores = KeyedTable(spark, f"{folder}/scores", SCORE_SCHEMA, ["player_id"])
+        self.cards = KeyedTable(spark, f"{folder}/potential-cards", CARD_SCHEMA, ["player_id"])
 
     def initialise(self, players: DataFrame, roster: DataFrame) -> None:
         """Train on ``players`` and score the ``roster``, as far as that is not done yet."""
         if not self.scores.exists():
+            self.cards.replace(roster)
             self.scores.replace(self.forests.train(players).score(_features(roster)))
 
     def refresh(self, roster: DataFrame) -> DataFrame:
@@ -82,9 +102,25 @@ class ScoreStore:
         compared = _features(roster).join(stored, "player_id", "left").withColumn("change", change)
         compared = folders.checkpointed(compared.drop("old_features"))
         self.scores.upsert(self.forests.load().score(compared.where("change != 'same'")))
+        self.cards.mirror(roster)
         report = compared.join(self.scores.read().select("player_id", "prediction"), "player_id")
         return report.select("player_id", "change", "old_prediction", "prediction")
 
+    def look_up(self, ids: PlayerIds) -> DataFrame:
+        """For each id, whether it is ``found``, and its ``score``, flag and card.
+
+        Nothing is trained or scored, and a few ids open only their own buckets.
+        """
+        if not self.scores.exists():
+            raise FileNotFoundError(f"No scores have been stored in {self.scores.path}")
+        wanted = folders.checkpointed(id_table(self.scores.spark, ids))
+        scores = self.scores.read(among=wanted).selectExpr("player_id", "prediction AS score")
+        answers = scores.withColumn("prediction", potential_flag("score"))
+        answers = answers.join(self.cards.read(among=wanted), "player_id")
+        return wanted.join(answers, "player_id", "left").select(
+            "player_id", F.isnotnull("score").alias("found"), "score", "prediction", *PROFILE
+        )
+
 
 def _features(roster: DataFrame) -> DataFrame:
     return fill_features(roster.select("player_id", *FOREST_FEATURES), SCORING_FILLS)

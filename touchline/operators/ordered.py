@@ -65,6 +65,16 @@ class OrderedGroups:
             )
         return replace(self, frame=frame.drop("_carry"))
 
+    def with_running_max(self, name: str, value: Column) -> Self:
+        """Add the highest non-null ``value`` of this and all earlier rows."""
+        so_far = self._window().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        frame = self.frame.withColumn(name, F.max(value).over(so_far))
+        if self.sliced:
+            earlier = self._slice_window().rowsBetween(Window.unboundedPreceding, -1)
+            frame = self._with_carry(frame, F.max(value), F.max("_summary").over(earlier))
+            frame = frame.withColumn(name, F.greatest(name, "_carry"))
+        return replace(self, frame=frame.drop("_carry"))
+
     def with_previous(self, *columns: str) -> Self:
         """Add ``previous``: a struct of ``columns`` in the preceding row, null in the first."""
         return self._with_adjacent("previous", F.struct(*columns), F.lag, F.max_by)

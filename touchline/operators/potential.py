@@ -18,6 +18,7 @@ from touchline.schema import (
     POTENTIAL_CARD,
     POTENTIAL_THRESHOLD,
     SIMILAR_CARD,
+    SNAPSHOT_KEY,
     TOP_DIVISION,
 )
 from touchline.sources.folders import checkpointed
@@ -96,6 +97,15 @@ def look_up_potential(scored: DataFrame, ids: PlayerIds) -> DataFrame:
     return answers.select(*others, *POTENTIAL_CARD)
 
 
+def answer_requests(players: DataFrame, estimates: DataFrame, requests: DataFrame) -> DataFrame:
+    """``look_up_potential`` from the roster and scores, on only the rows and columns it needs.
+
+    Rows with one snapshot key are equal, so that key tells copies apart as well as whole rows do.
+    """
+    asked_about = rows_of(players.select(*SNAPSHOT_KEY, *POTENTIAL_CARD[2:]), requests)
+    return look_up_potential(scored_profiles(asked_about, estimates), requests)
+
+
 def rank_prospects(
     players: DataFrame,
     estimates: DataFrame,

@@ -71,6 +71,17 @@ def request_outcomes(
     return matched.select(*asked.columns, status.alias("status"))
 
 
+def unknown_requested(
+    requests: DataFrame, players: DataFrame, edition: int = CURRENT_EDITION
+) -> DataFrame:
+    """Per route, the requested ids that an edition lacks, and how many requests named each."""
+    asked = requests.where(F.col("route").isin(*ROUTES) & F.isnotnull("player_id"))
+    distinct = asked.select("route", "player_id", "request_id").distinct()
+    counts = distinct.groupBy("route", "player_id").agg(F.count("*").alias("request_count"))
+    known = players.where(F.col("fifa_version") == edition).select("player_id").distinct()
+    return counts.join(known, "player_id", "left_anti").select(*counts.columns)
+
+
 def most_requested(requests: DataFrame, share: float = POPULAR_SHARE) -> DataFrame:
     """The players who draw at least ``share`` of a route's requests, with their exact count.
 

@@ -4,11 +4,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.jobs import forecast
+from touchline.jobs.promotion import ForestRegistry
 from touchline.jobs.scores import ForestStore, ScoreStore
 from touchline.operators import cohorts, forecasting
 from touchline.operators.forest import LevelForest
+from touchline.operators.requests import requests_for
 from touchline.operators.roster import current_roster, roster_after
-from touchline.schema import CURRENT_EDITION, FOREST_FEATURES, SNAPSHOT_KEY, TRAINING_EDITION
+from touchline.schema import (
+    CURRENT_EDITION,
+    FOREST_FEATURES,
+    POTENTIAL_ROUTE,
+    SNAPSHOT_KEY,
+    TRAINING_EDITION,
+)
 from touchline.sources.folders import run_folder
 from touchline.sources.tables import read_table, read_tables, table_path
 
@@ -92,6 +100,23 @@ def refresh_changed_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.refresh(roster_after(players, feed))
 
 
+def stored_potential_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the scores, bring them up to date with the feed, and answer who has potential."""
+    players, feed = read_tables(spark, data_dir, "players", "player_updates")
+    store = ScoreStore(spark, run_folder(spark, "scores"))
+    store.initialise(players, current_roster(players))
+    store.refresh(roster_after(players, feed))
+    requests = read_table(spark, data_dir, "scout_requests")
+    return store.look_up(requests_for(requests, POTENTIAL_ROUTE))
+
+
+def retrain_and_promote(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Retrain on the newest outcomes, and let the new forest serve only if it tests better."""
+    recent = F.col("fifa_version") >= TRAINING_EDITION - 1
+    seasons = cohorts.labelled_seasons(read_table(spark, data_dir, "players").where(recent))
+    return ForestRegistry(spark, run_folder(spark, "forests")).retrain(seasons)
+
+
 def _recent_seasons(spark: SparkSession, data_dir: str) -> DataFrame:
     recent = F.col("fifa_version").isin(TRAINING_EDITION, CURRENT_EDITION)
     return cohorts.labelled_seasons(read_table(spark, data_dir, "players").where(recent))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from touchline.jobs import forecast
-from touchline.operators import potential, requests
+from touchline.operators import as_of, potential, requests
 from touchline.schema import POTENTIAL_ROUTE
 from touchline.sources.folders import run_folder
 from touchline.sources.tables import read_table, read_tables
@@ -13,9 +13,8 @@ INPUTS = ("players", "scout_estimates")
 
 def potential_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer every potential request with the player's flag and card."""
-    scored = potential.scored_profiles(*read_tables(spark, data_dir, *INPUTS))
     asked = requests.requests_for(read_table(spark, data_dir, "scout_requests"), POTENTIAL_ROUTE)
-    return potential.look_up_potential(scored, asked)
+    return potential.answer_requests(*read_tables(spark, data_dir, *INPUTS), asked)
 
 
 def export_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,6 +44,17 @@ def request_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return requests.request_outcomes(*read_tables(spark, data_dir, "scout_requests", "players"))
 
 
+def unknown_requested_players(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The requested ids that the current edition lacks, with their request counts per route."""
+    return requests.unknown_requested(*read_tables(spark, data_dir, "scout_requests", "players"))
+
+
+def requests_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each request with its player's record as it was known at that moment."""
+    tables = read_tables(spark, data_dir, "scout_requests", "players", "player_updates")
+    return as_of.requests_as_of(*tables)
+
+
 def most_requested_players(spark: SparkSession, data_dir: str) -> DataFrame:
     """The players asked about so often that their answers are worth computing ahead."""
     popular = requests.most_requested(read_table(spark, data_dir, "scout_requests"))

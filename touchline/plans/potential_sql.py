@@ -1,6 +1,12 @@
 """The results of ``potential`` in DuckDB's SQL."""
 
-from touchline.plans.sql_fragments import BEST_ESTIMATES, CURRENT_ROSTER, POOL_MEMBERS, SIMILAR_CARD
+from touchline.plans.sql_fragments import (
+    BEST_ESTIMATES,
+    CURRENT_ROSTER,
+    KEYED_FEED,
+    POOL_MEMBERS,
+    SIMILAR_CARD,
+)
 from touchline.schema import BOOKKEEPING_COLUMNS, POTENTIAL_CARD
 
 SCORED_PROFILES = """
@@ -62,6 +68,32 @@ END AS status
 FROM scout_requests LEFT JOIN {CURRENT_ROSTER} USING (player_id)
 """
 
+UNKNOWN_REQUESTED_PLAYERS = """
+SELECT route, player_id, count(DISTINCT request_id) AS request_count FROM scout_requests
+WHERE route IN ('/data', '/judge') AND player_id IS NOT NULL
+    AND player_id NOT IN (SELECT player_id FROM players WHERE fifa_version = 23)
+GROUP BY ALL
+"""
+
+RECORDS_IN_FORCE = f"""
+WITH records AS (
+    SELECT *, dense_rank() OVER (
+        PARTITION BY player_id ORDER BY fifa_update DESC, update_id DESC NULLS LAST
+    ) AS place
+    FROM (FROM players UNION ALL BY NAME FROM {KEYED_FEED}) WHERE fifa_version = 23
+)
+SELECT request_id, route, q.player_id,
+    CASE WHEN place IS NULL THEN 'none' WHEN update_id IS NULL THEN 'roster' ELSE 'feed' END
+        AS source,
+    place IS DISTINCT FROM 1 AND (q.player_id IN (SELECT player_id FROM records)) IS TRUE
+        AS superseded,
+    fifa_update, update_id, {SIMILAR_CARD.removeprefix("player_id, ")}, league_level
+FROM scout_requests q LEFT JOIN records r
+    ON q.player_id = r.player_id AND coalesce(received_at, '-infinity') <= requested_at
+WHERE route IN ('/data', '/judge')
+QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY place) = 1
+"""
+
 MOST_REQUESTED_PLAYERS = """
 SELECT * FROM (
     SELECT route, player_id, count(*) AS approx_requests FROM scout_requests
