@@ -21,6 +21,20 @@ def plan_of(capsys):
     return explain
 
 
+@pytest.fixture
+def whole_plan_of(spark, tiny_dir, plan_of, monkeypatch):
+    """The plans of a query's result and of everything that it checkpoints on the way."""
+    frame_class, plans = type(spark.range(0)), []
+    checkpoint = frame_class.checkpoint
+
+    def explain_and_checkpoint(table):
+        plans.append(plan_of(table))
+        return checkpoint(table)
+
+    monkeypatch.setattr(frame_class, "checkpoint", explain_and_checkpoint)
+    return lambda query: "\n".join([plan_of(query(spark, tiny_dir)), *plans])
+
+
 def operators(plan):
     return re.findall(r"^\(\d+\) (\w+)", plan, re.MULTILINE)
 
@@ -77,12 +91,31 @@ def test_a_global_running_total_is_scanned_slice_by_slice(spark, tiny_dir, plan_
         potential.potential_lookup,
         potential.prospect_ranking,
         roster.club_spells,
-        similarity.top_similar,
-        similarity.historical_comparables,
+        potential.requests_as_of,
         styles.pool_percentiles,
         templates.template_silhouette,
     ],
 )
-def test_no_cross_join_python_or_single_partition(spark, tiny_dir, plan_of, query):
-    plan = plan_of(query(spark, tiny_dir))
+def test_no_cross_join_python_or_single_partition(whole_plan_of, query):
+    plan = whole_plan_of(query)
     assert not re.search("CartesianProduct|NestedLoop|Python|InArrow|SinglePartition", plan)
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        similarity.top_similar,
+        similarity.scaled_top_similar,
+        similarity.cheaper_prospects,
+        similarity.historical_comparables,
+    ],
+)
+def test_ranked_searches_never_join_targets_to_their_pools(whole_plan_of, query):
+    plan = whole_plan_of(query)
+    assert operators(plan).count("MapInArrow") == 1
+    assert not re.search(r"CartesianProduct|NestedLoop|SinglePartition|keys \[1]: \[position", plan)
+
+
+def test_potential_lookup_reads_neither_notes_nor_ratings(whole_plan_of):
+    columns = set().union(*scanned_columns(whole_plan_of(potential.potential_lookup)))
+    assert "short_name" in columns and not columns & {"notes", "pace"}
