@@ -14,7 +14,7 @@ from touchline.operators.pools import distinct_styles, pool_members, styles_to_p
 from touchline.operators.ranking import nearest_candidates
 from touchline.operators.requests import PlayerIds, rows_of
 from touchline.operators.roster import career_rows, current_roster, with_next_level
-from touchline.operators.skew import lookup_join, salted_join, tiled_join
+from touchline.operators.skew import salted_join, tiled_join
 from touchline.schema import CURRENT_EDITION, SIMILAR_CARD, STYLE_RATINGS
 from touchline.sources.folders import checkpointed
 
