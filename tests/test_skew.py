@@ -5,7 +5,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_table, rows
-from touchline.operators import batches, skew
+from touchline.operators import batches, sizes, skew
 from touchline.operators.components import connected_components
 from touchline.operators.ordered import OrderedGroups
 from touchline.session import BROADCAST_ROWS, ROWS_PER_TASK
@@ -26,8 +26,8 @@ def events(spark, configure):
 
 
 def largest_share(table):
-    sizes = [size for _, size in rows(table.groupBy(F.spark_partition_id()).count())]
-    return max(sizes) / sum(sizes)
+    counts = [count for _, count in rows(table.groupBy(F.spark_partition_id()).count())]
+    return max(counts) / sum(counts)
 
 
 def test_hot_keys_include_a_hot_null(events):
@@ -57,11 +57,37 @@ def test_tiled_join_spreads_a_key_that_is_large_on_both_sides(events):
     assert largest_share(tiled) < 0.25
 
 
-def test_broadcast_is_refused_for_many_rows_and_for_many_bytes(spark, configure):
+@pytest.mark.parametrize("prepare", [lambda table: table, sizes.measured], ids=["lazy", "measured"])
+def test_broadcast_is_refused_for_many_rows_and_for_many_bytes(spark, configure, prepare):
     configure({BROADCAST_ROWS: "100"})
-    assert skew.fits_broadcast(spark.range(100))
-    assert not skew.fits_broadcast(spark.range(101))
-    assert not skew.fits_broadcast(spark.range(70).selectExpr("repeat('x', 1000000) AS text"))
+    many, long = spark.range(101), spark.range(70).selectExpr("repeat('x', 1000000) AS text")
+    assert sizes.fits_broadcast(prepare(spark.range(100)))
+    assert not sizes.fits_broadcast(prepare(many))
+    assert not sizes.fits_broadcast(prepare(long))
+    assert sizes.fits_broadcast(many.where("id > 0"), part_of=prepare(many))
+    assert not sizes.fits_broadcast(many.where("id >= 0"), part_of=prepare(many))
+
+
+def test_size_counts_nested_content_and_passes_over_nulls(spark):
+    values = ["id AS `a.b`", "string(NULL)", "struct(array('é', NULL), array(1))", "map('key', 1)"]
+    table = spark.range(3).selectExpr(*values)
+    # Four columns; two arrays with three elements; a map's two arrays with one element each.
+    slots, letters = 4 + 5 + 4, len("ékey".encode())
+    assert sizes.known_size(sizes.measured(table)) == (3, 3 * (slots * sizes.SLOT_BYTES + letters))
+    assert sizes.known_size(sizes.measured(table.limit(0))) == (0, 0)
+    assert sizes.known_size(table) is None
+
+
+def test_hot_keys_read_their_input_once(spark, events):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counting(some_batches):
+        for batch in some_batches:
+            reads.add(len(batch))
+            yield batch
+
+    assert skew.hot_keys(events.mapInArrow(counting, events.schema), ["key"]).count() == 2
+    assert reads.value == 6000
 
 
 @pytest.mark.parametrize("keys", [["key"], []])

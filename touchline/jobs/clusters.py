@@ -17,10 +17,11 @@ from touchline.operators.clustering import (
 from touchline.operators.pools import PLAYERS_PER_CLUSTER, by_position, pool_members
 from touchline.operators.requests import PlayerIds, id_table
 from touchline.operators.similarity import with_cards
+from touchline.operators.sizes import measured
 from touchline.operators.skew import lookup_join
 from touchline.schema import PLAYER_TYPES, SIMILAR_CARD, ddl
 from touchline.session import run_concurrently
-from touchline.sources.folders import checkpointed
+from touchline.sources.folders import checkpointed, checkpointed_with
 from touchline.sources.reports import write_reports
 from touchline.sources.store import KeyedTable, StoredTable
 
@@ -80,11 +81,12 @@ class ClusterStore:
         The pools are fitted side by side in ``groups``, each stored whole or not at all. Resume
         with the same roster and parameters; a changed roster calls for ``refresh`` or a new store.
         """
-        members = checkpointed(self._pools_not_in(pool_members(roster), self.assignments))
+        unfitted = self._pools_not_in(pool_members(roster), self.assignments)
         group = F.pmod(F.xxhash64("position"), F.lit(groups))
-        pending = sorted(number for (number,) in members.select(group).distinct().collect())
+        preparations = [partial(checkpointed_with, unfitted, F.collect_set(group))]
         if not self.cards.exists():
-            self.cards.replace(roster)
+            preparations.append(partial(self.cards.replace, roster))
+        members, (pending,) = run_concurrently(self.spark, preparations)[0]
         if not pending and not self.assignments.exists():
             self.assignments.append(self.assignments.read())
         names = self.cards.read().select("player_id", "short_name")
@@ -93,7 +95,7 @@ class ClusterStore:
             fitted = StyleClusters.fit(members.where(group == number), cluster_size, seed)
             self.assignments.append(fitted.assignments().join(names, "player_id"), version)
 
-        numbered = enumerate(pending, start=self.assignments.next_version())
+        numbered = enumerate(sorted(pending), start=self.assignments.next_version())
         run_concurrently(self.spark, [partial(fit_group, *step) for step in numbered])
 
     def look_up(self, ids: PlayerIds) -> DataFrame:
@@ -178,7 +180,7 @@ class ClusterStore:
     def _pools_not_in(rows: DataFrame, table: StoredTable) -> DataFrame:
         if not table.exists():
             return rows
-        stored = checkpointed(table.read().select("position").distinct())
+        stored = measured(table.read().select("position").distinct())
         return lookup_join(rows, stored, ["position"], "left_anti")
 
 

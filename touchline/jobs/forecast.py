@@ -64,7 +64,7 @@ def run_forecast(
     refuse_existing(spark, output_path)
     export_path, reports_path = f"{output_path}/profiles", f"{output_path}/reports"
     rows = _model_rows_with_records(RosterFiles.read(spark, input_path), edition)
-    judged = training_set(rows, edition)
+    judged = checkpointed(training_set(rows, edition))
     if learn_next_level:
         labelled = labelled_training_set(rows, edition).where(~is_held_out())
         forest, judged = LevelForest.fit(labelled, LABEL, settings), judged.where(is_held_out())

@@ -20,9 +20,10 @@ from pyspark.sql.types import StructType
 from touchline.functions import vectors
 from touchline.functions.kmeans import kmeans
 from touchline.operators.cellwise import CellFunction, map_cells, shuffle_cells
+from touchline.operators.sizes import measured
 from touchline.operators.skew import SIGHTINGS_AT_LIMIT, hot_keys, lookup_join
 from touchline.session import cell_size, parallelism, rows_per_task
-from touchline.sources.folders import checkpointed
+from touchline.sources.folders import checkpointed, checkpointed_with
 
 MAX_CHILDREN = 256
 # Children come out uneven. Planning them this full spares most pools another level.
@@ -53,9 +54,10 @@ class CellIndex:
         points = checkpointed(points.withColumn("cell", pool_cell()))
         levels = []
         while True:
-            sizes = checkpointed(points.groupBy("cell").count())
             is_crowded = F.col("count") > capacity
-            cell_count, crowded_count = sizes.agg(F.count("*"), F.count_if(is_crowded)).first()
+            sizes, (cell_count, crowded_count) = checkpointed_with(
+                points.groupBy("cell").count(), F.count("*"), F.count_if(is_crowded)
+            )
             if not crowded_count:
                 return cls(points, cell_count, tuple(levels))
             tasks = parallelism(points.sparkSession, crowded_count)
@@ -101,7 +103,7 @@ def _choose_pivots(points: DataFrame, crowded: DataFrame, capacity: int, tasks:
     """Pivots for the crowded cells. The sample only shapes the children; no point is lost."""
     children = F.least(F.ceil(F.col("count") / (PLANNED_FILL * capacity)), F.lit(MAX_CHILDREN))
     drawn = F.pmod(F.xxhash64("cell", "id"), "count") < F.col("children") * SAMPLE_PER_CHILD
-    return checkpointed(
+    return measured(
         lookup_join(points, crowded.withColumn("children", children), ["cell"])
         .where(drawn)
         .select("cell", "children", "vector")

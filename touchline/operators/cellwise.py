@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from touchline.operators.batches import Batches, map_batches
-from touchline.operators.skew import fits_broadcast, hot_keys, replicate, scatter
+from touchline.operators.sizes import fits_broadcast
+from touchline.operators.skew import hot_keys, replicate, scatter
 from touchline.session import parallelism
 
 # Takes rows of one cell, and that cell's entries in order of ``id`` or None if it has none.

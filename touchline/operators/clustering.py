@@ -25,6 +25,7 @@ from touchline.operators.grouping import top_per_key
 from touchline.operators.neighbours import NeighbourSearch
 from touchline.operators.ordered import OrderedGroups
 from touchline.operators.pools import PLAYERS_PER_CLUSTER, distinct_styles, styles_to_players
+from touchline.operators.sizes import known_size, measured
 from touchline.operators.skew import hot_keys, lookup_join, salted_join, tile_side, tiled_join
 from touchline.schema import STYLE_RATINGS
 from touchline.session import parallelism
@@ -54,7 +55,7 @@ class StyleClusters:
         Clusters are numbered from 0 without gaps. Players with equal ratings stay together, so a
         pool with few different styles gets fewer than k. ``assignments`` reads ``members`` again.
         """
-        return cls(members, checkpointed(_cluster_styles(members, [cluster_size], seed)))
+        return cls(members, measured(_cluster_styles(members, [cluster_size], seed)))
 
     def assignments(self) -> DataFrame:
         """``position, player_id, vector, k, cluster`` for every member."""
@@ -101,7 +102,7 @@ def cluster_peers(assignments: DataFrame, targets: DataFrame, group: str = "clus
     keys = [group, "position"]
     members = assignments.select(*keys, "player_id")
     wanted = members.join(targets, "player_id", "left_semi")
-    wanted = checkpointed(wanted.withColumnRenamed("player_id", "target_id"))
+    wanted = measured(wanted.withColumnRenamed("player_id", "target_id"))
     if hot_keys(wanted, keys, tile_side(wanted.sparkSession)) is None:
         peers = lookup_join(members, wanted, keys)
     else:
@@ -177,9 +178,9 @@ def _settle_across_cells(fitted: DataFrame) -> DataFrame:
         nearest = nearest_clusters(moving, cluster_centres(moving.where("cluster < k")))
         before = moving.withColumnRenamed("cluster", "old_cluster")
         after = checkpointed(before.join(nearest, ["id", "position"]))
-        restless = checkpointed(after.where("cluster != old_cluster").select("position").distinct())
+        restless = measured(after.where("cluster != old_cluster").select("position").distinct())
         moving = after.drop("old_cluster")
-        if restless.isEmpty():
+        if not known_size(restless).rows:
             break
         settled = settled.unionByName(lookup_join(moving, restless, ["position"], "left_anti"))
         moving = lookup_join(moving, restless, ["position"], "left_semi")

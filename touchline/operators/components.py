@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions.vectors import lowest_connected
+from touchline.operators.sizes import known_size, measured
 from touchline.operators.skew import salted_join
 from touchline.session import rows_per_task
 from touchline.sources.folders import checkpointed
@@ -19,17 +20,17 @@ def connected_components(links: DataFrame) -> DataFrame:
     in a pseudo-random order. That removes a constant share of the nodes each time, however long
     the chains are. Once the remaining links are few enough for one task, that task finishes.
     """
-    links = checkpointed(_tidy(links))
+    links = measured(_tidy(links))
     merges = []
-    while links.count() > rows_per_task(links.sparkSession):
-        leaders = checkpointed(_choose_leaders(links, seed=len(merges)))
+    while known_size(links).rows > rows_per_task(links.sparkSession):
+        leaders = measured(_choose_leaders(links, seed=len(merges)))
         merges.append(leaders)
         moved = links
         for end in ("low", "high"):
             leader_of = leaders.withColumnRenamed("node", end)
             moved = salted_join(moved, leader_of, [end], spread_by=["low", "high"], census=links)
             moved = moved.drop(end).withColumnRenamed("leader", end)
-        links = checkpointed(_tidy(moved))
+        links = measured(_tidy(moved))
 
     components = links.coalesce(1).mapInArrow(_finish, "node bigint, component bigint")
     for leaders in reversed(merges):

@@ -16,6 +16,7 @@ from touchline.operators.cohorts import next_outcomes, players_in
 from touchline.operators.grouping import with_every_key
 from touchline.operators.ordered import OrderedGroups
 from touchline.operators.roster import career_rows, current_roster, in_edition, with_next_level
+from touchline.operators.sizes import measured
 from touchline.operators.skew import salted_join
 from touchline.schema import EDITION_KEY, POTENTIAL_THRESHOLD, TOP_DIVISION, TRAINING_EDITION
 from touchline.sources.folders import checkpointed
@@ -113,7 +114,7 @@ def roc_areas(cases: Mapping[str, DataFrame]) -> DataFrame:
     """
     named = (rows.withColumn("definition", F.lit(name)) for name, rows in cases.items())
     positive = F.col("positive")
-    steps = checkpointed(
+    steps = measured(
         reduce(DataFrame.unionByName, named)
         .groupBy("definition", "score")
         .agg(F.count_if(positive).alias("positives"), F.count_if(~positive).alias("negatives"))

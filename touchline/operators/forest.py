@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.schema import FOREST_FEATURES, SCORING_FILLS
-from touchline.sources.folders import checkpointed
+from touchline.sources.folders import checkpointed, checkpointed_with
 
 # MLlib rejects infinite features. Trees only compare, so a huge value serves equally well.
 LARGEST_FEATURE = 1e300
@@ -72,7 +72,7 @@ class LevelForest:
         rows and seed give the same forest, however the rows are filed or partitioned.
         """
         examples = rows.select(feature_array().alias("x"), F.col(label).cast("double").alias("y"))
-        total = rows.count()
+        examples, (total,) = checkpointed_with(examples, F.count("*"))
         if not total:
             raise ValueError("There are no rows to train the forest on.")
         examples = checkpointed(_in_fixed_layout(examples, total))

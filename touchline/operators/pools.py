@@ -75,5 +75,5 @@ def styles_to_players(styles: DataFrame, members: DataFrame) -> DataFrame:
     Most styles belong to a single player and need no join. ``styles`` is read several times.
     """
     own = styles.where("weight = 1").withColumn("player_id", F.col("id"))
-    shared = lookup_join(members, styles.where("weight > 1"), ["position", "vector"])
-    return own.unionByName(shared)
+    shared = styles.where("weight > 1")
+    return own.unionByName(lookup_join(members, shared, ["position", "vector"], part_of=styles))

@@ -11,6 +11,7 @@ from touchline.operators.grouping import top_per_key
 from touchline.operators.pools import by_position
 from touchline.operators.requests import PlayerIds, rows_of
 from touchline.operators.roster import current_roster, in_edition
+from touchline.operators.sizes import measured
 from touchline.operators.skew import tiled_join
 from touchline.schema import (
     BOOKKEEPING_COLUMNS,
@@ -21,7 +22,6 @@ from touchline.schema import (
     SNAPSHOT_KEY,
     TOP_DIVISION,
 )
-from touchline.sources.folders import checkpointed
 
 PROSPECTS_PER_POSITION = 20
 
@@ -93,7 +93,7 @@ def look_up_potential(scored: DataFrame, ids: PlayerIds) -> DataFrame:
     if not isinstance(ids, DataFrame):
         return rows_of(cards, ids)
     others = [name for name in ids.columns if name != "player_id"]
-    answers = tiled_join(ids.distinct(), checkpointed(cards), ["player_id"], left_census=ids)
+    answers = tiled_join(ids.distinct(), measured(cards), ["player_id"], left_census=ids)
     return answers.select(*others, *POTENTIAL_CARD)
 
 

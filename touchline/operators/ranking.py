@@ -10,7 +10,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -18,9 +18,9 @@ from touchline.functions import vectors
 from touchline.functions.style import style_vector
 from touchline.operators.cellwise import map_cells
 from touchline.operators.pools import by_position
+from touchline.operators.sizes import known_size, measured
 from touchline.schema import STYLE_RATINGS
 from touchline.session import cell_size
-from touchline.sources.folders import checkpointed
 
 HIT_SCHEMA = "target_id bigint, distance double, player_id bigint"
 
@@ -42,19 +42,34 @@ def nearest_candidates(
     """
     limit = [F.col(below).alias("limit")] if below else []
     columns = [style_vector().alias("vector"), *limit]
-    wanted = checkpointed(by_position(targets, *columns).withColumnRenamed("player_id", "id"))
-    largest = wanted.groupBy("position").count().agg(F.max("count")).first()[0] or 1
-    lots = math.ceil(largest / cell_size(targets.sparkSession))
-    cell = F.concat_ws("/", F.hex("position"), "lot")
-    wanted = wanted.withColumn("lot", F.pmod(F.xxhash64("id"), F.lit(lots)))
-    offered = by_position(candidates, *columns, *carry).withColumnRenamed("player_id", "id")
-    offered = offered.withColumn("lot", F.explode(F.sequence(F.lit(0), F.lit(lots - 1))))
+    wanted, lots = _in_lots(by_position(targets, *columns).withColumnRenamed("player_id", "id"))
+    offered = (
+        by_position(candidates, *columns, *carry)
+        .withColumnRenamed("player_id", "id")
+        .withColumn("lot", F.explode(F.sequence(F.lit(0), F.lit(lots - 1))))
+        .withColumn("cell", _cell(F.col("lot")))
+    )
 
     variances = variances or [1.0] * len(STYLE_RATINGS)
     divisors = np.array([variance or math.inf for variance in variances])
     search = partial(_search_block, count=count, divisors=divisors, carry=carry)
     schema = StructType([*StructType.fromDDL(HIT_SCHEMA), *offered.select(*carry).schema])
-    return map_cells(*(side.withColumn("cell", cell) for side in (offered, wanted)), search, schema)
+    return map_cells(offered, wanted, search, schema)
+
+
+def _in_lots(wanted: DataFrame) -> tuple[DataFrame, int]:
+    """Deal each position's targets into cells that one task can hold, and say into how many."""
+    capacity = cell_size(wanted.sparkSession)
+    wanted = measured(wanted.withColumn("cell", _cell(F.lit(0))))
+    if known_size(wanted).rows <= capacity:
+        return wanted, 1
+    largest = wanted.groupBy("position").count().agg(F.max("count")).first()[0]
+    lots = math.ceil(largest / capacity)
+    return wanted.withColumn("cell", _cell(F.pmod(F.xxhash64("id"), F.lit(lots)))), lots
+
+
+def _cell(lot: Column) -> Column:
+    return F.concat_ws("/", F.hex("position"), lot)
 
 
 def _search_block(

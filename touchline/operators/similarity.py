@@ -14,6 +14,7 @@ from touchline.operators.pools import distinct_styles, pool_members, styles_to_p
 from touchline.operators.ranking import nearest_candidates
 from touchline.operators.requests import PlayerIds, rows_of
 from touchline.operators.roster import career_rows, current_roster, with_next_level
+from touchline.operators.sizes import measured
 from touchline.operators.skew import salted_join, tiled_join
 from touchline.schema import CURRENT_EDITION, SIMILAR_CARD, STYLE_RATINGS
 from touchline.sources.folders import checkpointed
@@ -111,7 +112,7 @@ def style_twins(roster: DataFrame, distance: float = TWIN_DISTANCE) -> DataFrame
     The search runs on distinct styles. Players come back in only to list the result.
     """
     members = checkpointed(pool_members(roster))
-    styles = checkpointed(distinct_styles(members))
+    styles = measured(distinct_styles(members))
     holders = checkpointed(styles_to_players(styles, members).select("position", "id", "player_id"))
     shared = styles.where("weight > 1").selectExpr(
         "position", "id AS low", "id AS high", "0D AS distance"
@@ -119,7 +120,7 @@ def style_twins(roster: DataFrame, distance: float = TWIN_DISTANCE) -> DataFrame
     pairs = pairs_within(styles, distance).unionByName(shared)
     for style, player in (("low", "one"), ("high", "other")):
         players = holders.withColumnsRenamed({"id": style, "player_id": player})
-        pairs = tiled_join(checkpointed(pairs), players, [style, "position"])
+        pairs = tiled_join(measured(pairs), players, [style, "position"])
     return (
         pairs.where("low != high OR one < other")
         .groupBy(
@@ -137,10 +138,10 @@ def style_families(roster: DataFrame, distance: float = TWIN_DISTANCE) -> DataFr
     Twin pairs are never listed: players with equal ratings link only to the first of them.
     """
     members = checkpointed(pool_members(roster))
-    styles = checkpointed(distinct_styles(members))
+    styles = measured(distinct_styles(members))
     copies = styles_to_players(styles, members).selectExpr("id AS low", "player_id AS high")
     components = connected_components(links_within(styles, distance).unionByName(copies))
-    linked = checkpointed(components.withColumnRenamed("node", "player_id"))
+    linked = measured(components.withColumnRenamed("node", "player_id"))
     families = linked.groupBy("component").agg(
         F.min("player_id").alias("family_id"), F.count("*").alias("family_size")
     )
@@ -154,7 +155,7 @@ def style_families(roster: DataFrame, distance: float = TWIN_DISTANCE) -> DataFr
 
 def _with_ranked_cards(ranked: DataFrame, roster: DataFrame) -> DataFrame:
     """``with_cards`` for rankings, which name few players but may name one for many targets."""
-    ranked = checkpointed(ranked)
+    ranked = measured(ranked)
     cards = rows_of(roster, ranked).select(*SIMILAR_CARD)
     carded = salted_join(ranked, cards, ["player_id"], spread_by=["target_id"])
     return carded.select(*ranked.drop("player_id").columns, *SIMILAR_CARD)

@@ -7,15 +7,16 @@ the join key, and small inputs that multiply into a large output.
 
 import math
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from touchline.operators.sizes import fits_broadcast, known_size, measured
 from touchline.schema import quoted
-from touchline.session import broadcast_rows, parallelism, rows_per_task
-from touchline.sources.folders import checkpointed
+from touchline.session import parallelism, rows_per_task, run_concurrently
+from touchline.sources.folders import checkpointed_with
 
-MAX_BROADCAST_BYTES = 64 << 20
 # Key sizes are estimated from a sample in which a key at the limit shows up about this often.
 SIGHTINGS_AT_LIMIT = 200
 # Limits, per shuffle partition, both the hot keys and the parts of each. A key that is not split,
@@ -25,14 +26,6 @@ PARTS_PER_PARTITION = 4
 TILE_STRETCH = 3
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Measure whether a table is small enough, in rows and in bytes, to send to every executor."""
-    most_rows = broadcast_rows(table.sparkSession)
-    sizes = table.select(F.octet_length(F.to_json(F.struct("*"))).alias("size"))
-    rows, size = sizes.limit(most_rows + 1).agg(F.count("*"), F.sum("size")).first()
-    return rows <= most_rows and (size or 0) <= MAX_BROADCAST_BYTES
-
-
 def use_all_cores(scan: DataFrame) -> DataFrame:
     """Deal out the rows of a scan that has too few splits, before costly work on each row.
 
@@ -51,6 +44,8 @@ def hot_keys(rows: DataFrame, keys: Sequence[str], limit: int | None = None) ->
     """
     spark = rows.sparkSession
     limit = limit or rows_per_task(spark)
+    if (size := known_size(rows)) and size.rows <= limit:
+        return None
     fraction = min(1.0, SIGHTINGS_AT_LIMIT / limit)
     parts = F.ceil(F.count("*") / (fraction * limit))
     most = PARTS_PER_PARTITION * parallelism(spark)
@@ -64,7 +59,8 @@ def hot_keys(rows: DataFrame, keys: Sequence[str], limit: int | None = None) ->
         .limit(most)
         .select(F.struct(*keys).alias("_key"), F.least("_parts", F.lit(most)).alias("_salts"))
     )
-    return None if hot.isEmpty() else checkpointed(hot)
+    hot, (found,) = checkpointed_with(hot, F.count("*"))
+    return hot if found else None
 
 
 def scatter(
@@ -100,20 +96,22 @@ def salted_join(
     one key apart. Hot keys are looked for in ``census``, if that is cheaper to read than ``rows``.
     """
     hot = hot_keys(rows if census is None else census, keys)
-    if hot is None:
-        return rows.join(table, list(keys), how)
-    rows = scatter(rows, keys, hot, spread_by, "_salt")
-    return rows.join(replicate(table, keys, hot, "_salt"), [*keys, "_salt"], how).drop("_salt")
+    return _join_with_salts(rows, table, keys, how, hot, spread_by)
 
 
 def lookup_join(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    *,
+    part_of: DataFrame | None = None,
 ) -> DataFrame:
     """Join to a ``table`` that is usually small: by broadcast if it is, else by ``salted_join``.
 
-    The table is read twice, so checkpoint one that is costly to compute.
+    The table is read twice, unless it is ``measured`` or is ``part_of`` a small one that is.
     """
-    if fits_broadcast(table):
+    if fits_broadcast(table, part_of):
         return rows.join(F.broadcast(table), list(keys), how)
     return salted_join(rows, table, keys, how)
 
@@ -138,10 +136,15 @@ def tiled_join(
     """
     spark = left.sparkSession
     limit = tile_side(spark)
-    if hot_keys(right if right_census is None else right_census, keys, limit) is None:
-        return salted_join(left, right, keys, spread_by=left.columns, census=left_census)
-
-    left, right = checkpointed(left), checkpointed(right)
+    censuses = [
+        partial(hot_keys, left if left_census is None else left_census, keys),
+        partial(hot_keys, right if right_census is None else right_census, keys, limit),
+    ]
+    hot_left, hot_right = run_concurrently(spark, censuses)
+    if hot_right is None:
+        return _join_with_salts(left, right, keys, "inner", hot_left, left.columns)
+
+    left, right = measured(left), measured(right)
     hot_left, hot_right = hot_keys(left, keys, limit), hot_keys(right, keys, limit)
     tile = list(keys)
     if hot_left is not None:
@@ -156,6 +159,20 @@ def tiled_join(
     return left.join(right, tile).drop("_tile_row", "_tile_column")
 
 
+def _join_with_salts(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str,
+    hot: DataFrame | None,
+    spread_by: Sequence[str],
+) -> DataFrame:
+    if hot is None:
+        return rows.join(table, list(keys), how)
+    rows = scatter(rows, keys, hot, spread_by, "_salt")
+    return rows.join(replicate(table, keys, hot, "_salt"), [*keys, "_salt"], how).drop("_salt")
+
+
 def _with_salt_count(rows: DataFrame, keys: Sequence[str], hot: DataFrame) -> DataFrame:
     # Inside a struct null equals null, so a hot null key is split like any other.
     marked = rows.withColumn("_key", F.struct(*keys)).join(F.broadcast(hot), "_key", "left")

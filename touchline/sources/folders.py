@@ -3,7 +3,7 @@
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -30,6 +30,15 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def checkpointed_with(rows: DataFrame, *aggregates: Column) -> tuple[DataFrame, list]:
+    """``checkpointed`` rows, and the values of ``aggregates`` over them from the same pass."""
+    observation, names = Observation(), [f"value_{at}" for at in range(len(aggregates))]
+    named = (aggregate.alias(name) for aggregate, name in zip(aggregates, names, strict=True))
+    stored = checkpointed(rows.observe(observation, *named))
+    values = observation.get
+    return stored, [values[name] for name in names]
+
+
 def run_folder(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that no other run uses. It does not exist yet."""
     return f"{shared_folder(spark)}/touchline/{purpose}-{uuid.uuid4().hex}"

@@ -19,9 +19,9 @@ from touchline.functions.parsing import (
     split_sql,
     unquote_sql,
 )
+from touchline.operators.sizes import measured
 from touchline.operators.skew import lookup_join, use_all_cores
 from touchline.schema import EDITION_KEY, PLAYER_TYPES, quoted
-from touchline.sources.folders import checkpointed
 
 QUARANTINE_SCHEMA = "file_name string, line string, reason string"
 
@@ -47,7 +47,7 @@ class RosterFiles:
         # A name that a header repeats stands for its first column.
         once = "transform(names, (name, i) -> IF(array_position(names, name) = i + 1, name, NULL))"
         self.lines = use_all_cores(lines.select("file_name", "line"))
-        self.headers = checkpointed(
+        self.headers = measured(
             lines.groupBy("file_name")
             .agg(F.min_by("line", order).alias("header"))
             .withColumn("names", F.expr(unquote_sql(split_sql("header"))))
