@@ -18,6 +18,8 @@ LAYOUTS = {
     " a \n <b> b </b>c<i>d</i>": "a b cd",
     "<h1>a</h1>b<div>c</div><div>d<p>e<p>f</div>g": "a\n\nb\nc\nd\n\ne\n\nf\n\ng",
     "<p><b>a<br><p>b<br><br>c</br>d": "a\n\nb\n\nc\nd",
+    "<b><p>a</b>b</p>c": "ab\n\nc",
+    "<font><ol><li>a</font><li>b</ol>": "1. a\n2. b",
     "a</p>b</div>c": "a\n\nbc",
     "<h1>a<h2>b</h1>c": "a\n\nb\n\nc",
     "<pre>\n a\n\n  <b>b</b></pre>c  d": " a\n\n  b\n\nc d",
@@ -47,6 +49,23 @@ HIDDEN = [
     "<p style='color:red; DISPLAY : none !important'>x</p>",
     "<span style='visibility:hidden'>x<b>x</b></span>",
     "<dialog>x</dialog><svg><title/><desc>x</desc></svg>",
+    "<b><div hidden>x</b>x</div>",
+    "<a hidden><div>x</a></div>",
+    "<i class='big off'>x</i><style>/* } */ h1, .off { DISPLAY: none }</style>",
+    "<style>@import 'x'; #ad{display:none} .on{display:block}</style><i id=ad class=on>x</i>",
+    "<style>I{visibility:hidden!important}</style><i style='visibility:visible'>x</i>",
+]
+
+# Style sheets under which <i class="tab open"> shows, or might.
+NOT_HIDING = [
+    ".tab{display:none; display:inline}",
+    ".tab{display:none} .open{display:inline}",
+    ".tab{display:none} .tab.open{display:inline}",
+    ".tab{display:none} nav > .open{display:inline}",
+    ".tab{display:none} @media (min-width: 9em) { .tab{display:inline} }",
+    "@media print { .tab{display:none} }",
+    "nav .tab, .tab:empty, .TAB{display:none}",
+    "b::after{content:'} .tab{display:none}'}",
 ]
 
 VISIBLE_TAGS = "a b br caption dd div h1 li ol option p pre table tbody td th tr ul".split()
@@ -78,6 +97,22 @@ def test_content_can_show_inside_a_hiding_element():
     assert text_of("<p hidden>x<p>a<ul><li hidden>x<li>b") == "a\n\n* b"
 
 
+@pytest.mark.parametrize("css", NOT_HIDING)
+def test_text_stays_unless_a_rule_is_sure_to_hide_it(css):
+    assert text_of(f"<style>{css}</style><i class='tab open'>a</i>") == "a"
+
+
+def test_style_sheets_set_the_layout_unless_they_are_for_other_media():
+    page = "<style{}>i{{display:block; white-space:pre}}</style>a<i>b  c</i>"
+    assert text_of(page.format("")) == "a\nb  c"
+    assert text_of(page.format(" media=print")) == "ab c"
+
+
+@given(st.lists(st.sampled_from([*"{};:,.#*@!'\" >", "/*", "*/", "b", "display:none"])))
+def test_broken_style_sheets_hide_no_unrelated_text(pieces):
+    assert text_of(f"<style>{''.join(pieces)}</style><i>a</i>") == "a"
+
+
 @settings(max_examples=300, deadline=None)
 @given(TAG_SOUP)
 def test_no_arrangement_of_tags_loses_text(tags):

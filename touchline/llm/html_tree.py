@@ -1,7 +1,7 @@
 """Build the tree of a page's visible content from HTML as it is found on the web.
 
 Tags that HTML lets authors leave out are implied, and whatever a browser would not show is left
-out. Only ``style`` attributes are read; style sheets and scripts are not evaluated.
+out. Styles come from ``style`` attributes and the page's own style sheets. Scripts are not run.
 """
 
 import re
@@ -10,6 +10,8 @@ from collections.abc import Iterable
 from dataclasses import dataclass, field
 from html import unescape
 
+from touchline.llm.html_styles import StyleSheet
+
 # Element categories of the HTML standard.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 RAW_TEXT = frozenset("iframe noembed noframes noscript script style textarea title xmp".split())
@@ -28,6 +30,7 @@ BLOCKS = (HEADINGS | LISTS).union(
     "figure footer form header hgroup hr legend li listing main nav p pre search section summary "
     "table xmp".split()
 )
+FORMATTING = frozenset("a b big code em font i nobr s small strike strong tt u".split())
 FOREIGN = frozenset({"math", "svg"})
 # No tag inside one of these closes an element outside it.
 SCOPES = CELLS | {"button", "caption", "object", "table", "template"}
@@ -75,6 +78,8 @@ class Element:
     displayed: bool = True
     visible: bool = True
     preformatted: bool = False
+    # Its end tag came inside a block that it holds, so it closes with that block.
+    overdue: bool = False
 
     @property
     def folded(self) -> bool:
@@ -86,14 +91,21 @@ class TreeBuilder:
     """Parses a page into its ``root`` and ``title``, in time proportional to its length."""
 
     def __init__(self, html: str) -> None:
+        html = html.removeprefix("\N{BYTE ORDER MARK}").replace("\0", "")
+        html = html.replace("\r\n", "\n").replace("\r", "\n")
+        self._styles = StyleSheet()
+        self._read(html)
+        # A rule also holds for what stands before it, so a page with rules is read a second time.
+        if self._found_styles:
+            self._styles = self._found_styles
+            self._read(html)
+
+    def _read(self, html: str) -> None:
         self.root = Element("", {})
         self.title: str | None = None
         self._open = [self.root]
         self._depths = defaultdict(list)
-        html = html.removeprefix("\N{BYTE ORDER MARK}").replace("\0", "")
-        self._read(html.replace("\r\n", "\n").replace("\r", "\n"))
-
-    def _read(self, html: str) -> None:
+        self._found_styles = StyleSheet()
         position = 0
         while markup := MARKUP.search(html, position):
             self._add_text(_decoded(html[position : markup.start()]))
@@ -112,6 +124,9 @@ class TreeBuilder:
         stop = closing.start() if closing else len(html)
         if tag == "title" and self.title is None and not self._nearest(FOREIGN):
             self.title = " ".join(_decoded(html[start:stop]).split())
+        elif tag == "style" and not self._nearest({"template"}):
+            media = self._open[-1].attributes.get("media", "").strip().lower()
+            self._found_styles.add(html[start:stop], conditional=media not in ("", "all", "screen"))
         elif tag in PREFORMATTED:
             self._add_text(html[start:stop] if tag == "xmp" else _decoded(html[start:stop]))
         return stop
@@ -131,7 +146,7 @@ class TreeBuilder:
         if tag in BLOCKS:
             self._close_nearest({"p"}, SCOPES)
 
-        element = _styled(tag, source, parent=self._open[-1])
+        element = _styled(tag, source, self._open[-1], self._styles)
         if element.displayed:
             self._container().children.append(element)
         if tag in VOID or (source.endswith("/") and (tag in FOREIGN or self._nearest(FOREIGN))):
@@ -158,10 +173,18 @@ class TreeBuilder:
             self._close_nearest({tag}, {"table", "template"})
         elif tag == "template":
             self._close_nearest({tag}, ())
+        elif tag in FORMATTING or tag == "span":
+            self._end_inline(tag)
         elif not self._close_nearest(HEADINGS if tag in HEADINGS else {tag}, SCOPES) and tag == "p":
             self._start(tag, "")
             self._end(tag)
 
+    def _end_inline(self, tag: str) -> None:
+        """A misnested inline end tag neither breaks a block apart nor uncovers a hidden one."""
+        depth = self._nearest({tag})
+        if depth > self._nearest(SCOPES) and not self._close_nearest({tag}, BLOCKS):
+            self._open[depth].overdue = True
+
     def _add_text(self, text: str) -> None:
         parent = self._open[-1]
         if text and parent.displayed and parent.visible and not parent.folded:
@@ -182,7 +205,7 @@ class TreeBuilder:
         return True
 
     def _close_from(self, depth: int) -> None:
-        while len(self._open) > depth:
+        while len(self._open) > depth or self._open[-1].overdue:
             self._depths[self._open.pop().tag].pop()
 
 
@@ -190,15 +213,11 @@ def _decoded(text: str) -> str:
     return unescape(HUGE_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", text)) if "&" in text else text
 
 
-def _styled(tag: str, source: str, parent: Element) -> Element:
+def _styled(tag: str, source: str, parent: Element, styles: StyleSheet) -> Element:
     """An element with the attributes written in ``source``, and the way it is shown."""
     written = reversed(ATTRIBUTE.findall(source))
     attributes = {name.lower(): "".join(value) for name, *value in written}
-    style = {}
-    for declaration in filter(None, attributes.get("style", "").lower().split(";")):
-        name, _, value = declaration.partition(":")
-        style[name.strip()] = value.partition("!")[0].strip()
-
+    style = styles.style_of(tag, attributes)
     hidden = (
         tag in NOT_RENDERED
         or style.get("display", "none" if "hidden" in attributes else "") == "none"
