@@ -2,11 +2,15 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests import brute_force
 from tests.builders import frame, player, style, write_tables
 from tests.comparing import assert_same_table, rows, run_sql
+from touchline.functions.style import style_vector
 from touchline.operators import similarity
+from touchline.operators.grouping import last_per_key
+from touchline.operators.neighbours import NeighbourSearch
 from touchline.plans import similarity as similarity_plans
 from touchline.plans import similarity_sql, templates
 from touchline.plans.sql_fragments import VECTOR
@@ -76,6 +80,27 @@ def test_precomputed_neighbours_reach_their_recall(
     assert hits >= least_recall * len(exact)
 
 
+def test_compared_share_of_pairs_falls_as_the_pool_grows(spark, medium_dir, configure):
+    configure({CELL_SIZE: "400"})
+    players = read_table(spark, medium_dir, "players")
+    # Three pools, with one in 16, one in 4 and all of the players.
+    members = (
+        last_per_key(players, ["player_id"], ["fifa_version", "fifa_update"])
+        .withColumn("one_in", F.explode(F.lit([16, 4, 1])))
+        .where("pmod(xxhash64(player_id, one_in), one_in) = 0")
+        .withColumns({"position": F.expr("string(one_in)"), "vector": style_vector()})
+        .selectExpr("position", "player_id AS id", "vector")
+    )
+    search = NeighbourSearch(members, members, 21)
+    calibration = search.calibrate(0.95)
+    assert calibration.agg(F.min("estimated_recall")).first()[0] >= 0.95
+
+    exact, approximate = dict(rows(search.effort())), dict(rows(search.effort(calibration)))
+    assert exact["16"] > 1.2 * exact["4"] > 1.2**2 * exact["1"]
+    assert approximate["16"] > 1.5 * approximate["4"] > 1.5**2 * approximate["1"]
+    assert approximate["1"] < 0.05
+
+
 @pytest.mark.parametrize(("data", "rows_per_task"), [("small_dir", 100_000), ("awkward_dir", 10)])
 def test_refined_templates_equal_plain_kmeans(spark, request, configure, data, rows_per_task):
     data_dir = request.getfixturevalue(data)

@@ -2,13 +2,15 @@
 
 A crowded cell gets a handful of pivots, fitted on a sample of it, and each of its points moves to
 the child cell of the nearest pivot; this repeats until no cell is crowded. The planes halfway
-between pivots bound the cells, so a search can tell exactly which cells lie within a distance.
+between pivots bound the cells. Each plane is then pushed back until it touches the cell's own
+points, so a search can rule out cells that lie beyond a distance without ever losing a point.
 
 Points are rows of ``position``, an ``id`` that is unique within it, and a ``vector``.
 """
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from typing import Self
 
 import numpy as np
@@ -41,9 +43,10 @@ def pool_cell() -> Column:
 
 @dataclass(frozen=True)
 class CellIndex:
-    """Checkpointed ``points`` with their ``cell``, and the pivots of each level of splitting."""
+    """Checkpointed ``points`` with their ``cell``, the cells' ``sizes`` and each level's pivots."""
 
     points: DataFrame
+    sizes: DataFrame
     cell_count: int
     levels: tuple[DataFrame, ...]
 
@@ -56,12 +59,13 @@ class CellIndex:
         while True:
             is_crowded = F.col("count") > capacity
             sizes, (cell_count, crowded_count) = checkpointed_with(
-                points.groupBy("cell").count(), F.count("*"), F.count_if(is_crowded)
+                points.groupBy("cell", "position").count(), F.count("*"), F.count_if(is_crowded)
             )
             if not crowded_count:
-                return cls(points, cell_count, tuple(levels))
+                return cls(points, sizes, cell_count, tuple(levels))
             tasks = parallelism(points.sparkSession, crowded_count)
-            levels.append(_choose_pivots(points, sizes.where(is_crowded), capacity, tasks))
+            crowded = sizes.where(is_crowded).drop("position")
+            levels.append(_choose_pivots(points, crowded, capacity, tasks))
             points = checkpointed(map_cells(points, levels[-1], _to_nearest_child, points.schema))
 
     def locate(self, queries: DataFrame) -> DataFrame:
@@ -78,7 +82,7 @@ class CellIndex:
         distance to the cell, and is 0 for the query's own.
         """
         queries = queries.withColumns({"cell": pool_cell(), "reach": reach, "gap": F.lit(0.0)})
-        for pivots in self.levels:
+        for pivots in self._bounded_levels:
             queries = map_cells(queries, pivots, _to_children_in_reach, queries.schema)
         return queries
 
@@ -98,6 +102,11 @@ class CellIndex:
         hot = hot_keys(visits(queries.sample(sightings / limit, seed=0)), ["cell"], sightings)
         return shuffle_cells(visits(queries), self.points, function, schema, hot, self.cell_count)
 
+    @cached_property
+    def _bounded_levels(self) -> list[DataFrame]:
+        """The pivots with their clearances, which only an index that is searched pays for."""
+        return [_with_clearances(self.points, *level) for level in enumerate(self.levels, 1)]
+
 
 def _choose_pivots(points: DataFrame, crowded: DataFrame, capacity: int, tasks: int) -> DataFrame:
     """Pivots for the crowded cells. The sample only shapes the children; no point is lost."""
@@ -132,6 +141,37 @@ def _fit_pivots(sample: pa.Table) -> pa.Table:
     )
 
 
+def _with_clearances(points: DataFrame, depth: int, pivots: DataFrame) -> DataFrame:
+    """Add to each pivot of a level its child's ``clearances``, one for each pivot of the same cell.
+
+    A clearance is the least by which a point of the child is further, in squared distance, from
+    the other pivot than from its own. It is infinite for a child without points.
+    """
+    own = F.split_part("cell", F.lit("/"), F.lit(depth + 1)).try_cast("bigint").alias("own")
+    parent = F.substring_index("cell", "/", depth).alias("cell")
+    residents = points.select(parent, own, "id", "vector").where("own IS NOT NULL")
+    schema = "cell string, id bigint, clearances array<double>"
+    clearances = (
+        map_cells(residents, pivots, _least_clearances, schema)
+        .select("cell", "id", F.posexplode("clearances").alias("other", "clearance"))
+        .groupBy("cell", "id", "other")
+        .agg(F.min("clearance").alias("clearance"))
+        .groupBy("cell", "id")
+        .agg(F.expr("sort_array(collect_list(struct(other, clearance))).clearance AS clearances"))
+    )
+    return measured(pivots.join(clearances, ["cell", "id"]))
+
+
+def _least_clearances(rows: pa.RecordBatch, pivots: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    points, centres = _centred(rows, pivots)
+    own, distances = rows["own"].to_numpy(), vectors.relative_distances(points, centres)
+    scale = vectors.squared_norms(points) + vectors.squared_norms(centres).max()
+    to_own = distances[np.arange(len(rows)), own] + vectors.DOUBLE_PRECISION_SLACK * scale
+    distances -= to_own[:, None]
+    least = np.array([distances[own == at].min(0, initial=np.inf) for at in range(len(pivots))])
+    yield pivots.select(["cell", "id"]).append_column("clearances", vectors.as_lists(least))
+
+
 def _to_nearest_child(
     rows: pa.RecordBatch, pivots: pa.RecordBatch | None
 ) -> Iterator[pa.RecordBatch]:
@@ -155,10 +195,12 @@ def _to_children_in_reach(
     homes, home_of = np.unique(nearest, return_inverse=True)
     apart = np.linalg.norm(centres[homes, None] - centres, axis=2)[home_of]
 
-    # A child lies beyond the plane halfway between its pivot and the nearest one.
+    # A child lies beyond the plane halfway between its pivot and the nearest one, by its clearance.
     scale = vectors.squared_norms(points) + vectors.squared_norms(centres).max() + reach**2
     excess = distances - (distances.min(1) + vectors.DOUBLE_PRECISION_SLACK * scale)[:, None]
-    to_plane = np.divide(excess, 2 * apart, out=np.zeros_like(excess), where=excess > 0)
+    excess += vectors.as_matrix(pivots["clearances"]).T[nearest]
+    is_beyond = (excess > 0) & (apart > 0)
+    to_plane = np.divide(excess, 2 * apart, out=np.zeros_like(excess), where=is_beyond)
     gaps = np.maximum(to_plane, rows["gap"].to_numpy()[:, None])
 
     visits = np.argwhere(gaps <= reach[:, None])

@@ -8,6 +8,7 @@ members' mean, until nobody moves or ``ITERATIONS`` are used up. The result depe
 the seed, not on how the data are partitioned.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Self
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from touchline.functions.kmeans import kmeans, settle_points, transfer_points
-from touchline.functions.vectors import as_matrix
+from touchline.functions.vectors import DOUBLE_PRECISION_SLACK, as_matrix
 from touchline.operators.cells import CellIndex
 from touchline.operators.grouping import top_per_key
 from touchline.operators.neighbours import NeighbourSearch
@@ -65,7 +66,7 @@ class StyleClusters:
     def centroids(self) -> DataFrame:
         """Each cluster's ``centre``, and how many ``members`` of the pool are nearest to it."""
         centres = checkpointed(cluster_centres(self.styles, carry=["pool_size"]))
-        nearest = nearest_clusters(self.styles, centres)
+        nearest = _nearest_from_own_clusters(self.styles, centres)
         weights = self.styles.select("id", "position", "weight")
         counts = (
             nearest.join(weights, ["id", "position"])
@@ -88,10 +89,7 @@ def cluster_centres(points: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
 
 def nearest_clusters(points: DataFrame, centres: DataFrame) -> DataFrame:
     """``position, id, cluster``: the exact nearest centre of each point whose pool has centres."""
-    candidates = centres.selectExpr("position", "bigint(cluster) AS id", "centre AS vector")
-    shortlist = NeighbourSearch(points.select("position", "id", "vector"), candidates, 1).exact()
-    nearest = top_per_key(shortlist, ["query_id", "position"], ["distance", "id"], 1)
-    return nearest.selectExpr("position", "query_id AS id", "int(id) AS cluster")
+    return _nearest(points.select("position", "id", "vector"), centres)
 
 
 def cluster_peers(assignments: DataFrame, targets: DataFrame, group: str = "cluster") -> DataFrame:
@@ -138,6 +136,22 @@ def clustering_costs(
     )
 
 
+def _nearest_from_own_clusters(points: DataFrame, centres: DataFrame) -> DataFrame:
+    """``nearest_clusters``, looking no further than the centre of a point's present ``cluster``."""
+    squares = "zip_with(vector, centre, (rating, mean) -> pow(rating - mean, 2))"
+    to_own = F.expr(f"aggregate({squares}, 0D, (total, square) -> total + square)")
+    radius = F.coalesce(to_own * (1 + DOUBLE_PRECISION_SLACK), F.lit(math.inf)).alias("radius")
+    placed = salted_join(points, centres, ["cluster", "position"], "left", spread_by=["id"])
+    return _nearest(placed.select("position", "id", "vector", radius), centres)
+
+
+def _nearest(queries: DataFrame, centres: DataFrame) -> DataFrame:
+    candidates = centres.selectExpr("position", "bigint(cluster) AS id", "centre AS vector")
+    shortlist = NeighbourSearch(queries, candidates, 1).exact()
+    nearest = top_per_key(shortlist, ["query_id", "position"], ["distance", "id"], 1)
+    return nearest.selectExpr("position", "query_id AS id", "int(id) AS cluster")
+
+
 def _rating_sums(styles: DataFrame, keys: Sequence[str], *more: Column) -> DataFrame:
     sums = [F.expr(f"sum(double(weight) * get(vector, {i})) AS {s}") for i, s in enumerate(SUMS)]
     return styles.groupBy(*keys).agg(*sums, *more, F.sum("weight").alias("weight"))
@@ -175,7 +189,8 @@ def _settle_across_cells(fitted: DataFrame) -> DataFrame:
     moving = checkpointed(fitted.withColumns({"tag": F.col("position"), "position": trial}))
     settled = moving.limit(0)
     for _ in range(ITERATIONS):
-        nearest = nearest_clusters(moving, cluster_centres(moving.where("cluster < k")))
+        centres = checkpointed(cluster_centres(moving.where("cluster < k")))
+        nearest = _nearest_from_own_clusters(moving, centres)
         before = moving.withColumnRenamed("cluster", "old_cluster")
         after = checkpointed(before.join(nearest, ["id", "position"]))
         restless = measured(after.where("cluster != old_cluster").select("position").distinct())

@@ -6,7 +6,7 @@ an answer, and a cell returns only its hits, so the pairs of a pool are never bu
 
 import math
 from collections.abc import Iterator
-from functools import partial
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +17,7 @@ from touchline.functions import vectors
 from touchline.operators.cells import CellIndex
 from touchline.operators.cellwise import CellFunction
 from touchline.operators.grouping import top_per_key
+from touchline.operators.sizes import measured
 from touchline.operators.skew import lookup_join
 from touchline.sources.folders import checkpointed
 
@@ -29,17 +30,20 @@ class NeighbourSearch:
 
     The caller ranks them by distance, then id. A query's own cell gives an upper limit on the
     distance that matters, and the cells within that reach, or within a share of it, are searched.
+    Queries that bring a ``radius``, a squared distance that is sure to suffice, skip that step.
     """
 
     def __init__(self, queries: DataFrame, candidates: DataFrame, count: int):
         # Of candidates with equal vectors only the lowest ids can ever be among the nearest.
         alike = [F.xxhash64("vector"), "position", "vector"]
         index = CellIndex.build(top_per_key(candidates, alike, ["id"], count).drop("rank"), count)
-        queries = checkpointed(index.locate(queries)).withColumn("radius", F.lit(math.inf))
-        if index.levels:
-            narrow = partial(_narrow_radius, count=count)
-            queries = checkpointed(index.search(queries, narrow, queries.schema))
-        self._index, self._queries, self._count = index, queries, count
+        if "radius" not in queries.columns:
+            queries = queries.withColumn("radius", F.lit(math.inf))
+            if index.levels:
+                located = checkpointed(index.locate(queries))
+                narrow = partial(_narrow_radius, count=count)
+                queries = index.search(located, narrow, located.schema)
+        self._index, self._queries, self._count = index, checkpointed(queries), count
 
     def exact(self) -> DataFrame:
         """Search the whole reach, which misses no neighbour."""
@@ -51,11 +55,9 @@ class NeighbourSearch:
         It is measured by an exact search for a sample of each pool's queries, on which the share
         gives the ``estimated_recall``.
         """
-        drawn = [F.xxhash64("id"), "id"]
-        sample = top_per_key(self._queries, ["position"], drawn, CALIBRATION_QUERIES_PER_POOL)
-        hits = self._search(checkpointed(sample.drop("rank")), F.lit(1.0))
+        hits = self._search(self._sample, F.lit(1.0))
         truth = top_per_key(hits, ["query_id", "position"], ["distance", "id"], self._count)
-        return checkpointed(
+        return measured(
             truth.groupBy("position")
             .agg(F.sort_array(F.collect_list("reach_share")).alias("needs"))
             .withColumn("share", F.expr(f"needs[int(ceil({recall}D * (size(needs) - 1)))]"))
@@ -68,12 +70,35 @@ class NeighbourSearch:
 
     def within(self, calibration: DataFrame) -> DataFrame:
         """Search each pool as far as ``calibrate`` found necessary."""
-        queries = lookup_join(self._queries, calibration.select("position", "share"), ["position"])
+        queries = _with_share(self._queries, calibration)
         return self._search(queries, F.col("share")).drop("reach_share")
 
+    def effort(self, calibration: DataFrame | None = None) -> DataFrame:
+        """Per ``position``, the ``compared_share`` of all pairs of a query and a candidate.
+
+        It is estimated on the sample, for ``within`` a calibration or else for ``exact``.
+        """
+        sample = self._sample.withColumn("share", F.lit(1.0))
+        if calibration is not None:
+            sample = _with_share(self._sample, calibration)
+        sizes = self._index.sizes
+        return (
+            self._index.visit(sample, _reach(F.col("share")))
+            .join(sizes, ["cell", "position"])
+            .groupBy("position")
+            .agg((F.sum("count") / F.count_distinct("id")).alias("compared"))
+            .join(sizes.groupBy("position").agg(F.sum("count").alias("candidates")), "position")
+            .selectExpr("position", "compared / candidates AS compared_share")
+        )
+
+    @cached_property
+    def _sample(self) -> DataFrame:
+        drawn = [F.xxhash64("id"), "id"]
+        sample = top_per_key(self._queries, ["position"], drawn, CALIBRATION_QUERIES_PER_POOL)
+        return checkpointed(sample.drop("rank"))
+
     def _search(self, queries: DataFrame, share: Column) -> DataFrame:
-        reach = F.nanvl(F.sqrt("radius") * share, F.lit(math.inf))
-        visits = partial(self._index.visit, reach=reach)
+        visits = partial(self._index.visit, reach=_reach(share))
         find = partial(_find_hits, count=self._count)
         return self._index.search(queries, find, HIT_SCHEMA, visits)
 
@@ -104,6 +129,15 @@ def links_within(points: DataFrame, radius: float) -> DataFrame:
     return _search_radius(points, radius, _find_links, "low bigint, high bigint")
 
 
+def _with_share(queries: DataFrame, calibration: DataFrame) -> DataFrame:
+    shares = calibration.select("position", "share")
+    return lookup_join(queries, shares, ["position"], part_of=calibration)
+
+
+def _reach(share: Column) -> Column:
+    return F.nanvl(F.sqrt("radius") * share, F.lit(math.inf))
+
+
 def _search_radius(points: DataFrame, radius: float, find: CellFunction, schema: str) -> DataFrame:
     index = CellIndex.build(points.select("position", "id", "vector"))
     queries = index.points.withColumns({"home": F.col("cell"), "radius": F.lit(float(radius))})

@@ -48,7 +48,8 @@ def all_most_similar(
 ) -> tuple[DataFrame, DataFrame]:
     """The ranks of ``most_similar`` for everyone, and each position's ``estimated_recall``.
 
-    Every pool is searched just far enough to find about ``recall`` of its true neighbours.
+    Every pool is searched just far enough to find about ``recall`` of its true neighbours. The
+    ``compared_share`` beside the recall says how many of the pool's pairs that takes.
     """
     members = checkpointed(pool_members(roster).withColumnRenamed("player_id", "id"))
     # One more than asked for, because a target finds itself.
@@ -56,7 +57,8 @@ def all_most_similar(
     calibration = search.calibrate(recall)
     hits = search.within(calibration).where("id != query_id")
     hits = hits.withColumnsRenamed({"query_id": "target_id", "id": "player_id"})
-    return _rank(hits, count), calibration.select("position", "estimated_recall")
+    report = calibration.drop("share").join(search.effort(calibration), "position", "left")
+    return _rank(hits, count), report
 
 
 def most_similar_scaled(
