@@ -82,6 +82,19 @@ def test_a_third_of_the_rows_in_one_group_with_small_blocks(spark, tight_limits)
     assert rows(found) == plain_groups(records)
 
 
+def test_a_tight_group_is_counted_and_its_fringe_is_verified(spark):
+    draw = np.random.default_rng(3)
+    tight = at_cosine(np.ones((300, 32)), 0.998, draw)
+    fringe = [at_cosine(np.ones((15, 32)), cosine, draw) for cosine in (0.9949, 0.9951, 0.982)]
+    records = labelled(np.vstack([tight, tight[:10], *fringe, draw.normal(size=(50, 32))]))
+    other_label = [(1000 + place, vector, 1) for place, vector, _ in records[:40]]
+    longer = [(2000 + place, [*vector, 0.0], 0) for place, vector, _ in records[:5]]
+    records += other_label + longer
+    settings = IndexSettings(pivots=40, permutation_length=6, block_rows=30)
+    found = embedding_groups(frame(spark, records, EMBEDDINGS), settings=settings)
+    assert rows(found) == plain_groups(records)
+
+
 def test_query_matches_brute_force(spark, small_dir):
     records = rows(queries.read_corpus_table(spark, small_dir, "embeddings"))
     assert rows(queries.embedding_near_dedup(spark, small_dir)) == plain_groups(records)

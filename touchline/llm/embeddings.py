@@ -4,6 +4,10 @@ A vector is described by its nearest pivots in order. Close vectors see nearly t
 candidates are the vectors that meet in an inverted pivot list and share enough pivots. Only they
 are verified by cosine. Pairs never leave the task that finds them: it reports how many links each
 vector has and one leader for it, so a large group of copies yields no more rows than it has.
+
+The vectors within half the link angle of their first pivot are its core. By the triangle
+inequality all of them link with each other, so they are counted, and verified one by one only
+against vectors outside it. A huge group of near copies thus costs its size, not the square of it.
 """
 
 import math
@@ -22,7 +26,8 @@ from pyspark.sql.types import StructType
 from touchline.functions.vectors import lowest_connected
 from touchline.llm.linking import BLOCK_ROWS, in_block_pairs, with_component_ids
 from touchline.operators.batches import Batches, map_batches
-from touchline.operators.skew import salted_join
+from touchline.operators.sizes import measured
+from touchline.operators.skew import lookup_join, salted_join
 from touchline.session import parallelism
 from touchline.sources.folders import checkpointed
 
@@ -32,6 +37,8 @@ PIVOT_SPACING = 3
 # A list is named by at most this many pivots, which together fit into one 64-bit number.
 MAX_LIST_DEPTH = 4
 VECTORS_AT_ONCE = 2048
+# Keeps rounding from drawing a vector at the very edge into a core.
+CORE_MARGIN = 1e-9
 
 
 @dataclass(frozen=True)
@@ -59,14 +66,20 @@ class PivotIndex:
 
     @classmethod
     def fit(cls, sample: np.ndarray, min_cosine: float, settings: IndexSettings) -> Self:
-        """Choose well-spaced pivots among unit vectors, and measure what linked vectors share."""
+        """Choose well-spaced pivots for unit vectors, and measure what linked vectors share.
+
+        A pivot lies in the middle of a sampled vector and its near copies.
+        """
         too_close = math.cos(min(PIVOT_SPACING * math.acos(min_cosine), math.pi / 3))
         free, chosen = np.ones(len(sample), bool), []
         while free.any() and len(chosen) < settings.pivots:
-            chosen.append(free.argmax())
-            free &= sample @ sample[chosen[-1]] < too_close
-            free[chosen[-1]] = False
-        index = cls(sample[chosen], min(settings.permutation_length, len(chosen)), min_shared=1)
+            drawn = free.argmax()
+            cosines = sample @ sample[drawn]
+            cosines[drawn] = math.inf
+            middle = sample[cosines >= max(min_cosine, too_close)].sum(axis=0)
+            chosen.append(middle / np.linalg.norm(middle))
+            free &= cosines < too_close
+        index = cls(np.array(chosen), min(settings.permutation_length, len(chosen)), min_shared=1)
 
         own, of_twin = index.permutations(sample), index.permutations(_turned(sample, min_cosine))
         shared = (own[:, :, None] == of_twin[:, None, :]).sum(axis=(1, 2))
@@ -80,6 +93,11 @@ class PivotIndex:
         order = np.take_along_axis(remoteness, nearest, axis=1).argsort(axis=1)
         return np.take_along_axis(nearest, order, axis=1).astype(np.int32)
 
+    def cores(self, units: np.ndarray, first: np.ndarray, min_cosine: float) -> pa.Array:
+        """Each vector's ``first`` pivot if it lies within half the link angle, and else null."""
+        cosines = (units * self.pivots[first]).sum(axis=1)
+        return pa.array(first, mask=cosines < math.sqrt((1 + min_cosine) / 2) + CORE_MARGIN)
+
     def list_depth(self, vectors: int, block_rows: int) -> int:
         """How many pivots must name a list to keep it short. The candidates stay the same."""
         deepest = min(self.min_shared, MAX_LIST_DEPTH)
@@ -101,7 +119,10 @@ class PivotIndex:
         return F.array(*(reduce(lambda name, pivot: name * base + pivot, own) for own in pivots))
 
     def candidates(self, left: pa.Table, right: pa.Table) -> np.ndarray:
-        """Which pairs of postings share enough pivots, and meet in the first list that has both."""
+        """Which pairs of postings share enough pivots, and meet in the first list that has both.
+
+        Pairs within one core are left out.
+        """
         listed = np.zeros((len(self.pivots), len(right)), np.uint8)
         listed[_matrix(right["permutation"]), np.arange(len(right))[:, None]] = 1
         lists = left["list"].to_numpy()
@@ -113,7 +134,9 @@ class PivotIndex:
             shared_so_far += listed[pivot] * (pivot <= last_of_list)[:, None]
         first_meeting = shared_so_far == left["depth"].to_numpy()[:, None]
         same_list = lists[:, None] == right["list"].to_numpy()
-        return same_list & first_meeting & (shared >= self.min_shared)
+        left_core, right_core = (side["core"].fill_null(-1).to_numpy() for side in (left, right))
+        same_core = (left_core[:, None] == right_core) & (right_core >= 0)
+        return same_list & first_meeting & ~same_core & (shared >= self.min_shared)
 
 
 def embedding_groups(
@@ -161,7 +184,7 @@ def embedding_groups(
 
 
 def _search(nodes: DataFrame, min_cosine: float, settings: IndexSettings) -> DataFrame:
-    """For each ``node`` and pair of blocks, the ``linked_rows`` found there and a ``leader``."""
+    """Per ``node`` and core or pair of blocks, the ``linked_rows`` there and a ``leader``."""
     schema = "node bigint, leader bigint, linked_rows bigint"
     total, most = nodes.groupBy("label").count().agg(F.sum("count"), F.max("count")).first()
     if not total:
@@ -171,24 +194,34 @@ def _search(nodes: DataFrame, min_cosine: float, settings: IndexSettings) -> Dat
     # Short lists share a shelf, so that a call into Python gets a few hundred postings.
     shelves = math.ceil(most * index.length**depth / settings.block_rows)
     bucket = ["label", "width", "shelf"]
+    vectors = nodes.drop("content", "first_id").withColumn("width", F.size("embedding"))
+    described = checkpointed(_with_permutations(vectors, index, min_cosine))
     postings = (
-        checkpointed(_with_permutations(nodes.drop("content", "first_id"), index))
-        .withColumn("ascending", F.sort_array("permutation"))
+        described.withColumn("ascending", F.sort_array("permutation"))
         .withColumn("list", F.explode(index.lists(F.col("ascending"), depth)))
         .withColumn("shelf", F.pmod(F.xxhash64("list"), F.lit(shelves)))
-        .withColumns({"width": F.size("embedding"), "depth": F.lit(depth)})
+        .withColumn("depth", F.lit(depth))
         .drop("ascending")
     )
     tile = {"low_block": F.least("block", "partner"), "high_block": F.greatest("block", "partner")}
     return (
-        in_block_pairs(postings, bucket, settings.block_rows)
+        in_block_pairs(postings, bucket, settings.block_rows, clique="core")
         .withColumns(tile)
         .repartition(parallelism(nodes.sparkSession), *bucket, *tile)
         .groupBy(*bucket, *tile)
         .applyInArrow(lambda postings: _verify(postings, index, min_cosine), schema)
+        .unionByName(_links_within_cores(described))
     )
 
 
+def _links_within_cores(described: DataFrame) -> DataFrame:
+    core = ["label", "width", "core"]
+    members = described.where("core IS NOT NULL").select(*core, "node", "copies")
+    totals = F.min("node").alias("leader"), F.sum("copies").alias("size")
+    counted = lookup_join(members, measured(members.groupBy(*core).agg(*totals)), core)
+    return counted.selectExpr("node", "leader", "size - copies AS linked_rows")
+
+
 def _sample(nodes: DataFrame, total: int, size: int) -> np.ndarray:
     draw = F.col("content.half_0")
     likely = nodes.where(F.pmod(draw, F.lit(total)) < 2 * size)
@@ -196,16 +229,18 @@ def _sample(nodes: DataFrame, total: int, size: int) -> np.ndarray:
     return _units(vectors.combine_chunks())
 
 
-def _with_permutations(nodes: DataFrame, index: PivotIndex) -> DataFrame:
+def _with_permutations(nodes: DataFrame, index: PivotIndex, min_cosine: float) -> DataFrame:
     def describe(batches: Batches) -> Batches:
         for batch in batches:
             for start in range(0, len(batch), VECTORS_AT_ONCE):
                 lot = batch.slice(start, VECTORS_AT_ONCE)
-                nearest = index.permutations(_units(lot["embedding"], index.pivots.shape[1]))
+                units = _units(lot["embedding"], index.pivots.shape[1])
+                nearest = index.permutations(units)
                 column = pa.FixedSizeListArray.from_arrays(nearest.ravel(), index.length)
-                yield lot.append_column("permutation", column.cast(pa.list_(pa.int32())))
+                lot = lot.append_column("permutation", column.cast(pa.list_(pa.int32())))
+                yield lot.append_column("core", index.cores(units, nearest[:, 0], min_cosine))
 
-    schema = StructType([*nodes.schema, *StructType.fromDDL("permutation array<int>")])
+    schema = StructType([*nodes.schema, *StructType.fromDDL("permutation array<int>, core int")])
     return map_batches(nodes, describe, schema)
 
 

@@ -2,33 +2,41 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.operators.components import connected_components
+from touchline.operators.sizes import measured
 from touchline.operators.skew import lookup_join, salted_join
 from touchline.sources.folders import checkpointed
 
 BLOCK_ROWS = 1024
 
 
-def in_block_pairs(postings: DataFrame, bucket: Sequence[str], block_rows: int) -> DataFrame:
+def in_block_pairs(
+    postings: DataFrame, bucket: Sequence[str], block_rows: int, clique: str | None = None
+) -> DataFrame:
     """Deal the ``node``s of each bucket into blocks, and repeat each for every ``partner`` block.
 
     Two nodes meet where the ``block`` of each is the ``partner`` of the other. A crowded bucket is
     thus compared in full, by many tasks that each see about ``block_rows`` nodes on either side.
+
+    Nodes with the same non-null value in the column ``clique`` are known to link and need not meet.
+    The largest clique of a crowded bucket gets blocks of its own, which meet only the other blocks.
     """
-    crowded = (
-        postings.groupBy(*bucket)
-        .agg(F.ceil(F.count("*") / block_rows).alias("blocks"))
-        .where("blocks > 1")
-    )
-    blocks = F.coalesce("blocks", F.lit(1))
+    own = F.col(clique) if clique else F.lit(None).cast("int")
+    crowded = measured(_crowded_buckets(postings, bucket, block_rows, own))
+    apart = own == F.col("largest")
+    blocks, clique_blocks = F.coalesce("blocks", F.lit(1)), F.coalesce("clique_blocks", F.lit(0))
+    draw = F.xxhash64("node")
+    block = F.when(apart, blocks + F.pmod(draw, clique_blocks)).otherwise(F.pmod(draw, blocks))
+    partners = F.when(apart, blocks).otherwise(blocks + clique_blocks)
     return (
-        lookup_join(postings, checkpointed(crowded), bucket, "left")
-        .withColumn("block", F.pmod(F.xxhash64("node"), blocks))
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), blocks - 1)))
-        .drop("blocks")
+        lookup_join(postings, crowded, bucket, "left")
+        .where(partners > 0)
+        .withColumn("block", block)
+        .withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
+        .drop("largest", "blocks", "clique_blocks")
     )
 
 
@@ -42,3 +50,23 @@ def with_component_ids(nodes: DataFrame, links: DataFrame) -> DataFrame:
     return nodes.join(named.select("node", "component_id"), "node", "left").withColumn(
         "component_id", F.coalesce("component_id", "first_id")
     )
+
+
+def _crowded_buckets(
+    postings: DataFrame, bucket: Sequence[str], block_rows: int, clique: Column
+) -> DataFrame:
+    """Each one's ``largest`` clique, its ``clique_blocks``, and the ``blocks`` for the rest."""
+    return (
+        postings.select(*bucket, clique.alias("clique"))
+        .groupBy(*bucket, "clique")
+        .agg(F.count("*").alias("nodes"), F.count("clique").alias("members"))
+        .groupBy(*bucket)
+        .agg(F.sum("nodes").alias("nodes"), F.max(F.struct("members", "clique")).alias("top"))
+        .where(F.col("nodes") > block_rows)
+        .select(
+            *bucket,
+            F.col("top.clique").alias("largest"),
+            F.ceil(F.col("top.members") / block_rows).alias("clique_blocks"),
+            F.ceil((F.col("nodes") - F.col("top.members")) / block_rows).alias("blocks"),
+        )
+    )
