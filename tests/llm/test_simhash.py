@@ -63,6 +63,33 @@ def test_no_link_is_lost_in_crowded_or_fine_cells(spark, monkeypatch, distance,
     assert set(rows(simhash.fingerprint_links(table, distance, block_rows=20))) == expected
 
 
+def test_a_dense_group_is_cut_instead_of_being_compared_in_full(spark):
+    # Near copies of one text differ in the few bits that its shingles leave undecided.
+    flips = np.random.default_rng(2).random((6000, 24)) < 0.12
+    nodes = np.unique(flips @ (1 << 2 * np.arange(24)))
+    table = spark.createDataFrame(pa.table({"node": nodes}))
+
+    def largest_cell(block_rows):
+        sizes = simhash.fingerprint_cells(table, block_rows=block_rows).groupBy("cell").count()
+        return max(size for _, size in rows(sizes))
+
+    assert largest_cell(block_rows=120) <= 120 < largest_cell(block_rows=len(nodes)) / 5
+    low, high = np.nonzero(np.triu(np.bitwise_count(nodes[:, None] ^ nodes) <= 2, 1))
+    expected = set(zip(nodes[low].tolist(), nodes[high].tolist(), strict=True))
+    assert set(rows(simhash.fingerprint_links(table, block_rows=120).distinct())) == expected
+
+
+def test_packed_rows_are_discarded_by_their_largest_difference(spark):
+    draw = np.random.default_rng(3)
+    left = draw.integers(0, 65, (640, simhash.PIVOTS))
+    right = (left + draw.integers(-2, 3, left.shape)).clip(0, 64)
+    right[np.arange(640), np.arange(640) % simhash.PIVOTS] = draw.integers(0, 65, 640)
+    pairs = spark.createDataFrame(pa.table({"left": list(left), "right": list(right)}))
+    packed = pairs.withColumns({side: simhash._packed(pairs[side]) for side in pairs.columns})
+    found = packed.select(simhash._differ_by_at_most(packed.left, packed.right, 2)).collect()
+    assert [close for (close,) in found] == (abs(left - right).max(axis=1) <= 2).tolist()
+
+
 def test_exactly_one_whole_row_of_each_group_stays(spark):
     records = [*with_odd_rows(near_copies()), (None, near_copies()[0]), *[(90, "same")] * 50]
     docs = with_clashing_columns(documents(spark, records))

@@ -7,12 +7,14 @@ between their rows. Pairs that fail this test are discarded, and the survivors a
 The table also says which rows need to meet at all. The first pivots form a ladder in which each
 rung flips two more bits, so the step from one distance to the next depends on those two bits
 alone. Fingerprints within r bits differ in at most r steps. With the steps cut into sections,
-they agree on all but r sections, and that is an equality on which Spark can join. No link is lost.
+they agree on all but r sections, and that is an equality on which Spark can join. A cell that a
+large group of near copies crowds is cut again by the steps that it left open. No link is lost.
 """
 
 import math
 import random
-from itertools import combinations, islice, repeat
+from functools import reduce
+from itertools import batched, combinations, islice, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -20,12 +22,14 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchline.llm.columns import or_empty
+from touchline.llm.columns import constant_array, or_empty
 from touchline.llm.linking import BLOCK_ROWS, in_block_pairs, with_component_ids
 from touchline.llm.rows import row_key, take_rows
 from touchline.llm.text_batches import map_texts, with_arrays
 from touchline.operators.batches import Batches
-from touchline.operators.skew import salted_join
+from touchline.operators.sizes import known_size, measured
+from touchline.operators.skew import lookup_join, salted_join
+from touchline.session import parallelism
 from touchline.sources.folders import checkpointed
 
 SHINGLE_WORDS = 3
@@ -40,6 +44,8 @@ STEP_AGREEMENT = 3 / 8
 # Sections are added until a cell holds about this many unrelated fingerprints.
 CELL_ROWS = 32
 MAX_CELLS_PER_FINGERPRINT = 64
+# Distances are packed into 64-bit words, a byte each. The byte with the sign stays free.
+DISTANCES_PER_WORD = 7
 
 
 def simhash_groups(
@@ -88,30 +94,53 @@ def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
     return np.packbits(2 * ones > total).view(np.int64).item()
 
 
-def fingerprint_links(
+def fingerprint_cells(
     nodes: DataFrame, max_distance: int = MAX_DISTANCE, block_rows: int = BLOCK_ROWS
 ) -> DataFrame:
-    """The pairs ``low, high`` of distinct fingerprints, given as ``node``, that are close enough.
+    """Each ``node`` with its ``packed`` pivot distances, once for every ``cell`` that it is in.
 
-    A pair comes once for every cell that the two share.
+    Fingerprints within ``max_distance`` bits share a cell. Cells of over ``block_rows`` nodes are
+    cut for as long as that leaves fewer pairs in such cells.
     """
     if not 0 <= max_distance < LADDER_STEPS:
         raise ValueError(f"The distance must be from 0 to {LADDER_STEPS - 1}: {max_distance}")
     to_pivots = (F.bit_count(F.col("node").bitwiseXOR(pivot)) for pivot in _pivots())
     table = nodes.select("node", F.array(*to_pivots).cast("array<tinyint>").alias("distances"))
-    cells = _cells(F.col("distances"), _section_count(nodes.count(), max_distance), max_distance)
-    postings = checkpointed(table).withColumn("cell", F.explode(cells))
+    table = measured(table.withColumn("packed", _packed(F.col("distances"))))
+    cells = _cells(_section_count(known_size(table).rows, max_distance), max_distance)
+    postings, settled = table.select("*", F.inline(cells)), []
+    crowded, pairs = _crowded_cells(postings, max_distance, block_rows)
+    while pairs:
+        inside = lookup_join(postings, crowded, ["cell"], "left_semi")
+        finer = checkpointed(inside.select(*table.columns, F.inline(_finer_cells(max_distance))))
+        still_crowded, pairs_left = _crowded_cells(finer, max_distance, block_rows)
+        if pairs_left >= pairs:
+            break
+        settled.append(lookup_join(postings, crowded, ["cell"], "left_anti"))
+        postings, crowded, pairs = finer, still_crowded, pairs_left
+    return reduce(DataFrame.unionByName, settled, postings).drop("distances", "open")
+
+
+def fingerprint_links(
+    nodes: DataFrame, max_distance: int = MAX_DISTANCE, block_rows: int = BLOCK_ROWS
+) -> DataFrame:
+    """The pairs ``low, high`` of distinct fingerprints, given as ``node``, that are close enough.
+
+    A pair comes once for every cell that the two share.
+    """
+    postings = fingerprint_cells(nodes, max_distance, block_rows)
     postings = in_block_pairs(postings, ["cell"], block_rows)
 
-    low = postings.selectExpr("cell", "block", "partner", "node AS low", "distances AS of_low")
+    low = postings.selectExpr("cell", "block", "partner", "node AS low", "packed AS of_low")
     high = postings.selectExpr(
-        "cell", "partner AS block", "block AS partner", "node AS high", "distances AS of_high"
+        "cell", "partner AS block", "block AS partner", "node AS high", "packed AS of_high"
     )
-    differences = (F.abs(F.col("of_low")[at] - F.col("of_high")[at]) for at in range(PIVOTS))
+    tile, tasks = ["cell", "block", "partner"], parallelism(nodes.sparkSession)
+    low, high = (side.repartition(tasks, *tile) for side in (low, high))
     return (
-        low.join(high, ["cell", "block", "partner"])
+        low.join(high, tile)
         .where("low < high")
-        .where(F.greatest(*differences) <= max_distance)
+        .where(_differ_by_at_most(F.col("of_low"), F.col("of_high"), max_distance))
         .where(F.bit_count(F.col("low").bitwiseXOR(F.col("high"))) <= max_distance)
         .select("low", "high")
     )
@@ -146,6 +175,29 @@ def _pivots() -> list[int]:
     return np.array(pivots, np.uint64).view(np.int64).tolist()
 
 
+def _packed(distances: Column) -> Column:
+    words = (
+        sum(F.shiftleft(distances[at].cast("long"), 8 * byte) for byte, at in enumerate(pivots))
+        for pivots in batched(range(PIVOTS), DISTANCES_PER_WORD)
+    )
+    return F.array(*words)
+
+
+def _differ_by_at_most(left: Column, right: Column, limit: int) -> Column:
+    """Whether the largest difference between two packed rows of distances is within ``limit``.
+
+    In each byte, 128 + limit plus or minus the difference keeps its top bit just if that holds. So
+    one word tests several pivots at once.
+    """
+    each_byte = int.from_bytes([1] * DISTANCES_PER_WORD)
+    top_bits, allowance = F.lit(128 * each_byte), F.lit((128 + limit) * each_byte)
+    kept = top_bits
+    for word in range(math.ceil(PIVOTS / DISTANCES_PER_WORD)):
+        difference = left[word] - right[word]
+        kept = kept.bitwiseAND(allowance + difference).bitwiseAND(allowance - difference)
+    return kept == top_bits
+
+
 def _section_count(fingerprints: int, max_distance: int) -> int:
     """More sections make smaller cells and more of them. The links found are the same."""
     sections = max_distance + 1
@@ -158,11 +210,37 @@ def _section_count(fingerprints: int, max_distance: int) -> int:
     return sections
 
 
-def _cells(distances: Column, sections: int, max_distance: int) -> Column:
-    """A hash of the remaining steps for each way to leave out ``max_distance`` sections."""
-    steps = [distances[rung + 1] - distances[rung] for rung in range(LADDER_STEPS)]
+def _step(rung: Column | int) -> Column:
+    return F.col("distances")[rung + 1] - F.col("distances")[rung]
+
+
+def _cells(sections: int, max_distance: int) -> Column:
+    """For each way to leave ``max_distance`` sections ``open``, a hash of the remaining steps."""
+    steps = [_step(rung) for rung in range(LADDER_STEPS)]
     cells = []
     for way, left_out in enumerate(combinations(range(sections), max_distance)):
-        remaining = (step for rung, step in enumerate(steps) if rung % sections not in left_out)
-        cells.append(F.xxhash64(F.lit(way), *remaining))
+        rungs = [rung for rung in range(LADDER_STEPS) if rung % sections in left_out]
+        remaining = (step for rung, step in enumerate(steps) if rung not in rungs)
+        cell = F.xxhash64(F.lit(way), *remaining)
+        cells.append(F.struct(cell.alias("cell"), constant_array(rungs, "int").alias("open")))
     return F.array(*cells)
+
+
+def _crowded_cells(postings: DataFrame, max_distance: int, limit: int) -> tuple[DataFrame, float]:
+    """The cells of over ``limit`` nodes that can still be cut, and the ordered pairs in them."""
+    sizes = postings.where(F.size("open") > max_distance).groupBy("cell").count()
+    crowded = measured(sizes.where(F.col("count") > limit))
+    if not known_size(crowded).rows:
+        return crowded, 0.0
+    return crowded, crowded.agg(F.sum(F.pow("count", 2))).first()[0]
+
+
+def _finer_cells(max_distance: int) -> Column:
+    """In a cell, linked fingerprints agree on one of ``max_distance + 1`` sets of open steps."""
+
+    def close(part: int) -> Column:
+        rungs = F.filter("open", lambda _, at: at % (max_distance + 1) == part)
+        cell = F.xxhash64("cell", F.lit(part), F.transform(rungs, _step))
+        return F.struct(cell.alias("cell"), F.array_except("open", rungs).alias("open"))
+
+    return F.array(*map(close, range(max_distance + 1)))
