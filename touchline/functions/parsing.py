@@ -22,8 +22,12 @@ ANY_DOUBLE = "any_double"
 
 
 def split_sql(line: str) -> str:
-    """SQL for the array of a CSV line's fields, each still in its quotes."""
-    return f"regexp_extract_all(concat({line}, ','), r'{FIELD}')"
+    """SQL for the array of a CSV line's fields, each still in its quotes.
+
+    Only lines with a quote pay for the pattern.
+    """
+    by_pattern = f"regexp_extract_all(concat({line}, ','), r'{FIELD}')"
+    return f"""IF(contains({line}, '"'), {by_pattern}, split({line}, ','))"""
 
 
 def unquote_sql(fields: str) -> str:
