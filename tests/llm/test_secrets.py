@@ -24,7 +24,7 @@ BASE_PATTERNS = {
 
 def base_spans(text):
     spans = [
-        (kind, *match.span(2))
+        (kind, *match.span())
         for kind, (pattern, least) in BASE_PATTERNS.items()
         for match in re.finditer(pattern, text or "")
         if len(match[2]) >= least
@@ -56,6 +56,14 @@ def test_base_spans_match_brute_force(spark, tmp_path):
         assert hashlib.sha256(base.encode()).hexdigest() == digest
 
 
+def test_an_assignment_is_reported_from_its_name_on(spark, tmp_path):
+    docs = documents(spark, [(1, f'😀 Token = "{HEX}" secret=abc')])
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    spans = "assign:2:35,hex:11:35"
+    found = queries.secret_scan(spark, str(tmp_path)).select("spans", "base_sha256")
+    assert rows(found) == [(spans, hashlib.sha256(spans.encode()).hexdigest())]
+
+
 def test_ownership_tells_examples_from_live_credentials(spark, any_limits):
     records = [
         *((at, f"{ACCESS} and {COPIED}", f"owner{at % 30}") for at in range(90)),

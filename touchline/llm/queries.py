@@ -43,14 +43,17 @@ def simhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's secrets as ``kind:start:end``, counted by kind and by verdict."""
+    """Each document's secrets as ``kind:start:end``, counted by kind and by verdict.
+
+    A span is the whole match, so that of an assignment begins at its name.
+    """
 
     def count(field: str, value: str) -> Column:
         matching = F.filter("spans", lambda span: span[field] == value)
         return F.size(matching).cast("long").alias(f"n_{value}")
 
     def listed(spans: Column) -> Column:
-        names = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        names = F.transform(spans, lambda own: F.concat_ws(":", own.kind, own.match_start, own.end))
         return F.concat_ws(",", names)
 
     base_spans = F.filter("spans", lambda span: span.kind != OWNED.kind)
