@@ -1,12 +1,13 @@
 """The NumPy helpers agree with their definitions, on ties and on extreme ratings too."""
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
 
 from tests.brute_force import cost, distances
-from touchline.functions import vectors
+from touchline.functions import nearest, vectors
 from touchline.functions.kmeans import kmeans, transfer_points
 
 ratings = st.sampled_from([0, 1, 2, 50, 51, 99, -7, 2**24, 2**24 + 1])
@@ -32,6 +33,41 @@ def test_nearest_centres_breaks_ties_towards_the_first(points, centres):
     assert vectors.nearest_centres(points, centres).tolist() == expected.tolist()
 
 
+@thorough
+@given(matrices, matrices)
+def test_grouped_centres_give_the_nearest_in_any_order_of_offers(points, centres):
+    found, everyone = nearest.NearestCentres.of(points), np.arange(len(points))
+    labels = np.arange(len(centres))
+    with pytest.MonkeyPatch.context() as patch:
+        for limit in ("CENTRES_PER_GROUP", "SAMPLE_PER_GROUP", "MIN_POINTS_FOR_GROUPS"):
+            patch.setattr(nearest, limit, 2)
+        for lot in (labels[1::2], labels[::2]):
+            found.offer(everyone, lot, centres[lot])
+    assert found.labels.tolist() == distances(points, centres).argmin(1).tolist()
+
+
+def test_most_groups_of_centres_are_ruled_out_without_losing_the_nearest(monkeypatch):
+    random, pairs, close_pairs = np.random.default_rng(0), [], vectors.close_pairs
+    points, centres = random.integers(0, 99, (2500, 4)), random.uniform(0, 99, (8000, 4))
+
+    def count_and_compare(queries, candidates, *limits):
+        pairs.append(len(queries) * len(candidates))
+        return close_pairs(queries, candidates, *limits)
+
+    monkeypatch.setattr(vectors, "close_pairs", count_and_compare)
+    found = nearest.NearestCentres.of(points)
+    found.offer(np.arange(len(points)), np.arange(len(centres)), centres)
+    assert found.labels.tolist() == distances(points, centres).argmin(1).tolist()
+    assert sum(pairs) < len(points) * len(centres) / 4
+
+
+def test_packing_narrows_arrays_without_changing_a_value():
+    given_arrays = [[-128.0, 127.0], [128], [2**31 - 1, -(2**31)], [2**40], [0.5], []]
+    restored = vectors.unpack(vectors.pack(*map(np.array, given_arrays)))
+    assert [values.tolist() for values in restored] == given_arrays
+    assert [values.itemsize for values in restored] == [1, 2, 4, 8, 8, 1]
+
+
 @thorough
 @given(matrices, st.integers(1, 25))
 def test_kmeans_leaves_no_cluster_empty(points, k):

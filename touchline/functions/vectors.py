@@ -1,5 +1,6 @@
 """NumPy helpers for the bounded blocks of rows that Spark hands to a task."""
 
+import io
 from collections.abc import Iterator
 
 import numpy as np
@@ -13,9 +14,9 @@ SINGLE_PRECISION_SLACK = 2e-5
 DOUBLE_PRECISION_SLACK = 1e-12
 
 
-def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """A non-empty Arrow column of equally long lists as a matrix of doubles."""
-    return np.asarray(pc.list_flatten(vectors), dtype=np.float64).reshape(len(vectors), -1)
+def as_matrix(vectors: pa.Array | pa.ChunkedArray, dtype: type | None = np.float64) -> np.ndarray:
+    """A non-empty Arrow column of equally long lists as a matrix; no ``dtype`` keeps their own."""
+    return np.asarray(pc.list_flatten(vectors), dtype=dtype).reshape(len(vectors), -1)
 
 
 def as_lists(matrix: np.ndarray) -> pa.Array:
@@ -24,6 +25,21 @@ def as_lists(matrix: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(offsets, matrix.ravel())
 
 
+def pack(*arrays: np.ndarray) -> bytes:
+    """Numeric arrays as one compressed value, each in the narrowest type that holds it exactly."""
+    plain, packed = io.BytesIO(), pa.BufferOutputStream()
+    np.savez(plain, *map(_narrowed, arrays))
+    with pa.CompressedOutputStream(packed, "zstd") as stream:
+        stream.write(plain.getvalue())
+    return packed.getvalue().to_pybytes()
+
+
+def unpack(packed: bytes) -> list[np.ndarray]:
+    """The arrays that were given to ``pack``, still in their narrow types."""
+    plain = pa.CompressedInputStream(pa.BufferReader(packed), "zstd").read()
+    return list(np.load(io.BytesIO(plain)).values())
+
+
 def squared_norms(matrix: np.ndarray) -> np.ndarray:
     """The squared length of each row."""
     return np.einsum("ij,ij->i", matrix, matrix)
@@ -102,6 +118,15 @@ def lowest_connected(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, n
     return nodes, nodes[root]
 
 
+def _narrowed(values: np.ndarray) -> np.ndarray:
+    low, high = values.min(initial=0), values.max(initial=0)
+    for kind in (np.int8, np.int16, np.int32):
+        if np.iinfo(kind).min <= low and high <= np.iinfo(kind).max:
+            narrow = values.astype(kind)
+            return narrow if np.array_equal(narrow, values) else values
+    return values
+
+
 def _rough_distances(
     queries: np.ndarray, points: np.ndarray, lean: float
 ) -> Iterator[tuple[slice, np.ndarray]]:

@@ -4,11 +4,10 @@ With a cluster for every ten players, plain k-means takes quadratic time and its
 any one machine. So each pool is cut into cells of similar styles (see ``cells``), the pool's
 clusters are shared out among its cells, and each cell is clustered on its own, in linear time.
 From that start, players move to the nearest centre of their whole pool and centres to their
-members' mean, until nobody moves or ``ITERATIONS`` are used up. The result depends on the data and
-the seed, not on how the data are partitioned.
+members' mean (see ``blocks``), until nobody moves or ``ITERATIONS`` are used up. The result depends
+on the data and the seed, not on how the data are partitioned.
 """
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Self
@@ -20,14 +19,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from touchline.functions.kmeans import kmeans, settle_points, transfer_points
-from touchline.functions.vectors import DOUBLE_PRECISION_SLACK, as_matrix
+from touchline.functions.vectors import as_lists, as_matrix
+from touchline.operators.blocks import NO_CLUSTER, block_count, nearest_in_blocks, settle_in_blocks
 from touchline.operators.cells import CellIndex
-from touchline.operators.grouping import top_per_key
-from touchline.operators.neighbours import NeighbourSearch
-from touchline.operators.ordered import OrderedGroups
 from touchline.operators.pools import PLAYERS_PER_CLUSTER, distinct_styles, styles_to_players
-from touchline.operators.sizes import known_size, measured
-from touchline.operators.skew import hot_keys, lookup_join, salted_join, tile_side, tiled_join
+from touchline.operators.sizes import measured
+from touchline.operators.skew import hot_keys, lookup_join, tile_side, tiled_join
 from touchline.schema import STYLE_RATINGS
 from touchline.session import parallelism
 from touchline.sources.folders import checkpointed
@@ -36,7 +33,7 @@ ITERATIONS = 20
 SEED = 1
 
 STYLE_COLUMNS = ["position", "id", "vector", "weight"]
-LABEL_SCHEMA = "cluster_size int, pool_size bigint, k int, cluster int"
+LABEL_SCHEMA = "pool_size bigint, block int, blocks int, clusters array<int>"
 SUMS = [f"sum_{rating}" for rating in STYLE_RATINGS]
 
 
@@ -66,7 +63,7 @@ class StyleClusters:
     def centroids(self) -> DataFrame:
         """Each cluster's ``centre``, and how many ``members`` of the pool are nearest to it."""
         centres = checkpointed(cluster_centres(self.styles, carry=["pool_size"]))
-        nearest = _nearest_from_own_clusters(self.styles, centres)
+        nearest = nearest_clusters(self.styles, centres)
         weights = self.styles.select("id", "position", "weight")
         counts = (
             nearest.join(weights, ["id", "position"])
@@ -89,7 +86,7 @@ def cluster_centres(points: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
 
 def nearest_clusters(points: DataFrame, centres: DataFrame) -> DataFrame:
     """``position, id, cluster``: the exact nearest centre of each point whose pool has centres."""
-    return _nearest(points.select("position", "id", "vector"), centres)
+    return nearest_in_blocks(points.select("position", "id", "vector"), centres)
 
 
 def cluster_peers(assignments: DataFrame, targets: DataFrame, group: str = "cluster") -> DataFrame:
@@ -136,22 +133,6 @@ def clustering_costs(
     )
 
 
-def _nearest_from_own_clusters(points: DataFrame, centres: DataFrame) -> DataFrame:
-    """``nearest_clusters``, looking no further than the centre of a point's present ``cluster``."""
-    squares = "zip_with(vector, centre, (rating, mean) -> pow(rating - mean, 2))"
-    to_own = F.expr(f"aggregate({squares}, 0D, (total, square) -> total + square)")
-    radius = F.coalesce(to_own * (1 + DOUBLE_PRECISION_SLACK), F.lit(math.inf)).alias("radius")
-    placed = salted_join(points, centres, ["cluster", "position"], "left", spread_by=["id"])
-    return _nearest(placed.select("position", "id", "vector", radius), centres)
-
-
-def _nearest(queries: DataFrame, centres: DataFrame) -> DataFrame:
-    candidates = centres.selectExpr("position", "bigint(cluster) AS id", "centre AS vector")
-    shortlist = NeighbourSearch(queries, candidates, 1).exact()
-    nearest = top_per_key(shortlist, ["query_id", "position"], ["distance", "id"], 1)
-    return nearest.selectExpr("position", "query_id AS id", "int(id) AS cluster")
-
-
 def _rating_sums(styles: DataFrame, keys: Sequence[str], *more: Column) -> DataFrame:
     sums = [F.expr(f"sum(double(weight) * get(vector, {i})) AS {s}") for i, s in enumerate(SUMS)]
     return styles.groupBy(*keys).agg(*sums, *more, F.sum("weight").alias("weight"))
@@ -166,7 +147,7 @@ def _cluster_styles(members: DataFrame, cluster_sizes: Sequence[int], seed: int)
 
     def fit_cell(styles: pa.Table, quotas: pa.Table) -> pa.Table:
         styles = styles.select(STYLE_COLUMNS).sort_by("id")
-        return pa.concat_tables(_label(styles, quota, seed) for quota in quotas.to_pylist())
+        return _label(styles, quotas.sort_by("trial").to_pylist(), seed)
 
     quotas = _share_out_clusters(styles, cluster_sizes).withColumnRenamed("cell", "quota_cell")
     schema = StructType([*styles.select(*STYLE_COLUMNS).schema, *StructType.fromDDL(LABEL_SCHEMA)])
@@ -177,48 +158,31 @@ def _cluster_styles(members: DataFrame, cluster_sizes: Sequence[int], seed: int)
         .applyInArrow(fit_cell, schema)
     )
     # Each cell is settled within itself, so only where there are borders can anyone still move.
-    return _settle_across_cells(fitted) if index.levels else fitted
-
+    settled = settle_in_blocks(fitted, ITERATIONS) if index.levels else fitted
+    return (
+        settled.select("*", F.posexplode("clusters").alias("trial", "cluster"))
+        .withColumn("cluster_size", F.get(F.lit(list(cluster_sizes)), "trial"))
+        .withColumn("k", _cluster_count().cast("int"))
+        .select(*STYLE_COLUMNS, "cluster_size", "pool_size", "k", "cluster")
+    )
 
-def _settle_across_cells(fitted: DataFrame) -> DataFrame:
-    """Lloyd's iteration over whole pools. A pool in which nobody moves leaves the loop.
 
-    Should a pool have more cells than clusters, the surplus cells join their nearest centres.
-    """
-    trial = F.concat_ws(":", "cluster_size", "position")
-    moving = checkpointed(fitted.withColumns({"tag": F.col("position"), "position": trial}))
-    settled = moving.limit(0)
-    for _ in range(ITERATIONS):
-        centres = checkpointed(cluster_centres(moving.where("cluster < k")))
-        nearest = _nearest_from_own_clusters(moving, centres)
-        before = moving.withColumnRenamed("cluster", "old_cluster")
-        after = checkpointed(before.join(nearest, ["id", "position"]))
-        restless = measured(after.where("cluster != old_cluster").select("position").distinct())
-        moving = after.drop("old_cluster")
-        if not known_size(restless).rows:
-            break
-        settled = settled.unionByName(lookup_join(moving, restless, ["position"], "left_anti"))
-        moving = lookup_join(moving, restless, ["position"], "left_semi")
-
-    # A cluster may have lost all its members, so the remaining ones are numbered anew.
-    styles, keys = checkpointed(settled.unionByName(moving)), ["position", "cluster"]
-    clusters = OrderedGroups.of(styles.select(*keys).distinct(), ["position"], ["cluster"])
-    numbered = salted_join(styles, clusters.with_running_totals(place=F.lit(1)).rows, keys)
-    restored = {"position": F.col("tag"), "cluster": (F.col("place") - 1).cast("int")}
-    return numbered.withColumns(restored).select(*fitted.columns)
+def _cluster_count() -> Column:
+    return F.expr("greatest(pool_size DIV cluster_size, 1)")
 
 
 def _share_out_clusters(styles: DataFrame, cluster_sizes: Sequence[int]) -> DataFrame:
     """Give each cell one cluster, and the rest of its pool's k by its number of styles.
 
-    The windows see one row per cell, which is thousands of times fewer than there are players.
+    Runs of consecutive cells form the pool's blocks. The windows see one row per cell, which is
+    thousands of times fewer than there are players.
     """
-    pool = Window.partitionBy("position", "cluster_size")
+    pool = Window.partitionBy("position", "trial")
     so_far = pool.orderBy("cell").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     cells = (
         styles.groupBy("position", "cell")
         .agg(F.count("*").alias("styles"), F.sum("weight").alias("players"))
-        .withColumn("cluster_size", F.explode(F.lit(list(cluster_sizes))))
+        .select("*", F.posexplode(F.lit(list(cluster_sizes))).alias("trial", "cluster_size"))
         .withColumns(
             {
                 "pool_size": F.sum("players").over(pool),
@@ -228,22 +192,34 @@ def _share_out_clusters(styles: DataFrame, cluster_sizes: Sequence[int]) -> Data
             }
         )
     )
-    k = F.expr("greatest(pool_size DIV cluster_size, 1)")
+    k = _cluster_count()
     spare = F.greatest(k - F.col("pool_cells"), F.lit(0))
     given_before = F.floor(spare * F.expr("(styles_so_far - styles) / pool_styles"))
     given_after = F.floor(spare * F.expr("styles_so_far / pool_styles"))
     quota = F.least(1 + given_after - given_before, "styles")
     first_cluster = F.sum("quota").over(so_far) - F.col("quota")
-    return cells.withColumns({"k": k, "quota": quota}).select(
-        "cell", "cluster_size", "pool_size", "k", "quota", first_cluster.alias("first_cluster")
+    blocks = block_count(styles.sparkSession, F.col("pool_styles"))
+    block = F.expr("int((styles_so_far - styles) * blocks DIV pool_styles)")
+    return cells.withColumns({"k": k, "quota": quota, "blocks": blocks}).select(
+        *("cell", "trial", "pool_size", "k", "quota", "blocks"),
+        block.alias("block"),
+        first_cluster.alias("first_cluster"),
     )
 
 
-def _label(styles: pa.Table, quota: dict, seed: int) -> pa.Table:
+def _label(styles: pa.Table, quotas: list[dict], seed: int) -> pa.Table:
+    """Add the ``clusters`` of a cell's styles, one for each quota.
+
+    Should a pool have more cells than clusters, the surplus cells get none of their own, and join
+    their nearest centres when the pool is settled.
+    """
     points, weights = as_matrix(styles["vector"]), styles["weight"].to_numpy().astype(float)
-    labels, _ = kmeans(points, weights, quota["quota"], seed, ITERATIONS)
-    labels = transfer_points(points, weights, labels, ITERATIONS)
-    clusters = quota["first_cluster"] + settle_points(points, weights, labels, ITERATIONS)
-    for name, kind in (("cluster_size", np.int32), ("pool_size", np.int64), ("k", np.int32)):
-        styles = styles.append_column(name, pa.array(np.full(len(styles), quota[name], kind)))
-    return styles.append_column("cluster", pa.array(clusters, pa.int32()))
+    clusters = np.empty((len(points), len(quotas)), np.int32)
+    for trial, quota in enumerate(quotas):
+        labels, _ = kmeans(points, weights, quota["quota"], seed, ITERATIONS)
+        labels = transfer_points(points, weights, labels, ITERATIONS)
+        labels = quota["first_cluster"] + settle_points(points, weights, labels, ITERATIONS)
+        clusters[:, trial] = np.where(labels < quota["k"], labels, NO_CLUSTER)
+    for name, kind in (("pool_size", np.int64), ("block", np.int32), ("blocks", np.int32)):
+        styles = styles.append_column(name, pa.array(np.full(len(styles), quotas[0][name], kind)))
+    return styles.append_column("clusters", as_lists(clusters))
