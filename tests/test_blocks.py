@@ -53,6 +53,7 @@ def dealt_rows(spark, monkeypatch):
         "cluster_size_sweep",
         "stored_cluster_lookup",
         "refresh_style_clusters",
+        "kmeans_assign",
     ],
 )
 def test_players_are_dealt_out_only_a_few_times(spark, one_pool_dir, configure, dealt_rows, name):
