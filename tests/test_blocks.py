@@ -54,6 +54,7 @@ def dealt_rows(spark, monkeypatch):
         "stored_cluster_lookup",
         "refresh_style_clusters",
         "kmeans_assign",
+        "style_centroids",
     ],
 )
 def test_players_are_dealt_out_only_a_few_times(spark, one_pool_dir, configure, dealt_rows, name):
