@@ -55,6 +55,7 @@ def dealt_rows(spark, monkeypatch):
         "refresh_style_clusters",
         "kmeans_assign",
         "style_centroids",
+        "stream_similar_players",
     ],
 )
 def test_players_are_dealt_out_only_a_few_times(spark, one_pool_dir, configure, dealt_rows, name):
