@@ -58,6 +58,7 @@ def dealt_rows(spark, monkeypatch):
         "stream_similar_players",
         "style_clusters",
         "similar_players",
+        "kmeans_fit",
     ],
 )
 def test_players_are_dealt_out_only_a_few_times(spark, one_pool_dir, configure, dealt_rows, name):
