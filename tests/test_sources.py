@@ -174,6 +174,17 @@ def test_one_player_is_read_and_compacted_in_one_bucket(spark, tmp_path, monkeyp
     assert opened.endswith(str(rewritten))
 
 
+def test_a_large_bucket_is_written_by_several_tasks(spark, tmp_path, configure):
+    configure({STORE_BUCKETS: "2", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k"})
+    table = KeyedTable(spark, str(tmp_path), "player_id bigint, value bigint", ["player_id"])
+    everyone = spark.range(0, 80_000, 1, 16).selectExpr("id AS player_id", "xxhash64(id) AS value")
+    table.replace(everyone)
+    files = table.read().selectExpr("input_file_name() AS file").groupBy("file").count()
+    assert max(size for _, size in rows(files)) <= 10_000
+    assert rows(table.read()) == rows(everyone)
+    assert rows(table.read(among=7)) == rows(everyone.where("player_id = 7"))
+
+
 def test_additions_are_merged_and_a_replay_still_counts_once(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(store, "COMPACT_AFTER", 2)
     table = StoredTable(spark, str(tmp_path), "id bigint")

@@ -137,7 +137,8 @@ class StoredTable:
         if self.by_player:
             count, partition_by = self._bucket_count(self._live_commits()), ["_bucket"]
             bucket = F.expr(f"concat(pmod(player_id, {BUCKET_PRIME}) % {count}, 'of{count}')")
-            rows = rows.withColumn("_bucket", bucket).repartition("_bucket")
+            # Adaptive execution shares a large bucket among tasks; a small one stays one file.
+            rows = rows.withColumn("_bucket", bucket).hint("rebalance", "_bucket")
             rows = rows.sortWithinPartitions("_bucket", "player_id")
         folder = f"{self.path}/{version:010d}-{kind}-{uuid.uuid4().hex}"
         rows.write.partitionBy(*partition_by).parquet(folder)
