Shuffle narrower roster rows in merge_roster_updates

Symptom: merge_roster_updates wrote and read 498 MB of shuffle for 0.07 GB of input.
Evidence: Each of the 40 ratings takes eight bytes in a shuffled row. Picking the latest rows moved 214 MB, and reading the table back shuffles whole rows too once the changed keys are too many to broadcast.
Fix: In both steps the ratings travel as an array of tinyint. A row with a rating that does not fit keeps its integers, and the stored files keep their columns.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1036 -> 898 s, shuffle 5.00 -> 2.21 GB, spill 0.00 -> 0.00 GB, read 1.52 -> 2.01 GB, longest task 20 -> 15 s, peak JVM execution memory of a task 487 -> 176 MB; at 6 GB of input CPU 3307 -> 2959 s, shuffle 43.10 -> 22.56 GB, spill 0.00 -> 0.00 GB, read 9.49 -> 12.04 GB, longest task 27 -> 19 s, peak JVM execution memory of a task 839 -> 319 MB; with hot keys, at 1 GB of input CPU 954 -> 828 s, shuffle 5.00 -> 2.20 GB, spill 0.00 -> 0.00 GB, read 1.52 -> 2.00 GB, longest task 21 -> 16 s, peak JVM execution memory of a task 487 -> 176 MB.

@@ -13,7 +13,8 @@ from touchline.sources.roster_files import (
     quarantined_lines,
     usable_records,
 )
-from touchline.sources.store import KeyedTable, StoredTable
+from touchline.sources.roster_table import RosterTable
+from touchline.sources.store import StoredTable
 
 ROSTER_SCHEMA = ddl({**PLAYER_TYPES, "update_id": "bigint", "action": "string"})
 KEYLESS_SCHEMA = ddl({**TABLE_TYPES["player_updates"], "reason": "string"})
@@ -48,14 +49,14 @@ class RosterStore:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
-        self.roster = KeyedTable(spark, f"{folder}/roster", ROSTER_SCHEMA, EDITION_KEY)
+        self.roster = RosterTable(spark, f"{folder}/roster", ROSTER_SCHEMA)
         self.quarantine = StoredTable(spark, f"{folder}/quarantine", KEYLESS_SCHEMA)
 
     def initialise(self, players: DataFrame) -> None:
         """Store the published roster, unless there is a stored one."""
         if not self.roster.exists():
             origin = {"update_id": F.lit(None).cast("bigint"), "action": F.lit("kept")}
-            self.roster.replace(latest_rows(players).withColumns(origin))
+            self.roster.replace_with_latest(players.withColumns(origin))
 
     def merge(self, feed: DataFrame) -> None:
         """Upsert the feed rows that are newer than the stored ones; quarantine keyless rows.

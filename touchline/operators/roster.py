@@ -67,6 +67,32 @@ def pack_style_ratings(rows: DataFrame) -> DataFrame:
     return packed.withColumnRenamed(first, "style_ratings")
 
 
+def unpack_style_ratings(rows: DataFrame) -> DataFrame:
+    """Replace ``style_ratings`` with the 40 rating columns, which come last."""
+    ratings = {name: F.get("style_ratings", slot) for slot, name in enumerate(STYLE_RATINGS)}
+    return rows.withColumns(ratings).drop("style_ratings")
+
+
+def narrow_ratings(rows: DataFrame) -> DataFrame:
+    """``pack_style_ratings`` for a sort or a shuffle, where every column takes eight bytes.
+
+    Ratings travel as ``tinyint``, except in a row where one does not fit, so no value is lost.
+    """
+    fits = "array_min(style_ratings) >= -128 AND array_max(style_ratings) <= 127"
+    return pack_style_ratings(rows).withColumns(
+        {
+            "_narrow_ratings": F.expr(f"IF({fits}, CAST(style_ratings AS array<tinyint>), NULL)"),
+            "style_ratings": F.expr(f"IF({fits}, NULL, style_ratings)"),
+        }
+    )
+
+
+def widen_ratings(rows: DataFrame) -> DataFrame:
+    """Turn rows from ``narrow_ratings`` into what ``pack_style_ratings`` makes of them."""
+    ratings = F.coalesce("style_ratings", "_narrow_ratings")
+    return rows.withColumn("style_ratings", ratings).drop("_narrow_ratings")
+
+
 def revision_counts(players: DataFrame) -> DataFrame:
     """Per player and edition: ``row_count``, copies included, and ``update_count`` without."""
     return players.groupBy(*EDITION_KEY).agg(

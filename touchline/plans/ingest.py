@@ -50,7 +50,7 @@ def merge_roster_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     store = RosterStore(spark, run_folder(spark, "roster"))
     store.initialise(read_table(spark, data_dir, "players"))
     store.merge(read_table(spark, data_dir, "player_updates"))
-    return pack_style_ratings(store.roster.read())
+    return store.roster.read_packed()
 
 
 def _files(spark: SparkSession, data_dir: str) -> RosterFiles:

@@ -7,7 +7,7 @@ table has one writer at a time.
 
 import uuid
 from collections import Counter, defaultdict
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from functools import reduce
 from typing import NamedTuple
 
@@ -223,19 +223,24 @@ class KeyedTable(StoredTable):
             rows = self._conform(self._combine(_within(commits, piled_up), None))
             self._write(rows, FOLDED, commits[-1].version)
 
-    def _combine(self, commits: list[Commit], among: PlayerIds | None) -> DataFrame:
+    def _combine(
+        self,
+        commits: list[Commit],
+        among: PlayerIds | None,
+        project: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> DataFrame:
         # What is left of a folded write is the oldest part of each of its buckets.
         commits = sorted(commits, key=lambda commit: commit.kind != FOLDED)
         first_change = next((i for i, c in enumerate(commits) if i and c.kind == CHANGES), None)
         layout = StructType(list(self.schema)).add("_deleted", "boolean")
-        rows = self._scan(commits[:first_change], layout, among)
+        rows = project(self._scan(commits[:first_change], layout, among))
         if first_change:
             # Only the changes are ranked; the bulk of the table is merely filtered by their keys.
             later = (
                 self._scan([commit], layout, among).withColumn("_version", F.lit(commit.version))
                 for commit in commits[first_change:]
             )
-            changes = reduce(DataFrame.unionByName, later)
+            changes = project(reduce(DataFrame.unionByName, later))
             changed = last_per_key(changes, self.keys, ["_version"]).drop("_version")
             rows = rows.join(changes, self.keys, "left_anti").unionByName(changed)
         return rows.where("_deleted IS NOT TRUE")
