@@ -4,10 +4,13 @@ import re
 
 import pytest
 
-from tests.builders import player, style, write_tables
-from tests.comparing import assert_same_table, run_sql
+from tests.builders import frame, player, style, write_tables
+from tests.comparing import assert_same_table, rows, run_sql
+from touchline.jobs.ingest import RosterStore
+from touchline.operators.roster import latest_rows, trim_hot_editions
 from touchline.plans import ingest, ingest_sql
-from touchline.schema import STYLE_RATINGS
+from touchline.schema import PLAYER_TYPES, SNAPSHOT_KEY, STYLE_RATINGS
+from touchline.session import STORE_BUCKETS
 
 # Made up for the tests: ratings at and beyond the limits of a tinyint, and with gaps.
 ODD_STYLES = [
@@ -64,3 +67,43 @@ def test_ratings_of_any_size_are_kept(spark, odd_dir, any_limits, query, sql):
 
 def test_changes_are_laid_over_narrow_rows(spark, odd_dir, shuffles_of):
     assert_ratings_are_narrow(shuffles_of(ingest.merge_roster_updates(spark, odd_dir)))
+
+
+def test_storing_the_roster_takes_one_shuffle(spark, tmp_path, monkeypatch, shuffles_of):
+    players, shuffles = frame(spark, [player(i) for i in range(20)]), []
+    writer = type(players).write.fget
+
+    def explain_and_write(table):
+        shuffles.extend(shuffles_of(table))
+        return writer(table)
+
+    monkeypatch.setattr(type(players), "write", property(explain_and_write))
+    RosterStore(spark, str(tmp_path)).initialise(players)
+    assert len(shuffles) == 1
+    assert_ratings_are_narrow(shuffles)
+
+
+def test_tasks_share_the_buckets_without_each_writing_to_all(spark, tmp_path, configure):
+    tasks, buckets = 12, 4
+    configure(
+        {
+            STORE_BUCKETS: str(buckets),
+            "spark.sql.shuffle.partitions": str(tasks),
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        }
+    )
+    store = RosterStore(spark, str(tmp_path))
+    store.initialise(frame(spark, [player(i) for i in range(250)]))
+    assert tasks <= len(store.roster.read().inputFiles()) < tasks + buckets
+    assert rows(store.roster.read(among=7).select("player_id")) == [(7,)]
+
+
+def test_hot_editions_are_trimmed_before_they_are_stored(spark, tmp_path, tight_limits):
+    revised = [player(1, update=update) for update in range(50)]
+    copied = [player(2, edition=None)] * 50
+    players = frame(spark, [*revised, *copied, player(1, 22, 1), player(1, 22, 2)])
+    kept = rows(trim_hot_editions(players).select(*SNAPSHOT_KEY))
+    assert kept == [(1, 22, 1), (1, 22, 2), (1, 23, 49), (2, None, 2)]
+    store = RosterStore(spark, str(tmp_path))
+    store.initialise(players)
+    assert_same_table(store.roster.read().select(*PLAYER_TYPES), latest_rows(players))

Store the roster with one shuffle in merge_roster_updates

Symptom: merge_roster_updates still wrote and read 432 MB of shuffle for 0.07 GB of input.
Evidence: Every roster row moved twice before it was stored: 153 MB by player and edition to pick the latest, then 215 MB by bucket to write it.
Fix: One range shuffle on bucket, player and edition, and one sort, now serve both steps. Hot keys are trimmed before it, and a large bucket is still shared among tasks.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1036 -> 898 s, shuffle 5.00 -> 2.21 GB, spill 0.00 -> 0.00 GB, read 1.52 -> 2.01 GB, longest task 20 -> 15 s, peak JVM execution memory of a task 487 -> 176 MB; at 6 GB of input CPU 3307 -> 2959 s, shuffle 43.10 -> 22.56 GB, spill 0.00 -> 0.00 GB, read 9.49 -> 12.04 GB, longest task 27 -> 19 s, peak JVM execution memory of a task 839 -> 319 MB; with hot keys, at 1 GB of input CPU 954 -> 828 s, shuffle 5.00 -> 2.20 GB, spill 0.00 -> 0.00 GB, read 1.52 -> 2.00 GB, longest task 21 -> 16 s, peak JVM execution memory of a task 487 -> 176 MB.

@@ -28,9 +28,23 @@ def in_edition(rows: DataFrame, edition: int) -> DataFrame:
     return rows.where(F.col("fifa_version") == edition)
 
 
-def latest_rows(players: DataFrame) -> DataFrame:
-    """One row per player and edition: that of the last roster update."""
-    return last_per_key(players, EDITION_KEY, ["fifa_update"])
+def latest_rows(players: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """One row per player and edition: that of the last roster update.
+
+    Rows that are partitioned by columns derived from that key are not shuffled again, if
+    ``within`` names those columns.
+    """
+    return last_per_key(players, [*within, *EDITION_KEY], ["fifa_update"])
+
+
+def trim_hot_editions(players: DataFrame) -> DataFrame:
+    """Keep only the latest row where a player has more rows in an edition than a task may get."""
+    hot = hot_keys(players, EDITION_KEY)
+    if hot is None:
+        return players
+    is_hot = F.struct(*EDITION_KEY) == F.col("_key")
+    trimmed = latest_rows(players.join(F.broadcast(hot), is_hot, "left_semi"))
+    return players.join(F.broadcast(hot), is_hot, "left_anti").unionByName(trimmed)
 
 
 def current_roster(players: DataFrame, edition: int = CURRENT_EDITION) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql.types import StructType
 
 from touchline.operators import roster
 from touchline.schema import EDITION_KEY
-from touchline.sources.store import KeyedTable
+from touchline.sources.store import SNAPSHOT, KeyedTable
 
 
 class RosterTable(KeyedTable):
@@ -15,9 +15,16 @@ class RosterTable(KeyedTable):
         super().__init__(spark, path, schema, EDITION_KEY)
 
     def replace_with_latest(self, records: DataFrame) -> None:
-        """Make the ``latest_rows`` of ``records`` the whole content."""
-        latest = roster.latest_rows(roster.narrow_ratings(self._conform(records)))
-        self.replace(roster.unpack_style_ratings(roster.widen_ratings(latest)))
+        """Make the ``latest_rows`` of ``records`` the whole content.
+
+        One shuffle serves both to pick the rows and to file them. It is by range, so that a large
+        bucket is shared among tasks and yet no task has to write a file for every bucket.
+        """
+        rows = roster.narrow_ratings(roster.trim_hot_editions(self._conform(records)))
+        rows = self._with_bucket(rows).repartitionByRange("_bucket", *self.keys)
+        latest = roster.latest_rows(rows, within=["_bucket"])
+        whole = roster.unpack_style_ratings(roster.widen_ratings(latest))
+        self._commit(whole.select(*self.schema.names, "_bucket"), SNAPSHOT, None)
 
     def read_packed(self) -> DataFrame:
         """The table with its ratings packed into ``style_ratings``.

@@ -132,18 +132,28 @@ class StoredTable:
     def _write(
         self, rows: DataFrame, kind: str, version: int | None, partition_by: Sequence[str] = ()
     ) -> None:
+        if self.by_player:
+            # Adaptive execution shares a large bucket among tasks; a small one stays one file.
+            rows = self._with_bucket(rows).hint("rebalance", "_bucket")
+        self._commit(rows, kind, version, partition_by)
+
+    def _commit(
+        self, rows: DataFrame, kind: str, version: int | None, partition_by: Sequence[str] = ()
+    ) -> None:
+        """Write ``rows`` from the partitions that they are in, and mark the write as finished."""
         if version is None:
             version = self.next_version()
         if self.by_player:
-            count, partition_by = self._bucket_count(self._live_commits()), ["_bucket"]
-            bucket = F.expr(f"concat(pmod(player_id, {BUCKET_PRIME}) % {count}, 'of{count}')")
-            # Adaptive execution shares a large bucket among tasks; a small one stays one file.
-            rows = rows.withColumn("_bucket", bucket).hint("rebalance", "_bucket")
-            rows = rows.sortWithinPartitions("_bucket", "player_id")
+            rows, partition_by = rows.sortWithinPartitions("_bucket", "player_id"), ["_bucket"]
         folder = f"{self.path}/{version:010d}-{kind}-{uuid.uuid4().hex}"
         rows.write.partitionBy(*partition_by).parquet(folder)
         folders.touch(self.spark, f"{folder}/{MARKER}")
 
+    def _with_bucket(self, rows: DataFrame) -> DataFrame:
+        count = self._bucket_count(self._live_commits())
+        bucket = F.expr(f"concat(pmod(player_id, {BUCKET_PRIME}) % {count}, 'of{count}')")
+        return rows.withColumn("_bucket", bucket)
+
     def _bucket_count(self, commits: list[Commit]) -> int:
         """A table keeps the number of buckets that its rows were first filed in."""
         counts = (int(bucket.partition("of")[2]) for commit in commits for bucket in commit.parts)
