@@ -8,7 +8,7 @@ from tests.builders import frame, player, style, write_tables
 from tests.comparing import assert_same_table, rows, run_sql
 from touchline.jobs.ingest import RosterStore
 from touchline.operators.roster import latest_rows, trim_hot_editions
-from touchline.plans import ingest, ingest_sql
+from touchline.plans import ingest, ingest_sql, roster, roster_sql
 from touchline.schema import PLAYER_TYPES, SNAPSHOT_KEY, STYLE_RATINGS
 from touchline.session import STORE_BUCKETS
 
@@ -59,6 +59,7 @@ def assert_ratings_are_narrow(shuffles):
     ("query", "sql"),
     [
         pytest.param(ingest.merge_roster_updates, ingest_sql.MERGED_ROSTER, id="merge"),
+        pytest.param(roster.latest_player_rows, roster_sql.LATEST_PLAYER_ROWS, id="latest"),
     ],
 )
 def test_ratings_of_any_size_are_kept(spark, odd_dir, any_limits, query, sql):
@@ -107,3 +108,7 @@ def test_hot_editions_are_trimmed_before_they_are_stored(spark, tmp_path, tight_
     store = RosterStore(spark, str(tmp_path))
     store.initialise(players)
     assert_same_table(store.roster.read().select(*PLAYER_TYPES), latest_rows(players))
+
+
+def test_latest_rows_are_picked_among_narrow_rows(spark, odd_dir, shuffles_of):
+    assert_ratings_are_narrow(shuffles_of(roster.latest_player_rows(spark, odd_dir)))

@@ -10,8 +10,8 @@ from touchline.sources.tables import read_table
 def latest_player_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each player's last record in each edition, with the number of rows that it stands for."""
     players = read_table(spark, data_dir, "players")
-    latest = roster.latest_rows(roster.pack_style_ratings(players))
-    return latest.join(roster.revision_counts(players), list(EDITION_KEY))
+    latest = roster.latest_rows(roster.narrow_ratings(players))
+    return roster.widen_ratings(latest.join(roster.revision_counts(players), list(EDITION_KEY)))
 
 
 def panel_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
