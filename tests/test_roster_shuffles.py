@@ -7,8 +7,9 @@ import pytest
 from tests.builders import frame, player, style, write_tables
 from tests.comparing import assert_same_table, rows, run_sql
 from touchline.jobs.ingest import RosterStore
-from touchline.operators.roster import latest_rows, trim_hot_editions
-from touchline.plans import ingest, ingest_sql, roster, roster_sql
+from touchline.operators.roster import latest_rows, pack_style_ratings, trim_hot_editions
+from touchline.operators.style_statistics import pool_style_profile
+from touchline.plans import ingest, ingest_sql, roster, roster_sql, styles, styles_sql
 from touchline.schema import PLAYER_TYPES, SNAPSHOT_KEY, STYLE_RATINGS
 from touchline.session import STORE_BUCKETS
 
@@ -22,6 +23,8 @@ ODD_STYLES = [
     style(None, 7, None),
     style(rest=None),
 ]
+# A record without an edition belongs to no profile.
+PROFILE_OF_KNOWN_EDITIONS = f"FROM ({styles_sql.POOL_STYLE_PROFILE}) WHERE fifa_version IS NOT NULL"
 
 
 @pytest.fixture(scope="module")
@@ -60,6 +63,7 @@ def assert_ratings_are_narrow(shuffles):
     [
         pytest.param(ingest.merge_roster_updates, ingest_sql.MERGED_ROSTER, id="merge"),
         pytest.param(roster.latest_player_rows, roster_sql.LATEST_PLAYER_ROWS, id="latest"),
+        pytest.param(styles.pool_style_profile, PROFILE_OF_KNOWN_EDITIONS, id="profile"),
     ],
 )
 def test_ratings_of_any_size_are_kept(spark, odd_dir, any_limits, query, sql):
@@ -112,3 +116,22 @@ def test_hot_editions_are_trimmed_before_they_are_stored(spark, tmp_path, tight_
 
 def test_latest_rows_are_picked_among_narrow_rows(spark, odd_dir, shuffles_of):
     assert_ratings_are_narrow(shuffles_of(roster.latest_player_rows(spark, odd_dir)))
+
+
+def test_the_style_profile_shuffles_narrow_rows(spark, odd_dir, monkeypatch, shuffles_of):
+    frame_class, shuffles = type(spark.range(0)), []
+    checkpoint = frame_class.checkpoint
+
+    def explain_and_checkpoint(table):
+        shuffles.extend(shuffles_of(table))
+        return checkpoint(table)
+
+    monkeypatch.setattr(frame_class, "checkpoint", explain_and_checkpoint)
+    styles.pool_style_profile(spark, odd_dir)
+    assert_ratings_are_narrow(shuffles)
+    assert not any("notes" in names for names in shuffles)
+
+
+def test_the_style_profile_takes_ratings_packed_or_not(spark):
+    seasons = frame(spark, [player(i, **ratings) for i, ratings in enumerate(ODD_STYLES)])
+    assert_same_table(pool_style_profile(pack_style_ratings(seasons)), pool_style_profile(seasons))

Shuffle narrower roster rows in pool_style_profile

Symptom: pool_style_profile wrote and read 141 MB of shuffle for 0.06 GB of input.
Evidence: Picking each player's latest row moved 99 MB, as 40 rating columns of eight bytes each. The partial histograms of the 12 tasks that read them took another 36 MB.
Fix: The ratings travel as one array of tinyint, which the profile now accepts packed. A row with a rating that does not fit keeps its integers.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 473 -> 445 s, shuffle 1.07 -> 0.52 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.29 GB, longest task 17 -> 22 s, peak JVM execution memory of a task 285 -> 159 MB; at 6 GB of input CPU 1868 -> 1814 s, shuffle 6.37 -> 2.93 GB, spill 0.00 -> 0.00 GB, read 1.73 -> 1.73 GB, longest task 20 -> 38 s, peak JVM execution memory of a task 470 -> 210 MB; with hot keys, at 1 GB of input CPU 477 -> 439 s, shuffle 1.07 -> 0.52 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.29 GB, longest task 21 -> 23 s, peak JVM execution memory of a task 285 -> 159 MB.

@@ -51,10 +51,12 @@ def style_drift(seasons: DataFrame) -> DataFrame:
 def pool_style_profile(seasons: DataFrame) -> DataFrame:
     """Per edition, position and rating: counts, mean, standard deviation and the exact median.
 
-    Everything is read off a histogram of values, which is all that is shuffled.
+    Everything is read off a histogram of values, which is all that is shuffled. The ratings may
+    come as 40 columns or packed into ``style_ratings``.
     """
     keys = ["fifa_version", "position", "slot"]
-    pools = by_position(seasons, "fifa_version", style_ratings().alias("ratings"))
+    ratings = F.col("style_ratings") if "style_ratings" in seasons.columns else style_ratings()
+    pools = by_position(seasons, "fifa_version", ratings.alias("ratings"))
     values = pools.select(*keys[:2], F.posexplode("ratings").alias("slot", "value"))
     variance = "try_divide(sum(frequency * pow(value - mean, 2)), value_count - 1)"
     return (

@@ -9,7 +9,9 @@ from touchline.operators.roster import (
     current_roster,
     in_edition,
     latest_rows,
+    narrow_ratings,
     pack_style_ratings,
+    widen_ratings,
 )
 from touchline.schema import CURRENT_EDITION, EDITION_KEY
 from touchline.sources.tables import read_table
@@ -47,7 +49,8 @@ def style_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pool_style_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The level and spread of all 40 ratings for each position and edition."""
-    return style_statistics.pool_style_profile(latest_rows(read_table(spark, data_dir, "players")))
+    seasons = latest_rows(narrow_ratings(read_table(spark, data_dir, "players")))
+    return style_statistics.pool_style_profile(widen_ratings(seasons))
 
 
 def pool_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
